@@ -1,0 +1,140 @@
+"""Keyed Parquet tables that are changed batch by batch, all or nothing.
+
+A batch writes only the rows that it changes, into a new folder per table, and readers take each
+key's newest row. A small commit file, written last, lists the folders that count. So a batch that
+is stopped halfway is invisible, and running it again overwrites its own leftovers. Once a table
+has many folders, a batch folds them into one. Nothing is deleted here; folders that the last
+commit no longer lists can be left to the storage system's expiry rules.
+"""
+
+import json
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from patronage.sources import folders
+from patronage.sources.tables import MissingTableError, write_table
+
+log = logging.getLogger(__name__)
+
+MAX_FOLDERS = 16
+
+_BATCH, _REMOVED = "_batch", "_removed"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table's name and key. Without a key, its rows are only added or replaced as a whole."""
+
+    name: str
+    key: tuple[str, ...] = ()
+
+
+@dataclass
+class _Version:
+    """The tables under ``path`` after batch ``number``.
+
+    ``tables`` holds each one's schema and folders. ``notes`` are small values that are committed
+    along with the rows, such as the last load date applied.
+    """
+
+    spark: SparkSession
+    path: str
+    number: int
+    tables: dict[str, dict]
+    notes: dict
+
+    def has(self, table: KeyedTable) -> bool:
+        """Whether any batch wrote to ``table``."""
+        return table.name in self.tables
+
+    def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those whose key columns agree with a row of ``matching``.
+
+        ``matching`` has some or all of the key columns, in which null equals null. It is applied
+        before the newest rows are picked, so a small lookup does not sort the table.
+        """
+        if not self.has(table):
+            raise MissingTableError(f"No batch has written {table.name} in {self.path}")
+        return self._newest(table, self.tables[table.name]["folders"], matching)
+
+    def _newest(
+        self, table: KeyedTable, names: Sequence[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self.tables[table.name]["schema"]))
+        rows = reader.parquet(*(f"{self.path}/{table.name}/{name}" for name in names))
+        if matching is not None:
+            wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
+            same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
+            rows = rows.join(wanted, same, "left_semi")
+        if table.key and len(names) > 1:
+            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_BATCH)))
+            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+
+
+class Batch(_Version):
+    """A batch in progress. It writes each table at most once, and reads include those writes."""
+
+    def __init__(self, before: _Version):
+        tables, notes = dict(before.tables), dict(before.notes)
+        super().__init__(before.spark, before.path, before.number + 1, tables, notes)
+        self.before = before
+
+    def upsert(self, table: KeyedTable, rows: DataFrame, removed: Column | bool = False) -> DataFrame:
+        """Insert ``rows`` or replace those with their keys, and return them as stored.
+
+        Where the condition ``removed`` holds, the row's key is taken out of the table instead.
+        """
+        earlier = self.tables[table.name]["folders"] if self.has(table) else []
+        own = f"changes-{self.number}"
+        self._write(table, rows, [*earlier, own], removed)
+        if table.key and len(earlier) >= MAX_FOLDERS:
+            self.replace(table, self.read(table))
+        return self._newest(table, [own])
+
+    def merge(self, table: KeyedTable, rows: DataFrame, combine: Sequence[Column]) -> DataFrame:
+        """Fold ``rows`` into the stored rows with their keys, and return the results as stored.
+
+        ``combine`` aggregates the rows of a key into one with the same columns.
+        """
+        if self.has(table):
+            rows = rows.unionByName(self.read(table, rows.select(*table.key)))
+        return self.upsert(table, rows.groupBy(*table.key).agg(*combine))
+
+    def replace(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of the table."""
+        self._write(table, rows, [f"whole-{self.number}"], removed=False)
+
+    def _write(
+        self, table: KeyedTable, rows: DataFrame, names: list[str], removed: Column | bool
+    ) -> None:
+        marked = rows.withColumns({_BATCH: F.lit(self.number), _REMOVED: F.lit(removed)})
+        write_table(marked, f"{self.path}/{table.name}/{names[-1]}")
+        self.tables[table.name] = {"schema": marked.schema.jsonValue(), "folders": names}
+
+
+class Store(_Version):
+    """The tables under one folder as of the last commit. One job writes to it at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, number=-1, tables={}, notes={})
+        commits = [name for name in folders.names_in(spark, f"{path}/_commits") if name.isdigit()]
+        if commits:
+            commit = json.loads(folders.read_note(spark, f"{path}/_commits/{commits[-1]}"))
+            self.number, self.tables, self.notes = int(commits[-1]), commit["tables"], commit["notes"]
+
+    @contextmanager
+    def batch(self) -> Iterator[Batch]:
+        """Start the next batch. Its writes become visible together if the block ends well."""
+        batch = Batch(self)
+        yield batch
+        commit = json.dumps({"tables": batch.tables, "notes": batch.notes})
+        folders.write_note(self.spark, f"{self.path}/_commits/{batch.number:010}", commit)
+        self.number, self.tables, self.notes = batch.number, batch.tables, batch.notes
+        log.info("Committed batch %d of %s", self.number, self.path)

@@ -1,0 +1,10 @@
+import pytest
+
+from patronage.queries.catalog import QUERIES
+from tests.compare import EXACT_QUERIES, assert_matches_sql
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_sample_data(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
