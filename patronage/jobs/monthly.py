@@ -78,11 +78,11 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(AS_OF, *RFM_COLUMNS)
 
 
-def start_history(store: Store, scores: DataFrame, through: date) -> None:
-    """Replace the segment history by the runs in monthly ``scores`` up to ``through``."""
+def start_history(store: Store, scores: DataFrame, month_ends: Collection[date]) -> None:
+    """Replace the segment history by the runs in the monthly ``scores`` of ``month_ends``."""
     with store.batch() as batch:
-        batch.replace(SEGMENT_HISTORY, segment_runs(scores.where(F.col(AS_OF) <= through)))
-        batch.notes[AS_OF] = through.isoformat()
+        batch.replace(SEGMENT_HISTORY, segment_runs(scores.where(F.col(AS_OF).isin(*month_ends))))
+        batch.notes[AS_OF] = max(map(date.isoformat, month_ends), default="")
 
 
 def merge_month(store: Store, scores: DataFrame, month_end: date) -> bool:
@@ -91,7 +91,8 @@ def merge_month(store: Store, scores: DataFrame, month_end: date) -> bool:
         return False
     with store.batch() as batch:
         current = batch.read(SEGMENT_HISTORY).where("is_current")
-        batch.upsert(SEGMENT_HISTORY, advance_runs(current, scores.where(F.col(AS_OF) == month_end)))
+        snapshot = scores.where(F.col(AS_OF) == month_end)
+        batch.upsert(SEGMENT_HISTORY, advance_runs(current, snapshot))
         batch.notes[AS_OF] = month_end.isoformat()
     return True
 
@@ -102,12 +103,12 @@ def update_history(store: Store, fact: DataFrame) -> DataFrame:
     A new history gets all earlier months in one pass; from then on months are merged one by one.
     """
     monthly = MonthlyScores(fact)
-    known = store.notes.get(AS_OF, "")
-    due = [end for end in monthly.month_ends if end.isoformat() > known]
-    if due or not known:
+    due = [end for end in monthly.month_ends if end.isoformat() > store.notes.get(AS_OF, "")]
+    is_new = not store.has(SEGMENT_HISTORY)
+    if due or is_new:
         scores = monthly.at(due)
-        if not known:
-            start_history(store, scores, through=due[-2] if len(due) > 1 else date.min)
+        if is_new:
+            start_history(store, scores, due[:-1])
         for month_end in due:
             merge_month(store, scores, month_end)
     return store.read(SEGMENT_HISTORY)

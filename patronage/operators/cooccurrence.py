@@ -78,15 +78,17 @@ def _count_by_blocks(sized: DataFrame) -> DataFrame:
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
+    # A tile on the diagonal has one side and any other two, unless one of its blocks is empty.
     tiles = (
         blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("basket", F.least(block, partner), F.greatest(block, partner))
-        .agg(F.collect_list("items").alias("sides"))
+        .agg(F.collect_list("items").alias("sides"), F.bool_or(block == partner).alias("diagonal"))
+        .where("diagonal OR size(sides) = 2")
     )
     return (
-        tiles.select(F.size("sides").alias("n"), "sides", F.explode(F.col("sides")[0]).alias("x"))
-        .select("n", "x", F.explode(F.element_at("sides", -1)).alias("y"))
-        .where("n = 2 OR x < y")
+        tiles.select("diagonal", "sides", F.explode(F.col("sides")[0]).alias("x"))
+        .select("diagonal", "x", F.explode(F.element_at("sides", -1)).alias("y"))
+        .where("NOT diagonal OR x < y")
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .agg(F.count("*").alias("baskets"))
     )

@@ -14,12 +14,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A short table embedded in the plan; ``createDataFrame`` would start Python workers."""
+def constant_rows(rows: Iterable[Sequence], schema: str) -> Column:
+    """A generator of a few fixed rows. They travel as one literal, however many fields they have."""
     fields = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(fields.names, row)) for row in rows], default=str)
-    table = F.inline(F.from_json(F.lit(records), ArrayType(fields)))
-    return spark.range(1, numPartitions=1).select(table)
+    return F.inline(F.from_json(F.lit(records), ArrayType(fields)))
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A short table embedded in the plan; ``createDataFrame`` would start Python workers."""
+    return spark.range(1, numPartitions=1).select(constant_rows(rows, schema))
 
 
 def fill_grid(grid: DataFrame, figures: DataFrame) -> DataFrame:

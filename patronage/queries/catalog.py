@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,16 +13,29 @@ from patronage.queries import (
     history,
     insights,
     outlets,
+    predictions,
     quality,
     reports,
     scoring,
     streams,
 )
 
-MODULES = (etl, outlets, quality, scoring, reports, deliveries, history, insights, streams, estimates)
+MODULES = (
+    etl,
+    outlets,
+    quality,
+    scoring,
+    reports,
+    deliveries,
+    history,
+    insights,
+    streams,
+    estimates,
+    predictions,
+)
 
 
-def queries_in(module) -> dict[str, Callable[..., DataFrame]]:
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that a module defines."""
     return {
         name: value

@@ -28,9 +28,12 @@ WITH stacked AS (
 )
 SELECT
     table_name, column_name,
-    count(*) AS row_count,
-    count(*) - count(text) AS missing_count,
+    count(parsed.table_name) AS row_count,
+    row_count - count(text) AS missing_count,
     count(text) - count(value) AS unreadable_count,
     count(DISTINCT value) AS distinct_count
-FROM parsed
-GROUP BY ALL
+FROM information_schema.columns
+LEFT JOIN parsed USING (table_name, column_name)
+WHERE table_name IN ('raw_customers', 'raw_orders', 'raw_payments', 'raw_order_items')
+    AND column_name NOT IN ('ingest_seq', 'load_date')
+GROUP BY table_name, column_name

@@ -5,6 +5,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from patronage.queries import sql
@@ -51,6 +52,18 @@ def run_sql(name: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tupl
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_frame(name: str, data_dir: Path) -> pd.DataFrame:
+    """The result of a query's SQL statement in pandas."""
+    columns, rows = run_sql(name, data_dir)
+    return as_pandas(columns, rows)
+
+
+def as_pandas(columns: list[tuple[str, str]], rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[name for name, _ in columns])
+    kinds = {"timestamp_ntz": "datetime64[us]", "date": "datetime64[us]", "double": "float64"}
+    return frame.astype({name: kinds[kind] for name, kind in columns if kind in kinds})
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
     columns, expected = run_sql(name, data_dir)
     assert result.dtypes == columns

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from patronage.session import get_session
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,18 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory) -> Path:
+    return samples.write(tmp_path_factory.mktemp("shop"), **samples.small_shop())
+
+
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory) -> Path:
+    return samples.write(tmp_path_factory.mktemp("rough"), **samples.rough_shop(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return samples.write(tmp_path_factory.mktemp("empty"))
