@@ -1,6 +1,7 @@
 """Labels for reports."""
 
 from collections.abc import Mapping
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from patronage.columns import STATE
 # How reports and saved filters spell an unknown state.
 NO_STATE = "nan"
 
+Label = TypeVar("Label", str, int)
+
 
 def state_label() -> Column:
     """The state of a row, with unknown states gathered under one selectable label."""
     return F.coalesce(F.col(STATE), F.lit(NO_STATE))
 
 
-def first_label(rules: Mapping[str, Column], default: str | None = None) -> Column:
+def first_label(rules: Mapping[Label, Column], default: Label | None = None) -> Column:
     """The name of the first rule that holds."""
     (label, condition), *others = rules.items()
     chain = F.when(condition, label)
@@ -25,7 +28,7 @@ def first_label(rules: Mapping[str, Column], default: str | None = None) -> Colu
     return chain.otherwise(default)
 
 
-def all_labels(rules: Mapping[str, Column] | Mapping[int, Column]) -> Column:
+def all_labels(rules: Mapping[Label, Column]) -> Column:
     """An array with the name of every rule that holds.
 
     Concatenating arrays stays inside generated code, which filtering one with a lambda does not.

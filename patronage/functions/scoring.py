@@ -1,6 +1,7 @@
 """The rules that turn recency, frequency and monetary value into scores and a segment."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ VIP = "VIP High-Spender"
 AT_RISK = "At Risk"
 
 LOW, HIGH, ANY = (1, 2), (3, 4), (1, 2, 3, 4)
+ALL_SCORES = tuple(product(ANY, repeat=3))
 
 # The marketing segments, with the R, F and M scores that each admits. The first match wins.
 SEGMENT_RULES = {
@@ -32,7 +34,7 @@ def quartile(value: Column, cuts: Sequence[Column]) -> Column:
 
     A value on a cut point belongs to the quarter below, so equal values always share a score.
     """
-    return 4 - sum(F.when(value <= cut, 1).otherwise(0) for cut in cuts)
+    return first_label({number: value <= cut for number, cut in enumerate(cuts, 1)}, default=4)
 
 
 def recency_score(recency: Column, cuts: Sequence[Column]) -> Column:
@@ -40,15 +42,21 @@ def recency_score(recency: Column, cuts: Sequence[Column]) -> Column:
     return 5 - quartile(recency, cuts)
 
 
-def score_code(*scores: Column) -> Column:
+def score_code(r: Column, f: Column, m: Column) -> Column:
     """The scores written one after the other, like ``413``."""
-    return F.concat(*(score.cast("string") for score in scores))
+    return (100 * r + 10 * f + m).cast("string")
 
 
-def segment(r: Column, f: Column, m: Column) -> Column:
+def segment_of(*scores: int) -> str:
     """The segment of an R, F and M score."""
-    rules = {
-        name: r.isin(*r_scores) & f.isin(*f_scores) & m.isin(*m_scores)
-        for name, (r_scores, f_scores, m_scores) in SEGMENT_RULES.items()
-    }
-    return first_label(rules)
+    return next(
+        name
+        for name, admitted in SEGMENT_RULES.items()
+        if all(score in choices for score, choices in zip(scores, admitted))
+    )
+
+
+def segment(r: Column, f: Column, m: Column) -> Column:
+    """``segment_of`` for columns, as a lookup in a constant array with all 64 answers."""
+    answers = ", ".join(f"'{segment_of(*scores)}'" for scores in ALL_SCORES)
+    return F.expr(f"array({answers})")[16 * (r - 1) + 4 * (f - 1) + (m - 1)]

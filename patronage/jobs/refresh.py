@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import time_literal
 from patronage.functions.money import total
-from patronage.operators.quantiles import approximate_quantiles
 from patronage.plans import cleaning, fact, rfm
 from patronage.session import run_together
 from patronage.sources.feeds import FEEDS, Source, read_feeds
@@ -88,7 +87,7 @@ def score_approximately(order_fact: DataFrame, output_dir: str) -> DataFrame:
     Only people ranked within 0.01% of a quartile can score differently than with exact ones.
     """
     values = rfm.rfm_values(order_fact)
-    cuts = store(rfm.cut_points(values, method=approximate_quantiles), f"{output_dir}/cut_points")
+    cuts = store(rfm.approximate_cut_points(values), f"{output_dir}/cut_points")
     RFM.write(rfm.score(values, rfm.as_constants(cuts)), RFM.path_in(output_dir))
     return RFM.read(order_fact.sparkSession, RFM.path_in(output_dir))
 

@@ -5,57 +5,40 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from patronage.sources.sizes import input_bytes
+
+# The distinct values of files this small are sorted at once, without looking for bands first.
+SMALL_INPUT_BYTES = 4 * 2**20
+
 # percentile_approx is off by at most one part in this many of the rows.
 APPROXIMATE_ACCURACY = 10_000
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    value: str,
-    by: Sequence[str],
-    percents: Mapping[str, int],
-    weight: str | None = None,
+    counts: DataFrame, value: str, count: str, by: Sequence[str], percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, the number ``n`` of non-null values and the named percentiles, as decimals.
-
-    Percentile p lies at position (n - 1) * p / 100 of the sorted values, interpolated between its
-    neighbours. ``value`` is an integer or decimal column. Rows with a null group are left out.
-    If given, the ``weight`` column says how many equal values a row stands for.
+    """Per group, the number ``n`` of values and the named percentiles, as decimals.
 
-    Equal values are counted first, which absorbs hot ones. The counts are then summed over bands
-    of neighbouring values, and only the bands that hold a wanted position are sorted. Bands widen
-    with the square root of the value, so their number and their size both depend on the range of
-    the values alone and not on how many rows there are.
+    Each row of ``counts`` stands for ``count`` copies of an integer or decimal ``value``. Counting
+    equal values first is what absorbs hot ones. Rows with a null value or group are left out.
+    Percentile p lies at position (n - 1) * p / 100, interpolated between its neighbours.
     """
-    # Declaring the band non-null keeps both uses of the counts identical, so they share a shuffle.
-    band = F.expr(f"coalesce(floor(16 * signum({value}) * sqrt(abs({value}))), 0)")
-    counts = (
-        rows.dropna(subset=[*by, value])
-        .groupBy(*by, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("size"))
-        .withColumn("band", band)
-    )
-    group = Window.partitionBy(*by)
-    wanted = " OR ".join(_holds(at) for percent in percents.values() for at in _neighbours(percent))
-    wanted_bands = (
-        counts.groupBy(*by, "band")
-        .agg(F.sum("size").alias("size"))
-        .withColumns({"n": F.sum("size").over(group), "start": _before(group.orderBy("band"))})
-        .where(wanted)
-        .drop("size")
-    )
-    placed = counts.join(wanted_bands, [*by, "band"]).withColumn(
-        "start", F.col("start") + _before(Window.partitionBy(*by, "band").orderBy(value))
+    sized = counts.select(*by, F.col(value).alias("value"), F.col(count).alias("size")).where(
+        " AND ".join(f"{name} IS NOT NULL" for name in [*by, "value"]) + " AND size > 0"
     )
+    if input_bytes(counts) < SMALL_INPUT_BYTES:
+        placed = _place(sized, by, "value")
+    else:
+        placed = _place_wanted_bands(sized, by, percents)
     return placed.groupBy(*by, "n").agg(
-        *(_interpolated(value, percent).alias(name) for name, percent in percents.items())
+        *(_interpolated(percent).alias(name) for name, percent in percents.items())
     )
 
 
 def approximate_quantiles(
     rows: DataFrame, value: str, by: Sequence[str], percents: Mapping[str, int]
 ) -> DataFrame:
-    """Like ``exact_quantiles``, in one pass, with each estimate within 0.01% of its true rank."""
+    """Like ``exact_quantiles`` for single rows, in one pass, within 0.01% of the true rank."""
     fractions = [percent / 100 for percent in percents.values()]
     estimates = F.percentile_approx(value, fractions, APPROXIMATE_ACCURACY)
     return (
@@ -66,8 +49,32 @@ def approximate_quantiles(
     )
 
 
+def _place(sized: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add the group's number of values ``n``, and the position ``start`` of each row's first."""
+    group = Window.partitionBy(*by)
+    return sized.withColumns({"n": F.sum("size").over(group), "start": _before(group.orderBy(order))})
+
+
+def _place_wanted_bands(
+    sized: DataFrame, by: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
+    """``_place`` for only those bands of neighbouring values that hold a wanted position.
+
+    Bands widen with the square root of the value, so their number and their size both depend on
+    the range of the values alone, and not on how many rows there are.
+    """
+    # Declaring the band non-null keeps both uses of the counts identical, so they share a shuffle.
+    band = F.expr("coalesce(floor(4 * signum(value) * sqrt(abs(value))), 0)")
+    banded = sized.withColumn("band", band)
+    bands = _place(banded.groupBy(*by, "band").agg(F.sum("size").alias("size")), by, "band")
+    wanted = " OR ".join(_holds(at) for percent in percents.values() for at in _neighbours(percent))
+    within_band = _before(Window.partitionBy(*by, "band").orderBy("value"))
+    return banded.join(bands.where(wanted).drop("size"), [*by, "band"]).withColumn(
+        "start", F.col("start") + within_band
+    )
+
+
 def _before(ordered: WindowSpec) -> Column:
-    """How many values come before those of the current row."""
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 
@@ -81,7 +88,7 @@ def _holds(position: str) -> str:
     return f"({position} >= start AND {position} < start + size)"
 
 
-def _interpolated(value: str, percent: int) -> Column:
-    below, above = (f"max(IF({_holds(at)}, {value}, NULL))" for at in _neighbours(percent))
+def _interpolated(percent: int) -> Column:
+    below, above = (f"max(IF({_holds(at)}, value, NULL))" for at in _neighbours(percent))
     fraction = f"CAST((n - 1) * {percent} % 100 * 0.01 AS DECIMAL(2, 2))"
     return F.expr(f"{below} + ({above} - {below}) * {fraction}")

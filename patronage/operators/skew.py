@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.sources.sizes import fits_broadcast, input_bytes
+
 # A key is split into pieces of about this many rows.
 ROWS_PER_PIECE = 25_000
 SAMPLE_FRACTION = 0.001
@@ -18,18 +20,6 @@ SMALL_INPUT_BYTES = 16 * 2**20
 _PIECE = "_piece"
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of all the tables that ``df`` is computed from, without running a job."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's own size check would broadcast ``df``, leaving the other side in place."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The hashes of the most frequent keys in a sample, each with the pieces that it needs."""
     sampled_per_piece = ROWS_PER_PIECE * SAMPLE_FRACTION

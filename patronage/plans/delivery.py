@@ -39,7 +39,7 @@ def performance(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.count_if(arrived & is_late()).alias("late"))
     )
     arrivals = total(F.when(F.col("days").isNotNull(), F.col("rows")))
-    slowest = exact_quantiles(durations, "days", group, {"p90_days": 90}, weight="rows")
+    slowest = exact_quantiles(durations, "days", "rows", group, {"p90_days": 90})
     return (
         durations.groupBy(*group)
         .agg(

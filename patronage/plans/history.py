@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
 from patronage.functions.dates import day_of
-from patronage.functions.money import ratio
+from patronage.functions.money import ratio, to_cents
 from patronage.functions.scoring import NO_SEGMENT, SEGMENTS
 from patronage.operators.frames import constant_table
 from patronage.plans import rfm
@@ -54,13 +54,13 @@ class MonthlyScores:
                 F.lead("place", default=len(self.month_ends)).over(own_months).alias("next_place"),
                 F.max("last_purchase").over(own_months).alias("last_purchase"),
                 F.sum("frequency").over(own_months).alias("frequency"),
-                F.sum("spend").over(own_months).alias("spend"),
+                to_cents(F.sum("spend").over(own_months)).alias("monetary"),
             )
             .withColumn("place", F.explode(F.sequence("place", F.col("next_place") - 1)))
             .join(F.broadcast(wanted), "place")
         )
         snapshot = rfm.snapshot_after(F.col("latest_purchase").cast("timestamp_ntz"))
-        return rfm.score_within(rfm.values_at(standings, snapshot), AS_OF)
+        return rfm.score_within(standings.withColumn("recency", rfm.recency_at(snapshot)), AS_OF)
 
 
 def _with_previous_segment(scores: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """The tables behind the dashboard. ``people`` is a table of customer slices."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from patronage.columns import METRICS, PERSON, PURCHASED, STATE
 from patronage.functions.dates import day_of
 from patronage.functions.labels import state_label
 from patronage.functions.money import ratio
-from patronage.functions.scoring import ANY
+from patronage.functions.scoring import ALL_SCORES
 from patronage.operators.frames import constant_table, fill_grid, union_all
 from patronage.operators.ranking import top_per_group
 from patronage.plans import rfm, slices
@@ -145,7 +143,7 @@ def filter_options(fact: DataFrame, scored: DataFrame) -> DataFrame:
 def code_grid(scored: DataFrame) -> DataFrame:
     """All 64 score codes with their segment, people and revenue, also those that nobody has."""
     scores = constant_table(
-        scored.sparkSession, product(ANY, repeat=3), "r_score int, f_score int, m_score int"
+        scored.sparkSession, ALL_SCORES, "r_score int, f_score int, m_score int"
     )
     figures = scored.groupBy("rfm_score", "segment").agg(
         F.count("*").alias("people"), F.sum("monetary").alias("revenue")

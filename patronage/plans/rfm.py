@@ -4,7 +4,7 @@ The fact is read once. Its per-person totals go to scratch storage, and the snap
 quartiles and the scores all come from that much smaller table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from patronage.columns import METRICS, PERSON, PURCHASED, RFM_COLUMNS
 from patronage.functions import scoring
 from patronage.functions.dates import days, elapsed_days, time_literal
+from patronage.functions.labels import first_label
 from patronage.functions.money import to_cents, total
 from patronage.operators.frames import constant_table
-from patronage.operators.quantiles import exact_quantiles
+from patronage.operators.quantiles import approximate_quantiles, exact_quantiles
 from patronage.operators.skew import spread_join
 from patronage.plans.fact import identified
 from patronage.sources.scratch import materialize, materialize_measuring
@@ -58,10 +59,15 @@ def with_snapshot(rows: DataFrame, time: str = "last_purchase") -> tuple[DataFra
     return stored, snapshot_after(time_literal(found["latest"]))
 
 
+def recency_at(snapshot: Column) -> Column:
+    """The whole days from a person's last purchase to ``snapshot``."""
+    return elapsed_days(F.col("last_purchase"), snapshot)
+
+
 def values_at(totals: DataFrame, snapshot: Column) -> DataFrame:
     """The totals of known people with ``recency`` in whole days and ``monetary`` in cents."""
     return identified(totals).withColumns(
-        {"recency": elapsed_days(F.col("last_purchase"), snapshot), "monetary": to_cents("spend")}
+        {"recency": recency_at(snapshot), "monetary": to_cents("spend")}
     )
 
 
@@ -70,12 +76,24 @@ def rfm_values(fact: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     return values_at(*with_snapshot(person_totals(fact, extra=extra)))
 
 
-def cut_points(
-    values: DataFrame, by: Sequence[str] = (), method: Callable[..., DataFrame] = exact_quantiles
-) -> DataFrame:
-    """Per metric and ``by`` group, how many ``people`` have a value, and its quartiles."""
-    long = values.unpivot(list(by), list(METRICS), "metric", "value")
-    return method(long, "value", [*by, "metric"], QUARTILES).withColumnRenamed("n", "people")
+def cut_points(values: DataFrame, *by: str) -> DataFrame:
+    """Per ``by`` group and metric, how many ``people`` have a value, and its exact quartiles."""
+    # Counting each metric in its own type first spares most rows the conversion to wide decimals.
+    metric = first_label({name: F.col(name).isNotNull() for name in METRICS})
+    counts = (
+        values.groupingSets([[*by, name] for name in METRICS], *by, *METRICS)
+        .count()
+        .select(*by, metric.alias("metric"), F.coalesce(*METRICS).alias("value"), "count")
+    )
+    cuts = exact_quantiles(counts, "value", "count", [*by, "metric"], QUARTILES)
+    return cuts.withColumnRenamed("n", "people")
+
+
+def approximate_cut_points(values: DataFrame) -> DataFrame:
+    """Like ``cut_points``, from one sketch per metric."""
+    long = values.unpivot([], list(METRICS), "metric", "value")
+    cuts = approximate_quantiles(long, "value", ["metric"], QUARTILES)
+    return cuts.withColumnRenamed("n", "people")
 
 
 def for_every_metric(cuts: DataFrame) -> DataFrame:
@@ -108,7 +126,7 @@ def score_within(values: DataFrame, group: str) -> DataFrame:
     """Add scores and segment, against the quartiles of each row's own ``group``."""
     quartiles = F.struct(*QUARTILES)
     cuts = materialize(
-        cut_points(values, [group])
+        cut_points(values, group)
         .groupBy(group)
         .agg(*(F.max(F.when(F.col("metric") == m, quartiles)).alias(f"{m}_cuts") for m in METRICS))
     )

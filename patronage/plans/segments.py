@@ -66,7 +66,7 @@ def baskets(fact: DataFrame) -> DataFrame:
         .groupBy("segment", "order_value")
         .agg(*sums)
     )
-    medians = exact_quantiles(values, "order_value", ["segment"], {"median": 50}, "frequency")
+    medians = exact_quantiles(values, "order_value", "frequency", ["segment"], {"median": 50})
     return (
         values.groupBy("segment")
         .agg(*sums)
@@ -120,9 +120,8 @@ def purchase_gaps(fact: DataFrame) -> DataFrame:
         .groupBy("segment", "days")
         .agg(F.sum("gaps").alias("gaps"), F.sum("people").alias("people"))
     )
-    quantiles = exact_quantiles(
-        lengths.where("gaps > 0"), "days", ["segment"], {"median_days": 50, "p90_days": 90}, "gaps"
-    )
+    percents = {"median_days": 50, "p90_days": 90}
+    quantiles = exact_quantiles(lengths, "days", "gaps", ["segment"], percents)
     return (
         lengths.groupBy("segment")
         .agg(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.money import as_doubles
 from patronage.jobs.refresh import score_approximately
-from patronage.operators.quantiles import approximate_quantiles
 from patronage.plans import estimates, rfm, slices
 from patronage.queries.inputs import load_fact, load_filters
 from patronage.sources.feeds import CUSTOMERS, ITEMS, ORDERS, read_feeds
@@ -14,7 +13,7 @@ from patronage.sources.tables import store
 
 def approx_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring quartiles, estimated in one pass to within 0.01% of their rank."""
-    cuts = rfm.cut_points(rfm.rfm_values(load_fact(spark, data_dir)), method=approximate_quantiles)
+    cuts = rfm.approximate_cut_points(rfm.rfm_values(load_fact(spark, data_dir)))
     return as_doubles(rfm.for_every_metric(cuts))
 
 

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from patronage.columns import LOAD_DATE
 from patronage.functions.labels import all_labels, first_label
 from patronage.sources.feeds import FEEDS, Feed
+from patronage.sources.sizes import input_bytes
 
 SCHEMA = "file_id bigint, feed string, csv_text string, load_date date"
 
-# Files above this size are dealt out to other tasks in runs of lines before they are parsed.
+# Lines are dealt out to other tasks in runs before they are parsed if their file is large, or if
+# the whole table is too small to give every core a part of its own.
 LARGE_FILE_BYTES = 4 * 2**20
+FEW_SPLITS_BYTES = 2**30
 LINES_PER_RUN = 2_000
 
 # One field and its comma. Possessive repeats keep long fields from overflowing the stack.
@@ -63,22 +66,14 @@ def data_lines(files: DataFrame) -> DataFrame:
 
     ``line_no`` counts from 1 and includes the header and empty lines, as an editor would show it.
     """
-    large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    dealt_out = _numbered_lines(files.where(large)).repartition(
-        "file_id", F.expr(f"line_no div {LINES_PER_RUN}")
-    )
     line = F.col("line")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     faults = {
         "unbalanced quotes": quotes % 2 == 1,
         "too many fields": F.array_size("fields") > F.array_size("header"),
     }
-    return (
-        _numbered_lines(files.where(~large))
-        .unionByName(dealt_out)
-        .withColumn("fields", _once(_fields(line)))
-        .withColumn("fault", first_label(faults))
-    )
+    with_fields = _balanced_lines(files).withColumn("fields", _once(_fields(line)))
+    return with_fields.withColumn("fault", first_label(faults))
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
@@ -116,6 +111,19 @@ def validation_report(files: DataFrame) -> DataFrame:
     return verdicts.join(counts, "file_id", "left").fillna(0, ["good_lines", "bad_lines"])
 
 
+def _balanced_lines(files: DataFrame) -> DataFrame:
+    """The lines of all files, shuffled only where the work would otherwise fall to a few tasks."""
+
+    def dealt_out(some_files: DataFrame) -> DataFrame:
+        run = F.expr(f"line_no div {LINES_PER_RUN}")
+        return _numbered_lines(some_files).repartition("file_id", run)
+
+    if input_bytes(files) < FEW_SPLITS_BYTES:
+        return dealt_out(files)
+    large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    return _numbered_lines(files.where(~large)).unionByName(dealt_out(files.where(large)))
+
+
 def _numbered_lines(files: DataFrame) -> DataFrame:
     accepted = judge_files(files).where(F.col("status") == "accepted")
     unmarked = F.regexp_replace("csv_text", r"\A\ufeff", "")
