@@ -39,6 +39,7 @@ def _refresh(args: argparse.Namespace) -> None:
         save_fact=args.save_fact,
         score=args.score,
         file_format=args.format,
+        multi_line=args.multi_line,
     )
     for table, rows in counts.items():
         print(f"{table}: {rows} rows")
@@ -117,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--output", required=True, help="folder for the five tables")
     rebuild.add_argument("--save-fact", action=argparse.BooleanOptionalAction, default=True)
     rebuild.add_argument("--score", action=argparse.BooleanOptionalAction, default=True)
+    rebuild.add_argument("--multi-line", action="store_true", help="CSV fields may span lines")
 
     score = command("score", _score)
     score.add_argument("--input", required=True, help="the stored order fact")

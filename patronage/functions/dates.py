@@ -1,6 +1,6 @@
 """Calendar arithmetic on zone-free times. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def days(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} DAYS")
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``lit`` rejects years before 1000, which a mistyped purchase can have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def time_literal(time: datetime | None) -> Column:
     """A constant time. ``lit`` would interpret it in the machine's zone."""
     return F.lit(time and time.isoformat(" ")).cast("timestamp_ntz")

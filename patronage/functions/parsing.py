@@ -31,10 +31,9 @@ def read_text(name: str) -> Column:
     return F.expr(f"CASE WHEN {text} NOT IN ({_TOKEN_LIST}) THEN {text} END")
 
 
-def read_person(name: str) -> Column:
-    """A person id without its padding, or null if nothing or a missing token remains."""
-    stripped = f"btrim(CAST(`{name}` AS STRING), '{PADDING}')"
-    return F.expr(f"CASE WHEN {stripped} NOT IN ({_TOKEN_LIST}) THEN {stripped} END")
+def strip_padding(name: str) -> Column:
+    """The column as text without white space at its ends; ``trim`` only removes plain spaces."""
+    return F.btrim(F.col(name).cast("string"), F.lit(PADDING))
 
 
 def read_time(name: str) -> Column:

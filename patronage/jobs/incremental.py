@@ -30,7 +30,7 @@ from patronage.sources.feeds import ORDERS
 from patronage.sources.scratch import materialize
 from patronage.sources.store import Batch, KeyedTable, Store
 
-CUSTOMER_RECORDS = KeyedTable("customers", ("customer_id",))
+CUSTOMER_RECORDS = KeyedTable("customers", ("customer_id",), null_keys=True)
 LATEST_ORDERS = KeyedTable("orders", ("order_id",))
 ORDERS_WITHOUT_ID = KeyedTable("quarantined_orders")
 # Every delivered order row, whether it is in the fact or still waits for a payment.
@@ -38,8 +38,8 @@ DELIVERED_ORDERS = KeyedTable("delivered_orders")
 PAYMENT_TOTALS = KeyedTable("payment_totals", ("order_id",))
 ITEM_TOTALS = KeyedTable("item_totals", ("order_id",))
 FACT = KeyedTable("order_fact", (SEQUENCE,))
-RECORD_TOTALS = KeyedTable("record_totals", (PERSON, "customer_id"))
-PERSON_TOTALS = KeyedTable("person_totals", (PERSON,))
+RECORD_TOTALS = KeyedTable("record_totals", (PERSON, "customer_id"), null_keys=True)
+PERSON_TOTALS = KeyedTable("person_totals", (PERSON,), null_keys=True)
 SCORED = KeyedTable("rfm")
 
 

@@ -19,16 +19,17 @@ BAD_LINES = "quarantined_lines"
 
 def sort_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
     """The typed rows of each of ``feeds`` under its name, and the two quarantine tables."""
-    return {feed.name: csv_files.typed_rows(files, feed) for feed in feeds} | {
-        REJECTED_FILES: csv_files.rejected_files(files),
-        BAD_LINES: csv_files.bad_lines(files),
+    judged = csv_files.judge_files(files)
+    return {feed.name: csv_files.typed_rows(judged, feed) for feed in feeds} | {
+        REJECTED_FILES: csv_files.rejected_files(judged),
+        BAD_LINES: csv_files.bad_lines(judged),
     }
 
 
 def validate_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """Quarantine unusable files and lines, and store and return the verdict on every file."""
-    tables = sort_files(files, feeds=()) | {"file_report": csv_files.validation_report(files)}
-    return store_all(tables, output_dir)["file_report"]
+    """Quarantine unusable files and lines, and return the verdict on every file."""
+    quarantine = store_all(sort_files(files, feeds=()), output_dir)
+    return csv_files.file_report(csv_files.judge_files(files), quarantine[BAD_LINES])
 
 
 def ingest_feed(files: DataFrame, feed: Feed, output_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, RFM_COLUMNS
 from patronage.functions.dates import day_of
-from patronage.plans.history import AS_OF, MonthlyScores, advance_runs, segment_runs
+from patronage.plans.history import AS_OF, MonthlyScores, advance_runs, as_of, segment_runs
 from patronage.sources import folders
+from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.store import KeyedTable, Store
 from patronage.sources.tables import ORDER_FACT, RFM, read_table, write_table
 
@@ -23,18 +24,28 @@ def _month_label() -> Column:
     return F.coalesce(day_of(PURCHASED).cast("string").substr(1, 7), F.lit(UNDATED))
 
 
-def write_fact_by_month(fact: DataFrame, path: str, only_month: str | None = None) -> int:
+def write_fact_by_month(fact: DataFrame, path: str) -> int:
     """Store the fact in one folder per purchase month (``2024-03``), and return the rows written.
 
-    With ``only_month``, that month is replaced by its rows in ``fact`` and the others stay as they
-    are. Rebalancing gives files of even size, however much larger one month is than another.
+    Rebalancing gives files of even size, however much larger one month is than another.
     """
     rows = ORDER_FACT.stored_form(fact).withColumn(MONTH, _month_label())
-    if only_month is None:
-        return write_table(rows.hint("rebalance", MONTH), path, partition_by=[MONTH])
-    # Writing the folder itself also empties a month that no longer has any rows.
-    own_rows = rows.where(F.col(MONTH) == only_month).drop(MONTH).hint("rebalance")
-    return write_table(own_rows, f"{path}/{MONTH}={only_month}")
+    return write_table(rows.hint("rebalance", MONTH), path, partition_by=[MONTH])
+
+
+def replace_month(fact: DataFrame, path: str, month: str) -> int:
+    """Replace one stored month by its rows in ``fact``, if any, and leave the others untouched."""
+    rows = ORDER_FACT.stored_form(fact).where(_month_label() == month)
+    return write_table(rows.hint("rebalance"), f"{path}/{MONTH}={month}")
+
+
+def rewrite_month(spark: SparkSession, path: str, month: str) -> int:
+    """Rewrite one month from its own stored rows, which evens out its files."""
+    with scratch_scope():
+        rows = materialize(read_fact_by_month(spark, path).where(F.col(MONTH) == month))
+        return write_table(
+            rows.hint("rebalance"), path, partition_by=[MONTH], keep_other_partitions=True
+        )
 
 
 def read_fact_by_month(
@@ -81,7 +92,7 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
 def start_history(store: Store, scores: DataFrame, month_ends: Collection[date]) -> None:
     """Replace the segment history by the runs in the monthly ``scores`` of ``month_ends``."""
     with store.batch() as batch:
-        batch.replace(SEGMENT_HISTORY, segment_runs(scores.where(F.col(AS_OF).isin(*month_ends))))
+        batch.replace(SEGMENT_HISTORY, segment_runs(scores.where(as_of(month_ends))))
         batch.notes[AS_OF] = max(map(date.isoformat, month_ends), default="")
 
 
@@ -91,7 +102,7 @@ def merge_month(store: Store, scores: DataFrame, month_end: date) -> bool:
         return False
     with store.batch() as batch:
         current = batch.read(SEGMENT_HISTORY).where("is_current")
-        snapshot = scores.where(F.col(AS_OF) == month_end)
+        snapshot = scores.where(as_of([month_end]))
         batch.upsert(SEGMENT_HISTORY, advance_runs(current, snapshot))
         batch.notes[AS_OF] = month_end.isoformat()
     return True

@@ -45,13 +45,14 @@ def refresh(
     save_fact: bool = True,
     score: bool = True,
     file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> dict[str, int]:
     """Build the tables from the four raw feeds and return the row count of each one written.
 
     The staging tables are always written, and the fact is joined from those stored copies. Scores
     always come from the fact of this run, also when that is not saved.
     """
-    customers, orders, payments, items = read_feeds(spark, source, *FEEDS)
+    customers, orders, payments, items = read_feeds(spark, source, *FEEDS, multi_line=multi_line)
     staging = {
         PAYMENTS_AGG: cleaning.payment_totals(payments),
         CUSTOMERS_CLEAN: cleaning.clean_customers(customers),

@@ -2,7 +2,7 @@
 
 Most states sell too little on a day to show a trend or a weekly rhythm of their own. So the whole
 shop is forecast, from a line through its weekly totals and each weekday's usual share, and that is
-divided among the states by their recent shares. Both fits use medians and so ignore sale peaks.
+divided among the states by their recent shares. Neither fit is swayed by sale peaks.
 """
 
 from datetime import date, timedelta
@@ -90,10 +90,12 @@ def extrapolate(daily: np.ndarray, days: int) -> np.ndarray:
         return np.full(days, max(daily.mean(), 0.0))
     earlier, later = np.triu_indices(len(totals), 1)
     slope = np.median((totals[later] - totals[earlier]) / (later - earlier))
-    next_week = np.median(totals + slope * np.arange(len(totals), 0, -1))
+    carried_forward = totals + slope * np.arange(len(totals), 0, -1)
+    next_week = np.median(carried_forward)
 
-    rhythm = np.median(weeks[totals > 0] / totals[totals > 0, None], axis=0)
-    rhythm = rhythm / rhythm.sum() if rhythm.sum() else np.full(7, 1 / 7)
+    # A sale would distort its weekday's share, so the weeks furthest above the line are left out.
+    ordinary = weeks[np.argsort(carried_forward)[: len(totals) * 3 // 4]]
+    rhythm = ordinary.sum(axis=0) / ordinary.sum() if ordinary.any() else np.full(7, 1 / 7)
     week, weekday = np.divmod(np.arange(days), 7)
     return (next_week + slope * week).clip(0) * rhythm[weekday]
 

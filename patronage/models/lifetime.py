@@ -28,6 +28,8 @@ PURCHASE_VALUE_PRIOR = 3
 
 MAX_NEWTON_STEPS = 40
 _PROBE = 1e-3
+# Steps of half a standard deviation to either side when integrating.
+_GRID_STEPS = 10
 
 
 class Population(NamedTuple):
@@ -86,25 +88,10 @@ def lifetime_values(
 ) -> DataFrame:
     """Each person's chance of still being a customer and their discounted remaining value.
 
-    A customer with rate x and chance p makes x / (x * p + discount) discounted purchases. That is
-    averaged over what their history leaves open about x and p, at two points for each.
+    ``discounted_purchases`` counts their future purchase days at today's worth, and
+    ``purchase_value`` is what they are expected to spend on each.
     """
-    rates = _two_points(
-        mean=F.expr("(r + repeats) / (alpha + age)"),
-        deviation=F.expr("sqrt(r + repeats) / (alpha + age)"),
-        skewness=F.expr("2 / sqrt(r + repeats)"),
-    )
-    chances = _two_points(
-        mean=F.expr("a / (a + stays)"),
-        deviation=F.expr("sqrt(a * stays / (a + stays + 1)) / (a + stays)"),
-        skewness=F.expr("2 * (stays - a) * sqrt((a + stays + 1) / (a * stays)) / (a + stays + 2)"),
-    )
-    daily_discount = log(1 + yearly_discount) / 365
-    if_alive = sum(
-        rate_weight * chance_weight * rate / (rate * chance + daily_discount)
-        for rate, rate_weight in rates
-        for chance, chance_weight in chances
-    )
+    if_alive = _discounted_purchases(daily_discount=log(1 + yearly_discount) / 365)
     purchase_days = F.col("repeats") + 1
     usual_value = patterns.agg(F.avg(F.col("spend") / purchase_days)).first()[0] or 0.0
     value = (F.col("spend") + PURCHASE_VALUE_PRIOR * usual_value) / (purchase_days + PURCHASE_VALUE_PRIOR)
@@ -143,11 +130,32 @@ def _count_terms(population: Population, people_by_repeats: Mapping[int, int]) -
     )
 
 
-def _two_points(mean: Column, deviation: Column, skewness: Column) -> list[tuple[Column, Column]]:
-    """The two values and weights that share a distribution's first three moments."""
-    half = skewness / 2
-    reach = F.sqrt(1 + half * half)
-    return [(mean + deviation * (half + side * reach), (1 - side * half / reach) / 2) for side in (-1, 1)]
+def _discounted_purchases(daily_discount: float) -> Column:
+    """What someone who is still a customer will buy, averaged over what their history leaves open.
+
+    At rate x and chance p that is x / (x * p + discount). It changes gently with x, for which two
+    points with the right first three moments suffice. But it soars as p nears 0, so the chance is
+    integrated on a grid of its log odds.
+    """
+    shape = F.col("r") + F.col("repeats")
+    root = F.sqrt(shape + 1)
+    rates = [
+        ((shape + 1 + side * root) / F.expr("alpha + age"), (1 - side / root) / 2) for side in (-1, 1)
+    ]
+    deviation = F.expr("sqrt((a + 1) / (a * a) + (stays + 1) / (stays * stays))")
+
+    def add_point(sums: Column, step: Column) -> Column:
+        shift = step * deviation / 2
+        chance = 1 / (1 + F.expr("stays / a") * F.exp(-shift))
+        # The beta density on this scale, relative to its peak so that it cannot underflow.
+        weight = F.exp(
+            F.col("a") * shift - F.expr("a + stays") * F.log1p(F.expr("a / (a + stays)") * F.expm1(shift))
+        )
+        purchases = sum(share * rate / (rate * chance + daily_discount) for rate, share in rates)
+        return F.array(sums[0] + weight * purchases, sums[1] + weight)
+
+    steps = F.sequence(F.lit(-_GRID_STEPS), F.lit(_GRID_STEPS))
+    return F.aggregate(steps, F.lit([0.0, 0.0]), add_point, lambda sums: sums[0] / sums[1])
 
 
 def _maximise(evaluate: Callable[[Sequence[np.ndarray]], np.ndarray], point: np.ndarray) -> np.ndarray:

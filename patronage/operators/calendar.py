@@ -5,16 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import date_literal
+
 
 def all_days(spark: SparkSession, name: str, first: date | None, last: date | None) -> DataFrame:
     """One row per day from ``first`` to ``last``; none if they are None."""
     count = (last - first).days + 1 if first else 0
-    day = F.date_add(F.lit(first).cast("date"), F.col("id").cast("int"))
+    day = F.date_add(date_literal(first), F.col("id").cast("int"))
     return spark.range(count, numPartitions=1).select(day.alias(name))
 
 
 def all_months(spark: SparkSession, name: str, first: date | None, last: date | None) -> DataFrame:
     """One row per month from ``first`` to ``last``, which are first days of months or None."""
     count = (last.year - first.year) * 12 + last.month - first.month + 1 if first else 0
-    month = F.add_months(F.lit(first).cast("date"), F.col("id").cast("int"))
+    month = F.add_months(date_literal(first), F.col("id").cast("int"))
     return spark.range(count, numPartitions=1).select(month.alias(name))

@@ -3,11 +3,11 @@
 Listing the pairs of every basket is quadratic in its size, and one bulk order would dominate. So:
 
 1. Items in too few baskets to reach the threshold are removed.
-2. Prefix filtering (Bayardo, Ma and Srikant, WWW 2007). A pair that shares ``t`` baskets also shares
-   one that is not among the ``t - 1`` largest of either item. Each item is therefore withheld from
-   its ``t - 1`` largest bulk baskets. Those are only looked up, for the pairs found elsewhere.
-3. What remains is cut into blocks, and pairs are counted per pair of blocks. No task holds a whole
-   bulk basket or expands more than two blocks at a time.
+2. Prefix filtering (Bayardo, Ma and Srikant, WWW 2007). A pair that shares ``t`` baskets shares one
+   that is not among the ``t - 1`` largest of either item. Each item is therefore withheld from its
+   ``t - 1`` largest bulk baskets. Those are only looked up, for the pairs found elsewhere.
+3. What remains of a bulk basket is cut into blocks, and pairs are counted per pair of blocks. No
+   task holds a whole bulk basket or expands more than two blocks at a time.
 """
 
 from pyspark.sql import DataFrame
@@ -24,26 +24,28 @@ BLOCK_SIZE = 64
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs of items ``a < b`` that share at least ``min_baskets`` baskets.
 
-    ``contents`` is a stored table of distinct ``basket``, ``item`` rows. The result also counts the
-    ``baskets`` with both items, and in ``baskets_a`` and ``baskets_b`` those with each.
+    ``contents`` is a stored table of distinct ``basket``, ``item`` rows. The result counts the
+    ``baskets`` with both items, ``baskets_a`` and ``baskets_b`` with each, and ``all_baskets``.
     """
     support = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-    frequent = materialize(spread_join(contents, support, "item", "left_semi", spread_by="basket"))
     sizes, found = materialize_measuring(
-        frequent.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"),
+        contents.groupBy("basket").agg(F.count("*").alias("size")),
+        all_baskets=F.count("*"),
         bulk_baskets=F.count_if(F.col("size") > BLOCK_SIZE),
     )
-    sized = spread_join(frequent, sizes, "basket", spread_by="item")
+    frequent = spread_join(contents, support, "item", "left_semi", spread_by="basket")
+    sized = spread_join(frequent, sizes.where("size > 1"), "basket", spread_by="item", like=contents)
     if found["bulk_baskets"]:
         pairs = _count_around_bulk(materialize(sized), min_baskets)
     else:
-        pairs = _count_by_blocks(sized)
+        pairs = _count(_whole_baskets(sized))
 
     pairs = stored = materialize(pairs.where(F.col("baskets") >= min_baskets))
     for side, other in ("ab", "ba"):
         own = support.toDF(side, f"baskets_{side}")
         pairs = spread_join(pairs, own, side, spread_by=other, like=stored)
-    return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b")
+    all_baskets = F.lit(found["all_baskets"]).alias("all_baskets")
+    return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b", all_baskets)
 
 
 def _count_around_bulk(sized: DataFrame, min_baskets: int) -> DataFrame:
@@ -52,8 +54,9 @@ def _count_around_bulk(sized: DataFrame, min_baskets: int) -> DataFrame:
     bulk = sized.where(is_bulk)
     largest_first = [F.desc("size"), "basket"]
     withheld = materialize(top_per_group(bulk, ["item"], largest_first, min_baskets - 1, "place"))
-    expanded = sized.where(~is_bulk).unionByName(bulk.join(withheld, ["basket", "item"], "left_anti"))
-    candidates = materialize(_count_by_blocks(expanded))
+    remains = bulk.join(withheld, ["basket", "item"], "left_anti").drop("size")
+    tiles = _whole_baskets(sized.where(~is_bulk)).unionByName(_block_pairs(materialize(remains)))
+    candidates = materialize(_count(tiles))
 
     def missed(side: str, other: str) -> DataFrame:
         """The baskets from which one item of a candidate was withheld and that hold the other."""
@@ -70,25 +73,34 @@ def _count_around_bulk(sized: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _count_by_blocks(sized: DataFrame) -> DataFrame:
-    """Count pairs tile by tile, a tile being one block of a basket with itself or a later one."""
+def _whole_baskets(contents: DataFrame) -> DataFrame:
+    """One tile per basket, for baskets that fit in a block."""
+    return contents.groupBy("basket").agg(F.array(F.collect_list("item")).alias("blocks"))
+
+
+def _block_pairs(contents: DataFrame) -> DataFrame:
+    """One tile for each block of a basket and one for each two of its blocks."""
     block, partner = F.col("block"), F.col("partner")
-    blocks = (
-        sized.withColumn("blocks", F.ceil(F.col("size") / BLOCK_SIZE))
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+    widths = contents.groupBy("basket").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("width"))
+    return (
+        spread_join(contents, widths, "basket", spread_by="item")
+        .groupBy("basket", "width", F.pmod(F.xxhash64("item"), "width").alias("block"))
         .agg(F.collect_list("item").alias("items"))
-    )
-    # A tile on the diagonal has one side and any other two, unless one of its blocks is empty.
-    tiles = (
-        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
         .groupBy("basket", F.least(block, partner), F.greatest(block, partner))
-        .agg(F.collect_list("items").alias("sides"), F.bool_or(block == partner).alias("diagonal"))
-        .where("diagonal OR size(sides) = 2")
+        .agg(F.collect_list("items").alias("blocks"), F.bool_or(block == partner).alias("alone"))
+        # A block whose partner turned out empty must not be counted on its own a second time.
+        .where("alone OR size(blocks) = 2")
+        .select("basket", "blocks")
     )
+
+
+def _count(tiles: DataFrame) -> DataFrame:
+    """Count the pairs within a tile's only block, or across its two."""
     return (
-        tiles.select("diagonal", "sides", F.explode(F.col("sides")[0]).alias("x"))
-        .select("diagonal", "x", F.explode(F.element_at("sides", -1)).alias("y"))
-        .where("NOT diagonal OR x < y")
+        tiles.select("blocks", F.explode(F.col("blocks")[0]).alias("x"))
+        .select("*", F.explode(F.element_at("blocks", -1)).alias("y"))
+        .where("size(blocks) = 2 OR x < y")
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .agg(F.count("*").alias("baskets"))
     )

@@ -15,7 +15,7 @@ SAMPLE_FRACTION = 0.001
 # adaptive execution evens out.
 MAX_HOT_KEYS = 500
 # Files this small hold no key that would slow a task down, so they are not searched for one.
-SMALL_INPUT_BYTES = 16 * 2**20
+SMALL_INPUT_BYTES = 8 * 2**20
 
 _PIECE = "_piece"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, SEQUENCE, STATE
 from patronage.functions.money import total
-from patronage.functions.parsing import read_person, read_text
-from patronage.sources.feeds import ITEMS, ORDERS, PAYMENTS
+from patronage.functions.parsing import strip_padding
+from patronage.sources.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 
 # Order statuses. They are compared exactly, so a misspelt one belongs to none of these lists.
 DELIVERED = "delivered"
@@ -17,12 +17,8 @@ KNOWN_STATUSES = (*IN_FULFILMENT, "processing", "approved", "created", *CALLED_O
 
 def customer_rows(customers: DataFrame, *extra: str) -> DataFrame:
     """Every customer row as its record, person and state, followed by the ``extra`` columns."""
-    return customers.select(
-        read_text("customer_id").alias("customer_id"),
-        read_person(PERSON).alias(PERSON),
-        read_text(STATE).alias(STATE),
-        *extra,
-    )
+    stripped = customers.withColumn(PERSON, strip_padding(PERSON))
+    return CUSTOMERS.typed(stripped, "customer_id", PERSON, STATE, *extra)
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

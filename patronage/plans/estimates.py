@@ -9,10 +9,10 @@ from patronage.columns import PERSON, PURCHASED, STATE
 from patronage.functions.dates import month_of
 from patronage.functions.labels import state_label
 from patronage.functions.money import total
-from patronage.functions.parsing import read_person
 from patronage.operators.frames import union_all
 from patronage.operators.quantiles import approximate_quantiles
 from patronage.operators.ranking import top_per_group
+from patronage.plans.cleaning import customer_rows
 from patronage.plans.fact import dated, identified
 from patronage.sources.feeds import ITEMS, ORDERS
 from patronage.sources.filters import SavedFilters
@@ -88,7 +88,7 @@ def dominant_keys(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
     return most_frequent(
         {
             "customer_id": ORDERS.typed(orders, "customer_id"),
-            PERSON: customers.select(read_person(PERSON)),
+            PERSON: customer_rows(customers).select(PERSON),
             "product_id": ITEMS.typed(items, "product_id"),
             "seller_id": ITEMS.typed(items, "seller_id"),
         }

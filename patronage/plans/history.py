@@ -4,11 +4,11 @@ from collections.abc import Collection
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
-from patronage.functions.dates import day_of
+from patronage.functions.dates import date_literal, day_of
 from patronage.functions.money import ratio, to_cents
 from patronage.functions.scoring import NO_SEGMENT, SEGMENTS
 from patronage.operators.frames import constant_table
@@ -20,6 +20,11 @@ AS_OF = "as_of_date"
 PROJECTED_MONTHS = 12
 
 
+def as_of(month_ends: Collection[date]) -> Column:
+    """Whether a row belongs to one of ``month_ends``."""
+    return F.col(AS_OF).isin(*map(date_literal, month_ends))
+
+
 class MonthlyScores:
     """Scores for every month in which the fact has a purchase, from a single pass over it.
 
@@ -42,7 +47,7 @@ class MonthlyScores:
             [(place, end, self._latest_purchase[end]) for place, end in enumerate(self.month_ends)],
             f"place int, {AS_OF} date, latest_purchase string",
         )
-        wanted = months if month_ends is None else months.where(F.col(AS_OF).isin(*month_ends))
+        wanted = months if month_ends is None else months.where(as_of(month_ends))
 
         own_months = Window.partitionBy(PERSON).orderBy("place")
         standings = (
@@ -117,7 +122,7 @@ def segment_migration(monthly: MonthlyScores) -> DataFrame:
     origin = Window.partitionBy(AS_OF, "from_segment")
     return (
         _with_previous_segment(monthly.at())
-        .where(F.col(AS_OF).isin(*monthly.month_ends[1:]))
+        .where(as_of(monthly.month_ends[1:]))
         .groupBy(AS_OF, "from_segment", F.col("segment").alias("to_segment"))
         .agg(F.count("*").alias("people"))
         .withColumn("share", ratio("people", F.sum("people").over(origin)))
@@ -131,7 +136,7 @@ def segment_projection(monthly: MonthlyScores, months: int = PROJECTED_MONTHS) -
     is plain arithmetic.
     """
     scores = monthly.at()
-    is_last = F.col(AS_OF).isin(*monthly.month_ends[-1:])
+    is_last = as_of(monthly.month_ends[-1:])
     pairs = (
         _with_previous_segment(scores)
         .groupBy("from_segment", "segment")

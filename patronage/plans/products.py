@@ -56,15 +56,11 @@ def bought_together(
     delivered = cleaning.delivered_orders(orders).select("order_id").distinct()
     sold = delivered.join(PAYMENTS.typed(payments, "order_id").distinct(), "order_id")
     lines = order_products(items)
-    contents = materialize(
-        spread_join(lines.distinct(), sold, "order_id", spread_by="product_id", like=lines).toDF(
-            "basket", "item"
-        )
-    )
-    all_baskets = contents.select("basket").distinct().count()
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    contents = spread_join(lines.distinct(), sold, "order_id", spread_by="product_id", like=lines)
+    lift = F.expr("double(baskets) * all_baskets / (double(baskets_a) * baskets_b)")
     return (
-        frequent_pairs(contents, min_baskets)
+        frequent_pairs(materialize(contents.toDF("basket", "item")), min_baskets)
         .withColumnsRenamed({"a": "product_a", "b": "product_b"})
-        .withColumn("lift", F.col("baskets") * float(all_baskets) / by_chance)
+        .withColumn("lift", lift)
+        .drop("all_baskets")
     )

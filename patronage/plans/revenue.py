@@ -42,16 +42,17 @@ def cube(fact: DataFrame) -> DataFrame:
         "left",
         spread_by=["order_month", STATE],
     ).fillna(NO_SEGMENT, ["segment"])
-    drill_downs = [["order_month", STATE], ["order_month"], [STATE], []]
+    dimensions = ["order_month", STATE, "segment"]
+    within_segments = [dimensions, ["order_month", "segment"], [STATE, "segment"], ["segment"]]
     return (
-        labelled.groupingSets([[*kept, "segment"] for kept in drill_downs], "order_month", STATE, "segment")
+        labelled.groupingSets(within_segments, *dimensions)
         .agg(
             F.sum("frequency").alias("orders"),
             F.sum("spend").alias("revenue"),
             F.count_distinct(PERSON).alias("people"),
         )
         .withColumn("segment", F.explode(F.array("segment", F.lit(None))))
-        .groupBy("order_month", STATE, "segment")
+        .groupBy(*dimensions)
         .agg(*(F.sum(name).alias(name) for name in ("orders", "revenue", "people")))
     )
 

@@ -104,11 +104,10 @@ def for_every_metric(cuts: DataFrame) -> DataFrame:
 
 def as_constants(cuts: DataFrame) -> Cuts:
     """The three rows of ungrouped ``cut_points`` as literals, which saves joining them."""
-    found = {row["metric"]: row for row in cuts.collect()}
-    return {
-        metric: [F.lit(found[metric][name] if metric in found else None) for name in QUARTILES]
-        for metric in METRICS
-    }
+    # Any cut points will do for a metric of which nobody has a value.
+    found = dict.fromkeys(METRICS, (0, 0, 0))
+    found |= {metric: points for metric, *points in cuts.select("metric", *QUARTILES).collect()}
+    return {metric: [F.lit(point) for point in points] for metric, points in found.items()}
 
 
 def score(values: DataFrame, cuts: Cuts | None = None) -> DataFrame:

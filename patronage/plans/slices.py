@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, RFM_COLUMNS
-from patronage.functions.dates import day_of
+from patronage.functions.dates import date_literal, day_of
 from patronage.functions.labels import all_labels, state_label
 from patronage.operators.frames import union_all
 from patronage.plans import rfm
@@ -23,9 +23,9 @@ _ACTIVITY = "activity"
 
 def order_test(choice: ReportFilter, day: Column, state: Column) -> Column:
     """Whether an order of that day and state passes. An undated order never does."""
-    tests = [day >= choice.start_date if choice.start_date else day.isNotNull()]
+    tests = [day >= date_literal(choice.start_date) if choice.start_date else day.isNotNull()]
     if choice.end_date:
-        tests.append(day <= choice.end_date)
+        tests.append(day <= date_literal(choice.end_date))
     if choice.states:
         tests.append(state.isin(*choice.states))
     return reduce(operator.and_, tests)

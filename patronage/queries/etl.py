@@ -53,12 +53,11 @@ def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fact_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the fact by purchase month, refresh the latest month, and describe every month."""
+    """Store the fact by purchase month, rewrite the latest month, and describe every month."""
     path = f"{output_folder(spark, output_dir)}/orders_by_month"
-    rows = load_fact(spark, data_dir, with_items=True)
-    monthly.write_fact_by_month(rows, path)
+    monthly.write_fact_by_month(load_fact(spark, data_dir, with_items=True), path)
     if months := set(monthly.stored_partitions(spark, path, monthly.MONTH)) - {monthly.UNDATED}:
-        monthly.write_fact_by_month(rows, path, only_month=max(months))
+        monthly.rewrite_month(spark, path, max(months))
     summary = monthly.read_fact_by_month(spark, path).groupBy(monthly.MONTH).agg(
         F.count("*").alias("orders"),
         F.count_distinct(PERSON).alias("people"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh has more generated classes than the default 100, and would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every start of a stream would compile them all again too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,7 +42,7 @@ def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> d
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}

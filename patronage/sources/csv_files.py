@@ -24,6 +24,9 @@ LARGE_FILE_BYTES = 4 * 2**20
 FEW_SPLITS_BYTES = 2**30
 LINES_PER_RUN = 2_000
 
+_ORIGIN = ("file_id", "feed", LOAD_DATE)
+# The empty lines before the header, and the header.
+_OPENING = r"\A\x{feff}?+((?:\r?\n)*+)([^\n]*?)(?:\r?\n|\z)"
 # One field and its comma. Possessive repeats keep long fields from overflowing the stack.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -35,113 +38,114 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def judge_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header``, its ``status`` and the required columns that it lacks."""
-    first_line = F.regexp_extract("csv_text", r"^\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
     header = F.when(F.col("header") != "", F.transform(_fields(F.col("header")), _unquote))
     lacking = F.coalesce(*(F.when(F.col("feed") == feed.name, _lacking(feed)) for feed in FEEDS))
     statuses = {"empty": F.isnull("header"), "accepted": F.array_size("lacking") == 0}
+    verdict = {
+        "status": first_label(statuses, "rejected"),
+        "missing_columns": F.coalesce(F.array_join("lacking", ","), F.lit("")),
+    }
     return (
-        files.withColumn("header", first_line)
+        files.withColumn("header", F.regexp_extract("csv_text", _OPENING, 2))
         .withColumn("header", _once(header))
         .withColumn("lacking", lacking)
-        .withColumns(
-            {
-                "status": first_label(statuses, "rejected"),
-                "missing_columns": F.coalesce(F.array_join("lacking", ","), F.lit("")),
-            }
-        )
+        .withColumns(verdict)
         .drop("lacking")
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot be used, with their text and the reason."""
+def rejected_files(judged: DataFrame) -> DataFrame:
+    """The ``judged`` files that cannot be used, with their text and the reason."""
     missing = F.col("missing_columns")
     reason = F.when(missing == "", "unknown feed").otherwise(F.concat(F.lit("lacks "), missing))
-    rejected = judge_files(files).where(F.col("status") == "rejected")
-    return rejected.select("file_id", "feed", LOAD_DATE, reason.alias("reason"), "csv_text")
-
-
-def data_lines(files: DataFrame) -> DataFrame:
-    """The data lines of accepted files, split into ``fields``, with the ``fault`` of a bad one.
-
-    ``line_no`` counts from 1 and includes the header and empty lines, as an editor would show it.
-    """
-    line = F.col("line")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    faults = {
-        "unbalanced quotes": quotes % 2 == 1,
-        "too many fields": F.array_size("fields") > F.array_size("header"),
-    }
-    with_fields = _balanced_lines(files).withColumn("fields", _once(_fields(line)))
-    return with_fields.withColumn("fault", first_label(faults))
+    return judged.where("status = 'rejected'").select(*_ORIGIN, reason.alias("reason"), "csv_text")
 
 
-def bad_lines(files: DataFrame) -> DataFrame:
-    """The lines of accepted files that cannot be bound to their header."""
-    bad = data_lines(files).where(F.col("fault").isNotNull())
-    return bad.select("file_id", "feed", LOAD_DATE, "line_no", F.col("fault").alias("reason"), "line")
+def bad_lines(judged: DataFrame) -> DataFrame:
+    """The lines of accepted files that cannot be bound to their header, with the reason."""
+    lines = _data_lines(judged).select(*_ORIGIN, "line_no", _fault().alias("reason"), "line")
+    return lines.where(F.col("reason").isNotNull())
 
 
-def typed_rows(files: DataFrame, feed: Feed) -> DataFrame:
+def typed_rows(judged: DataFrame, feed: Feed) -> DataFrame:
     """The good lines of one feed as typed rows; absent columns and fields are null.
 
     ``absent_columns`` names the columns that a row's file did not have, since a file without
     statuses or prices means something else than a line with an empty one.
     """
-    good = data_lines(files.where(F.col("feed") == feed.name)).where(F.isnull("fault"))
-    places = {name: F.array_position("header", name).cast("int") - 1 for name in feed.columns}
-    text = good.select(
-        "file_id",
-        "line_no",
-        *(_unquote(F.get("fields", place)).alias(name) for name, place in places.items()),
-        all_labels({name: place < 0 for name, place in places.items()}).alias("absent_columns"),
-        LOAD_DATE,
+    lines = _balanced_lines(judged.where(F.col("feed") == feed.name))
+    places = {name: F.expr(f"int(array_position(header, '{name}')) - 1") for name in feed.columns}
+    text = (
+        lines.where(_fault().isNull())
+        .withColumn("fields", _fields(F.col("line")))
+        .select(
+            "file_id",
+            "line_no",
+            *(F.get("fields", place).alias(name) for name, place in places.items()),
+            all_labels({name: place < 0 for name, place in places.items()}).alias("absent_columns"),
+            LOAD_DATE,
+        )
+        .withColumns({name: _unquote(F.col(name)) for name in feed.columns})
     )
     return feed.typed(text, *text.columns)
 
 
-def validation_report(files: DataFrame) -> DataFrame:
-    """One row per file with its status and its numbers of good and bad lines."""
-    counts = (
-        data_lines(files)
-        .groupBy("file_id")
-        .agg(F.count_if(F.isnull("fault")).alias("good_lines"), F.count("fault").alias("bad_lines"))
+def file_report(judged: DataFrame, bad: DataFrame) -> DataFrame:
+    """One row per file with its status and, given its ``bad_lines``, how many are good and bad."""
+    data_lines = F.when(F.col("status") == "accepted", F.size(F.array_remove(_lines(), "")) - 1)
+    counts = bad.groupBy("file_id").agg(F.count("*").alias("bad_lines"))
+    verdict = ["file_id", "feed", "status", "missing_columns"]
+    return (
+        judged.select(*verdict, data_lines.alias("data_lines"))
+        .join(counts, "file_id", "left")
+        .fillna(0, ["data_lines", "bad_lines"])
+        .selectExpr(*verdict, "data_lines - bad_lines AS good_lines", "bad_lines")
     )
-    verdicts = judge_files(files).select("file_id", "feed", "status", "missing_columns")
-    return verdicts.join(counts, "file_id", "left").fillna(0, ["good_lines", "bad_lines"])
 
 
-def _balanced_lines(files: DataFrame) -> DataFrame:
-    """The lines of all files, shuffled only where the work would otherwise fall to a few tasks."""
+def _balanced_lines(judged: DataFrame) -> DataFrame:
+    """``_data_lines``, shuffled only where the work would otherwise fall to a few tasks."""
 
-    def dealt_out(some_files: DataFrame) -> DataFrame:
-        run = F.expr(f"line_no div {LINES_PER_RUN}")
-        return _numbered_lines(some_files).repartition("file_id", run)
+    def dealt_out(files: DataFrame) -> DataFrame:
+        return _data_lines(files).repartition("file_id", F.expr(f"line_no div {LINES_PER_RUN}"))
 
-    if input_bytes(files) < FEW_SPLITS_BYTES:
-        return dealt_out(files)
+    if input_bytes(judged) < FEW_SPLITS_BYTES:
+        return dealt_out(judged)
     large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    return _numbered_lines(files.where(~large)).unionByName(dealt_out(files.where(large)))
+    return _data_lines(judged.where(~large)).unionByName(dealt_out(judged.where(large)))
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    accepted = judge_files(files).where(F.col("status") == "accepted")
-    unmarked = F.regexp_replace("csv_text", r"\A\ufeff", "")
-    text = F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))
-    header_index = F.length(F.regexp_extract("text", r"^\n*+", 0))
-    kept = ["file_id", "feed", LOAD_DATE, "header"]
+def _data_lines(judged: DataFrame) -> DataFrame:
+    """The non-empty lines below the headers of accepted files.
+
+    ``line_no`` counts from 1 and includes the header and empty lines, as an editor would show it.
+    """
+    header_index = _occurrences(F.regexp_extract("csv_text", _OPENING, 1), "\n")
     return (
-        accepted.withColumn("text", text)
-        .withColumn("header_index", _once(header_index))
-        .select(*kept, "header_index", F.posexplode(F.split("text", "\n")).alias("index", "line"))
-        .where((F.col("index") > F.col("header_index")) & (F.col("line") != ""))
-        .select(*kept, (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
+        judged.where("status = 'accepted'")
+        .withColumn("header_index", header_index)
+        .select(*_ORIGIN, "header", "header_index", F.posexplode(_lines()).alias("index", "line"))
+        .where("index > header_index AND line != ''")
+        .selectExpr(*_ORIGIN, "header", "index + 1L AS line_no", "line")
     )
 
 
-def _once(value: Column) -> Column:
-    """``value``, evaluated once per row. Spark would repeat it in every filter that uses it."""
-    return F.explode(F.array(value))
+def _lines() -> Column:
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _fault() -> Column:
+    """What is wrong with a line, if anything."""
+    line = F.col("line")
+    fields = F.when(line.contains('"'), F.size(_fields(line))).otherwise(_occurrences(line, ",") + 1)
+    return first_label(
+        {
+            "unbalanced quotes": _occurrences(line, '"') % 2 == 1,
+            "too many fields": fields > F.size("header"),
+        }
+    )
 
 
 def _lacking(feed: Feed) -> Column:
@@ -160,3 +164,12 @@ def _fields(line: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def _once(value: Column) -> Column:
+    """``value``, evaluated once per row. Spark would repeat it in every filter that uses it."""
+    return F.explode(F.array(value))

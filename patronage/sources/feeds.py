@@ -112,16 +112,22 @@ ITEMS = Feed(
 FEEDS = (CUSTOMERS, ORDERS, PAYMENTS, ITEMS)
 
 
-def read_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+def read_feed(
+    spark: SparkSession, source: Source, feed: Feed, multi_line: bool = False
+) -> DataFrame:
     """The untyped rows of a feed, from Parquet or from CSV files with headers.
 
     In a folder the orders are ``raw_orders.parquet``, ``raw_orders.csv`` or ``raw_orders``, each a
     file or a folder of files. Without ``ingest_seq``, rows are ordered by file name and position;
     without ``load_date``, they arrived on the day their file was written.
+
+    ``multi_line`` allows line breaks in quoted CSV fields, at the price of one task per file.
     """
     path, file_format = _locate(spark, source, feed)
     if file_format == "csv":
-        rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+        rows = spark.read.csv(
+            path, header=True, escape='"', enforceSchema=False, multiLine=multi_line
+        )
     else:
         rows = spark.read.parquet(path)
     feed.check(rows.columns)
@@ -139,9 +145,11 @@ def read_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return rows.withColumns(derived) if derived else rows
 
 
-def read_feeds(spark: SparkSession, source: Source, *feeds: Feed) -> list[DataFrame]:
+def read_feeds(
+    spark: SparkSession, source: Source, *feeds: Feed, multi_line: bool = False
+) -> list[DataFrame]:
     """Open and check several feeds at once."""
-    reads = {feed.name: partial(read_feed, spark, source, feed) for feed in feeds}
+    reads = {feed.name: partial(read_feed, spark, source, feed, multi_line) for feed in feeds}
     return list(run_together(spark, reads).values())
 
 

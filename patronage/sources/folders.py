@@ -7,19 +7,19 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.isFile(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
+def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name directly inside ``folder`` matches a glob pattern."""
+    file_system, location = _resolve(spark, f"{folder}/{pattern}")
     return bool(file_system.globStatus(location))
 
 
@@ -31,13 +31,19 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new folder that is removed when the application ends."""
-    path = f"{parent}/{prefix}-{uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

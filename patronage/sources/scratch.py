@@ -5,13 +5,18 @@ executor, later steps read only the columns they use, and Spark plans joins with
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from patronage.session import run_together
-from patronage.sources import folders
+from patronage.sources.folders import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +37,16 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a scan of the result, valid until the application ends."""
+    """Compute ``df`` once and return a scan of the result.
+
+    It lasts until the enclosing ``scratch_scope`` or, without one, the application ends.
+    """
     spark = df.sparkSession
-    path = f"{folders.make_temporary(spark, shared_folder(spark), 'patronage-scratch')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "patronage-scratch")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    df.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -50,3 +60,16 @@ def materialize_measuring(df: DataFrame, **aggregates: Column) -> tuple[DataFram
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialize(df.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materialises when it ends, so that long-running jobs don't pile up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

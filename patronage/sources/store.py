@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.sources import folders
+from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import MissingTableError, write_table
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,14 @@ _BATCH, _REMOVED = "_batch", "_removed"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table's name and key. Without a key, its rows are only added or replaced as a whole."""
+    """A table's name and key. Without a key, its rows are only added or replaced as a whole.
+
+    With ``null_keys``, null is a key like any other, which costs lookups an extra shuffle.
+    """
 
     name: str
     key: tuple[str, ...] = ()
+    null_keys: bool = False
 
 
 @dataclass
@@ -56,8 +61,8 @@ class _Version:
     def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those whose key columns agree with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns, in which null equals null. It is applied
-        before the newest rows are picked, so a small lookup does not sort the table.
+        ``matching`` has some or all of the key columns. It is applied before the newest rows are
+        picked, so a lookup that is small enough to broadcast neither shuffles nor sorts the table.
         """
         if not self.has(table):
             raise MissingTableError(f"No batch has written {table.name} in {self.path}")
@@ -70,7 +75,8 @@ class _Version:
         rows = reader.parquet(*(f"{self.path}/{table.name}/{name}" for name in names))
         if matching is not None:
             wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
-            same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
+            equals = "<=>" if table.null_keys else "="
+            same = [F.expr(f"{name} {equals} _{name}") for name in matching.columns]
             rows = rows.join(wanted, same, "left_semi")
         if table.key and len(names) > 1:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_BATCH)))
@@ -104,7 +110,9 @@ class Batch(_Version):
         ``combine`` aggregates the rows of a key into one with the same columns.
         """
         if self.has(table):
-            rows = rows.unionByName(self.read(table, rows.select(*table.key)))
+            # Once stored, the new rows have a known size, by which Spark can broadcast their keys.
+            new = materialize(rows.groupBy(*table.key).agg(*combine))
+            rows = new.unionByName(self.read(table, new.select(*table.key)))
         return self.upsert(table, rows.groupBy(*table.key).agg(*combine))
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> None:
@@ -133,8 +141,12 @@ class Store(_Version):
     def batch(self) -> Iterator[Batch]:
         """Start the next batch. Its writes become visible together if the block ends well."""
         batch = Batch(self)
-        yield batch
+        commit_path = f"{self.path}/_commits/{batch.number:010}"
+        if folders.is_file(self.spark, commit_path):
+            raise FileExistsError(f"Another run has changed {self.path} since it was opened")
+        with scratch_scope():
+            yield batch
         commit = json.dumps({"tables": batch.tables, "notes": batch.notes})
-        folders.write_note(self.spark, f"{self.path}/_commits/{batch.number:010}", commit)
+        folders.write_note(self.spark, commit_path, commit)
         self.number, self.tables, self.notes = batch.number, batch.tables, batch.notes
         log.info("Committed batch %d of %s", self.number, self.path)

@@ -94,10 +94,11 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
 
 def format_at(spark: SparkSession, path: str) -> str | None:
     """The format of a file or folder of files; None if it is absent or only half written."""
-    if not folders.exists(spark, path) or folders.exists(spark, f"{path}/_temporary"):
+    if folders.is_file(spark, path):
+        return "csv" if path.endswith((".csv", ".csv.gz")) else "parquet"
+    if folders.contains(spark, path, "_temporary") or not folders.contains(spark, path, "[!_.]*"):
         return None
-    is_csv = path.endswith((".csv", ".csv.gz")) or folders.any_match(spark, f"{path}/*.csv*")
-    return "csv" if is_csv else "parquet"
+    return "csv" if folders.contains(spark, path, "*.{csv,csv.gz}") else "parquet"
 
 
 @dataclass(frozen=True, eq=False)

@@ -18,7 +18,7 @@ from patronage.jobs.incremental import DELIVERED_ORDERS, FACT, PAYMENT_TOTALS, P
 from patronage.operators.frames import union_all
 from patronage.plans import cleaning, fact, retention, rfm
 from patronage.session import run_together
-from patronage.sources.scratch import materialize, materialize_all, materialize_measuring
+from patronage.sources.scratch import materialize_all, materialize_measuring
 from patronage.sources.store import Batch, KeyedTable, Store
 from patronage.streaming.runtime import Stream
 
@@ -71,7 +71,7 @@ def daily_trend(customers: DataFrame, orders: DataFrame, payments: DataFrame) ->
             .groupBy(day_of(PURCHASED).alias("order_date"), state_label().alias(STATE))
             .agg(F.count("*").alias("orders"), F.sum("payment_value").alias("revenue"))
         )
-        incremental.add_totals(batch, DAILY_TREND, materialize(days))
+        incremental.add_totals(batch, DAILY_TREND, days)
 
     return _as_fact_rows(customers, orders, payments, apply)
 
@@ -80,7 +80,7 @@ def live_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame)
     """Add the ``orders`` stream to per-person totals and publish everyone's scores each time."""
 
     def apply(batch: Batch, new_rows: DataFrame) -> None:
-        batch.merge(PERSON_TOTALS, materialize(rfm.person_totals(new_rows)), rfm.combined_totals())
+        batch.merge(PERSON_TOTALS, rfm.person_totals(new_rows), rfm.combined_totals())
         incremental.publish_scores(batch)
 
     return _as_fact_rows(customers, orders, payments, apply)

@@ -15,7 +15,7 @@ from patronage.streaming.runtime import Stream
 DAYS_TO_PAY = 7
 
 TOTALS = KeyedTable("payment_totals", ("order_id",))
-DUPLICATE_ALERTS = KeyedTable("duplicate_payments", tuple(PAYMENTS.columns))
+DUPLICATE_ALERTS = KeyedTable("duplicate_payments", tuple(PAYMENTS.columns), null_keys=True)
 UNPAID_ALERTS = KeyedTable("unpaid_orders", ("order_id",))
 NOT_YET_DUE = KeyedTable("not_yet_due")
 

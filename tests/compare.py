@@ -1,7 +1,9 @@
 """Compare query results with their SQL statements, or with each other."""
 
 import math
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -88,3 +90,10 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)
     return got == wanted
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()

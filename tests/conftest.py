@@ -41,3 +41,13 @@ def rough_dir(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> Path:
     return samples.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def frame(spark):
+    """Build the raw DataFrame of an input table from column names and rows."""
+
+    def build(table: str, columns: str, *rows: tuple):
+        return spark.createDataFrame(samples.table(table, samples.records(columns, *rows)))
+
+    return build
