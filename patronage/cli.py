@@ -15,6 +15,7 @@ from patronage.session import get_session
 from patronage.sources.feeds import FEEDS, MissingColumnError, Source
 from patronage.sources.filters import ReportFilter, SavedFilters
 from patronage.sources.tables import FORMATS, MissingTableError, store
+from patronage.streaming.jobs import JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -67,6 +68,12 @@ def _export(args: argparse.Namespace) -> None:
     dashboard.export_orders(fact, saved, f"{args.output}/orders")
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that land in a folder."""
+    stream = JOBS[args.job].open(get_session(), args.landing, args.input or {})
+    stream.start(args.output, args.every).awaitTermination()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a query by name and show its first rows."""
     query = catalog.QUERIES[args.name]
@@ -137,6 +144,13 @@ def _parser() -> argparse.ArgumentParser:
         "--refresh-from", metavar="FOLDER", help="first rebuild --tables from these raw feeds"
     )
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("--landing", required=True, help="has a folder per feed, like raw_orders")
+    stream.add_argument("--input", help="folder with the feeds that the job takes as complete")
+    stream.add_argument("--output", required=True, help="folder for its tables and checkpoint")
+    stream.add_argument("--every", help="like '5 minutes'; default: handle what is there and end")
+
     query = command("query", _query)
     query.add_argument("name", choices=catalog.QUERIES, metavar="name")
     query.add_argument("--input", required=True, help="the data folder")

@@ -2,26 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import (
     APPROVED,
     ARRIVED,
     HANDED_OVER,
+    LOAD_DATE,
     ORDER_TIMES,
     PERSON,
     PURCHASED,
     SEQUENCE,
     STATE,
 )
+from patronage.functions.dates import day_of, month_of
 from patronage.functions.labels import all_labels, first_label
 from patronage.functions.money import total
 from patronage.functions.parsing import read_text
 from patronage.operators.frames import constant_table, fill_grid, union_all
+from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.skew import spread_join
 from patronage.plans import cleaning, fact
-from patronage.sources.feeds import ORDERS
+from patronage.sources.feeds import ITEMS, ORDERS, PAYMENTS
 from patronage.sources.scratch import materialize
 
 # Payments may differ from the bill by this much before an order is reported.
@@ -166,3 +169,30 @@ def judge_orders(orders: DataFrame) -> DataFrame:
         "times_out_of_order": F.greatest(*too_early),
     }
     return typed.withColumn("reasons", all_labels(faults)).drop("known_status", "given")
+
+
+def feed_lateness(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
+    """Per feed and purchase month, how many days after the purchase its rows were loaded.
+
+    An order was purchased at the earliest readable time among its rows. Rows of unknown and undated
+    orders are left out. The upper percentiles say how long to wait before a month is final.
+    """
+    feeds = {
+        ORDERS: ORDERS.typed(orders, "order_id", LOAD_DATE, PURCHASED),
+        PAYMENTS: PAYMENTS.typed(payments, "order_id", LOAD_DATE),
+        ITEMS: ITEMS.typed(items, "order_id", LOAD_DATE),
+    }
+    group = ["table_name", "order_month"]
+    # Counting per day first leaves the window at most one row per feed and day of even a hot order.
+    delays = materialize(
+        union_all(rows.withColumn("table_name", F.lit(feed.table)) for feed, rows in feeds.items())
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "table_name", LOAD_DATE)
+        .agg(F.count("*").alias("rows"), F.min(PURCHASED).alias(PURCHASED))
+        .withColumn(PURCHASED, F.min(PURCHASED).over(Window.partitionBy("order_id")))
+        .withColumn("order_month", month_of(PURCHASED))
+        .groupBy(*group, F.datediff(LOAD_DATE, day_of(PURCHASED)).alias("days"))
+        .agg(F.sum("rows").alias("rows"))
+    )
+    percents = {"median_days": 50, "p99_days": 99, "max_days": 100}
+    return exact_quantiles(delays, "days", "rows", group, percents).withColumnRenamed("n", "row_count")

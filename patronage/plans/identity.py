@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON
+from patronage.columns import PERSON, RFM_COLUMNS
 from patronage.operators.components import connected_components
 from patronage.operators.skew import spread_join
+from patronage.plans import rfm
 from patronage.plans.cleaning import customer_rows
 from patronage.plans.fact import identified
 from patronage.sources.scratch import materialize
@@ -41,3 +42,18 @@ def identity_groups(customers: DataFrame) -> DataFrame:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def score_merged(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Score each of the ``identity_groups`` as one person, named by its ``group_id``.
+
+    ``merged_people`` counts the members that have orders.
+    """
+    totals, snapshot = rfm.with_snapshot(rfm.person_totals(fact))
+    merged = materialize(
+        totals.join(groups, PERSON)
+        .groupBy(F.col("group_id").alias(PERSON))
+        .agg(*rfm.combined_totals(), F.count("*").alias("merged_people"))
+    )
+    scored = rfm.score(rfm.values_at(merged, snapshot))
+    return scored.select(*RFM_COLUMNS, "merged_people").withColumnRenamed(PERSON, "group_id")

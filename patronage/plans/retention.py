@@ -1,4 +1,4 @@
-"""Who comes back: cohorts, monthly growth accounting and spells of activity.
+"""Who comes back: cohorts, monthly growth accounting, spells of activity and second purchases.
 
 Orders are first reduced to one row per person and month or day, so the windows over a person stay
 short however many orders an account has.
@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
-from patronage.functions.dates import day_of, days, elapsed_months, month_of
+from patronage.functions.dates import date_literal, day_of, days, elapsed_months, month_of
 from patronage.functions.money import ratio, total
 from patronage.operators.calendar import all_months
 from patronage.operators.frames import fill_grid
+from patronage.operators.ranking import top_per_group
 from patronage.plans.fact import dated, identified
 from patronage.sources.scratch import materialize_measuring
 
@@ -123,3 +124,29 @@ def unite_spells(pieces: DataFrame) -> DataFrame:
 def has_lapsed(now: Column) -> Column:
     """Whether a spell has been followed by ``SILENT_DAYS`` of silence at the time ``now``."""
     return now >= F.col("last_purchase") + days(SILENT_DAYS)
+
+
+def second_purchase_curve(fact: DataFrame) -> DataFrame:
+    """The share of people who have bought again by each week after their first purchase day.
+
+    This is the Kaplan-Meier estimate: someone who has not come back yet counts as ``waiting`` only
+    for the weeks that have passed, so recent customers do not drag the curve down.
+    """
+    person_days, found = materialize_measuring(
+        dated(fact).select(PERSON, day_of(PURCHASED).alias("day")).distinct(), today=F.max("day")
+    )
+    returned = F.count("*") == 2
+    until = F.when(returned, F.max("day")).otherwise(date_literal(found["today"]))
+    weeks = (
+        top_per_group(identified(person_days), [PERSON], ["day"], 2, "visit")
+        .groupBy(PERSON)
+        .agg((F.datediff(until, F.min("day")) / 7).cast("int").alias("week"), returned.alias("back"))
+        .groupBy("week")
+        .agg(F.count("*").alias("people"), F.count_if("back").alias("returned"))
+    )
+    # One row per week is left, so these windows need no partitioning.
+    earlier, later = Window.orderBy("week"), Window.orderBy(F.desc("week"))
+    still_away = F.product(1 - ratio("returned", "waiting")).over(earlier)
+    return weeks.select("week", F.sum("people").over(later).alias("waiting"), "returned").withColumn(
+        "returned_share", 1 - still_away
+    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.plans.fact import order_fact
-from patronage.sources import csv_files
 from patronage.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, read_feeds
 from patronage.sources.filters import SavedFilters
 
@@ -19,8 +18,3 @@ def load_fact(spark: SparkSession, data_dir: str, with_items: bool = False) -> D
 def load_filters(spark: SparkSession, data_dir: str) -> SavedFilters:
     """The folder's saved dashboard filters."""
     return SavedFilters.read(spark, f"{data_dir}/report_filters.parquet")
-
-
-def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's table of CSV files from outlet stores."""
-    return csv_files.read_files(spark, f"{data_dir}/csv_exports.parquet")

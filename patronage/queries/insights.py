@@ -55,6 +55,11 @@ def customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(retention.growth(load_fact(spark, data_dir)))
 
 
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of first-time buyers who have come back by each week, to time a second offer."""
+    return retention.second_purchase_curve(load_fact(spark, data_dir))
+
+
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between purchases in each segment, to time reminders and win-back offers."""
     return as_doubles(segments.purchase_gaps(load_fact(spark, data_dir)))

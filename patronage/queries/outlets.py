@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.money import as_doubles
 from patronage.jobs import ingest
-from patronage.queries.inputs import load_files
+from patronage.sources.csv_files import read_files
 from patronage.sources.feeds import CUSTOMERS, INTEGER, ITEMS, ORDERS, PAYMENTS, Feed
 from patronage.sources.scratch import output_folder
 
 
 def csv_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every file by its feed's required columns, and quarantine what cannot be used."""
-    return ingest.validate_files(load_files(spark, data_dir), output_folder(spark, output_dir))
+    return ingest.validate_files(read_files(spark, data_dir), output_folder(spark, output_dir))
 
 
 def csv_order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the order fact from the files, whatever their column order."""
-    files = load_files(spark, data_dir)
+    files = read_files(spark, data_dir)
     return as_doubles(ingest.fact_from_files(files, output_folder(spark, output_dir)))
 
 
@@ -50,6 +50,6 @@ def ingest_order_items_csv(
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     """The stored rows' origin, text, times and amounts; the table also keeps their counters."""
-    rows = ingest.ingest_feed(load_files(spark, data_dir), feed, output_folder(spark, output_dir))
+    rows = ingest.ingest_feed(read_files(spark, data_dir), feed, output_folder(spark, output_dir))
     shown = [name for name, kind in feed.columns.items() if kind != INTEGER]
     return as_doubles(rows.select("file_id", "line_no", *shown))

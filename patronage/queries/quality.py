@@ -62,6 +62,11 @@ def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customer_conflicts(read_feed(spark, data_dir, CUSTOMERS))
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a purchase each feed's rows arrive, to know when a month can be closed."""
+    return as_doubles(audits.feed_lateness(*read_feeds(spark, data_dir, ORDERS, PAYMENTS, ITEMS)))
+
+
 def order_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

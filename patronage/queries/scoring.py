@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from patronage.columns import METRICS, PERSON
 from patronage.functions.money import as_doubles
 from patronage.jobs.refresh import score_stored_fact
-from patronage.plans import panels, rfm, rfm_variants
+from patronage.plans import identity, panels, rfm, rfm_variants
+from patronage.plans.fact import order_fact
 from patronage.queries.inputs import SCORING_FEEDS, load_fact
 from patronage.sources.feeds import read_feeds
 from patronage.sources.scratch import output_folder
@@ -63,3 +64,10 @@ def rfm_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each order's latest version only, to show whom resent or canceled orders flatter."""
     return as_doubles(rfm_variants.current_orders(*read_feeds(spark, data_dir, *SCORING_FEEDS)))
+
+
+def rfm_merged_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score person ids that shared customer records link as one, so nobody's spend is split."""
+    customers, orders, payments = read_feeds(spark, data_dir, *SCORING_FEEDS)
+    fact = order_fact(customers, orders, payments)
+    return as_doubles(identity.score_merged(fact, identity.identity_groups(customers)))

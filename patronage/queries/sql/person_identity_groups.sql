@@ -1,13 +1 @@
-WITH RECURSIVE links AS (
-    SELECT DISTINCT a.customer_unique_id AS one, b.customer_unique_id AS other
-    FROM typed_customers a JOIN typed_customers b USING (customer_id)
-    WHERE one <> other
-), reach(customer_unique_id, reached) AS (
-    SELECT customer_unique_id, customer_unique_id
-    FROM typed_customers WHERE customer_unique_id IS NOT NULL
-    UNION
-    SELECT customer_unique_id, other FROM reach JOIN links ON one = reached
-)
-SELECT customer_unique_id, min(reached) AS group_id, count(*) AS group_size
-FROM reach
-GROUP BY customer_unique_id
+SELECT * FROM linked_people

@@ -17,3 +17,6 @@ SELECT 'month' AS kind, month_end::VARCHAR AS scope, purchases.* FROM purchases
 JOIN (SELECT DISTINCT last_day(order_date) AS month_end FROM purchases) ON order_date <= month_end
 UNION ALL BY NAME
 SELECT 'earlier' AS kind, '' AS scope, * FROM earlier_fact
+UNION ALL BY NAME
+SELECT 'merged' AS kind, '' AS scope, purchases.* REPLACE (group_id AS customer_unique_id)
+FROM purchases LEFT JOIN linked_people linked ON linked.customer_unique_id = purchases.customer_unique_id

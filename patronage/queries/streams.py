@@ -1,42 +1,33 @@
-"""Run the streaming jobs over a data folder's history and return the tables they end up with.
+"""Streaming jobs, run over a data folder's history.
 
 The rows land in three arrivals by load date, and the job restarts from its checkpoint for each.
 Given the same ``output_dir`` again, a query continues with the rows loaded since.
 """
 
-from collections.abc import Callable, Collection, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.columns import RFM_COLUMNS
 from patronage.functions.money import as_doubles
 from patronage.jobs.incremental import FACT, SCORED
-from patronage.queries.inputs import SCORING_FEEDS, load_files
-from patronage.sources import csv_files
-from patronage.sources.feeds import FEEDS, ORDERS, PAYMENTS, Feed, read_feeds
 from patronage.sources.scratch import output_folder
 from patronage.sources.store import Store
 from patronage.streaming import files, orders, payments
+from patronage.streaming.jobs import JOBS
 from patronage.streaming.replay import replay
-from patronage.streaming.runtime import Stream, feed_stream, landing_stream
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate and load outlet files as they arrive, and account for them by feed and day."""
-    folder = f"{output_folder(spark, output_dir)}/streams/continuous_ingest"
-    arriving = landing_stream(spark, f"{folder}/landing/csv_exports", csv_files.SCHEMA)
-    history = {"csv_exports": load_files(spark, data_dir)}
-    store = replay(files.continuous_ingest(arriving), history, f"{folder}/landing", f"{folder}/tables")
-    return files.ingest_summary(store)
+    return files.ingest_summary(_replay("csv_ingest", spark, data_dir, output_dir))
 
 
 def stream_payment_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each order's payment total current as payments and refunds stream in."""
-    store = _run(spark, data_dir, output_dir, payments.running_totals, [PAYMENTS])
+    store = _replay("payment_totals", spark, data_dir, output_dir)
     return as_doubles(store.read(payments.TOTALS))
 
 
@@ -44,7 +35,7 @@ def stream_duplicate_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a payment arrives again, since repeats inflate revenue."""
-    store = _run(spark, data_dir, output_dir, payments.duplicate_alerts, [PAYMENTS])
+    store = _replay("duplicate_payments", spark, data_dir, output_dir)
     return as_doubles(store.read(payments.DUPLICATE_ALERTS))
 
 
@@ -52,23 +43,21 @@ def stream_unpaid_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for delivered orders that have no payment a week after they were loaded."""
-    store = _run(spark, data_dir, output_dir, payments.unpaid_alerts, [ORDERS, PAYMENTS])
-    return store.read(payments.UNPAID_ALERTS)
+    return _replay("unpaid_orders", spark, data_dir, output_dir).read(payments.UNPAID_ALERTS)
 
 
 def stream_order_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match streaming orders with streaming payments into a continuously updated order fact."""
-    store = _run(spark, data_dir, output_dir, orders.live_fact, FEEDS, streamed=[ORDERS, PAYMENTS])
-    return as_doubles(store.read(FACT))
+    return as_doubles(_replay("order_fact", spark, data_dir, output_dir).read(FACT))
 
 
 def stream_daily_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily orders and revenue per state current, correcting past days for late rows."""
-    store = _run(spark, data_dir, output_dir, orders.daily_trend, SCORING_FEEDS, [ORDERS])
+    store = _replay("daily_trend", spark, data_dir, output_dir)
     return as_doubles(store.read(orders.DAILY_TREND))
 
 
@@ -76,7 +65,7 @@ def stream_rfm_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every person's scores and segment live as orders stream in."""
-    store = _run(spark, data_dir, output_dir, orders.live_segments, SCORING_FEEDS, [ORDERS])
+    store = _replay("rfm_segments", spark, data_dir, output_dir)
     return as_doubles(store.read(SCORED).select(*RFM_COLUMNS))
 
 
@@ -84,22 +73,10 @@ def stream_activity_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track each person's spells of buying, and mark those ended by 90 silent days."""
-    store = _run(spark, data_dir, output_dir, orders.activity_spells, SCORING_FEEDS, [ORDERS])
-    return as_doubles(orders.read_spells(store))
-
-
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    job: Callable[..., Stream],
-    feeds: Sequence[Feed],
-    streamed: Collection[Feed] | None = None,
-) -> Store:
-    """Replay the ``streamed`` feeds, by default all, through a ``job`` that takes ``feeds``."""
-    folder = f"{output_folder(spark, output_dir)}/streams/{job.__name__}"
-    landing_dir = f"{folder}/landing"
-    tables = dict(zip(feeds, read_feeds(spark, data_dir, *feeds)))
-    streams = {feed: feed_stream(spark, landing_dir, feed) for feed in streamed or feeds}
-    history = {feed.table: tables[feed] for feed in streams}
-    return replay(job(*(tables | streams).values()), history, landing_dir, f"{folder}/tables")
+    return as_doubles(orders.read_spells(_replay("activity_spells", spark, data_dir, output_dir)))
+
+
+def _replay(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    job, folder = JOBS[name], f"{output_folder(spark, output_dir)}/streams/{name}"
+    stream = job.open(spark, f"{folder}/landing", data_dir)
+    return replay(stream, job.history(spark, data_dir), f"{folder}/landing", f"{folder}/tables")

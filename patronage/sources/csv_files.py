@@ -16,6 +16,7 @@ from patronage.functions.labels import all_labels, first_label
 from patronage.sources.feeds import FEEDS, Feed
 from patronage.sources.sizes import input_bytes
 
+TABLE = "csv_exports"
 SCHEMA = "file_id bigint, feed string, csv_text string, load_date date"
 
 # Lines are dealt out to other tasks in runs before they are parsed if their file is large, or if
@@ -31,9 +32,9 @@ _OPENING = r"\A\x{feff}?+((?:\r?\n)*+)([^\n]*?)(?:\r?\n|\z)"
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The table of delivered files."""
-    return spark.read.schema(SCHEMA).parquet(path)
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's table of delivered files."""
+    return spark.read.schema(SCHEMA).parquet(f"{data_dir}/{TABLE}.parquet")
 
 
 def judge_files(files: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Keyed Parquet tables that are changed batch by batch, all or nothing.
 
-A batch writes only the rows that it changes, into a new folder per table, and readers take each
-key's newest row. A small commit file, written last, lists the folders that count. So a batch that
-is stopped halfway is invisible, and running it again overwrites its own leftovers. Once a table
-has many folders, a batch folds them into one. Nothing is deleted here; folders that the last
-commit no longer lists can be left to the storage system's expiry rules.
+Plain Parquet has no ``MERGE``, and with random keys every batch would touch every partition. So a
+batch writes only the rows that it changes, into a new folder per table, and readers take each key's
+newest row. A small commit file, written last, lists the folders that count. A batch that is stopped
+halfway is therefore invisible, and running it again overwrites its own leftovers.
 """
 
 import json
@@ -23,7 +22,9 @@ from patronage.sources.tables import MissingTableError, write_table
 
 log = logging.getLogger(__name__)
 
-MAX_FOLDERS = 16
+# This many folders of one level are folded into one of the next. Both a table's folders and the
+# times that a row is rewritten thus grow only with the logarithm of the number of batches.
+FOLD_EVERY = 8
 
 _BATCH, _REMOVED = "_batch", "_removed"
 
@@ -66,7 +67,7 @@ class _Version:
         """
         if not self.has(table):
             raise MissingTableError(f"No batch has written {table.name} in {self.path}")
-        return self._newest(table, self.tables[table.name]["folders"], matching)
+        return _visible(self._newest(table, self.tables[table.name]["folders"], matching))
 
     def _newest(
         self, table: KeyedTable, names: Sequence[str], matching: DataFrame | None = None
@@ -81,7 +82,7 @@ class _Version:
         if table.key and len(names) > 1:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+        return rows
 
 
 class Batch(_Version):
@@ -92,17 +93,22 @@ class Batch(_Version):
         super().__init__(before.spark, before.path, before.number + 1, tables, notes)
         self.before = before
 
-    def upsert(self, table: KeyedTable, rows: DataFrame, removed: Column | bool = False) -> DataFrame:
+    def upsert(
+        self, table: KeyedTable, rows: DataFrame, removed: Column | bool = False
+    ) -> DataFrame:
         """Insert ``rows`` or replace those with their keys, and return them as stored.
 
         Where the condition ``removed`` holds, the row's key is taken out of the table instead.
         """
-        earlier = self.tables[table.name]["folders"] if self.has(table) else []
-        own = f"changes-{self.number}"
-        self._write(table, rows, [*earlier, own], removed)
-        if table.key and len(earlier) >= MAX_FOLDERS:
-            self.replace(table, self.read(table))
-        return self._newest(table, [own])
+        own, level = f"level0-{self.number}", 0
+        names = [*(self.tables[table.name]["folders"] if self.has(table) else []), own]
+        self._write(table, rows, names, removed)
+        while sum(name.startswith(f"level{level}-") for name in names) == FOLD_EVERY:
+            level += 1
+            folded = self._newest(table, names[-FOLD_EVERY:])
+            names = [*names[:-FOLD_EVERY], f"level{level}-{self.number}"]
+            self._write(table, folded, names, F.col(_REMOVED))
+        return _visible(self._newest(table, [own]))
 
     def merge(self, table: KeyedTable, rows: DataFrame, combine: Sequence[Column]) -> DataFrame:
         """Fold ``rows`` into the stored rows with their keys, and return the results as stored.
@@ -122,6 +128,7 @@ class Batch(_Version):
     def _write(
         self, table: KeyedTable, rows: DataFrame, names: list[str], removed: Column | bool
     ) -> None:
+        """Write ``rows`` to the last of the folders ``names``, which then make up the table."""
         marked = rows.withColumns({_BATCH: F.lit(self.number), _REMOVED: F.lit(removed)})
         write_table(marked, f"{self.path}/{table.name}/{names[-1]}")
         self.tables[table.name] = {"schema": marked.schema.jsonValue(), "folders": names}
@@ -131,11 +138,12 @@ class Store(_Version):
     """The tables under one folder as of the last commit. One job writes to it at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, number=-1, tables={}, notes={})
         commits = [name for name in folders.names_in(spark, f"{path}/_commits") if name.isdigit()]
         if commits:
             commit = json.loads(folders.read_note(spark, f"{path}/_commits/{commits[-1]}"))
-            self.number, self.tables, self.notes = int(commits[-1]), commit["tables"], commit["notes"]
+            super().__init__(spark, path, int(commits[-1]), commit["tables"], commit["notes"])
+        else:
+            super().__init__(spark, path, number=-1, tables={}, notes={})
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
@@ -146,7 +154,23 @@ class Store(_Version):
             raise FileExistsError(f"Another run has changed {self.path} since it was opened")
         with scratch_scope():
             yield batch
-        commit = json.dumps({"tables": batch.tables, "notes": batch.notes})
-        folders.write_note(self.spark, commit_path, commit)
+        commit = {"tables": batch.tables, "notes": batch.notes}
+        folders.write_note(self.spark, commit_path, json.dumps(commit))
         self.number, self.tables, self.notes = batch.number, batch.tables, batch.notes
         log.info("Committed batch %d of %s", self.number, self.path)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more.
+
+        They are left in place, because a reader that started earlier may still be using them.
+        """
+        return [
+            f"{self.path}/{table}/{name}"
+            for table, entry in self.tables.items()
+            for name in folders.names_in(self.spark, f"{self.path}/{table}")
+            if name not in entry["folders"] and int(name.split("-")[-1]) <= self.number
+        ]
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)

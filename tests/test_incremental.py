@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronage.cli import main
 from patronage.columns import PERSON, RFM_COLUMNS
 from patronage.jobs import incremental
 from patronage.plans import rfm
@@ -113,7 +114,8 @@ def land(tmp_path):
         folder = tmp_path / feed.table
         folder.mkdir(exist_ok=True)
         table = samples.table(feed.table, samples.records(columns, *rows))
-        pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(table, tmp_path / "arriving")
+        (tmp_path / "arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return drop
 
@@ -193,6 +195,35 @@ def test_a_late_order_unites_two_spells(spark, tmp_path, frame, land, run):
     assert spells_after("2024-01-01", "2024-01-02 00:00:01") == [("2024-01-01", 4, False)]
 
 
+def test_the_command_line_streams_payments_that_come_before_their_order(spark, tmp_path, land):
+    customers = samples.records(f"customer_id {PERSON}", ("c", "ana"))
+    complete = samples.write(tmp_path / "complete", raw_customers=customers)
+    command = f"stream order_fact --landing {tmp_path} --input {complete} --output {tmp_path}/out"
+
+    def fact_after_run() -> list[tuple]:
+        assert main(command.split()) == 0
+        stored = Store(spark, f"{tmp_path}/out").read(incremental.FACT)
+        return rows_of(stored.select("order_id", PERSON, "payment_value"))
+
+    land(PAYMENTS, "order_id payment_value", ("o", "4"))
+    assert fact_after_run() == []
+    land(ORDERS, ORDER_COLUMNS, ("o", "c", "delivered", "2024-01-01"))
+    assert fact_after_run() == [("o", "ana", 4)]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, land):
+    stream = payment_jobs.duplicate_alerts(feed_stream(spark, str(tmp_path), PAYMENTS))
+    query = stream.start(str(tmp_path / "store"), every="200 milliseconds")
+    try:
+        for spelling in ("5.0", " 5.00"):
+            land(PAYMENTS, "order_id payment_value", ("o", spelling))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    alerts = Store(spark, str(tmp_path / "store")).read(payment_jobs.DUPLICATE_ALERTS)
+    assert rows_of(alerts.select("order_id", "copies")) == [("o", 2)]
+
+
 def test_a_replay_continues_with_the_rows_loaded_since(spark, tmp_path):
     rows = [("a", str(number), day(number)) for number in range(1, 9)]
     for name, loaded in {"then": rows[:4], "now": rows, "again": rows}.items():

@@ -147,7 +147,7 @@ def put(store: Store, *rows: tuple) -> None:
 
 
 def test_a_store_keeps_the_newest_row_of_each_key_through_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("patronage.sources.store.MAX_FOLDERS", 2)
+    monkeypatch.setattr("patronage.sources.store.FOLD_EVERY", 2)
     expected = {}
     for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None}, {None: 4}, {"b": 5, "a": None}]:
         put(Store(spark, str(tmp_path)), *changes.items())
@@ -155,6 +155,9 @@ def test_a_store_keeps_the_newest_row_of_each_key_through_folding(spark, tmp_pat
         stored = Store(spark, str(tmp_path)).read(PAIRS)
         assert rows_of(stored) == rows_of(expected.items())
         assert len({Path(file).parent for file in stored.inputFiles()}) <= 2
+    superseded = {Path(path).name for path in Store(spark, str(tmp_path)).superseded_folders()}
+    in_use = {folder.name for folder in (tmp_path / PAIRS.name).iterdir()} - superseded
+    assert in_use == {"level2-3", "level0-4"}
 
 
 def test_a_small_lookup_does_not_shuffle_the_stored_table(spark, tmp_path):
