@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--input", help="folder with the four raw feeds")
     for feed in FEEDS:
         flag = f"--{feed.name.replace('_', '-')}"
-        rebuild.add_argument(flag, metavar="PATH", help="this feed's file or folder, without --input")
+        rebuild.add_argument(flag, metavar="PATH", help="this feed's path, in place of --input")
     rebuild.add_argument("--output", required=True, help="folder for the five tables")
     rebuild.add_argument("--save-fact", action=argparse.BooleanOptionalAction, default=True)
     rebuild.add_argument("--score", action=argparse.BooleanOptionalAction, default=True)

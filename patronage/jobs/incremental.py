@@ -114,13 +114,14 @@ def merge_fact(
     items: DataFrame | None = None,
 ) -> DataFrame:
     """Insert or update the fact rows that a delivery affects, and return them."""
+    delivered = cleaning.delivered_orders(orders)
     sums = {PAYMENT_TOTALS: cleaning.payment_totals(payments)}
     if items is not None:
         sums[ITEM_TOTALS] = cleaning.item_totals(items)
     touched = run_together(
         batch.spark,
         {
-            DELIVERED_ORDERS: partial(batch.upsert, DELIVERED_ORDERS, cleaning.delivered_orders(orders)),
+            DELIVERED_ORDERS: partial(batch.upsert, DELIVERED_ORDERS, delivered),
             CUSTOMER_RECORDS: partial(merge_customers, batch, customers),
             **{table: partial(add_totals, batch, table, rows) for table, rows in sums.items()},
         },
@@ -137,13 +138,14 @@ def merge_fact(
         batch.read(CUSTOMER_RECORDS, record_ids).select("customer_id", PERSON, STATE),
         None if items is None else batch.read(ITEM_TOTALS, order_ids),
     )
-    return batch.upsert(FACT, rows.select(SEQUENCE, *(c for c in FACT_COLUMNS if c in rows.columns)))
+    columns = [name for name in FACT_COLUMNS if name in rows.columns]
+    return batch.upsert(FACT, rows.select(SEQUENCE, *columns))
 
 
 def affected_orders(
     batch: Batch, new_orders: DataFrame, new_totals: DataFrame, new_records: DataFrame | None = None
 ) -> DataFrame:
-    """The new delivered order rows, and the earlier ones whose totals or customer record changed."""
+    """The new delivered order rows, and earlier ones whose totals or customer record changed."""
     if not batch.before.has(DELIVERED_ORDERS):
         return new_orders
     earlier = batch.before.read(DELIVERED_ORDERS)

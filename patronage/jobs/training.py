@@ -11,8 +11,8 @@ from patronage.functions.dates import days
 from patronage.models import clusters, forecast, lifetime, offers, outlook
 from patronage.operators.frames import constant_table, union_all
 from patronage.plans import rfm
+from patronage.plans.purchases import find_purchases, order_products
 from patronage.session import run_together
-from patronage.sources.scratch import materialize
 from patronage.sources.tables import store, store_all
 
 
@@ -79,38 +79,43 @@ def train_lifetime_value(fact: DataFrame, output_dir: str) -> DataFrame:
 
 
 def forecast_revenue(fact: DataFrame, output_dir: str) -> DataFrame:
-    """Store the coming four weeks' ``forecast`` and a past one's ``test_errors``; return the test."""
+    """Store the next four weeks' ``forecast`` and a past one's ``test_errors``; return that one."""
     series = forecast.RevenueSeries(fact)
     tested = series.backtest()
-    store_all({"test_errors": forecast.errors_by_state(tested), "forecast": series.outlook()}, output_dir)
+    tables = {"test_errors": forecast.errors_by_state(tested), "forecast": series.outlook()}
+    store_all(tables, output_dir)
     return tested.drop("repeated_revenue")
 
 
 def train_offers(fact: DataFrame, items: DataFrame, output_dir: str) -> DataFrame:
-    """Learn from all but the last 180 days; store the ``model``, ``offers`` and ``test_figures``."""
+    """Learn from all but the last 180 days; store ``model``, ``offers`` and ``test_figures``."""
     rows, snapshot = rfm.with_snapshot(fact.select(PERSON, "order_id", PURCHASED), PURCHASED)
-    bought = materialize(offers.purchases(rows, items))
-    is_past = F.col("first_bought") < snapshot - days(outlook.HORIZON_DAYS)
-    owned, later = bought.where(is_past), bought.where(~is_past)
+    products = order_products(items)
+    is_past = F.col(PURCHASED) < snapshot - days(outlook.HORIZON_DAYS)
+    periods = {
+        "past": lambda: find_purchases(rows.where(is_past), products),
+        "later": lambda: find_purchases(rows.where(~is_past), products),
+    }
+    past, later = run_together(fact.sparkSession, periods).values()
 
     parts = {
-        "bestsellers": lambda: store(offers.bestsellers(owned), f"{output_dir}/model/bestsellers"),
-        "neighbours": lambda: store(offers.neighbours(owned), f"{output_dir}/model/neighbours"),
+        "bestsellers": lambda: store(offers.bestsellers(past), f"{output_dir}/model/bestsellers"),
+        "neighbours": lambda: store(offers.neighbours(past.own), f"{output_dir}/model/neighbours"),
     }
     model = offers.OfferModel(**run_together(fact.sparkSession, parts))
+    baseline = offers.OfferModel(model.bestsellers)
+    offered = store(model.recommend(past), f"{output_dir}/offers")
     lists = {
-        "related products": store(
-            offers.with_outcome(model.recommend(owned), later), f"{output_dir}/offers"
-        ),
-        "bestsellers": offers.with_outcome(offers.OfferModel(model.bestsellers).recommend(owned), later),
+        "related products": later.mark(offered, "bought_later"),
+        "bestsellers": later.mark(baseline.recommend(past), "bought_later"),
     }
     figures = union_all(
-        offered.agg(
+        tested.agg(
             F.lit(method).alias("method"),
             F.count("*").alias("offers"),
             F.count_if("bought_later").alias("bought_later"),
         )
-        for method, offered in lists.items()
+        for method, tested in lists.items()
     )
     store(figures, f"{output_dir}/test_figures")
     return lists["related products"]

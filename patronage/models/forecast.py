@@ -47,20 +47,22 @@ class RevenueSeries:
         return self.forecast(settled, skip_days=(self.last_day - settled).days)
 
     def backtest(self) -> DataFrame:
-        """A past forecast beside the ``actual_revenue`` and the last week's ``repeated_revenue``."""
+        """A past forecast beside the ``actual_revenue`` and last week's ``repeated_revenue``."""
         origin = self.last_day - timedelta(TEST_DAYS_BACK)
         same_weekday = F.date_sub(F.lit(origin), F.pmod(F.datediff(F.lit(origin), "order_date"), 7))
+        actual = self._daily.toDF(STATE, "order_date", "actual_revenue")
+        repeated = self._daily.toDF(STATE, "model_day", "repeated_revenue")
         return (
             self.forecast(origin)
-            .join(self._daily.toDF(STATE, "order_date", "actual_revenue"), [STATE, "order_date"], "left")
+            .join(actual, [STATE, "order_date"], "left")
             .withColumn("model_day", same_weekday)
-            .join(self._daily.toDF(STATE, "model_day", "repeated_revenue"), [STATE, "model_day"], "left")
+            .join(repeated, [STATE, "model_day"], "left")
             .select(STATE, "order_date", "actual_revenue", "forecast_revenue", "repeated_revenue")
             .fillna(0)
         )
 
     def forecast(self, origin: date, skip_days: int = 0) -> DataFrame:
-        """Four weeks, starting ``skip_days`` after ``origin``, from the purchases up to ``origin``."""
+        """Four weeks that begin ``skip_days`` after ``origin``, from the purchases up to it."""
         age = F.datediff(F.lit(origin), "order_date")
         known = self._daily.where(age >= 0)
         shop = np.zeros(np.clip((origin - self.first_day).days + 1, 1, 7 * TREND_WEEKS))

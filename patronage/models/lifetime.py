@@ -6,7 +6,7 @@ people. All that matters of a history is its number of repeat purchase days, the
 one and its age, so the likelihood is summed over those patterns rather than over people.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from itertools import combinations
 from math import lgamma, log
 from typing import NamedTuple
@@ -47,7 +47,7 @@ POPULATION_SCHEMA = "r double, alpha double, a double, b double"
 
 
 def purchase_patterns(fact: DataFrame) -> DataFrame:
-    """Per dated person: ``repeats``, days from first to ``last`` purchase, ``age`` and ``spend``."""
+    """Per person: ``repeats``, days from the first to the ``last`` purchase, ``age``, ``spend``."""
     day = day_of(PURCHASED)
     extra = [F.min(day).alias("first_day"), (F.count_distinct(day) - 1).alias("repeats")]
     totals, snapshot = rfm.with_snapshot(rfm.person_totals(dated(fact), extra=extra))
@@ -69,7 +69,7 @@ def fit_population(patterns: DataFrame) -> Population:
     )
     start = np.log(TYPICAL)
 
-    def log_posteriors(points: Sequence[np.ndarray]) -> np.ndarray:
+    def log_posteriors(points: np.ndarray) -> np.ndarray:
         candidates = [Population(*np.exp(point).tolist()) for point in points]
         numbered = [(number, *candidate) for number, candidate in enumerate(candidates)]
         each = counted.select("*", constant_rows(numbered, f"number int, {POPULATION_SCHEMA}"))
@@ -94,7 +94,8 @@ def lifetime_values(
     if_alive = _discounted_purchases(daily_discount=log(1 + yearly_discount) / 365)
     purchase_days = F.col("repeats") + 1
     usual_value = patterns.agg(F.avg(F.col("spend") / purchase_days)).first()[0] or 0.0
-    value = (F.col("spend") + PURCHASE_VALUE_PRIOR * usual_value) / (purchase_days + PURCHASE_VALUE_PRIOR)
+    blended_spend = F.col("spend") + PURCHASE_VALUE_PRIOR * usual_value
+    value = blended_spend / (purchase_days + PURCHASE_VALUE_PRIOR)
     alive = F.exp(-_log1p_exp(_log_odds_gone()))
     return (
         patterns.withColumns({name: F.lit(value) for name, value in population._asdict().items()})
@@ -140,7 +141,8 @@ def _discounted_purchases(daily_discount: float) -> Column:
     shape = F.col("r") + F.col("repeats")
     root = F.sqrt(shape + 1)
     rates = [
-        ((shape + 1 + side * root) / F.expr("alpha + age"), (1 - side / root) / 2) for side in (-1, 1)
+        ((shape + 1 + side * root) / F.expr("alpha + age"), (1 - side / root) / 2)
+        for side in (-1, 1)
     ]
     deviation = F.expr("sqrt((a + 1) / (a * a) + (stays + 1) / (stays * stays))")
 
@@ -149,7 +151,8 @@ def _discounted_purchases(daily_discount: float) -> Column:
         chance = 1 / (1 + F.expr("stays / a") * F.exp(-shift))
         # The beta density on this scale, relative to its peak so that it cannot underflow.
         weight = F.exp(
-            F.col("a") * shift - F.expr("a + stays") * F.log1p(F.expr("a / (a + stays)") * F.expm1(shift))
+            F.col("a") * shift
+            - F.expr("a + stays") * F.log1p(F.expr("a / (a + stays)") * F.expm1(shift))
         )
         purchases = sum(share * rate / (rate * chance + daily_discount) for rate, share in rates)
         return F.array(sums[0] + weight * purchases, sums[1] + weight)
@@ -158,7 +161,7 @@ def _discounted_purchases(daily_discount: float) -> Column:
     return F.aggregate(steps, F.lit([0.0, 0.0]), add_point, lambda sums: sums[0] / sums[1])
 
 
-def _maximise(evaluate: Callable[[Sequence[np.ndarray]], np.ndarray], point: np.ndarray) -> np.ndarray:
+def _maximise(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
     """Newton's method on finite differences, so that each step costs one pass over the data."""
     axes = np.eye(len(point)) * _PROBE
     pairs = list(combinations(range(len(point)), 2))

@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, PURCHASED
+from patronage.columns import PERSON
 from patronage.operators.frames import union_all
 from patronage.operators.ranking import running_totals, top_per_group
 from patronage.operators.skew import spread_join
-from patronage.plans.fact import identified
-from patronage.plans.products import order_products
+from patronage.plans.purchases import NO_CROWD, Purchases
 from patronage.sources.scratch import materialize
 
 OFFERS = 10
@@ -29,27 +28,13 @@ PART_SIZE = 1_000
 _UNIT = 10**9
 
 
-def purchases(fact: DataFrame, items: DataFrame) -> DataFrame:
-    """Each person's products, with the time they ``first_bought`` them."""
-    orders = (
-        identified(fact)
-        .groupBy(PERSON, "order_id")
-        .agg(F.min(PURCHASED).alias("first_bought"))
-        .where(F.col("first_bought").isNotNull())
-    )
-    return (
-        spread_join(orders, order_products(items).distinct(), "order_id", spread_by=PERSON, like=fact)
-        .groupBy(PERSON, "product_id")
-        .agg(F.min("first_bought").alias("first_bought"))
-    )
-
-
-def bestsellers(owned: DataFrame) -> DataFrame:
+def bestsellers(purchases: Purchases) -> DataFrame:
     """Every product with its ``place`` by distinct buyers, and its share of them as a ``score``."""
-    buyers = materialize(owned.groupBy("product_id").count())
-    sums = {"place": F.lit(1), "buyers": F.col("count")}
-    ranked = running_totals(buyers, [], [F.desc("count"), "product_id"], sums)
-    return ranked.selectExpr("product_id", "place", f"bigint(count / buyers_total * {_UNIT}) AS score")
+    sums = {"place": F.lit(1), "sold": F.col("buyers")}
+    order = [F.desc("buyers"), "product_id"]
+    ranked = running_totals(materialize(purchases.buyers()), [], order, sums)
+    score = f"bigint(buyers / sold_total * {_UNIT}) AS score"
+    return ranked.selectExpr("product_id", "place", score)
 
 
 def neighbours(owned: DataFrame) -> DataFrame:
@@ -83,38 +68,47 @@ class OfferModel:
     bestsellers: DataFrame
     neighbours: DataFrame | None = None
 
-    def recommend(self, owned: DataFrame, offers: int = OFFERS) -> DataFrame:
-        """For everyone in ``owned``, the best products that they lack, ranked from 1.
-
-        Someone who owns n products lacks at least ``offers`` of the first n + ``offers``
-        bestsellers, so the list is full unless the whole range is exhausted.
-        """
-        candidates = [self._first_bestsellers(owned, offers), owned.withColumn("owned", F.lit(True))]
+    def recommend(self, purchases: Purchases, offers: int = OFFERS) -> DataFrame:
+        """For everyone with a purchase, the best products that they lack, ranked from 1."""
+        own = purchases.own
+        candidates = [self._first_bestsellers(purchases, offers), own.withColumn("owned", F.lit(1))]
         if self.neighbours is not None:
-            related = spread_join(owned, self.neighbours, "product_id", spread_by=PERSON)
-            candidates.append(related.selectExpr(PERSON, "neighbour AS product_id", "score"))
+            related = spread_join(own, self.neighbours, "product_id", spread_by=PERSON)
+            suggested = related.selectExpr(PERSON, "neighbour AS product_id", "score")
+            candidates.append(purchases.mark_shared(suggested).where("NOT is_shared"))
         lacking = (
             union_all(candidates)
             .groupBy(PERSON, "product_id")
-            .agg(*(F.sum(name).alias(name) for name in ("score", "place")), F.count("owned").alias("owned"))
-            .where("owned = 0")
+            .agg(*(F.sum(name).alias(name) for name in ("score", "place", "owned")))
+            .where("owned IS NULL")
         )
         best_first = [F.desc("score"), F.asc_nulls_last("place"), "product_id"]
         ranked = top_per_group(lacking, [PERSON], best_first, offers, "offer_rank")
         return ranked.select(PERSON, "offer_rank", "product_id")
 
-    def _first_bestsellers(self, owned: DataFrame, offers: int) -> DataFrame:
+    def _first_bestsellers(self, purchases: Purchases, offers: int) -> DataFrame:
+        """Enough bestsellers to fill everyone's list, unless the whole range is exhausted.
+
+        Someone with n products of their own lacks at least ``offers`` of the first n + ``offers``
+        that their crowd has not bought.
+        """
+        stocked = F.broadcast(purchases.shared.select("crowd").distinct())
         places = (
-            owned.groupBy(PERSON)
-            .agg((F.count("*") + offers).alias("depth"))
+            union_all([purchases.own, purchases.members.join(stocked, "crowd")])
+            .groupBy(PERSON)
+            .agg(F.max("crowd").alias("crowd"), (F.count("product_id") + offers).alias("depth"))
+            .fillna(NO_CROWD, ["crowd"])
             .selectExpr("*", f"explode(sequence(1, depth, {PART_SIZE})) AS start")
-            .selectExpr(PERSON, f"explode(sequence(start, least(depth, start + {PART_SIZE - 1}))) AS place")
+            .withColumn("end", F.least("depth", F.col("start") + PART_SIZE - 1))
+            .select(PERSON, "crowd", F.explode(F.sequence("start", "end")).alias("place"))
         )
-        return spread_join(places, self.bestsellers, "place", spread_by=PERSON)
-
-
-def with_outcome(offers: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """Mark the offers that were ``bought_later``."""
-    bought = later_purchases.select(PERSON, "product_id", F.lit(True).alias("bought_later"))
-    marked = offers.join(bought, [PERSON, "product_id"], "left").fillna(False, ["bought_later"])
-    return marked.select(*offers.columns, "bought_later")
+        ranking = self.bestsellers.withColumn("crowd", F.lit(NO_CROWD))
+        if purchases.crowds:
+            unbought = (
+                self.bestsellers.withColumnRenamed("place", "overall")
+                .withColumn("crowd", F.explode(F.lit(list(purchases.crowds))))
+                .join(purchases.shared, ["crowd", "product_id"], "left_anti")
+            )
+            closed_up = running_totals(unbought, ["crowd"], ["overall"], {"place": F.lit(1)})
+            ranking = ranking.unionByName(closed_up.select(ranking.columns))
+        return spread_join(places, ranking, ["crowd", "place"], spread_by=PERSON)

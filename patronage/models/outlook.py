@@ -29,7 +29,7 @@ MIN_TRAINING_PEOPLE = 20
 # A person's order value is blended with that of this many average orders.
 ORDER_VALUE_PRIOR = 3
 
-# Orders per horizon while the person was buying. The added days keep a lone order from looking fast.
+# Orders per horizon while the person was buying. The added days keep one order from looking fast.
 _PACE = f"past_orders * {HORIZON_DAYS} / (tenure - past_recency + 90)"
 _FEATURES = {
     "log_recency": "log1p(past_recency)",
@@ -40,9 +40,11 @@ _FEATURES = {
 
 
 def histories(fact: DataFrame) -> dict[str, DataFrame]:
-    """For each of ``CUTOFFS``, the people who bought before it, with their past and what followed."""
+    """For each of ``CUTOFFS``, the people who bought before it, their past and what followed."""
     rows, snapshot = rfm.with_snapshot(fact.select(PERSON, PURCHASED, "payment_value"), PURCHASED)
-    views = [_view(snapshot - days(back * HORIZON_DAYS)).alias(name) for name, back in CUTOFFS.items()]
+    views = [
+        _view(snapshot - days(back * HORIZON_DAYS)).alias(name) for name, back in CUTOFFS.items()
+    ]
     people = materialize(identified(rows).groupBy(PERSON).agg(*views))
     return {name: people.select(PERSON, f"{name}.*").where("past_orders > 0") for name in CUTOFFS}
 
@@ -66,7 +68,8 @@ def _view(cutoff: Column) -> Column:
 def fit_churn(train: DataFrame) -> PipelineModel:
     """A logistic model that adds ``churn_probability``, the chance of no order in the horizon."""
     labelled = train.withColumn("label", F.col("churned").cast("double"))
-    return Pipeline(stages=_regression(labelled, "binomial", "churn_probability", 0.5)).fit(labelled)
+    stages = _regression(labelled, "binomial", "churn_probability", without_data=0.5)
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def fit_spend(train: DataFrame) -> PipelineModel:
@@ -80,7 +83,8 @@ def fit_spend(train: DataFrame) -> PipelineModel:
     weight = 0 if usual_value is None else ORDER_VALUE_PRIOR
     order_value = f"(double(past_spend) + {weight * (usual_value or 0)}) / (past_orders + {weight})"
     spend = _adding(predicted_spend=f"kept_pace * {_PACE} * greatest({order_value}, 0)")
-    return Pipeline(stages=[*_regression(labelled, "poisson", "kept_pace", 1.0), spend]).fit(labelled)
+    stages = _regression(labelled, "poisson", "kept_pace", without_data=1.0)
+    return Pipeline(stages=[*stages, spend]).fit(labelled)
 
 
 def _regression(labelled: DataFrame, family: str, output: str, without_data: float) -> list:
@@ -102,7 +106,7 @@ def _adding(**columns: str) -> SQLTransformer:
 
 
 def churn_figures(tested: DataFrame) -> DataFrame:
-    """One row on how well the risks rank and match the outcomes, beside ranking by recency alone."""
+    """One row on how well the risks rank and match the outcomes, beside recency alone."""
     outcomes = tested.selectExpr(
         "double(churned) AS label", "churn_probability", "double(past_recency) AS past_recency"
     )

@@ -61,4 +61,5 @@ def _follow(
     """Replace the nodes in ``column`` by their targets, keeping the former ones as ``origin``."""
     targets = move.select(F.col("node").alias(column), F.col("target").alias("next"))
     joined = spread_join(rows, targets, column, "left", spread_by=spread_by, like=like)
-    return joined.withColumns({column: F.coalesce("next", column), "origin": F.col(column)}).drop("next")
+    moved = {column: F.coalesce("next", column), "origin": F.col(column)}
+    return joined.withColumns(moved).drop("next")

@@ -34,7 +34,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
         bulk_baskets=F.count_if(F.col("size") > BLOCK_SIZE),
     )
     frequent = spread_join(contents, support, "item", "left_semi", spread_by="basket")
-    sized = spread_join(frequent, sizes.where("size > 1"), "basket", spread_by="item", like=contents)
+    several = sizes.where("size > 1")
+    sized = spread_join(frequent, several, "basket", spread_by="item", like=contents)
     if found["bulk_baskets"]:
         pairs = _count_around_bulk(materialize(sized), min_baskets)
     else:

@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def constant_rows(rows: Iterable[Sequence], schema: str) -> Column:
-    """A generator of a few fixed rows. They travel as one literal, however many fields they have."""
+    """A generator of a few fixed rows, which travel to Spark as a single literal."""
     fields = StructType.fromDDL(schema)
     records = json.dumps([dict(zip(fields.names, row)) for row in rows], default=str)
     return F.inline(F.from_json(F.lit(records), ArrayType(fields)))

@@ -52,7 +52,9 @@ def approximate_quantiles(
 def _place(sized: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add the group's number of values ``n``, and the position ``start`` of each row's first."""
     group = Window.partitionBy(*by)
-    return sized.withColumns({"n": F.sum("size").over(group), "start": _before(group.orderBy(order))})
+    return sized.withColumns(
+        {"n": F.sum("size").over(group), "start": _before(group.orderBy(order))}
+    )
 
 
 def _place_wanted_bands(

@@ -127,7 +127,7 @@ def customer_conflicts(customers: DataFrame) -> DataFrame:
     rows = (
         cleaning.customer_rows(customers, SEQUENCE)
         .where(F.col("customer_id").isNotNull())
-        .withColumns({"person": F.coalesce(PERSON, F.lit("")), "state": F.coalesce(STATE, F.lit(""))})
+        .selectExpr("*", f"coalesce({PERSON}, '') AS person", f"coalesce({STATE}, '') AS state")
     )
     differ = (F.min("person") != F.max("person")) | (F.min("state") != F.max("state"))
     suspects = materialize(
@@ -195,4 +195,5 @@ def feed_lateness(orders: DataFrame, payments: DataFrame, items: DataFrame) -> D
         .agg(F.sum("rows").alias("rows"))
     )
     percents = {"median_days": 50, "p99_days": 99, "max_days": 100}
-    return exact_quantiles(delays, "days", "rows", group, percents).withColumnRenamed("n", "row_count")
+    lateness = exact_quantiles(delays, "days", "rows", group, percents)
+    return lateness.withColumnRenamed("n", "row_count")

@@ -126,7 +126,8 @@ def most_frequent(sources: Mapping[str, DataFrame], limit: int = DOMINANT_KEYS)
                     F.lit(1).alias("count"),
                 )
             )
-    ranked = top_per_group(union_all(lists), ["source_column"], [F.desc("count"), "item"], limit, "key_rank")
+    most_first = [F.desc("count"), "item"]
+    ranked = top_per_group(union_all(lists), ["source_column"], most_first, limit, "key_rank")
     return ranked.selectExpr(
         "source_column", "key_rank", "item AS key_value", "count AS approx_rows", "total_rows"
     )

@@ -36,7 +36,8 @@ class MonthlyScores:
     def __init__(self, fact: DataFrame):
         month_end = F.last_day(day_of(PURCHASED)).alias(AS_OF)
         self._totals = materialize(rfm.person_totals(dated(fact), month_end))
-        self._latest_purchase = dict(self._totals.groupBy(AS_OF).agg(F.max("last_purchase")).collect())
+        per_month = self._totals.groupBy(AS_OF).agg(F.max("last_purchase"))
+        self._latest_purchase = dict(per_month.collect())
         self.month_ends: list[date] = sorted(self._latest_purchase)
 
     def at(self, month_ends: Collection[date] | None = None) -> DataFrame:
@@ -76,7 +77,9 @@ def _with_previous_segment(scores: DataFrame) -> DataFrame:
 def segment_runs(scores: DataFrame) -> DataFrame:
     """One row per person and unbroken run of months in a segment; ``valid_to`` is exclusive."""
     own_months = Window.partitionBy(PERSON).orderBy(AS_OF)
-    months_left = F.count("*").over(Window.partitionBy(PERSON)) - F.row_number().over(own_months) + 1
+    all_months = F.count("*").over(Window.partitionBy(PERSON))
+    months_left = all_months - F.row_number().over(own_months) + 1
+    snapshots = F.col("months_left") - F.lead("months_left", default=0).over(own_months)
     valid_to = F.lead(AS_OF).over(own_months)
     return (
         _with_previous_segment(scores)
@@ -87,7 +90,7 @@ def segment_runs(scores: DataFrame) -> DataFrame:
             F.col(AS_OF).alias("valid_from"),
             valid_to.alias("valid_to"),
             "segment",
-            (F.col("months_left") - F.lead("months_left", default=0).over(own_months)).alias("snapshots"),
+            snapshots.alias("snapshots"),
             valid_to.isNull().alias("is_current"),
         )
     )
@@ -98,7 +101,7 @@ def advance_runs(current: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     ``current`` holds each person's open run. Someone absent from the snapshot keeps theirs.
     """
-    both = snapshot.select(PERSON, AS_OF, F.col("segment").alias("now")).join(current, PERSON, "left")
+    both = snapshot.selectExpr(PERSON, AS_OF, "segment AS now").join(current, PERSON, "left")
     stays = F.col("segment").eqNullSafe(F.col("now"))
     continued = F.struct(
         "valid_from",

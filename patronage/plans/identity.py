@@ -18,7 +18,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     Each person on a shared record is linked to that record's least person only, which connects
     them as well as linking all pairs would. Most people share nothing and skip the graph steps.
     """
-    rows = materialize(identified(customer_rows(customers)).select("customer_id", PERSON).distinct())
+    owners = identified(customer_rows(customers)).select("customer_id", PERSON)
+    rows = materialize(owners.distinct())
     shared = (
         rows.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")

@@ -79,7 +79,7 @@ def histograms(people: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     ranges = counts.groupBy(*chart).agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
     )
-    place = F.expr(f"CAST(IF(span = 0, 0, least((value - low) * {bins} div span, {bins - 1})) AS INT)")
+    place = F.expr(f"int(IF(span = 0, 0, least((value - low) * {bins} div span, {bins - 1})))")
     lower_edge = F.col("low") * bins + F.col("bin") * F.col("span")
     return (
         counts.join(ranges, chart)
@@ -98,9 +98,11 @@ def histograms(people: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 def top_customers(people: DataFrame, saved: SavedFilters) -> DataFrame:
     """Each filter's highest spenders, as many as its ``top_n`` asks for; ties go by person id."""
     asked = F.coalesce("top_n", F.lit(DEFAULT_TOP))
-    lengths = saved.table.select("filter_id", F.greatest(asked, F.lit(SHORTEST_TOP)).alias("length"))
+    length = F.greatest(asked, F.lit(SHORTEST_TOP))
+    lengths = saved.table.select("filter_id", length.alias("length"))
+    by_spend = [F.desc("monetary"), PERSON]
     return (
-        top_per_group(people, ["filter_id"], [F.desc("monetary"), PERSON], LONGEST_TOP, "spend_rank")
+        top_per_group(people, ["filter_id"], by_spend, LONGEST_TOP, "spend_rank")
         .join(lengths, "filter_id")
         .where(F.col("spend_rank") <= F.col("length"))
         .select("filter_id", "spend_rank", PERSON, "segment", *METRICS)
@@ -137,7 +139,8 @@ def filter_options(fact: DataFrame, scored: DataFrame) -> DataFrame:
     ]
     options = union_all(each.unpivot([], None, "option_kind", "option_value") for each in choices)
     position = F.row_number().over(Window.partitionBy("option_kind").orderBy("option_value"))
-    return options.select("option_kind", position.cast("bigint").alias("sort_position"), "option_value")
+    numbered = options.withColumn("sort_position", position.cast("bigint"))
+    return numbered.select("option_kind", "sort_position", "option_value")
 
 
 def code_grid(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from patronage.operators.cooccurrence import frequent_pairs
 from patronage.operators.ranking import top_per_group
 from patronage.operators.skew import spread_join
 from patronage.plans import cleaning, rfm, segments
-from patronage.plans.fact import identified
+from patronage.plans.purchases import find_purchases, order_products
 from patronage.sources.feeds import ITEMS, PAYMENTS
 from patronage.sources.scratch import materialize
 
@@ -17,11 +17,6 @@ TOP_PRODUCTS = 10
 MIN_SHARED_BASKETS = 3
 
 
-def order_products(items: DataFrame) -> DataFrame:
-    """The order and product of every line that names both."""
-    return ITEMS.typed(items, "order_id", "product_id").dropna()
-
-
 def top_by_segment(fact: DataFrame, items: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
     """The products with the most distinct buyers in each segment.
 
@@ -29,13 +24,9 @@ def top_by_segment(fact: DataFrame, items: DataFrame, limit: int = TOP_PRODUCTS)
     """
     fact = materialize(fact.select("order_id", PERSON, PURCHASED, "payment_value"))
     scored = rfm.rfm_table(fact).select(PERSON, "segment")
-    owners = identified(fact).select(PERSON, "order_id").distinct()
-    labelled = spread_join(owners, scored, PERSON, spread_by="order_id", like=fact)
-    lines = order_products(items).distinct()
     buyers = (
-        spread_join(labelled, lines, "order_id", spread_by=PERSON, like=fact)
-        .groupBy("segment", "product_id")
-        .agg(F.count_distinct(PERSON).alias("buyers"))
+        find_purchases(fact, order_products(items))
+        .buyers(scored)
         .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("product_id")))
     )
     lift = ratio("buyers", "segment_size") / ratio("all_buyers", F.lit(scored.count()))
@@ -55,7 +46,7 @@ def bought_together(
     """
     delivered = cleaning.delivered_orders(orders).select("order_id").distinct()
     sold = delivered.join(PAYMENTS.typed(payments, "order_id").distinct(), "order_id")
-    lines = order_products(items)
+    lines = ITEMS.typed(items, "order_id", "product_id").dropna()
     contents = spread_join(lines.distinct(), sold, "order_id", spread_by="product_id", like=lines)
     lift = F.expr("double(baskets) * all_baskets / (double(baskets_a) * baskets_b)")
     return (

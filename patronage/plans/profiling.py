@@ -98,7 +98,8 @@ def _value_counts(feeds: Mapping[Feed, DataFrame], kind: str | None) -> DataFram
             if kind == (own_kind if own_kind in (TIME, AMOUNT) else None)
         ]
         if cells:
-            stacks.append(rows.select(F.lit(feed.table).alias("table_name"), F.inline(F.array(*cells))))
+            stacked = rows.select(F.inline(F.array(*cells)))
+            stacks.append(stacked.withColumn("table_name", F.lit(feed.table)))
     if not stacks:
         return None
     count, missing = F.col("count"), F.col("missing")
@@ -172,7 +173,9 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     )
 
 
-def delivered_preview(orders: DataFrame, payments: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+def delivered_preview(
+    orders: DataFrame, payments: DataFrame, rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """The first delivered order rows in file order, with their payment total if they have one."""
     first = cleaning.delivered_orders(orders).orderBy(SEQUENCE).limit(rows)
     theirs = payments.join(F.broadcast(first.select("order_id")), "order_id", "left_semi")

@@ -35,7 +35,8 @@ def cohorts(fact: DataFrame) -> DataFrame:
     return (
         _person_months(fact)
         .withColumn("cohort_month", cohort_month)
-        .groupBy("cohort_month", elapsed_months("cohort_month", "order_month").alias("months_since"))
+        .withColumn("months_since", elapsed_months("cohort_month", "order_month"))
+        .groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_people"), F.sum("revenue").alias("revenue"))
         .withColumn("cohort_size", F.first("active_people").over(so_far))
         .select(
@@ -137,16 +138,16 @@ def second_purchase_curve(fact: DataFrame) -> DataFrame:
     )
     returned = F.count("*") == 2
     until = F.when(returned, F.max("day")).otherwise(date_literal(found["today"]))
+    week = (F.datediff(until, F.min("day")) / 7).cast("int")
     weeks = (
         top_per_group(identified(person_days), [PERSON], ["day"], 2, "visit")
         .groupBy(PERSON)
-        .agg((F.datediff(until, F.min("day")) / 7).cast("int").alias("week"), returned.alias("back"))
+        .agg(week.alias("week"), returned.alias("back"))
         .groupBy("week")
         .agg(F.count("*").alias("people"), F.count_if("back").alias("returned"))
     )
     # One row per week is left, so these windows need no partitioning.
     earlier, later = Window.orderBy("week"), Window.orderBy(F.desc("week"))
     still_away = F.product(1 - ratio("returned", "waiting")).over(earlier)
-    return weeks.select("week", F.sum("people").over(later).alias("waiting"), "returned").withColumn(
-        "returned_share", 1 - still_away
-    )
+    counted = weeks.select("week", F.sum("people").over(later).alias("waiting"), "returned")
+    return counted.withColumn("returned_share", 1 - still_away)

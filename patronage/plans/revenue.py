@@ -33,7 +33,9 @@ def cube(fact: DataFrame) -> DataFrame:
     segments, and only month and state need to be expanded at the level of people.
     """
     cells = materialize(
-        rfm.person_totals(fact, month_of(PURCHASED).alias("order_month"), state_label().alias(STATE))
+        rfm.person_totals(
+            fact, month_of(PURCHASED).alias("order_month"), state_label().alias(STATE)
+        )
     )
     labelled = spread_join(
         cells.where("order_month IS NOT NULL"),
@@ -63,7 +65,8 @@ def top_customers_by_state(fact: DataFrame, limit: int = TOP_PER_STATE) -> DataF
     return (
         top_per_group(identified(totals), [STATE], [F.desc("spend"), PERSON], limit, "spend_rank")
         .join(rfm.segments_from(totals), PERSON)
-        .selectExpr(STATE, "spend_rank", PERSON, "segment", "frequency AS orders", "spend AS revenue")
+        .withColumnsRenamed({"frequency": "orders", "spend": "revenue"})
+        .select(STATE, "spend_rank", PERSON, "segment", "orders", "revenue")
     )
 
 
@@ -124,13 +127,14 @@ def anomalies(fact: DataFrame) -> DataFrame:
     expected, tolerated = F.col("expected_revenue"), ANOMALY_FACTOR * F.col("typical_deviation")
     deviations = F.transform("earlier", lambda revenue: F.abs(revenue - expected))
     excess = F.col("revenue") - expected
+    finding = first_label({"high": excess > tolerated, "low": -excess > tolerated}, "normal")
     return (
         fill_grid(all_days(fact.sparkSession, "order_date", **bounds), daily)
         .withColumn("earlier", earlier)
         .where(F.size("earlier") == COMPARED_WEEKS)
         .withColumn("expected_revenue", _median(F.col("earlier"), COMPARED_WEEKS))
         .withColumn("typical_deviation", _median(deviations, COMPARED_WEEKS))
-        .withColumn("finding", first_label({"high": excess > tolerated, "low": -excess > tolerated}, "normal"))
+        .withColumn("finding", finding)
         .drop("earlier")
     )
 

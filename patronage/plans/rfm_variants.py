@@ -107,10 +107,13 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     """The people who were added, removed or moved to another segment between two scored tables."""
     before = old.selectExpr(PERSON, "segment AS old_segment", "rfm_score AS old_rfm_score")
     after = new.selectExpr(PERSON, "segment AS new_segment", "rfm_score AS new_rfm_score")
-    change = first_label({"added": F.isnull("old_segment"), "removed": F.isnull("new_segment")}, "moved")
+    change = first_label(
+        {"added": F.isnull("old_segment"), "removed": F.isnull("new_segment")}, default="moved"
+    )
+    compared = ["old_segment", "new_segment", "old_rfm_score", "new_rfm_score"]
     return (
         before.join(after, PERSON, "full")
         .where("old_segment IS DISTINCT FROM new_segment")
         .withColumn("change_type", change)
-        .select(PERSON, "change_type", "old_segment", "new_segment", "old_rfm_score", "new_rfm_score")
+        .select(PERSON, "change_type", *compared)
     )

@@ -61,8 +61,9 @@ def baskets(fact: DataFrame) -> DataFrame:
         rfm.person_totals(fact, F.col("payment_value").alias("order_value"), extra=item_sums)
     )
     sums = [F.sum("frequency").alias("frequency"), F.sum("spend").alias("spend"), *item_sums]
+    segments = rfm.segments_from(per_value)
     values = materialize(
-        spread_join(identified(per_value), rfm.segments_from(per_value), PERSON, spread_by="order_value")
+        spread_join(identified(per_value), segments, PERSON, spread_by="order_value")
         .groupBy("segment", "order_value")
         .agg(*sums)
     )
@@ -99,13 +100,14 @@ def purchase_gaps(fact: DataFrame) -> DataFrame:
         )
     )
     own_days = Window.partitionBy(PERSON).orderBy("day")
+    previous_purchase = F.lag("last_purchase").over(own_days)
     person_days = (
         identified(per_day)
         .where("day IS NOT NULL")
         .join(rfm.segments_from(per_day), PERSON)
         .withColumns(
             {
-                "since": elapsed_days(F.lag("last_purchase").over(own_days), F.col("first_purchase")),
+                "since": elapsed_days(previous_purchase, F.col("first_purchase")),
                 "times_so_far": F.sum("times").over(own_days),
             }
         )

@@ -12,7 +12,14 @@ from patronage.plans import cleaning, fact
 from patronage.queries.inputs import load_fact
 from patronage.sources.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Feed, read_feed, read_feeds
 from patronage.sources.scratch import output_folder
-from patronage.sources.tables import CUSTOMERS_CLEAN, ITEMS_AGG, ORDER_FACT, PAYMENTS_AGG, RFM, Table
+from patronage.sources.tables import (
+    CUSTOMERS_CLEAN,
+    ITEMS_AGG,
+    ORDER_FACT,
+    PAYMENTS_AGG,
+    RFM,
+    Table,
+)
 
 _ORDER_COLUMNS = (SEQUENCE, "order_id", "customer_id", PURCHASED)
 
@@ -142,7 +149,8 @@ def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     place = [SEQUENCE] if feed.ordered else []
-    return as_doubles(feed.typed(read_feed(spark, data_dir, feed), *place, *feed.columns, LOAD_DATE))
+    rows = read_feed(spark, data_dir, feed)
+    return as_doubles(feed.typed(rows, *place, *feed.columns, LOAD_DATE))
 
 
 def _stage(table: Table, rows: DataFrame, output_dir: str | None) -> DataFrame:

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.money import as_doubles
 from patronage.jobs.marketing import export_campaigns
-from patronage.plans import customers, delivery, identity, products, retention, revenue, rfm, segments
+from patronage.plans import (
+    customers,
+    delivery,
+    identity,
+    products,
+    retention,
+    revenue,
+    rfm,
+    segments,
+)
 from patronage.plans.fact import order_fact, paid_orders
 from patronage.queries.inputs import SCORING_FEEDS, load_fact
 from patronage.sources.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, read_feed, read_feeds

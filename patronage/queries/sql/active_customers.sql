@@ -1 +1,3 @@
-SELECT DISTINCT filter_id, customer_unique_id FROM sliced_orders WHERE customer_unique_id IS NOT NULL
+SELECT DISTINCT filter_id, customer_unique_id
+FROM sliced_orders
+WHERE customer_unique_id IS NOT NULL

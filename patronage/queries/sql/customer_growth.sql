@@ -3,7 +3,10 @@ WITH months AS (
         AS order_month
     FROM person_months
 ), month_before AS (
-    SELECT customer_unique_id, (order_month + INTERVAL 1 MONTH)::DATE AS order_month, true AS was_active
+    SELECT
+        customer_unique_id,
+        (order_month + INTERVAL 1 MONTH)::DATE AS order_month,
+        true AS was_active
     FROM person_months
 ), standings AS (
     SELECT

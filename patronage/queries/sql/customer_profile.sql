@@ -2,7 +2,9 @@ WITH habits AS (
     SELECT customer_unique_id, payment_type
     FROM person_payments
     GROUP BY customer_unique_id, payment_type
-    QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY count(*) DESC, payment_type) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_unique_id ORDER BY count(*) DESC, payment_type
+    )
 )
 SELECT
     customer_unique_id, segment,

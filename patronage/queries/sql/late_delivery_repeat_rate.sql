@@ -13,7 +13,8 @@ WITH firsts AS (
             WHERE later.customer_unique_id = firsts.customer_unique_id
                 AND later.order_id <> firsts.order_id
                 AND later.order_purchase_timestamp > firsts.order_purchase_timestamp
-                AND later.order_purchase_timestamp <= firsts.order_purchase_timestamp + INTERVAL 180 DAYS
+                AND later.order_purchase_timestamp
+                    <= firsts.order_purchase_timestamp + INTERVAL 180 DAYS
         ) AS repeats
     FROM firsts
     JOIN typed_orders USING (ingest_seq)

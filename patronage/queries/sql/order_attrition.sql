@@ -14,7 +14,10 @@ WITH judged AS (
     LEFT JOIN paid_per_order p ON p.order_id = o.order_id
     LEFT JOIN first_customer_rows c ON c.customer_id IS NOT DISTINCT FROM o.customer_id
 )
-SELECT outcome, count(ingest_seq) AS order_rows, coalesce(sum(payment_value), 0)::DOUBLE AS payment_value
+SELECT
+    outcome,
+    count(ingest_seq) AS order_rows,
+    coalesce(sum(payment_value), 0)::DOUBLE AS payment_value
 FROM unnest([
     'excluded_status', 'not_delivered', 'no_payment', 'unknown_customer', 'no_person',
     'no_purchase_time', 'complete'

@@ -1,7 +1,8 @@
 WITH gaps AS (
     SELECT
         customer_unique_id,
-        date_sub('day', lag(time) OVER (PARTITION BY customer_unique_id ORDER BY time), time) AS days
+        lag(time) OVER (PARTITION BY customer_unique_id ORDER BY time) AS previous,
+        date_sub('day', previous, time) AS days
     FROM (SELECT DISTINCT customer_unique_id, order_purchase_timestamp AS time FROM fact)
 )
 SELECT

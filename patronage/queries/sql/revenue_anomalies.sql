@@ -2,7 +2,10 @@
 WITH units AS (
     SELECT order_date, (revenue * 10000)::HUGEINT AS amount FROM daily_series
 ), compared AS (
-    SELECT today.*, earlier.amount AS past, median(earlier.amount) OVER (PARTITION BY today.order_date) AS usual
+    SELECT
+        today.*,
+        earlier.amount AS past,
+        median(earlier.amount) OVER (PARTITION BY today.order_date) AS usual
     FROM units today
     JOIN units earlier ON today.order_date - earlier.order_date IN (7, 14, 21, 28, 35, 42, 49, 56)
 )

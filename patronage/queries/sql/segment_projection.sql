@@ -12,10 +12,13 @@ WITH RECURSIVE known AS (
     SELECT 0, known.segment, count(as_of_date)::DOUBLE
     FROM known
     LEFT JOIN monthly_moves moves
-        ON moves.segment = known.segment AND as_of_date = (SELECT max(as_of_date) FROM monthly_moves)
+        ON moves.segment = known.segment
+        AND as_of_date = (SELECT max(as_of_date) FROM monthly_moves)
     GROUP BY known.segment
     UNION ALL
-    SELECT months_ahead + 1, known.segment, sum(if(target = known.segment, expected_people * rate, 0))
+    SELECT
+        months_ahead + 1, known.segment,
+        sum(if(target = known.segment, expected_people * rate, 0))
     FROM known, projected
     JOIN rates ON origin = projected.segment
     WHERE months_ahead < 12

@@ -8,7 +8,8 @@ WITH bought AS (
 )
 SELECT
     segment,
-    (row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, product_id))::INTEGER AS product_rank,
+    (row_number() OVER (PARTITION BY segment ORDER BY buyers DESC, product_id))::INTEGER
+        AS product_rank,
     product_id, buyers,
     (buyers / segment_size)
         / (sum(buyers) OVER (PARTITION BY product_id) / (SELECT count(*) FROM scored)) AS lift

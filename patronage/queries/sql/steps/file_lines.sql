@@ -8,7 +8,9 @@ SELECT
 FROM (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
-        SELECT file_id, regexp_split_to_array(regexp_replace(csv_text, '^\x{feff}', ''), '\r?\n') AS lines
+        SELECT
+            file_id,
+            regexp_split_to_array(regexp_replace(csv_text, '^\x{feff}', ''), '\r?\n') AS lines
         FROM csv_exports
     )
 )

@@ -7,7 +7,11 @@ SELECT
         WHEN 'order_items' THEN if(list_contains(header, 'price'), ['order_id'], [])
     END AS required,
     list_sort([name FOR name IN required IF NOT list_contains(header, name)]) AS absent,
-    CASE WHEN header IS NULL THEN 'empty' WHEN len(absent) = 0 THEN 'accepted' ELSE 'rejected' END AS status
+    CASE
+        WHEN header IS NULL THEN 'empty'
+        WHEN len(absent) = 0 THEN 'accepted'
+        ELSE 'rejected'
+    END AS status
 FROM csv_exports
 LEFT JOIN (
     SELECT file_id, arg_min(fields, line_no) AS header, min(line_no) AS header_no

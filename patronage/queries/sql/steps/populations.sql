@@ -1,6 +1,8 @@
 -- Every set of fact rows that is scored on its own, named by a kind and a scope.
 WITH purchases AS (
-    SELECT customer_unique_id, order_purchase_timestamp, payment_value, ingest_seq, order_date, state_label
+    SELECT
+        customer_unique_id, order_purchase_timestamp, payment_value,
+        ingest_seq, order_date, state_label
     FROM fact
 )
 SELECT 'lifetime' AS kind, '' AS scope, * FROM purchases
@@ -19,4 +21,5 @@ UNION ALL BY NAME
 SELECT 'earlier' AS kind, '' AS scope, * FROM earlier_fact
 UNION ALL BY NAME
 SELECT 'merged' AS kind, '' AS scope, purchases.* REPLACE (group_id AS customer_unique_id)
-FROM purchases LEFT JOIN linked_people linked ON linked.customer_unique_id = purchases.customer_unique_id
+FROM purchases
+LEFT JOIN linked_people linked ON linked.customer_unique_id = purchases.customer_unique_id

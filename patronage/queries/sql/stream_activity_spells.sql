@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT
         customer_unique_id, order_purchase_timestamp AS time, payment_value,
-        time >= lag(time) OVER (PARTITION BY customer_unique_id ORDER BY time) + INTERVAL 90 DAYS AS opens
+        lag(time) OVER (PARTITION BY customer_unique_id ORDER BY time) AS previous,
+        time >= previous + INTERVAL 90 DAYS AS opens
     FROM fact
     WHERE customer_unique_id IS NOT NULL AND order_date IS NOT NULL
 ), numbered AS (

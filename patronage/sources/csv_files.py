@@ -133,14 +133,16 @@ def _data_lines(judged: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     text = F.col("csv_text")
-    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    is_marked = text.startswith("\N{BYTE ORDER MARK}")
+    unmarked = F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
     return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def _fault() -> Column:
     """What is wrong with a line, if anything."""
     line = F.col("line")
-    fields = F.when(line.contains('"'), F.size(_fields(line))).otherwise(_occurrences(line, ",") + 1)
+    by_commas = _occurrences(line, ",") + 1
+    fields = F.when(line.contains('"'), F.size(_fields(line))).otherwise(by_commas)
     return first_label(
         {
             "unbalanced quotes": _occurrences(line, '"') % 2 == 1,

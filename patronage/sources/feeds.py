@@ -63,7 +63,7 @@ class Feed:
     def typed(self, rows: DataFrame, *names: str) -> DataFrame:
         """Select ``names``, typing the feed's own columns and passing any other through."""
         return rows.select(
-            *(self.value(rows, name).alias(name) if name in self.columns else name for name in names)
+            [self.value(rows, name).alias(name) if name in self.columns else name for name in names]
         )
 
     def widened(self, rows: DataFrame) -> DataFrame:
@@ -74,7 +74,13 @@ class Feed:
 
 CUSTOMERS = Feed(
     "customers",
-    dict.fromkeys(("customer_id", PERSON, "customer_zip_code_prefix", "customer_city", STATE), TEXT),
+    {
+        "customer_id": TEXT,
+        PERSON: TEXT,
+        "customer_zip_code_prefix": TEXT,
+        "customer_city": TEXT,
+        STATE: TEXT,
+    },
     required=("customer_id", PERSON, STATE),
     ordered=True,
 )

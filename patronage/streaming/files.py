@@ -36,7 +36,7 @@ def ingest_summary(store: Store) -> DataFrame:
     """Per feed and load date, the files received and what the stored tables hold from them."""
     holdings = [
         store.read(FILE_LOG).withColumn("file", F.lit(True)),
-        store.read(KeyedTable(ingest.BAD_LINES)).select("feed", LOAD_DATE, F.lit(True).alias("bad")),
+        store.read(KeyedTable(ingest.BAD_LINES)).selectExpr("feed", LOAD_DATE, "true AS bad"),
         *(
             store.read(KeyedTable(feed.name)).select(
                 F.lit(feed.name).alias("feed"), LOAD_DATE, F.lit(True).alias("good")

@@ -58,7 +58,10 @@ def live_fact(
         )
         batch.upsert(FACT, changed.select(SEQUENCE, *FACT_COLUMNS))
 
-    both = [orders.withColumn("is_order", F.lit(True)), payments.withColumn("is_order", F.lit(False))]
+    both = [
+        orders.withColumn("is_order", F.lit(True)),
+        payments.withColumn("is_order", F.lit(False)),
+    ]
     return Stream(union_all(both), apply)
 
 
@@ -137,4 +140,5 @@ def _records_of(orders: DataFrame, records: DataFrame) -> DataFrame:
     An outer join cannot broadcast its small left side and would shuffle all records; this can.
     """
     keys = orders.select(fact.record_key()).distinct()
-    return records.select("*", fact.record_key()).join(keys, fact.RECORD, "left_semi").drop(fact.RECORD)
+    keyed = records.select("*", fact.record_key())
+    return keyed.join(keys, fact.RECORD, "left_semi").drop(fact.RECORD)

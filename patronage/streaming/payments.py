@@ -82,7 +82,8 @@ def unpaid_alerts(orders: DataFrame, payments: DataFrame) -> Stream:
 
 def _raise_unpaid_alerts(batch: Batch, standings: DataFrame) -> None:
     changed, found = materialize_measuring(standings, today=F.max("last_seen").cast("string"))
-    batch.notes["today"] = max(filter(None, [batch.notes.get("today"), found["today"]]), default=None)
+    days_seen = [day for day in (batch.notes.get("today"), found["today"]) if day]
+    batch.notes["today"] = max(days_seen, default=None)
     is_due = F.col("due_date") < F.lit(batch.notes["today"]).cast("date")
     in_time = F.expr("(first_payment_date <= due_date) IS TRUE")
 

@@ -3,6 +3,7 @@
 Each function is named after its query and takes the result in pandas and the data folder.
 """
 
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
@@ -36,7 +37,8 @@ def _before_and_after(data_dir: Path) -> tuple[pd.DataFrame, pd.DataFrame, pd.Ti
 
 def _assert_same(result: pd.DataFrame, expected: pd.DataFrame, key=PERSON) -> None:
     """``result`` has exactly the rows of ``expected``, in the columns of the latter."""
-    got, wanted = (df[expected.columns].sort_values(key, ignore_index=True) for df in (result, expected))
+    got = result[expected.columns].sort_values(key, ignore_index=True)
+    wanted = expected.sort_values(key, ignore_index=True)
     pd.testing.assert_frame_equal(got, wanted, check_dtype=False, rtol=1e-9)
 
 
@@ -67,7 +69,7 @@ def approx_cut_points(result, data_dir):
 def approx_rfm_segments(result, data_dir):
     _assert_same(result, _scored(data_dir)[[PERSON, *METRICS]])
     assert (result.r_score[result.recency.isna()] == 1).all()
-    quarters = {"recency": 5 - result.r_score, "frequency": result.f_score, "monetary": result.m_score}
+    quarters = dict(zip(METRICS, (5 - result.r_score, result.f_score, result.m_score)))
     for metric, quarter in quarters.items():
         values = result[metric].dropna()
         for number, p in enumerate(QUARTILES.values(), 1):
@@ -150,7 +152,8 @@ def campaign_audiences(result, data_dir):
         members = scored[scored.segment == segment][[PERSON, *METRICS]]
         listed = result[result.campaign == campaign]
         _assert_same(listed, members)
-        _assert_numbered_from_one(listed.sort_values(["monetary", PERSON], ascending=[False, True]).priority)
+        by_spend = listed.sort_values(["monetary", PERSON], ascending=[False, True])
+        _assert_numbered_from_one(by_spend.priority)
         assert listed.is_control.sum() == len(members) // 10
 
 
@@ -165,7 +168,8 @@ def outlier_accounts(result, data_dir):
 
 
 def rfm_clusters(result, data_dir):
-    _assert_same(result, _scored(data_dir).dropna(subset=["recency"])[[PERSON, *METRICS, "segment"]])
+    dated_people = _scored(data_dir).dropna(subset=["recency"])
+    _assert_same(result, dated_people[[PERSON, *METRICS, "segment"]])
     logs = np.log1p(result[list(METRICS)].astype(float).clip(lower=0))
     if len(logs.drop_duplicates()) < 100:
         assert result.cluster_id.between(0, 5).all()
@@ -193,7 +197,7 @@ def cluster_count_search(result, data_dir):
 
 def churn_risk(result, data_dir):
     before, after, cutoff = _before_and_after(data_dir)
-    past = before.groupby(PERSON, as_index=False).agg(past_orders=(PURCHASED, "size"), last=(PURCHASED, "max"))
+    past = before.groupby(PERSON)[PURCHASED].agg(past_orders="size", last="max").reset_index()
     past["past_recency"] = [(cutoff - last).days for last in past.pop("last")]
     _assert_same(result, past.assign(churned=~past[PERSON].isin(after[PERSON])))
     assert result.churn_probability.between(0, 1).all()
@@ -206,14 +210,17 @@ def churn_risk(result, data_dir):
 def future_spend(result, data_dir):
     before, after, _ = _before_and_after(data_dir)
     past = before.groupby(PERSON).payment_value.agg(past_orders="size", past_spend="sum")
-    past["actual_spend"] = after.groupby(PERSON).payment_value.sum().reindex(past.index, fill_value=0)
+    later_spend = after.groupby(PERSON).payment_value.sum()
+    past["actual_spend"] = later_spend.reindex(past.index, fill_value=0)
     _assert_same(result, past.reset_index())
     assert result.predicted_spend.between(0, np.inf, inclusive="left").all()
     if len(result) >= 900:
-        agreement = result[["past_spend", "predicted_spend"]].rank().corrwith(result.actual_spend.rank())
+        ranks = result[["past_spend", "predicted_spend"]].rank()
+        agreement = ranks.corrwith(result.actual_spend.rank())
         assert agreement.predicted_spend >= agreement.past_spend
         ordinary = result[result.past_orders <= 100]
-        assert ordinary.predicted_spend.sum() == pytest.approx(ordinary.actual_spend.sum(), rel=0.35)
+        actual_total = ordinary.actual_spend.sum()
+        assert ordinary.predicted_spend.sum() == pytest.approx(actual_total, rel=0.35)
 
 
 def customer_lifetime_value(result, data_dir):
@@ -229,14 +236,15 @@ def customer_lifetime_value(result, data_dir):
 def revenue_forecast(result, data_dir):
     fact = _fact(data_dir).dropna(subset=[PURCHASED])
     day = fact[PURCHASED].dt.normalize()
-    revenue, origin = fact.groupby([STATE, day]).payment_value.sum().to_dict(), day.max() - pd.Timedelta(days=90)
+    revenue = fact.groupby([STATE, day]).payment_value.sum().to_dict()
+    origin = day.max() - pd.Timedelta(days=90)
 
     def on(state: str, days_ahead: int) -> float:
         return revenue.get((state, origin + pd.Timedelta(days=days_ahead)), 0.0)
 
     expected = pd.DataFrame(
         [
-            (state, origin + pd.Timedelta(days=ahead), on(state, ahead), on(state, (ahead - 1) % 7 - 6))
+            (state, origin + pd.Timedelta(days=ahead), on(state, ahead), on(state, -(-ahead % 7)))
             for state in set(fact[STATE][day <= origin])
             for ahead in range(1, 29)
         ],
@@ -255,15 +263,16 @@ def product_recommendations(result, data_dir):
         orders.merge(items, on="order_id").groupby(PERSON).product_id.agg(set).to_dict()
         for orders in _before_and_after(data_dir)[:2]
     )
-    buyers = pd.Series([product for products in owned.values() for product in products]).value_counts()
-    bestsellers = sorted(buyers.index, key=lambda product: (-buyers[product], product))
+    buyers = Counter(product for products in owned.values() for product in products)
+    bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     offers = dict(list(result.sort_values("offer_rank").groupby(PERSON)))
     assert set(offers) <= set(owned)
     bestseller_hits = 0
     for person, products in owned.items():
         available = [product for product in bestsellers if product not in products]
         offered, bought = offers.get(person, result[:0]), later.get(person, set())
-        assert len(offered) == len(set(offered.product_id) & set(available)) == min(10, len(available))
+        assert offered.product_id.is_unique and offered.product_id.isin(available).all()
+        assert len(offered) == min(10, len(available))
         _assert_numbered_from_one(offered.offer_rank)
         assert list(offered.bought_later) == [product in bought for product in offered.product_id]
         bestseller_hits += len(bought.intersection(available[:10]))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from patronage.columns import ORDER_TIMES
 from patronage.functions.scoring import SEGMENTS
 from patronage.sources.feeds import FEEDS, INTEGER, Feed
 
@@ -14,14 +15,20 @@ LOADED = date(2024, 5, 1)
 
 
 def _feed_schema(feed: Feed) -> pa.Schema:
-    own = [(name, pa.int32() if kind == INTEGER else pa.string()) for name, kind in feed.columns.items()]
+    kinds = feed.columns.items()
+    own = [(name, pa.int32() if kind == INTEGER else pa.string()) for name, kind in kinds]
     place = [("ingest_seq", pa.int64())] if feed.ordered else []
     return pa.schema([*place, *own, ("load_date", pa.date32())])
 
 
 SCHEMAS = {feed.table: _feed_schema(feed) for feed in FEEDS} | {
     "csv_exports": pa.schema(
-        {"file_id": pa.int64(), "feed": pa.string(), "csv_text": pa.string(), "load_date": pa.date32()}
+        {
+            "file_id": pa.int64(),
+            "feed": pa.string(),
+            "csv_text": pa.string(),
+            "load_date": pa.date32(),
+        }
     ),
     "report_filters": pa.schema(
         {
@@ -125,18 +132,30 @@ def small_shop() -> dict[str, list[dict]]:
 
 
 MISSING = [None, "", "NA", "nan", "#N/A N/A", "-1.#IND"]
-ODD_IDS = ["007", " padded ", 'say "hi", ok', "back\\slash", "two\nlines", "#hash", "é", "\U0001f600", "\uff5e"]
-ODD_PEOPLE = [" p1", "p2\t", "\u00a0p3\u3000", "\x1fp4\x85", "\u200bp5", "P6", " nan ", "  ", *ODD_IDS]
+ODD_IDS = [
+    "007", " padded ", 'say "hi", ok', "back\\slash", "two\nlines", "#hash",
+    "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}",
+]
+ODD_PEOPLE = [
+    " p1", "p2\t", "\N{NO-BREAK SPACE}p3\N{IDEOGRAPHIC SPACE}", "\x1fp4\x85",
+    "\N{ZERO WIDTH SPACE}p5", "P6", " nan ", "  ", *ODD_IDS,
+]
 ODD_TIMES = [
     "2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-03-01 10:00", "2024",
-    "2024-03-01 10:00:00Z", "2024-03-01 10:00:00.1234567", "2024-3-1", "0000-00-00 00:00:00", "soon",
-    "2024-03-10 02:30:00", "2023-11-05T01:30:00", "\t2024-02-29 ", "2023-12-31 23:59:59.999999",
+    "2024-03-01 10:00:00Z", "2024-03-01 10:00:00.1234567", "2024-3-1", "0000-00-00 00:00:00",
+    "soon", "2024-03-10 02:30:00", "2023-11-05T01:30:00", "\t2024-02-29 ",
+    "2023-12-31 23:59:59.999999",
 ]
 ODD_AMOUNTS = [
-    "12,50", "$ 9.90", "1e14", "Infinity", "1.2.3", "5d", "0x10", "--1", "0", "-35.5", " 7.125 ", "+.5",
-    "5.", "1.5e2", "2E-3", "0.00005", "-0.00005", "10.005", "10.015", "1e-30",
+    "12,50", "$ 9.90", "1e14", "Infinity", "1.2.3", "5d", "0x10", "--1", "0", "-35.5", " 7.125 ",
+    "+.5", "5.", "1.5e2", "2E-3", "0.00005", "-0.00005", "10.005", "10.015", "1e-30",
+]
+STATES = ["QV", "QV", "XR", "ZM"]
+STATUSES = [
+    "shipped", "invoiced", "processing", "canceled", "unavailable", "Delivered", "cancelled",
 ]
-STATUSES = ["shipped", "invoiced", "processing", "canceled", "unavailable", "Delivered", "cancelled"]
+# Every third day, so that purchases coincide, and none in June of the first year.
+PURCHASE_DAYS = [*range(0, 150, 3), *range(183, 600, 3)]
 
 
 def rough_shop(seed: int, orders: int = 700) -> dict[str, list[dict]]:
@@ -150,7 +169,8 @@ def rough_shop(seed: int, orders: int = 700) -> dict[str, list[dict]]:
         return day + timedelta(rng.choice([1, 1, 2, 8, 9, 35, 300]))
 
     def amount() -> str:
-        return mostly(rng.choice(["10", "10.01", f"{rng.uniform(1, 300):.2f}"]), MISSING, ODD_AMOUNTS, share=0.2)
+        usual = rng.choice(["10", "10.01", f"{rng.uniform(1, 300):.2f}"])
+        return mostly(usual, MISSING, ODD_AMOUNTS, share=0.2)
 
     start = datetime(2023, 1, 1)
     record_ids = [f"c{number}" for number in range(orders // 3)] + ODD_IDS
@@ -163,19 +183,21 @@ def rough_shop(seed: int, orders: int = 700) -> dict[str, list[dict]]:
                 "customer_unique_id": mostly(person, MISSING, ODD_PEOPLE, share=0.2),
                 "customer_zip_code_prefix": "01234",
                 "customer_city": mostly("são vale", MISSING, ODD_IDS),
-                "customer_state": mostly(rng.choice(["QV", "QV", "XR", "ZM"]), MISSING, ["qv", "QV "]),
+                "customer_state": mostly(rng.choice(STATES), MISSING, ["qv", "QV "]),
                 "load_date": start.date() + timedelta(rng.randrange(700)),
             }
         )
     for number in range(orders):
         order_id = mostly(f"o{number}", MISSING, ODD_IDS, ["resent"] * 20)
-        bought = start + timedelta(rng.choice([*range(0, 150, 3), *range(183, 600, 3)]), hours=rng.choice([0, 0, 9, 23]))
-        steps = [bought + timedelta(hours=hours) for hours in (0, 1, 50, rng.randrange(-9, 400), 240)]
+        bought = start + timedelta(rng.choice(PURCHASE_DAYS), hours=rng.choice([0, 0, 9, 23]))
+        hours_later = (0, 1, 50, rng.randrange(-9, 400), 240)
+        times = [str(bought + timedelta(hours=hours)) for hours in hours_later]
+        record = rng.choice(["guest", *rng.sample(record_ids, 2)])
         order = {
             "order_id": order_id,
-            "customer_id": mostly(rng.choice(["guest", *rng.sample(record_ids, 2)]), MISSING, ["stranger"]),
+            "customer_id": mostly(record, MISSING, ["stranger"]),
             "order_status": mostly("delivered", MISSING, STATUSES * 2, share=0.2),
-            **dict(zip(list(FEEDS[1].columns)[3:], [mostly(str(at), MISSING, ODD_TIMES) for at in steps])),
+            **{name: mostly(time, MISSING, ODD_TIMES) for name, time in zip(ORDER_TIMES, times)},
         }
         payments = [
             {
@@ -198,7 +220,8 @@ def rough_shop(seed: int, orders: int = 700) -> dict[str, list[dict]]:
             }
             for place in range(mostly(rng.randrange(4), [30], share=0.02))
         ]
-        for name, rows in (("raw_orders", [order]), ("raw_payments", payments), ("raw_order_items", items)):
+        new_rows = {"raw_orders": [order], "raw_payments": payments, "raw_order_items": items}
+        for name, rows in new_rows.items():
             repeats = [row for row in rows if rng.random() < 0.08]
             tables[name] += [row | {"load_date": arrival(bought.date())} for row in rows + repeats]
     for rows in tables.values():
@@ -232,8 +255,14 @@ def _outlet_files(rng: random.Random, tables: dict[str, list[dict]]) -> list[dic
             for text in texts
         )
 
-    files = [("orders", None), ("orders", ""), ("payments", "\ufeff\r\n\n"), ("refunds", "a,b\n1,2")]
-    files += [("payments", "order_id,payment_value"), ("customers", " customer_id,Customer_State\n1,2")]
+    files = [
+        ("orders", None),
+        ("orders", ""),
+        ("payments", "\N{BYTE ORDER MARK}\r\n\n"),
+        ("refunds", "a,b\n1,2"),
+        ("payments", "order_id,payment_value"),
+        ("customers", " customer_id,Customer_State\n1,2"),
+    ]
     for feed in FEEDS:
         rows = tables[feed.table]
         for start in range(0, len(rows), 25):
@@ -249,6 +278,6 @@ def _outlet_files(rng: random.Random, tables: dict[str, list[dict]]) -> list[dic
             text = rng.choice(["", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending])
             files += [(feed.name, text)] * rng.choice([1] * 9 + [2])
     return [
-        {"file_id": file_id, "feed": feed, "csv_text": text, "load_date": LOADED + timedelta(file_id % 9)}
+        dict(file_id=file_id, feed=feed, csv_text=text, load_date=LOADED + timedelta(file_id % 9))
         for file_id, (feed, text) in zip(rng.sample(range(10**6), len(files)), files)
     ]

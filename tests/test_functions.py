@@ -68,7 +68,8 @@ def test_amounts(spark):
         "99999999999999.9999": "99999999999999.9999",
     }
     unreadable = ["12,50", "$ 9.90", "1e14", "1e999999999", "Infinity", "5d", ".", "-", "1 0", "e5"]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parsing.read_amount("x"), expected) == expected
 
 

@@ -169,7 +169,8 @@ def test_unpaid_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, land, r
         stored = run(stream).read(payment_jobs.UNPAID_ALERTS)
         return rows_of(stored.select("order_id", "first_payment_date"))
 
-    land(ORDERS, "order_id order_status load_date", *((name, "delivered", day(1)) for name in "abc"))
+    delivered = [(name, "delivered", day(1)) for name in "abc"]
+    land(ORDERS, "order_id order_status load_date", *delivered)
     land(PAYMENTS, "order_id load_date", ("c", day(8)))
     assert alerts() == []
     land(PAYMENTS, "order_id load_date", (None, day(9)))

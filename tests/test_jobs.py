@@ -22,7 +22,7 @@ from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 SHOP_COUNTS = {"customers_clean": 8, "payments_agg": 11, "items_agg": 3, "orders_rfm": 10, "rfm": 6}
-RFM_HEADER = "customer_unique_id,Recency,Frequency,Monetary,R_Score,F_Score,M_Score,RFM_Score,Segment"
+RFM_HEADER = f"{PERSON},Recency,Frequency,Monetary,R_Score,F_Score,M_Score,RFM_Score,Segment"
 
 
 @pytest.fixture(scope="module")
@@ -111,10 +111,12 @@ def test_control_groups_stay_off_the_contact_lists(spark, rough_dir, tmp_path):
     scored = rfm.rfm_table(load_fact(spark, str(rough_dir)))
     audiences = marketing.export_campaigns(scored, str(tmp_path / "a"))
     assert subfolders(tmp_path / "a" / "contacts") == ["campaign=vip_reward", "campaign=win_back"]
-    contacts = pd.concat(pd.read_csv(file, dtype=str) for file in tmp_path.glob("a/contacts/*/*.csv"))
+    lists = tmp_path.glob("a/contacts/*/*.csv")
+    contacts = pd.concat(pd.read_csv(file, dtype=str) for file in lists)
     controls = pd.read_parquet(tmp_path / "a" / "control_groups")
     assert len(controls) and not set(controls[PERSON]) & set(contacts[PERSON])
-    assert_same_rows(marketing.export_campaigns(scored.repartition(5), str(tmp_path / "b")), audiences)
+    reshuffled = marketing.export_campaigns(scored.repartition(5), str(tmp_path / "b"))
+    assert_same_rows(reshuffled, audiences)
 
 
 def test_replacing_a_month_leaves_the_others_untouched(spark, fact, tmp_path):

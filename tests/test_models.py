@@ -109,7 +109,8 @@ def simulate_customers(people: int) -> pd.DataFrame:
             repeats, last = repeats + 1, due
         future = alive * rate / (rate * chance + daily_discount)
         rows.append((str(number), repeats, last, age, 10.0 * (repeats + 1), alive, future))
-    return pd.DataFrame(rows, columns=[PERSON, "repeats", "last", "age", "spend", "alive", "future"])
+    columns = [PERSON, "repeats", "last", "age", "spend", "alive", "future"]
+    return pd.DataFrame(rows, columns=columns)
 
 
 def test_lifetime_values_recover_a_simulated_population(spark, tmp_path):
@@ -120,7 +121,8 @@ def test_lifetime_values_recover_a_simulated_population(spark, tmp_path):
     assert fitted == pytest.approx(TRUE_POPULATION, rel=0.15)
 
     values = lifetime.lifetime_values(patterns, fitted).toPandas().merge(truth, on=PERSON)
-    fifths = values.groupby(pd.qcut(values.alive_probability, 5, labels=False)).mean(numeric_only=True)
+    fifth = pd.qcut(values.alive_probability, 5, labels=False)
+    fifths = values.groupby(fifth).mean(numeric_only=True)
     assert list(fifths.alive_probability) == pytest.approx(list(fifths.alive), abs=0.03)
     assert values.lifetime_value.sum() == pytest.approx(10 * values.future.sum(), rel=0.15)
 

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.columns import PERSON, PURCHASED
 from patronage.operators import components, cooccurrence, quantiles, skew
 from patronage.operators.frames import constant_table
 from patronage.operators.ranking import running_totals, top_per_group
 from patronage.plans import estimates
+from patronage.plans.purchases import find_purchases
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 
@@ -35,7 +37,8 @@ def eager_to_split(monkeypatch):
 def test_spread_join_equals_a_plain_join(shuffling, eager_to_split, how):
     keys = ["hot"] * 200 + [None] * 100 + ["hot and unmatched"] * 100 + list("abcde")
     rows = constant_table(shuffling, enumerate(keys), "n int, key string")
-    table = constant_table(shuffling, enumerate(["hot", "hot", None, "a", "z"]), "m int, key string")
+    known = ["hot", "hot", None, "a", "z"]
+    table = constant_table(shuffling, enumerate(known), "m int, key string")
     joined = skew.spread_join(rows, table, "key", how, spread_by="n")
     assert "_piece" in plan_of(joined)
     assert_same_rows(joined, rows.join(table, "key", how))
@@ -73,7 +76,10 @@ def test_exact_quantiles_match_numpy(shuffling, monkeypatch, small_input_bytes):
     result = quantiles.exact_quantiles(counts, "x", "copies", ["name"], percents)
     assert_same_rows(
         [(name, n, *map(float, found)) for name, n, *found in result.collect()],
-        [(name, len(xs), *np.percentile(xs, list(percents.values()))) for name, xs in groups.items()],
+        [
+            (name, len(values), *np.percentile(values, list(percents.values())))
+            for name, values in groups.items()
+        ],
     )
 
 
@@ -149,3 +155,14 @@ def test_most_frequent_fills_its_list_when_only_one_value_stands_out(spark):
     assert len({row.key_value for row in listed}) == 10
     assert listed[0].key_value == "guest"
     assert [row.approx_rows for row in listed] == pytest.approx([200_000] + [1] * 9, abs=600)
+
+
+def test_a_crowded_order_is_not_multiplied_out(spark):
+    """100,000 people share one order of 100,000 products, and each has an order of their own."""
+    orders = "explode(array('placeholder', string(id))) AS order_id"
+    rows = spark.range(100_000).selectExpr(orders, "string(id) AS name")
+    fact = rows.selectExpr("order_id", f"name AS {PERSON}", f"localtimestamp() AS {PURCHASED}")
+    extra = constant_table(spark, [("7", "extra")], "order_id string, product_id string")
+    products = rows.toDF("order_id", "product_id").union(extra)
+    buyers = find_purchases(fact, products).buyers()
+    assert rows_of(buyers.groupBy("buyers").count()) == [(1, 1), (100_000, 100_000)]

@@ -120,7 +120,8 @@ def test_filters_choose_people_but_keep_their_lifetime_values(spark, shop_dir):
 
 def test_the_trend_ignores_segments_and_sums_only_the_slice(spark, shop_dir):
     trend = reports.daily_trend(spark, str(shop_dir))
-    assert rows_of(trend.groupBy("filter_id").agg(F.count("*"), F.sum("orders"), F.sum("revenue"))) == [
+    totals = trend.groupBy("filter_id").agg(F.count("*"), F.sum("orders"), F.sum("revenue"))
+    assert rows_of(totals) == [
         (1, 7, 9, 1100.5),
         (2, 7, 9, 1100.5),
         (3, 1, 1, 250),

@@ -45,13 +45,15 @@ def test_file_order_holds_across_files_and_splits(spark, tmp_path):
         lines = [f"c{row % 100},{name}{row},X" for row in range(rows)]
         (folder / f"{name}.csv").write_text("\n".join([",".join(CUSTOMERS.required), *lines]))
     kept = cleaning.clean_customers(read_feed(session, str(tmp_path), CUSTOMERS))
-    assert rows_of(kept) == sorted((f"c{n}", f"{'a' if n < 3 else 'b'}{n}", "X") for n in range(100))
+    expected = [(f"c{n}", f"a{n}" if n < 3 else f"b{n}", "X") for n in range(100)]
+    assert rows_of(kept) == sorted(expected)
 
 
 def test_typed_parquet_feeds_need_no_parsing(spark, tmp_path):
-    typed = spark.sql("SELECT * FROM VALUES (7, 1.25D), (7, double('NaN')) t(order_id, payment_value)")
+    typed = spark.sql("VALUES (7, 1.25D), (7, double('NaN'))").toDF("order_id", "payment_value")
     typed.write.parquet(str(tmp_path / "raw_payments"))
-    assert rows_of(cleaning.payment_totals(read_feed(spark, str(tmp_path), PAYMENTS))) == [("7", 1.25)]
+    totals = cleaning.payment_totals(read_feed(spark, str(tmp_path), PAYMENTS))
+    assert rows_of(totals) == [("7", 1.25)]
 
 
 def test_an_absent_feed_or_column_is_named(spark, tmp_path):
@@ -92,7 +94,8 @@ def test_a_failed_write_does_not_pass_for_an_empty_table(spark, tmp_path):
 
 
 def test_outlet_lines_keep_their_numbers_and_bad_ones_their_text(frame):
-    lines = ["", 'payment_value,"order_id",order_id', '1," a,""b"" ",x', "", "2", '3,"cut', "4,a,b,"]
+    header = 'payment_value,"order_id",order_id'
+    lines = ["", header, '1," a,""b"" ",x', "", "2", '3,"cut', "4,a,b,"]
     files = frame(
         "csv_exports",
         "file_id feed csv_text",
@@ -149,7 +152,8 @@ def put(store: Store, *rows: tuple) -> None:
 def test_a_store_keeps_the_newest_row_of_each_key_through_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("patronage.sources.store.FOLD_EVERY", 2)
     expected = {}
-    for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None}, {None: 4}, {"b": 5, "a": None}]:
+    batches = [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None}, {None: 4}, {"b": 5, "a": None}]
+    for changes in batches:
         put(Store(spark, str(tmp_path)), *changes.items())
         expected = {key: value for key, value in (expected | changes).items() if value}
         stored = Store(spark, str(tmp_path)).read(PAIRS)
