@@ -21,14 +21,14 @@ from patronage.columns import (
     STATE,
 )
 from patronage.functions.money import total
+from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
-from patronage.operators.skew import spread_join
+from patronage.operators.lookup import rows_with_keys
 from patronage.plans import cleaning, fact, rfm
 from patronage.session import run_together
 from patronage.sources.arrivals import delivery_ends, loaded_between
 from patronage.sources.feeds import ORDERS
 from patronage.sources.scratch import materialize
-from patronage.sources.store import Batch, KeyedTable, Store
 
 CUSTOMER_RECORDS = KeyedTable("customers", ("customer_id",), null_keys=True)
 LATEST_ORDERS = KeyedTable("orders", ("order_id",))
@@ -149,11 +149,10 @@ def affected_orders(
     if not batch.before.has(DELIVERED_ORDERS):
         return new_orders
     earlier = batch.before.read(DELIVERED_ORDERS)
-    order_ids = new_totals.select("order_id").distinct()
-    found = [spread_join(earlier, order_ids, "order_id", "left_semi", spread_by=SEQUENCE)]
+    found = [rows_with_keys(earlier, new_totals.select("order_id"), spread_by=[SEQUENCE])]
     if new_records is not None:
         keyed, keys = earlier.select("*", fact.record_key()), new_records.select(fact.record_key())
-        found.append(spread_join(keyed, keys, fact.RECORD, "left_semi", spread_by=SEQUENCE))
+        found.append(rows_with_keys(keyed, keys, spread_by=[SEQUENCE]))
     return materialize(union_all(found).drop(fact.RECORD).distinct().unionByName(new_orders))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, RFM_COLUMNS
 from patronage.functions.dates import day_of
+from patronage.jobs.store import KeyedTable, Store
 from patronage.plans.history import AS_OF, MonthlyScores, advance_runs, as_of, segment_runs
 from patronage.sources import folders
 from patronage.sources.scratch import materialize, scratch_scope
-from patronage.sources.store import KeyedTable, Store
 from patronage.sources.tables import ORDER_FACT, RFM, read_table, write_table
 
 MONTH = "order_month"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.operators.lookup import rows_with_keys
 from patronage.sources import folders
 from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import MissingTableError, write_table
@@ -63,7 +64,7 @@ class _Version:
         """The table's rows, or only those whose key columns agree with a row of ``matching``.
 
         ``matching`` has some or all of the key columns. It is applied before the newest rows are
-        picked, so a lookup that is small enough to broadcast neither shuffles nor sorts the table.
+        picked, so a lookup scans the table but shuffles and sorts little more than what it finds.
         """
         if not self.has(table):
             raise MissingTableError(f"No batch has written {table.name} in {self.path}")
@@ -75,10 +76,13 @@ class _Version:
         reader = self.spark.read.schema(StructType.fromJson(self.tables[table.name]["schema"]))
         rows = reader.parquet(*(f"{self.path}/{table.name}/{name}" for name in names))
         if matching is not None:
-            wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
-            equals = "<=>" if table.null_keys else "="
-            same = [F.expr(f"{name} {equals} _{name}") for name in matching.columns]
-            rows = rows.join(wanted, same, "left_semi")
+            # A key has one row per folder at most, but a part of a key may have any number.
+            spread_by = [name for name in table.key if name not in matching.columns]
+            if table.null_keys:
+                # Inside a struct, null equals null.
+                packed = F.struct(*matching.columns).alias("_key")
+                rows, matching = rows.select("*", packed), matching.select(packed)
+            rows = rows_with_keys(rows, matching, spread_by).drop("_key")
         if table.key and len(names) > 1:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")

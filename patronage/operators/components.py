@@ -24,12 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # neighbours, and the second then draws them all in.
         move = materialize(_least_neighbours(edges, seed=len(moves) // 2))
         moves.append(move)
-        moved = _follow(_follow(edges, "a", move, "b"), "b", move, "origin", like=edges)
-        edges, remaining = _simplify(moved)
+        with_a = _follow(edges, "a", move, spread_by="b")
+        with_both = _follow(with_a, "b", move, spread_by="a", like=edges)
+        edges, remaining = _simplify(with_both.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = moves.pop()
     while moves:
-        labels = _follow(moves.pop(), "target", labels, "node").select("node", "target")
+        followed = _follow(moves.pop(), "target", labels, spread_by="node")
+        labels = followed.selectExpr("node", "new_target AS target")
     return labels.withColumnRenamed("target", "component")
 
 
@@ -58,8 +60,8 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(
     rows: DataFrame, column: str, move: DataFrame, spread_by: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets, keeping the former ones as ``origin``."""
-    targets = move.select(F.col("node").alias(column), F.col("target").alias("next"))
+    """Add ``new_<column>``: the target of the node in ``column``, or itself if it has none."""
+    new = f"new_{column}"
+    targets = move.toDF(column, new)
     joined = spread_join(rows, targets, column, "left", spread_by=spread_by, like=like)
-    moved = {column: F.coalesce("next", column), "origin": F.col(column)}
-    return joined.withColumns(moved).drop("next")
+    return joined.withColumn(new, F.coalesce(new, column))

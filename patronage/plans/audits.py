@@ -21,8 +21,8 @@ from patronage.functions.labels import all_labels, first_label
 from patronage.functions.money import total
 from patronage.functions.parsing import read_text
 from patronage.operators.frames import constant_table, fill_grid, union_all
+from patronage.operators.lookup import rows_with_keys
 from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.skew import spread_join
 from patronage.plans import cleaning, fact
 from patronage.sources.feeds import ITEMS, ORDERS, PAYMENTS
 from patronage.sources.scratch import materialize
@@ -134,7 +134,7 @@ def customer_conflicts(customers: DataFrame) -> DataFrame:
         rows.groupBy("customer_id").agg(differ.alias("differ")).where("differ").drop("differ")
     )
     return (
-        spread_join(rows, suspects, "customer_id", "left_semi", spread_by=SEQUENCE)
+        rows_with_keys(rows, suspects, spread_by=[SEQUENCE])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("row_count"),

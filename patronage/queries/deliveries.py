@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.money import as_doubles
 from patronage.jobs import incremental
+from patronage.jobs.store import Store
 from patronage.queries.inputs import SCORING_FEEDS
 from patronage.sources.feeds import CUSTOMERS, FEEDS, ORDERS, read_feeds
 from patronage.sources.scratch import output_folder
-from patronage.sources.store import Store
 
 
 def customers_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

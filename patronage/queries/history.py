@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.money import as_doubles
 from patronage.jobs import monthly
+from patronage.jobs.store import Store
 from patronage.plans import history, rfm_variants
 from patronage.queries.inputs import SCORING_FEEDS, load_fact
 from patronage.sources.feeds import read_feeds
 from patronage.sources.scratch import output_folder
-from patronage.sources.store import Store
 from patronage.sources.tables import store
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.columns import RFM_COLUMNS
 from patronage.functions.money import as_doubles
 from patronage.jobs.incremental import FACT, SCORED
+from patronage.jobs.store import Store
 from patronage.sources.scratch import output_folder
-from patronage.sources.store import Store
 from patronage.streaming import files, orders, payments
 from patronage.streaming.jobs import JOBS
 from patronage.streaming.replay import replay

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from patronage.columns import LOAD_DATE
 from patronage.jobs import ingest
+from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
 from patronage.session import run_together
 from patronage.sources import csv_files
 from patronage.sources.feeds import FEEDS
-from patronage.sources.store import Batch, KeyedTable, Store
 from patronage.streaming.runtime import Stream
 
 FILE_LOG = KeyedTable("files")

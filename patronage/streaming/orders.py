@@ -15,11 +15,12 @@ from patronage.functions.dates import day_of
 from patronage.functions.labels import state_label
 from patronage.jobs import incremental
 from patronage.jobs.incremental import DELIVERED_ORDERS, FACT, PAYMENT_TOTALS, PERSON_TOTALS
+from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
+from patronage.operators.lookup import rows_with_keys
 from patronage.plans import cleaning, fact, retention, rfm
 from patronage.session import run_together
 from patronage.sources.scratch import materialize_all, materialize_measuring
-from patronage.sources.store import Batch, KeyedTable, Store
 from patronage.streaming.runtime import Stream
 
 DAILY_TREND = KeyedTable("daily_trend", ("order_date", STATE))
@@ -49,12 +50,12 @@ def live_fact(
             },
         )
         affected = incremental.affected_orders(batch, **touched)
-        order_ids = affected.select("order_id").distinct()
+        order_ids = affected.select("order_id")
         changed = fact.assemble(
             affected,
             batch.read(PAYMENT_TOTALS, order_ids),
             _records_of(affected, records),
-            item_totals.join(order_ids, "order_id", "left_semi"),
+            rows_with_keys(item_totals, order_ids),
         )
         batch.upsert(FACT, changed.select(SEQUENCE, *FACT_COLUMNS))
 
@@ -128,17 +129,15 @@ def _as_fact_rows(
     records, totals = materialize_all(
         cleaning.clean_customers(customers), cleaning.payment_totals(payments)
     )
-    return Stream(
-        cleaning.delivered_orders(orders),
-        lambda batch, rows: apply(batch, fact.assemble(rows, totals, _records_of(rows, records))),
-    )
 
+    def join_and_apply(batch: Batch, rows: DataFrame) -> None:
+        paid = rows_with_keys(totals, rows.select("order_id"))
+        apply(batch, fact.assemble(rows, paid, _records_of(rows, records)))
 
-def _records_of(orders: DataFrame, records: DataFrame) -> DataFrame:
-    """The customer records that ``orders`` refer to.
+    return Stream(cleaning.delivered_orders(orders), join_and_apply)
 
-    An outer join cannot broadcast its small left side and would shuffle all records; this can.
-    """
-    keys = orders.select(fact.record_key()).distinct()
+
+def _records_of(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """The customer records that ``orders`` refer to, so that a join need not shuffle them all."""
     keyed = records.select("*", fact.record_key())
-    return keyed.join(keys, fact.RECORD, "left_semi").drop(fact.RECORD)
+    return rows_with_keys(keyed, orders.select(fact.record_key())).drop(fact.RECORD)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from patronage.columns import LOAD_DATE
 from patronage.functions.money import total
+from patronage.jobs.store import Batch, KeyedTable
 from patronage.operators.frames import union_all
 from patronage.plans import cleaning
 from patronage.sources.feeds import ORDERS, PAYMENTS
 from patronage.sources.scratch import materialize_measuring
-from patronage.sources.store import Batch, KeyedTable
 from patronage.streaming.runtime import Stream
 
 DAYS_TO_PAY = 7

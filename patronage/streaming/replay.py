@@ -6,13 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from patronage.jobs.store import Store
 from patronage.session import run_together
 from patronage.sources import folders
 from patronage.sources.arrivals import delivery_ends, loaded_between
-from patronage.sources.store import Store
+from patronage.sources.sizes import input_bytes
 from patronage.sources.tables import format_at, write_table
 from patronage.streaming.runtime import Stream
 
+# Adaptive execution cannot resize a stream's state, so it is divided by the size of the history.
+BYTES_PER_PARTITION = 32 * 2**20
+MAX_PARTITIONS = 20_000
+
 
 def land(rows: DataFrame, path: str, through: date) -> None:
     """Copy the ``rows`` loaded up to ``through`` that the landing folder does not have yet."""
@@ -32,11 +37,13 @@ def replay(
     The query ends and restarts from its checkpoint each time, as a scheduled one would.
     """
     spark = stream.rows.sparkSession
+    size = sum(map(input_bytes, tables.values()))
+    partitions = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
     for through in delivery_ends(tables.values(), arrivals):
         landings = {
             name: partial(land, rows, f"{landing_dir}/{name}", through)
             for name, rows in tables.items()
         }
         run_together(spark, landings)
-        stream.start(path).awaitTermination()
+        stream.start(path, partitions=min(partitions, MAX_PARTITIONS)).awaitTermination()
     return Store(spark, path)

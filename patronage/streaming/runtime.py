@@ -1,6 +1,6 @@
 """Read landing folders as streams, and apply each micro-batch to a ``Store`` exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.columns import LOAD_DATE, SEQUENCE
+from patronage.jobs.store import Batch, Store
 from patronage.sources.feeds import INTEGER, TEXT, Feed
-from patronage.sources.store import Batch, Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# Without a watermark, state outgrows any heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def landing_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -37,11 +41,11 @@ class Stream:
     rows: DataFrame
     apply: Callable[[Batch, DataFrame], object]
 
-    def start(self, path: str, every: str | None = None) -> StreamingQuery:
+    def start(self, path: str, every: str | None = None, partitions: int = 200) -> StreamingQuery:
         """Run into the store at ``path``, continuing where an earlier run stopped.
 
         With an interval such as ``"5 minutes"`` the query keeps running; without one it handles
-        what has arrived and ends.
+        what has arrived and ends. ``partitions`` applies if the session sets no shuffle partitions.
         """
         writer = (
             self.rows.writeStream.outputMode("update")
@@ -49,7 +53,8 @@ class Stream:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(partial(self._commit_once, path))
         )
-        with _state_on_disk(self.rows.sparkSession):
+        settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
+        with _defaults(self.rows.sparkSession, settings):
             return writer.start()
 
     def _commit_once(self, path: str, rows: DataFrame, micro_batch: int) -> None:
@@ -65,9 +70,8 @@ class Stream:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB for queries started in the block, as their state outgrows any heap."""
-    defaults = {_STATE_STORE: _ROCKSDB, _CHANGELOG: "true"}
+def _defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open; a query started in the block keeps them."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -10,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 from patronage.cli import main
 from patronage.columns import PERSON, RFM_COLUMNS
 from patronage.jobs import incremental
+from patronage.jobs.store import Store
 from patronage.plans import rfm
 from patronage.plans.fact import order_fact
 from patronage.queries import streams
 from patronage.sources.arrivals import loaded_between
 from patronage.sources.feeds import FEEDS, ORDERS, PAYMENTS, read_feed, read_feeds
-from patronage.sources.store import Store
 from patronage.streaming import orders as order_jobs
 from patronage.streaming import payments as payment_jobs
 from patronage.streaming.runtime import Stream, feed_stream
@@ -159,6 +159,7 @@ def test_a_stream_counts_each_row_once_wherever_it_is_stopped(spark, tmp_path, l
 
     land(PAYMENTS, "order_id payment_value", ("a", "100"))
     assert totals(run(stream)) == [("a", 111, 3), ("b", 5, 1)]
+    assert list(tmp_path.glob("store/_checkpoint/state/**/*.changelog")), "state is not in RocksDB"
 
 
 def test_unpaid_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, land, run):

@@ -10,13 +10,13 @@ from patronage.cli import main
 from patronage.columns import PERSON, PURCHASED, SEQUENCE
 from patronage.jobs import dashboard, ingest, marketing, monthly
 from patronage.jobs.refresh import ScoringReport, refresh, score_stored_fact
+from patronage.jobs.store import Store
 from patronage.plans import history, rfm
 from patronage.queries import etl
 from patronage.queries.inputs import load_fact, load_filters
 from patronage.sources.feeds import FEEDS, ORDERS, read_feed
 from patronage.sources.filters import ReportFilter, SavedFilters
 from patronage.sources.scratch import materialize
-from patronage.sources.store import Store
 from patronage.sources.tables import RFM, MissingTableError
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
-from patronage.operators import components, cooccurrence, quantiles, skew
+from patronage.operators import components, cooccurrence, lookup, quantiles, skew
 from patronage.operators.frames import constant_table
 from patronage.operators.ranking import running_totals, top_per_group
 from patronage.plans import estimates
@@ -58,6 +58,14 @@ def test_spread_join_refuses_joins_that_keep_unmatched_table_rows(spark):
         skew.spread_join(spark.range(1), spark.range(1), "id", "full", spread_by="id")
 
 
+def test_a_lookup_shuffles_little_more_than_the_rows_it_finds(shuffling, monkeypatch):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", 250)
+    rows = shuffling.range(100_000).selectExpr("id", "string(id) AS key")
+    keys = shuffling.range(0, 100_000, 100).selectExpr("string(id) AS key")
+    assert_same_rows(lookup.rows_with_keys(rows, keys), rows.where("id % 100 = 0"))
+    assert lookup._bloom_filtered(rows, keys).count() < 4_000
+
+
 @pytest.mark.parametrize("small_input_bytes", [0, 2**30], ids=["by bands", "at once"])
 def test_exact_quantiles_match_numpy(shuffling, monkeypatch, small_input_bytes):
     monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", small_input_bytes)

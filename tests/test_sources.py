@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronage.jobs import ingest
+from patronage.jobs.store import KeyedTable, Store
 from patronage.operators.frames import constant_table
 from patronage.plans import cleaning
 from patronage.sources import scratch, tables
 from patronage.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, MissingColumnError, read_feed
-from patronage.sources.store import KeyedTable, Store
 from tests.compare import plan_of, rows_of
 
 AWKWARD_TEXT = st.text(' \t\r\n,"\\#0aé\N{BYTE ORDER MARK}\N{LINE SEPARATOR}', min_size=1)
@@ -150,7 +150,7 @@ def put(store: Store, *rows: tuple) -> None:
 
 
 def test_a_store_keeps_the_newest_row_of_each_key_through_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("patronage.sources.store.FOLD_EVERY", 2)
+    monkeypatch.setattr("patronage.jobs.store.FOLD_EVERY", 2)
     expected = {}
     batches = [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None}, {None: 4}, {"b": 5, "a": None}]
     for changes in batches:
