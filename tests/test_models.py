@@ -90,6 +90,11 @@ def test_a_stored_cluster_model_assigns_people_alike(four_kinds, tmp_path):
     assert pd.read_parquet(tmp_path / "clusters").people.sum() == 400
 
 
+def test_fewer_people_than_clusters(four_kinds, tmp_path):
+    few = four_kinds.where(F.col(PERSON).isin("p0", "p100", "p200"))
+    assert training.train_clusters(few, str(tmp_path)).select("cluster_id").distinct().count() == 3
+
+
 def test_adjusted_rand_index():
     assert clusters.adjusted_rand_index({(0, 1): 5, (1, 0): 7}) == 1
     assert clusters.adjusted_rand_index({(0, 0): 2, (1, 1): 1, (1, 2): 1}) == pytest.approx(4 / 7)
