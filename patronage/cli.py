@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("patronage").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (MissingTableError, MissingColumnError) as error:
+    except (MissingTableError, MissingColumnError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -85,7 +85,7 @@ def score_stored_fact(
 def score_approximately(order_fact: DataFrame, output_dir: str) -> DataFrame:
     """Score against estimated quartiles, store those beside the scored table, and return it.
 
-    Only people ranked within 0.01% of a quartile can score differently than with exact ones.
+    Only people ranked within 0.05% of a quartile can score differently than with exact ones.
     """
     values = rfm.rfm_values(order_fact)
     cuts = store(rfm.approximate_cut_points(values), f"{output_dir}/cut_points")

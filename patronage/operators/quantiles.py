@@ -11,7 +11,7 @@ from patronage.sources.sizes import input_bytes
 SMALL_INPUT_BYTES = 4 * 2**20
 
 # percentile_approx is off by at most one part in this many of the rows.
-APPROXIMATE_ACCURACY = 10_000
+APPROXIMATE_ACCURACY = 2_000
 
 
 def exact_quantiles(
@@ -38,7 +38,7 @@ def exact_quantiles(
 def approximate_quantiles(
     rows: DataFrame, value: str, by: Sequence[str], percents: Mapping[str, int]
 ) -> DataFrame:
-    """Like ``exact_quantiles`` for single rows, in one pass, within 0.01% of the true rank."""
+    """Like ``exact_quantiles`` for single rows, in one pass, within 0.05% of the true rank."""
     fractions = [percent / 100 for percent in percents.values()]
     estimates = F.percentile_approx(value, fractions, APPROXIMATE_ACCURACY)
     return (

@@ -1,6 +1,6 @@
 """Cheap answers with a known error, from mergeable sketches of bounded size."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,8 @@ from patronage.columns import PERSON, PURCHASED, STATE
 from patronage.functions.dates import month_of
 from patronage.functions.labels import state_label
 from patronage.functions.money import total
-from patronage.operators.frames import union_all
+from patronage.operators.frames import constant_table, union_all
 from patronage.operators.quantiles import approximate_quantiles
-from patronage.operators.ranking import top_per_group
 from patronage.plans.cleaning import customer_rows
 from patronage.plans.fact import dated, identified
 from patronage.sources.feeds import ITEMS, ORDERS
@@ -28,6 +27,9 @@ DOMINANT_KEYS = 10
 TRACKED_KEYS = 10_000
 # The sketches of all tasks are merged in this many groups first, rather than all in one task.
 MERGE_GROUPS = 256
+_FREQUENT_SCHEMA = (
+    "source_column string, key_rank int, key_value string, approx_rows bigint, total_rows bigint"
+)
 
 
 def order_value_percentiles(fact: DataFrame) -> DataFrame:
@@ -103,37 +105,28 @@ def most_frequent(sources: Mapping[str, DataFrame], limit: int = DOMINANT_KEYS)
     """
     keys = {name: source.toDF("key_value").dropna() for name, source in sources.items()}
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {limit})"
-    summaries = materialize(
-        union_all(rows.withColumn("source_column", F.lit(name)) for name, rows in keys.items())
+    summaries = (
+        union_all(rows.withColumn("source", F.lit(name)) for name, rows in keys.items())
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("source_column", "merge_group")
+        .groupBy("source", "merge_group")
         .agg(
-            F.count("*").alias("total_rows"),
+            F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS})").alias("sketch"),
         )
-        .groupBy("source_column")
-        .agg(F.sum("total_rows").alias("total_rows"), F.expr(merged).alias("named"))
-    )
-    lists = [summaries.select("source_column", "total_rows", F.inline("named"))]
-    for name, total_rows, named in summaries.collect():
-        if len(named) < limit and sum(count for _, count in named) < total_rows:
-            others = _other_values(keys[name], [value for value, _ in named], limit - len(named))
-            lists.append(
-                summaries.where(F.col("source_column") == name).select(
-                    "source_column",
-                    "total_rows",
-                    F.explode(F.lit(others).cast("array<string>")).alias("item"),
-                    F.lit(1).alias("count"),
-                )
-            )
-    most_first = [F.desc("count"), "item"]
-    ranked = top_per_group(union_all(lists), ["source_column"], most_first, limit, "key_rank")
-    return ranked.selectExpr(
-        "source_column", "key_rank", "item AS key_value", "count AS approx_rows", "total_rows"
+        .groupBy("source")
+        .agg(F.sum("rows"), F.expr(merged))
     )
+    lists = []
+    for source, total_rows, named in summaries.collect():
+        counts = dict(named)
+        if sum(counts.values()) < total_rows:
+            counts |= dict.fromkeys(_other_values(keys[source], counts, limit - len(counts)), 1)
+        ranked = sorted(counts, key=lambda value: (-counts[value], value))
+        lists += [(source, n, key, counts[key], total_rows) for n, key in enumerate(ranked, 1)]
+    return constant_table(summaries.sparkSession, lists, _FREQUENT_SCHEMA)
 
 
-def _other_values(keys: DataFrame, known: list[str], wanted: int) -> list[str]:
+def _other_values(keys: DataFrame, known: Collection[str], wanted: int) -> list[str]:
     """Up to ``wanted`` different values that are not ``known``, reading as few rows as it takes."""
     found: list[str] = []
     while len(found) < wanted:

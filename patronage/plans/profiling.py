@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, SEQUENCE, STATE
 from patronage.functions.money import ratio, total
 from patronage.functions.parsing import read_text
 from patronage.operators.frames import constant_table, fill_grid, union_all
+from patronage.operators.ranking import running_totals
 from patronage.plans import cleaning, fact
-from patronage.sources.feeds import AMOUNT, ORDERS, PAYMENTS, TIME, Feed
+from patronage.sources.feeds import AMOUNT, ORDERS, PAYMENTS, Feed
+from patronage.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
 
@@ -68,52 +70,46 @@ def _profile_views(df: DataFrame, views: Mapping[str, tuple[Column, Sequence[str
 def feed_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and column: rows, missing values, unreadable values and exact distinct values.
 
-    Times and amounts are distinct by value and everything else as written.
+    Values are compared as typed, so ``5.0`` and ``5.00`` are one amount.
     """
-    spark = next(iter(feeds.values())).sparkSession
-    known = [(feed.table, name) for feed in feeds for name in feed.columns]
-    figures = [_value_counts(feeds, kind) for kind in (None, TIME, AMOUNT)]
-    return fill_grid(
-        constant_table(spark, known, "table_name string, column_name string"),
-        union_all(each for each in figures if each is not None),
+    cells = union_all(
+        _distinct_cells(feed, feed.widened(rows), kind)
+        for feed, rows in feeds.items()
+        for kind in dict.fromkeys(feed.columns.values())
+    )
+    count, missing, readable = F.col("count"), F.col("missing"), F.col("readable")
+    figures = cells.groupBy("table_name", "column_name").agg(
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(missing, count)).alias("missing_count"),
+        F.sum(F.when(~missing & ~readable, count)).alias("unreadable_count"),
+        F.count_if(readable).alias("distinct_count"),
     )
+    known = [(feed.table, name) for feed in feeds for name in feed.columns]
+    grid = constant_table(cells.sparkSession, known, "table_name string, column_name string")
+    return fill_grid(grid, figures)
 
 
-def _value_counts(feeds: Mapping[Feed, DataFrame], kind: str | None) -> DataFrame | None:
-    """The profile of all columns of one kind, where None stands for those that are not parsed.
+def _distinct_cells(feed: Feed, rows: DataFrame, kind: str) -> DataFrame:
+    """One row with a ``count`` per distinct value of each of the feed's columns of one type.
 
     Stacking the columns shuffles each cell once; a distinct count per column would shuffle a
     whole row's width for each.
     """
-    stacks = []
-    for feed, raw in feeds.items():
-        rows = feed.widened(raw)
-        cells = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                read_text(name).isNull().alias("missing"),
-                (feed.value(rows, name) if kind else read_text(name)).alias("value"),
-            )
-            for name, own_kind in feed.columns.items()
-            if kind == (own_kind if own_kind in (TIME, AMOUNT) else None)
-        ]
-        if cells:
-            stacked = rows.select(F.inline(F.array(*cells)))
-            stacks.append(stacked.withColumn("table_name", F.lit(feed.table)))
-    if not stacks:
-        return None
-    count, missing = F.col("count"), F.col("missing")
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            read_text(name).isNull().alias("missing"),
+            feed.value(rows, name).alias("value"),
+        )
+        for name in feed.columns
+        if feed.columns[name] == kind
+    ]
     return (
-        union_all(stacks)
-        .groupBy("table_name", "column_name", "missing", "value")
+        rows.select(F.inline(F.array(*cells)))
+        .groupBy("column_name", "missing", "value")
         .count()
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum(count).alias("row_count"),
-            total(F.when(missing, count)).alias("missing_count"),
-            total(F.when(~missing & F.col("value").isNull(), count)).alias("unreadable_count"),
-            F.count("value").alias("distinct_count"),
-        )
+        .withColumns({"table_name": F.lit(feed.table), "readable": F.col("value").isNotNull()})
+        .drop("value")
     )
 
 
@@ -157,19 +153,18 @@ def status_counts(orders: DataFrame) -> DataFrame:
 
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Each payment type's percentage of the payment rows that name a type, most common first."""
-    types = (
+    types = materialize(
         PAYMENTS.typed(payments, "payment_type")
         .dropna()
         .groupBy("payment_type")
         .agg(F.count("*").alias("payment_rows"))
     )
-    ranked = Window.orderBy(F.desc("payment_rows"), "payment_type")
-    all_rows = F.sum("payment_rows").over(Window.partitionBy())
-    return types.withColumns(
-        {
-            "share_percent": ratio(100 * F.col("payment_rows"), all_rows),
-            "share_rank": F.row_number().over(ranked),
-        }
+    # The type is free text, so nothing bounds the number of its values.
+    sums = {"rank": F.lit(1), "rows": F.col("payment_rows")}
+    return running_totals(types, [], [F.desc("payment_rows"), "payment_type"], sums).select(
+        *types.columns,
+        ratio(100 * F.col("payment_rows"), "rows_total").alias("share_percent"),
+        F.col("rank").cast("int").alias("share_rank"),
     )
 
 
@@ -177,7 +172,7 @@ def delivered_preview(
     orders: DataFrame, payments: DataFrame, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The first delivered order rows in file order, with their payment total if they have one."""
-    first = cleaning.delivered_orders(orders).orderBy(SEQUENCE).limit(rows)
+    first = materialize(cleaning.delivered_orders(orders).orderBy(SEQUENCE).limit(rows))
     theirs = payments.join(F.broadcast(first.select("order_id")), "order_id", "left_semi")
     totals = F.broadcast(cleaning.payment_totals(theirs))
     return first.join(totals, "order_id", "left").select(*first.columns, "payment_value")

@@ -12,7 +12,7 @@ from patronage.sources.tables import store
 
 
 def approx_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring quartiles, estimated in one pass to within 0.01% of their rank."""
+    """The scoring quartiles, estimated in one pass to within 0.05% of their rank."""
     cuts = rfm.approximate_cut_points(rfm.rfm_values(load_fact(spark, data_dir)))
     return as_doubles(rfm.for_every_metric(cuts))
 

@@ -64,8 +64,8 @@ def rejected_files(judged: DataFrame) -> DataFrame:
 
 def bad_lines(judged: DataFrame) -> DataFrame:
     """The lines of accepted files that cannot be bound to their header, with the reason."""
-    lines = _data_lines(judged).select(*_ORIGIN, "line_no", _fault().alias("reason"), "line")
-    return lines.where(F.col("reason").isNotNull())
+    bad = _checked_lines(judged).where("fault IS NOT NULL")
+    return bad.selectExpr(*_ORIGIN, "line_no", "fault AS reason", "line")
 
 
 def typed_rows(judged: DataFrame, feed: Feed) -> DataFrame:
@@ -74,10 +74,10 @@ def typed_rows(judged: DataFrame, feed: Feed) -> DataFrame:
     ``absent_columns`` names the columns that a row's file did not have, since a file without
     statuses or prices means something else than a line with an empty one.
     """
-    lines = _balanced_lines(judged.where(F.col("feed") == feed.name))
+    lines = _checked_lines(judged.where(F.col("feed") == feed.name))
     places = {name: F.expr(f"int(array_position(header, '{name}')) - 1") for name in feed.columns}
     text = (
-        lines.where(_fault().isNull())
+        lines.where("fault IS NULL")
         .withColumn("fields", _fields(F.col("line")))
         .select(
             "file_id",
@@ -104,16 +104,18 @@ def file_report(judged: DataFrame, bad: DataFrame) -> DataFrame:
     )
 
 
-def _balanced_lines(judged: DataFrame) -> DataFrame:
-    """``_data_lines``, shuffled only where the work would otherwise fall to a few tasks."""
+def _checked_lines(judged: DataFrame) -> DataFrame:
+    """``_data_lines`` with their ``fault``, shuffled only where a few tasks would get them all."""
 
     def dealt_out(files: DataFrame) -> DataFrame:
         return _data_lines(files).repartition("file_id", F.expr(f"line_no div {LINES_PER_RUN}"))
 
     if input_bytes(judged) < FEW_SPLITS_BYTES:
-        return dealt_out(judged)
-    large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    return _data_lines(judged.where(~large)).unionByName(dealt_out(judged.where(large)))
+        lines = dealt_out(judged)
+    else:
+        large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+        lines = _data_lines(judged.where(~large)).unionByName(dealt_out(judged.where(large)))
+    return lines.withColumn("fault", _once(_fault()))
 
 
 def _data_lines(judged: DataFrame) -> DataFrame:
@@ -140,15 +142,11 @@ def _lines() -> Column:
 
 def _fault() -> Column:
     """What is wrong with a line, if anything."""
-    line = F.col("line")
-    by_commas = _occurrences(line, ",") + 1
-    fields = F.when(line.contains('"'), F.size(_fields(line))).otherwise(by_commas)
-    return first_label(
-        {
-            "unbalanced quotes": _occurrences(line, '"') % 2 == 1,
-            "too many fields": fields > F.size("header"),
-        }
-    )
+    line, width = F.col("line"), F.size("header")
+    # Counting commas is cheap and clears nearly every line without splitting it.
+    overlong = (_occurrences(line, ",") >= width) & (F.size(_fields(line)) > width)
+    unbalanced = _occurrences(line, '"') % 2 == 1
+    return first_label({"unbalanced quotes": unbalanced, "too many fields": overlong})
 
 
 def _lacking(feed: Feed) -> Column:
@@ -174,5 +172,5 @@ def _occurrences(text: Column, character: str) -> Column:
 
 
 def _once(value: Column) -> Column:
-    """``value``, evaluated once per row. Spark would repeat it in every filter that uses it."""
+    """``value``, evaluated here and once. Spark would copy it into filters and push those down."""
     return F.explode(F.array(value))

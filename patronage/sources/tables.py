@@ -56,6 +56,7 @@ def write_table(
     keep_other_partitions: bool = False,
 ) -> int:
     """Replace the table at ``path``, or only the partitions in ``df``; return the rows written."""
+    _refuse_other_content(df.sparkSession, path)
     observation = Observation()
     df.observe(observation, F.count("*").alias("rows")).write.save(
         path,
@@ -70,6 +71,13 @@ def write_table(
     return rows
 
 
+def _refuse_other_content(spark: SparkSession, path: str) -> None:
+    """Overwriting empties ``path``, so a mistyped one must not hold anything but a table."""
+    is_table = folders.contains(spark, path, "{_SUCCESS,_temporary,part-*,*=*}")
+    if not is_table and (folders.is_file(spark, path) or folders.contains(spark, path, "[!.]*")):
+        raise FileExistsError(f"{path} holds something other than a table and is not replaced")
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:

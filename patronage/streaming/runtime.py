@@ -59,7 +59,10 @@ class Stream:
 
     def _commit_once(self, path: str, rows: DataFrame, micro_batch: int) -> None:
         store = Store(self.rows.sparkSession, path)
-        if micro_batch <= store.notes.get("micro_batch", -1):
+        committed = store.notes.get("micro_batch", -1)
+        if micro_batch < committed:
+            raise RuntimeError(f"The checkpoint in {path} is older than the tables beside it")
+        if micro_batch == committed:
             # Spark repeats a micro-batch if it stopped after our commit but before its own. The
             # rows must still be computed, or its state store would not advance.
             rows.write.format("noop").mode("overwrite").save()

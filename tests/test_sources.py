@@ -85,6 +85,14 @@ def test_the_fact_reads_back_unchanged(spark, tmp_path, file_format):
     assert rows_of(tables.ORDER_FACT.read(spark, str(tmp_path))) == rows_of(rows)
 
 
+def test_only_tables_are_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for mistaken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            tables.write_table(spark.range(1), str(mistaken))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_failed_write_does_not_pass_for_an_empty_table(spark, tmp_path):
     broken = spark.range(1).select(F.raise_error("stopped").cast("string").alias("order_id"))
     with pytest.raises(Exception, match="stopped"):
