@@ -13,6 +13,7 @@ from patronage.operators.frames import constant_table, union_all
 from patronage.plans import rfm
 from patronage.plans.purchases import find_purchases, order_products
 from patronage.session import run_together
+from patronage.sources.scratch import materialize
 from patronage.sources.tables import store, store_all
 
 
@@ -119,3 +120,13 @@ def train_offers(fact: DataFrame, items: DataFrame, output_dir: str) -> DataFram
     )
     store(figures, f"{output_dir}/test_figures")
     return lists["related products"]
+
+
+def current_offers(fact: DataFrame, items: DataFrame, model_dir: str) -> DataFrame:
+    """Today's offers from a stored model, leaving out everything that people have bought by now."""
+    read = fact.sparkSession.read
+    model = offers.OfferModel(
+        read.parquet(f"{model_dir}/bestsellers"), read.parquet(f"{model_dir}/neighbours")
+    )
+    rows = materialize(fact.select(PERSON, "order_id", PURCHASED))
+    return model.recommend(find_purchases(rows, order_products(items)))

@@ -11,9 +11,8 @@ from patronage.sources.sizes import fits_broadcast, input_bytes
 # A key is split into pieces of about this many rows.
 ROWS_PER_PIECE = 25_000
 SAMPLE_FRACTION = 0.001
-# Only the hottest keys are split. Each of the others has less than this part of the rows, which
-# adaptive execution evens out.
-MAX_HOT_KEYS = 500
+# At most this many keys are split. None of the others can hold more than one row in this many.
+MAX_HOT_KEYS = 2_000
 # Files this small hold no key that would slow a task down, so they are not searched for one.
 SMALL_INPUT_BYTES = 8 * 2**20
 

@@ -105,31 +105,32 @@ def file_report(judged: DataFrame, bad: DataFrame) -> DataFrame:
 
 
 def _checked_lines(judged: DataFrame) -> DataFrame:
-    """``_data_lines`` with their ``fault``, shuffled only where a few tasks would get them all."""
-
-    def dealt_out(files: DataFrame) -> DataFrame:
-        return _data_lines(files).repartition("file_id", F.expr(f"line_no div {LINES_PER_RUN}"))
+    """The non-empty lines below the headers of accepted files, each with its ``fault`` if any.
 
+    ``line_no`` counts from 1 and includes the header and empty lines, as an editor would show it.
+    """
+    accepted = judged.where("status = 'accepted'")
     if input_bytes(judged) < FEW_SPLITS_BYTES:
-        lines = dealt_out(judged)
+        runs = _runs(accepted).repartition("file_id", "run")
     else:
         large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-        lines = _data_lines(judged.where(~large)).unionByName(dealt_out(judged.where(large)))
-    return lines.withColumn("fault", _once(_fault()))
-
+        dealt_out = _runs(accepted.where(large)).repartition("file_id", "run")
+        runs = _runs(accepted.where(~large)).unionByName(dealt_out)
+    return (
+        runs.select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("line_no", F.expr(f"run * {LINES_PER_RUN}L + index + 1"))
+        .where("line_no > header_no AND line != ''")
+        .select(*_ORIGIN, "header", "line_no", "line", _once(_fault()).alias("fault"))
+    )
 
-def _data_lines(judged: DataFrame) -> DataFrame:
-    """The non-empty lines below the headers of accepted files.
 
-    ``line_no`` counts from 1 and includes the header and empty lines, as an editor would show it.
-    """
-    header_index = _occurrences(F.regexp_extract("csv_text", _OPENING, 1), "\n")
-    return (
-        judged.where("status = 'accepted'")
-        .withColumn("header_index", header_index)
-        .select(*_ORIGIN, "header", "header_index", F.posexplode(_lines()).alias("index", "line"))
-        .where("index > header_index AND line != ''")
-        .selectExpr(*_ORIGIN, "header", "index + 1L AS line_no", "line")
+def _runs(judged: DataFrame) -> DataFrame:
+    """Each file as numbered runs of its lines."""
+    header_no = _occurrences(F.regexp_extract("csv_text", _OPENING, 1), "\n") + 1
+    starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(LINES_PER_RUN))
+    runs = F.transform(starts, lambda start: F.slice("all_lines", start, LINES_PER_RUN))
+    return judged.withColumns({"header_no": header_no, "all_lines": _lines()}).select(
+        *_ORIGIN, "header", "header_no", F.posexplode(runs).alias("run", "lines")
     )
 
 

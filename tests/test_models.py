@@ -60,6 +60,16 @@ def test_offers_ignore_the_test_period(spark, rough_dir, fact, busier_lately, tm
     assert figures.bought_later["related products"] == plain.where("bought_later").count()
 
 
+def test_current_offers_leave_out_what_was_bought_since_training(spark, rough_dir, fact, tmp_path):
+    items = read_feed(spark, str(rough_dir), ITEMS)
+    training.train_offers(fact, items, str(tmp_path))
+    offered = training.current_offers(fact, items, str(tmp_path / "model")).toPandas()
+    lines = ITEMS.typed(items, "order_id", "product_id")
+    bought = fact.join(lines, "order_id").select(PERSON, "product_id").dropna().toPandas()
+    assert set(offered[PERSON]) == set(bought[PERSON])
+    assert offered.merge(bought).empty
+
+
 def test_everyone_current_is_scored_with_the_stored_model(fact, tmp_path):
     training.train_churn(fact, str(tmp_path))
     current = pd.read_parquet(tmp_path / "current")
