@@ -74,18 +74,17 @@ def typed_rows(judged: DataFrame, feed: Feed) -> DataFrame:
     ``absent_columns`` names the columns that a row's file did not have, since a file without
     statuses or prices means something else than a line with an empty one.
     """
-    lines = _checked_lines(judged.where(F.col("feed") == feed.name))
     places = {name: F.expr(f"int(array_position(header, '{name}')) - 1") for name in feed.columns}
+    layout = {
+        "places": F.array(*places.values()),
+        "absent_columns": all_labels({name: place < 0 for name, place in places.items()}),
+    }
+    fields = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(feed.columns)]
     text = (
-        lines.where("fault IS NULL")
+        _checked_lines(judged.where(F.col("feed") == feed.name).withColumns(layout))
+        .where("fault IS NULL")
         .withColumn("fields", _fields(F.col("line")))
-        .select(
-            "file_id",
-            "line_no",
-            *(F.get("fields", place).alias(name) for name, place in places.items()),
-            all_labels({name: place < 0 for name, place in places.items()}).alias("absent_columns"),
-            LOAD_DATE,
-        )
+        .selectExpr("file_id", "line_no", *fields, "absent_columns", LOAD_DATE)
         .withColumns({name: _unquote(F.col(name)) for name in feed.columns})
     )
     return feed.typed(text, *text.columns)
@@ -120,7 +119,7 @@ def _checked_lines(judged: DataFrame) -> DataFrame:
         runs.select("*", F.posexplode("lines").alias("index", "line"))
         .withColumn("line_no", F.expr(f"run * {LINES_PER_RUN}L + index + 1"))
         .where("line_no > header_no AND line != ''")
-        .select(*_ORIGIN, "header", "line_no", "line", _once(_fault()).alias("fault"))
+        .withColumn("fault", _once(_fault()))
     )
 
 
@@ -129,8 +128,11 @@ def _runs(judged: DataFrame) -> DataFrame:
     header_no = _occurrences(F.regexp_extract("csv_text", _OPENING, 1), "\n") + 1
     starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(LINES_PER_RUN))
     runs = F.transform(starts, lambda start: F.slice("all_lines", start, LINES_PER_RUN))
-    return judged.withColumns({"header_no": header_no, "all_lines": _lines()}).select(
-        *_ORIGIN, "header", "header_no", F.posexplode(runs).alias("run", "lines")
+    per_file = {"header_no": header_no, "width": F.size("header"), "all_lines": _lines()}
+    return (
+        judged.withColumns(per_file)
+        .select("*", F.posexplode(runs).alias("run", "lines"))
+        .drop("csv_text", "all_lines")
     )
 
 
@@ -143,7 +145,7 @@ def _lines() -> Column:
 
 def _fault() -> Column:
     """What is wrong with a line, if anything."""
-    line, width = F.col("line"), F.size("header")
+    line, width = F.col("line"), F.col("width")
     # Counting commas is cheap and clears nearly every line without splitting it.
     overlong = (_occurrences(line, ",") >= width) & (F.size(_fields(line)) > width)
     unbalanced = _occurrences(line, '"') % 2 == 1
@@ -164,8 +166,8 @@ def _fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _occurrences(text: Column, character: str) -> Column:
