@@ -102,11 +102,10 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
 
 def format_at(spark: SparkSession, path: str) -> str | None:
     """The format of a file or folder of files; None if it is absent or only half written."""
-    if folders.is_file(spark, path):
-        return "csv" if path.endswith((".csv", ".csv.gz")) else "parquet"
-    if folders.contains(spark, path, "_temporary") or not folders.contains(spark, path, "[!_.]*"):
+    contains = partial(folders.contains, spark, path)
+    if not folders.is_file(spark, path) and (contains("_temporary") or not contains("[!_.]*")):
         return None
-    return "csv" if folders.contains(spark, path, "*.{csv,csv.gz}") else "parquet"
+    return "csv" if path.endswith((".csv", ".csv.gz")) or contains("*.{csv,csv.gz}") else "parquet"
 
 
 @dataclass(frozen=True, eq=False)

@@ -17,6 +17,7 @@ from patronage.queries.inputs import load_fact
 from patronage.sources.feeds import ITEMS, read_feed
 from patronage.sources.scratch import materialize
 from tests.compare import assert_same_rows
+from tests.expectations import area_under_roc
 
 TRUE_POPULATION = lifetime.Population(r=0.8, alpha=25.0, a=0.9, b=5.0)
 
@@ -142,6 +143,20 @@ def test_lifetime_values_recover_a_simulated_population(spark, tmp_path):
     assert values.lifetime_value.sum() == pytest.approx(10 * values.future.sum(), rel=0.15)
 
 
+def test_lifetime_values_foretell_a_held_out_half_year(spark, data_root, tmp_path):
+    fact = materialize(load_fact(spark, str(data_root / "sf0.01")))
+    is_past = F.col(PURCHASED) < time_literal(fact.agg(F.max(PURCHASED)).first()[0]) - days(180)
+    values = training.train_lifetime_value(fact.where(is_past), str(tmp_path))
+    spend = fact.groupBy(PERSON).agg(
+        F.sum(F.when(is_past, F.col("payment_value"))).cast("double").alias("before"),
+        F.sum(F.when(~is_past, F.col("payment_value"))).cast("double").alias("after"),
+    )
+    people = values.join(spend, PERSON).toPandas()
+    assert area_under_roc(people.alive_probability, people.after.notna()) > 0.7
+    agreement = people[["lifetime_value", "before"]].rank().corrwith(people.after.fillna(0).rank())
+    assert agreement.lifetime_value > agreement.before
+
+
 def test_extrapolation_follows_trend_and_weekdays_but_not_a_sale():
     rhythm = np.array([3, 3, 3, 3, 4, 2, 2]) / 20
     series = np.concatenate([(1000 + 50 * week) * rhythm for week in range(24)])

@@ -1,6 +1,6 @@
 """Feeds, stored tables, outlet files and scratch space. All file contents are made up."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,6 +16,7 @@ from patronage.jobs.store import KeyedTable, Store
 from patronage.operators.frames import constant_table
 from patronage.plans import cleaning
 from patronage.sources import scratch, tables
+from patronage.sources.arrivals import loaded_between
 from patronage.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, MissingColumnError, read_feed
 from tests.compare import plan_of, rows_of
 
@@ -56,6 +57,17 @@ def test_typed_parquet_feeds_need_no_parsing(spark, tmp_path):
     assert rows_of(totals) == [("7", 1.25)]
 
 
+@pytest.mark.parametrize("file_format", tables.FORMATS)
+def test_a_delivery_reads_only_its_days_of_a_partitioned_feed(spark, frame, tmp_path, file_format):
+    days = [date(2024, 6, number) for number in (1, 2, 3)]
+    payments = frame("raw_payments", "order_id load_date", *zip("abc", days))
+    path = str(tmp_path / f"raw_payments.{file_format}")
+    tables.write_table(payments, path, file_format, partition_by=["load_date"])
+    delivery = loaded_between(read_feed(spark, str(tmp_path), PAYMENTS), days[0], days[1])
+    assert "PartitionFilters: [isnotnull(load_date" in plan_of(delivery)
+    assert rows_of(delivery.select("order_id")) == [("b",)]
+
+
 def test_an_absent_feed_or_column_is_named(spark, tmp_path):
     with pytest.raises(tables.MissingTableError, match="orders feed"):
         read_feed(spark, str(tmp_path), ORDERS)
