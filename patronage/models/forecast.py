@@ -8,7 +8,7 @@ divided among the states by their recent shares. Neither fit is swayed by sale p
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PURCHASED, STATE
@@ -69,12 +69,9 @@ class RevenueSeries:
         for days_ago, revenue in known.where(age < len(shop)).groupBy(age).sum("revenue").collect():
             shop[-1 - days_ago] = revenue
         ahead = extrapolate(shop, skip_days + HORIZON_DAYS)[skip_days:]
-
-        recent = total(F.when(age < SHARE_DAYS, F.col("revenue")))
-        share = F.greatest(ratio(recent, F.lit(float(shop[-SHARE_DAYS:].sum()))), F.lit(0.0))
         return (
             known.groupBy(STATE)
-            .agg(share.alias("share"))
+            .agg(_state_share(age, shop[::-1][:SHARE_DAYS]).alias("share"))
             .select("*", F.posexplode(F.lit(ahead.tolist())).alias("day", "shop_revenue"))
             .select(
                 STATE,
@@ -84,6 +81,19 @@ class RevenueSeries:
         )
 
 
+def _state_share(age: Column, shop_by_age: np.ndarray) -> Column:
+    """An aggregate for a state's part of recent revenue: halfway from its mean to its median day.
+
+    The two agree for a busy state. For a quiet one the mean rests on a few large orders and
+    overshoots most days, while the median alone would promise no revenue at all.
+    """
+    revenue = F.when(age < len(shop_by_age), F.col("revenue"))
+    mean = ratio(total(revenue), F.lit(float(shop_by_age.sum())))
+    daily = F.collect_list(ratio(revenue, F.get(F.lit(shop_by_age.tolist()), age)))
+    median = F.get(F.sort_array(daily, asc=False), len(shop_by_age) // 2)
+    return (F.greatest(mean, F.lit(0.0)) + F.greatest(median, F.lit(0.0))) / 2
+
+
 def extrapolate(daily: np.ndarray, days: int) -> np.ndarray:
     """The next ``days`` of a daily series: a Theil-Sen line through its weeks, split by weekday."""
     weeks = daily[len(daily) % 7 :].clip(0).reshape(-1, 7)
