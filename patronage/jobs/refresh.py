@@ -95,9 +95,7 @@ def score_approximately(order_fact: DataFrame, output_dir: str) -> DataFrame:
 
 def _score(order_fact: DataFrame, path: str, file_format: str) -> ScoringReport:
     totals, found = materialize_measuring(
-        rfm.person_totals(order_fact, extra=[F.count("*").alias("rows")]),
-        latest=F.max("last_purchase"),
-        rows=total("rows"),
+        rfm.person_totals(order_fact), latest=F.max("last_purchase"), rows=total("frequency")
     )
     values = rfm.values_at(totals, rfm.snapshot_after(time_literal(found["latest"])))
     report = ScoringReport(found["rows"], RFM.write(rfm.score(values), path, file_format))

@@ -33,7 +33,7 @@ def person_totals(fact: DataFrame, *by: Column | str, extra: Sequence[Column] =
     """
     return fact.groupBy(*by, PERSON).agg(
         F.max(PURCHASED).alias("last_purchase"),
-        F.count("order_id").alias("frequency"),
+        F.count("*").alias("frequency"),
         total("payment_value").alias("spend"),
         *extra,
     )

@@ -89,8 +89,7 @@ def customer_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments, states and date range that a filter can choose from."""
-    needed = ("order_id", PURCHASED, "payment_value", PERSON, STATE)
-    fact = materialize(load_fact(spark, data_dir).select(*needed))
+    fact = materialize(load_fact(spark, data_dir).select(PERSON, STATE, PURCHASED, "payment_value"))
     return panels.filter_options(fact, rfm.rfm_table(fact))
 
 
