@@ -11,31 +11,33 @@ from patronage.operators.frames import where_computed
 from patronage.plans import audits, cleaning, fact
 from patronage.sources import csv_files
 from patronage.sources.feeds import FEEDS, Feed
+from patronage.sources.scratch import scratch_scope
 from patronage.sources.tables import ORDER_FACT, store, store_all
 
 REJECTED_FILES = "quarantined_files"
 BAD_LINES = "quarantined_lines"
 
 
-def sort_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
-    """The typed rows of each of ``feeds`` under its name, and the two quarantine tables."""
-    judged = csv_files.judge_files(files)
-    return {feed.name: csv_files.typed_rows(judged, feed) for feed in feeds} | {
-        REJECTED_FILES: csv_files.rejected_files(judged),
-        BAD_LINES: csv_files.bad_lines(judged),
+def sort_lines(split: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+    """From split files, the typed rows of each of ``feeds`` and the two quarantine tables."""
+    return {feed.name: csv_files.typed_rows(split, feed) for feed in feeds} | {
+        REJECTED_FILES: csv_files.rejected_files(split),
+        BAD_LINES: csv_files.bad_lines(split),
     }
 
 
 def validate_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Quarantine unusable files and lines, and return the verdict on every file."""
-    quarantine = store_all(sort_files(files, feeds=()), output_dir)
-    return csv_files.file_report(csv_files.judge_files(files), quarantine[BAD_LINES])
+    split = csv_files.split_files(files)
+    quarantine = store_all(sort_lines(split, feeds=()), output_dir)
+    return csv_files.file_report(split, quarantine[BAD_LINES])
 
 
 def ingest_feed(files: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     """Replace one feed's typed table and its own quarantine, and return the typed rows."""
-    own_files = files.where(F.col("feed") == feed.name)
-    return store_all(sort_files(own_files, [feed]), f"{output_dir}/{feed.name}")[feed.name]
+    with scratch_scope():
+        split = csv_files.split_files(files.where(F.col("feed") == feed.name))
+        return store_all(sort_lines(split, [feed]), f"{output_dir}/{feed.name}")[feed.name]
 
 
 def fact_from_files(files: DataFrame, output_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def fact_from_files(files: DataFrame, output_dir: str) -> DataFrame:
     Optional columns are judged per file: one without statuses lists delivered orders, and one
     without prices adds nothing to an order's totals.
     """
-    loaded = store_all(sort_files(files), f"{output_dir}/loaded")
+    with scratch_scope():
+        loaded = store_all(sort_lines(csv_files.split_files(files)), f"{output_dir}/loaded")
     customers, orders, payments, items = (
         loaded[feed.name].withColumn(SEQUENCE, F.struct("file_id", "line_no")) for feed in FEEDS
     )

@@ -27,6 +27,7 @@ YEARLY_DISCOUNT_RATE = 0.10
 PURCHASE_VALUE_PRIOR = 3
 
 MAX_NEWTON_STEPS = 40
+# The distance, in log parameters, at which slopes and curvature are measured.
 _PROBE = 1e-3
 # Steps of half a standard deviation to either side when integrating.
 _GRID_STEPS = 10
@@ -43,6 +44,7 @@ class Population(NamedTuple):
 
 # Where the fit starts, and what it stays close to when there are hardly any people.
 TYPICAL = Population(r=1.0, alpha=60.0, a=1.0, b=3.0)
+_TYPICAL_LOG_SPREAD = 2.0
 POPULATION_SCHEMA = "r double, alpha double, a double, b double"
 
 
@@ -78,7 +80,7 @@ def fit_population(patterns: DataFrame) -> Population:
             timings.get(number, 0.0) + _count_terms(candidate, people_by_repeats)
             for number, candidate in enumerate(candidates)
         ]
-        return likelihoods - np.square(points - start).sum(axis=1) / 8
+        return likelihoods - np.square((points - start) / _TYPICAL_LOG_SPREAD).sum(axis=1) / 2
 
     return Population(*np.exp(_maximise(log_posteriors, start)).tolist())
 
@@ -98,7 +100,8 @@ def lifetime_values(
     value = blended_spend / (purchase_days + PURCHASE_VALUE_PRIOR)
     alive = F.exp(-_log1p_exp(_log_odds_gone()))
     return (
-        patterns.withColumns({name: F.lit(value) for name, value in population._asdict().items()})
+        patterns.withColumns(dict(zip(Population._fields, map(F.lit, population))))
+        # Having stayed after every purchase, a customer's chance of leaving follows Beta(a, stays).
         .withColumn("stays", F.col("b") + purchase_days)
         .select(
             PERSON,

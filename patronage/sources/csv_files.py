@@ -8,22 +8,27 @@ The dialect: an optional byte order mark; one record per line, ending in LF or C
 fields; optional double quotes around a field, doubled inside it; no trimming and no escapes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import LOAD_DATE
 from patronage.functions.labels import all_labels, first_label
 from patronage.sources.feeds import FEEDS, Feed
-from patronage.sources.sizes import input_bytes
+from patronage.sources.scratch import materialize
 
 TABLE = "csv_exports"
 SCHEMA = "file_id bigint, feed string, csv_text string, load_date date"
 
-# Lines are dealt out to other tasks in runs before they are parsed if their file is large, or if
-# the whole table is too small to give every core a part of its own.
-LARGE_FILE_BYTES = 4 * 2**20
-FEW_SPLITS_BYTES = 2**30
-LINES_PER_RUN = 2_000
+# Runs of lines are staged in small row groups, so that many tasks can share one large file.
+LINES_PER_RUN = 1_000
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2 * 2**20,
+    "parquet.page.size.row.check.min": 10,
+    "parquet.page.size.row.check.max": 10,
+    "parquet.enable.dictionary": False,
+}
 
 _ORIGIN = ("file_id", "feed", LOAD_DATE)
 # The empty lines before the header, and the header.
@@ -37,105 +42,121 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(f"{data_dir}/{TABLE}.parquet")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``header``, its ``status`` and the required columns that it lacks."""
-    header = F.when(F.col("header") != "", F.transform(_fields(F.col("header")), _unquote))
-    lacking = F.coalesce(*(F.when(F.col("feed") == feed.name, _lacking(feed)) for feed in FEEDS))
-    statuses = {"empty": F.isnull("header"), "accepted": F.array_size("lacking") == 0}
-    verdict = {
-        "status": first_label(statuses, "rejected"),
-        "missing_columns": F.coalesce(F.array_join("lacking", ","), F.lit("")),
-    }
-    return (
-        files.withColumn("header", F.regexp_extract("csv_text", _OPENING, 2))
-        .withColumn("header", _once(header))
-        .withColumn("lacking", lacking)
-        .withColumns(verdict)
-        .drop("lacking")
+def split_files(files: DataFrame) -> DataFrame:
+    """Judge and split every file in a single pass, into the table that the functions below read.
+
+    Its part ``files`` has a row per file, whose ``lines`` hold a rejected one's text. Each
+    feed's part has the ``lines`` of its accepted files, in runs numbered from 1.
+    """
+    starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(LINES_PER_RUN))
+    runs = F.transform(starts, lambda start: F.slice("all_lines", start, LINES_PER_RUN))
+    own_row = F.array(F.array(F.when(F.col("status") == "rejected", F.col("csv_text"))))
+    pieces = F.when(F.col("status") == "accepted", F.concat(own_row, runs)).otherwise(own_row)
+    kept = [*_ORIGIN, "status", "missing_columns", "header_no", "width", "places"]
+    rows = (
+        _judge_headers(files)
+        .withColumn("all_lines", _lines())
+        .select(*kept, F.posexplode(pieces).alias("run", "lines"))
+        .withColumn("part", F.expr("IF(run = 0, 'files', feed)"))
     )
+    return materialize(rows, ["part"], _SMALL_ROW_GROUPS)
+
+
+def verdicts(split: DataFrame) -> DataFrame:
+    """Each file's ``status`` (accepted, rejected or empty) and the required columns it lacks."""
+    return split.where("part = 'files'").select(*_ORIGIN, "status", "missing_columns")
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
-    """The ``judged`` files that cannot be used, with their text and the reason."""
-    missing = F.col("missing_columns")
-    reason = F.when(missing == "", "unknown feed").otherwise(F.concat(F.lit("lacks "), missing))
-    return judged.where("status = 'rejected'").select(*_ORIGIN, reason.alias("reason"), "csv_text")
+def rejected_files(split: DataFrame) -> DataFrame:
+    """The files that cannot be used, with their text and the reason."""
+    reason = "IF(missing_columns = '', 'unknown feed', 'lacks ' || missing_columns) AS reason"
+    rejected = split.where("part = 'files' AND status = 'rejected'")
+    return rejected.selectExpr(*_ORIGIN, reason, "lines[0] AS csv_text")
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
+def bad_lines(split: DataFrame) -> DataFrame:
     """The lines of accepted files that cannot be bound to their header, with the reason."""
-    bad = _checked_lines(judged).where("fault IS NOT NULL")
-    return bad.selectExpr(*_ORIGIN, "line_no", "fault AS reason", "line")
+    lines = _data_lines(split).withColumn("reason", _fault())
+    return lines.where("reason IS NOT NULL").select(*_ORIGIN, "line_no", "reason", "line")
 
 
-def typed_rows(judged: DataFrame, feed: Feed) -> DataFrame:
+def typed_rows(split: DataFrame, feed: Feed) -> DataFrame:
     """The good lines of one feed as typed rows; absent columns and fields are null.
 
     ``absent_columns`` names the columns that a row's file did not have, since a file without
     statuses or prices means something else than a line with an empty one.
     """
-    places = {name: F.expr(f"int(array_position(header, '{name}')) - 1") for name in feed.columns}
-    layout = {
-        "places": F.array(*places.values()),
-        "absent_columns": all_labels({name: place < 0 for name, place in places.items()}),
-    }
-    fields = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(feed.columns)]
+    places = {name: F.col("places")[i] for i, name in enumerate(feed.columns)}
     text = (
-        _checked_lines(judged.where(F.col("feed") == feed.name).withColumns(layout))
-        .where("fault IS NULL")
+        _data_lines(split.where(F.col("part") == feed.name))
+        .where(_fault().isNull())
         .withColumn("fields", _fields(F.col("line")))
-        .selectExpr("file_id", "line_no", *fields, "absent_columns", LOAD_DATE)
+        .select(
+            "file_id",
+            "line_no",
+            *(F.get("fields", place).alias(name) for name, place in places.items()),
+            all_labels({name: place < 0 for name, place in places.items()}).alias("absent_columns"),
+            LOAD_DATE,
+        )
         .withColumns({name: _unquote(F.col(name)) for name in feed.columns})
     )
     return feed.typed(text, *text.columns)
 
 
-def file_report(judged: DataFrame, bad: DataFrame) -> DataFrame:
-    """One row per file with its status and, given its ``bad_lines``, how many are good and bad."""
-    data_lines = F.when(F.col("status") == "accepted", F.size(F.array_remove(_lines(), "")) - 1)
-    counts = bad.groupBy("file_id").agg(F.count("*").alias("bad_lines"))
-    verdict = ["file_id", "feed", "status", "missing_columns"]
+def file_report(split: DataFrame, bad: DataFrame) -> DataFrame:
+    """The ``verdicts`` with, given the ``bad_lines``, each file's numbers of good and bad lines."""
+    lines = _data_lines(split).groupBy("file_id").agg(F.count("*").alias("lines"))
+    files = verdicts(split).drop(LOAD_DATE)
     return (
-        judged.select(*verdict, data_lines.alias("data_lines"))
-        .join(counts, "file_id", "left")
-        .fillna(0, ["data_lines", "bad_lines"])
-        .selectExpr(*verdict, "data_lines - bad_lines AS good_lines", "bad_lines")
+        files.join(lines, "file_id", "left")
+        .join(bad.groupBy("file_id").agg(F.count("*").alias("bad_lines")), "file_id", "left")
+        .fillna(0, ["lines", "bad_lines"])
+        .selectExpr(*files.columns, "lines - bad_lines AS good_lines", "bad_lines")
     )
 
 
-def _checked_lines(judged: DataFrame) -> DataFrame:
-    """The non-empty lines below the headers of accepted files, each with its ``fault`` if any.
+def _data_lines(split: DataFrame) -> DataFrame:
+    """The non-empty lines below the headers of accepted files.
 
     ``line_no`` counts from 1 and includes the header and empty lines, as an editor would show it.
     """
-    accepted = judged.where("status = 'accepted'")
-    if input_bytes(judged) < FEW_SPLITS_BYTES:
-        runs = _runs(accepted).repartition("file_id", "run")
-    else:
-        large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-        dealt_out = _runs(accepted.where(large)).repartition("file_id", "run")
-        runs = _runs(accepted.where(~large)).unionByName(dealt_out)
     return (
-        runs.select("*", F.posexplode("lines").alias("index", "line"))
-        .withColumn("line_no", F.expr(f"run * {LINES_PER_RUN}L + index + 1"))
+        split.where("part != 'files'")
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("line_no", F.expr(f"(run - 1) * {LINES_PER_RUN}L + index + 1"))
         .where("line_no > header_no AND line != ''")
-        .withColumn("fault", _once(_fault()))
     )
 
 
-def _runs(judged: DataFrame) -> DataFrame:
-    """Each file as numbered runs of its lines."""
-    header_no = _occurrences(F.regexp_extract("csv_text", _OPENING, 1), "\n") + 1
-    starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(LINES_PER_RUN))
-    runs = F.transform(starts, lambda start: F.slice("all_lines", start, LINES_PER_RUN))
-    per_file = {"header_no": header_no, "width": F.size("header"), "all_lines": _lines()}
+def _judge_headers(files: DataFrame) -> DataFrame:
+    """Add each file's verdict, its header's line and width, and the ``places`` of its columns."""
+
+    def by_feed(rule: Callable[[Feed], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("feed") == feed.name, rule(feed)) for feed in FEEDS))
+
+    names = F.when(F.col("header") != "", F.transform(_fields(F.col("header")), _unquote))
+    statuses = {"empty": F.isnull("header"), "accepted": F.array_size("lacking") == 0}
     return (
-        judged.withColumns(per_file)
-        .select("*", F.posexplode(runs).alias("run", "lines"))
-        .drop("csv_text", "all_lines")
+        files.withColumn("header", F.regexp_extract("csv_text", _OPENING, 2))
+        .withColumn("header", names)
+        .withColumn("lacking", by_feed(_lacking))
+        .withColumns(
+            {
+                "status": first_label(statuses, "rejected"),
+                "missing_columns": F.coalesce(F.array_join("lacking", ","), F.lit("")),
+                "header_no": _occurrences(F.regexp_extract("csv_text", _OPENING, 1), "\n") + 1,
+                "width": F.array_size("header"),
+                "places": by_feed(_places),
+            }
+        )
     )
 
 
+def _places(feed: Feed) -> Column:
+    """Where each of the feed's columns first stands in the header, from 0; -1 if it is absent."""
+    return F.array(*(F.array_position("header", name).cast("int") - 1 for name in feed.columns))
+
+
 def _lines() -> Column:
     text = F.col("csv_text")
     is_marked = text.startswith("\N{BYTE ORDER MARK}")
@@ -172,8 +193,3 @@ def _unquote(field: Column) -> Column:
 
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
-def _once(value: Column) -> Column:
-    """``value``, evaluated here and once. Spark would copy it into filters and push those down."""
-    return F.explode(F.array(value))

@@ -5,7 +5,7 @@ executor, later steps read only the columns they use, and Spark plans joins with
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -36,7 +36,9 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/patronage-output-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Compute ``df`` once and return a scan of the result.
 
     It lasts until the enclosing ``scratch_scope`` or, without one, the application ends.
@@ -45,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark), "patronage-scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    df.write.parquet(f"{folder.path}/rows")
+    df.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
 
 

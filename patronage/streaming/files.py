@@ -24,8 +24,8 @@ def continuous_ingest(files: DataFrame) -> Stream:
     """
 
     def apply(batch: Batch, arrived: DataFrame) -> None:
-        log = csv_files.judge_files(arrived).select("file_id", "feed", LOAD_DATE, "status")
-        tables = ingest.sort_files(arrived) | {FILE_LOG.name: log}
+        split = csv_files.split_files(arrived)
+        tables = ingest.sort_lines(split) | {FILE_LOG.name: csv_files.verdicts(split)}
         appends = {name: partial(batch.upsert, KeyedTable(name), df) for name, df in tables.items()}
         run_together(batch.spark, appends)
 

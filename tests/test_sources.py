@@ -15,7 +15,7 @@ from patronage.jobs import ingest
 from patronage.jobs.store import KeyedTable, Store
 from patronage.operators.frames import constant_table
 from patronage.plans import cleaning
-from patronage.sources import scratch, tables
+from patronage.sources import csv_files, scratch, tables
 from patronage.sources.arrivals import loaded_between
 from patronage.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, MissingColumnError, read_feed
 from tests.compare import plan_of, rows_of
@@ -124,7 +124,7 @@ def test_outlet_lines_keep_their_numbers_and_bad_ones_their_text(frame):
         (3, "refunds", "order_id\n1"),
         (4, "payments", None),
     )
-    sorted_out = ingest.sort_files(files)
+    sorted_out = ingest.sort_lines(csv_files.split_files(files))
     typed = sorted_out["payments"].select("line_no", "order_id", "payment_value")
     assert rows_of(typed) == [(3, ' a,"b" ', 1), (5, None, 2), (8, "c\\", None)]
     assert rows_of(sorted_out[ingest.BAD_LINES].select("line_no", "reason", "line")) == [
@@ -140,7 +140,8 @@ def test_outlet_lines_keep_their_numbers_and_bad_ones_their_text(frame):
 def test_a_very_long_quoted_field_is_read_whole(frame):
     text = 'order_id,payment_value\n"' + 'a,""' * 200_000 + '",1'
     files = frame("csv_exports", "file_id feed csv_text", (1, "payments", text))
-    assert ingest.sort_files(files)["payments"].first().order_id == 'a,"' * 200_000
+    rows = csv_files.typed_rows(csv_files.split_files(files), PAYMENTS)
+    assert rows.first().order_id == 'a,"' * 200_000
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
