@@ -64,6 +64,14 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def substrings(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """``texts[row][start:start + size]`` for each of the rows."""
+    data, offsets = ragged_bytes(texts)
+    joined, first = data.tobytes(), offsets[rows] + starts
+    bounds = zip(first.tolist(), (first + sizes).tolist())
+    return pa.array([joined[start:end] for start, end in bounds], pa.binary())
+
+
 def in_portions(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
     """Slice batches of texts so that working memory follows ``limit`` bytes, not the batch size."""
     for texts in batches:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, language, licenses, packing, search, sharding
+from patronage.llm import bpe, language, licenses, packing, repeats, search, sharding, simhash
 from patronage.llm.columns import utf8
 from patronage.sources.scratch import output_folder
 
@@ -161,3 +161,22 @@ def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id among the documents that it is linked to."""
+    docs = read_documents(spark, data_dir)
+    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeats of 100 bytes or more, with a digest of what it keeps."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return repeats.mark_repeats(docs, length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
