@@ -1,9 +1,9 @@
 """Anchors: keys that bring equal stretches of text together without hashing every position out.
 
-The anchor of a *window*, a string of fixed length, is the least hash among its substrings of a third
-of that length. It follows from the window's bytes alone, so equal windows have equal anchors. And
-neighbouring windows mostly share theirs, so a text falls into *runs*: one per 35 bytes or so for
-windows of 100.
+The anchor of a *window*, a string of fixed length, is the least hash among its substrings of a
+third of that length. It follows from the window's bytes alone, so equal windows have equal anchors.
+And neighbouring windows mostly share theirs, so a text falls into *runs*: one per 35 bytes or so
+for windows of 100.
 """
 
 from collections.abc import Iterator

@@ -64,7 +64,9 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def substrings(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def substrings(
+    texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> pa.Array:
     """``texts[row][start:start + size]`` for each of the rows."""
     data, offsets = ragged_bytes(texts)
     joined, first = data.tobytes(), offsets[rows] + starts

@@ -90,7 +90,7 @@ def decode(
 
 
 class Vocabulary:
-    """The tokens and ranked merges of a byte-level BPE, as arrays that are cheap to send to tasks."""
+    """The tokens and ranked merges of a byte-level BPE, as arrays that are cheap to send."""
 
     def __init__(
         self, tokens: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[bytes, int]

@@ -158,7 +158,7 @@ def _metadata(
         },
     }
     if page:
-        described["page"] = {name: value for name, value in page._asdict().items() if name != "text"}
+        described["page"] = {key: value for key, value in page._asdict().items() if key != "text"}
         described["conversion"] = {name: conversion[name] for name in ("record_id", "block_digest")}
     return described
 

@@ -109,7 +109,7 @@ def _postfix(tokens: list[str]) -> list[str]:
 
 
 def _evaluate(postfix: list[str]) -> tuple[frozenset[str], int]:
-    """The families named, and the terms. A stack entry is terms and, for a lone identifier, its stem."""
+    """The families named, and the terms. The stack holds terms and a lone identifier's stem."""
     stack, families = [], []
     for token in postfix:
         if token not in _PRECEDENCE:

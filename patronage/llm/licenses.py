@@ -168,7 +168,8 @@ def _findings(text: bytes, words: str, automaton: ahocorasick.Automaton) -> Iter
         if word_ends is None:
             in_word = np.frombuffer(text.translate(_FOLD) + b" ", np.uint8) != ord(" ")
             word_ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
-        if verdict := read_expression(text, _AFTER_TAG.match(text, word_ends[words_read - 1]).end()):
+        after_tag = _AFTER_TAG.match(text, word_ends[words_read - 1]).end()
+        if verdict := read_expression(text, after_tag):
             families = sorted(verdict.families)
             yield Finding(*place, kind, verdict.expression, families, TERMS[verdict.terms])
         else:

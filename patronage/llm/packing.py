@@ -37,7 +37,7 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class Layout:
-    """The length of a sequence, the id that ends a document, and what cuts cost in padding tokens."""
+    """The length of a sequence, the id that ends a document, and what cuts cost in padding."""
 
     window: int = 1024
     end_id: int = 0

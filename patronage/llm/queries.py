@@ -81,7 +81,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language. A quarter is ``held_out`` of training, to judge it by."""
+    """Every document's predicted language. A quarter is ``held_out`` of training, as a test."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     docs = read_documents(spark, data_dir).select(
         "doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out")
@@ -149,7 +149,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each part of each document lies among sequences of 1,024 tokens."""
     pieces = packing.pack(read_documents(spark, data_dir), read_vocabulary(tokenizer_dir))
     return piece_manifest(pieces)

@@ -122,7 +122,8 @@ def mark_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with each text replaced by the ``kept_text`` of ``mark_repeats``; all rows stay."""
-    renamed = [name if name.lower() in ("doc_id", "text") else unused_name() for name in docs.columns]
+    used = ("doc_id", "text")
+    renamed = [name if name.lower() in used else unused_name() for name in docs.columns]
     marked = mark_repeats(docs.toDF(*renamed), length)
     return marked.withColumn("text", F.col("kept_text")).select(renamed).toDF(*docs.columns)
 
@@ -226,7 +227,7 @@ def _pieces(docs: pa.RecordBatch, runs: Runs, length: int) -> pa.RecordBatch:
 
 
 def _thin_out(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """Crowded pieces as their repeated spans, which need no text, and their new windows one by one."""
+    """Crowded pieces as their repeated spans, which need no text, and their new windows."""
     for rows in portions(ragged_bytes(pieces["text"])[1], 2 * BLOCK_BYTES):
         block = _Block(pieces[rows], length)
         spans = block.repeated_spans()
@@ -260,7 +261,8 @@ class _Block:
         bounds = np.flatnonzero(is_bound)
         repeated = self._repeated[bounds[:-1]]
         sizes = np.diff(bounds)[repeated] + self._length - 1
-        return pa.record_batch({**self._places(*self._locate(bounds[:-1][repeated])), "size": sizes})
+        places = self._places(*self._locate(bounds[:-1][repeated]))
+        return pa.record_batch({**places, "size": sizes})
 
     def new_windows(self) -> Iterator[pa.RecordBatch]:
         """Every other window as a piece of its own, with the hash of its bytes for an anchor."""

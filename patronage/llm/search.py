@@ -91,7 +91,7 @@ def _is_integral(rows: DataFrame) -> bool:
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    """Per query its ``best`` candidates in order. The ``loss`` is minus the score: less is better."""
+    """Per query its ``best`` candidates in order of ``loss``, which is minus the score."""
     query_ids, queries = _matrix(block)
     ids, candidates = _matrix(shard)
     width = min(queries.shape[1], candidates.shape[1])

@@ -97,7 +97,9 @@ class ShardMap:
         constant_table(spark, rows, _MAP_SCHEMA).write.parquet(f"{folder}/version={self.version}")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "ShardMap | None":
+    def load(
+        cls, spark: SparkSession, folder: str, version: int | None = None
+    ) -> "ShardMap | None":
         """A stored version, by default the newest complete one; None if there is none yet."""
         version = version or max(stored_versions(spark, folder), default=None)
         if version is None:

@@ -1,6 +1,6 @@
 """Near-duplicate detection by SimHash, with a byte-position inverted index and count filtering.
 
-Two 64-bit fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` of their bytes.
+Two 64-bit fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` bytes.
 An inverted index from position and byte to fingerprints tallies the bytes that each pair shares.
 Pairs that reach the guaranteed number are verified bit by bit, and links are closed into groups.
 
@@ -128,7 +128,7 @@ def sharding_masks(shared_bytes: int) -> list[int]:
     size = min(SHARDING_POSITIONS, shared_bytes - 1)
     groups = (shared_bytes - 1) // (size - 1) if size > 1 else 1
     return [
-        int.from_bytes([255 * (place in chosen) for place in range(POSITIONS)], "little", signed=True)
+        int.from_bytes([255 * (i in chosen) for i in range(POSITIONS)], "little", signed=True)
         for group in range(groups)
         for chosen in combinations(range(group, POSITIONS, groups), size)
     ]
@@ -171,7 +171,7 @@ def close_pairs(
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's fingerprint, each distinct fingerprint's ``group``, and each group's ``leader``."""
+    """Each row's fingerprint, each fingerprint's ``group``, and each group's ``leader``."""
     prints = materialize(
         docs.select(_identity().alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
     )

@@ -28,7 +28,7 @@ class SuffixSorter:
     def __init__(self, text: np.ndarray):
         self._length = len(text)
         padded = np.append(text, np.zeros(PERIOD + _WORD, np.uint8))
-        # Overlapping views: the eight bytes from each position on, as a number that sorts like them.
+        # Overlapping views: the eight bytes at each position, as a number that sorts like them.
         self._words = np.ndarray(len(padded) - _WORD + 1, ">u8", padded, strides=(1,))
 
         in_cover = np.isin(np.arange(PERIOD), COVER)

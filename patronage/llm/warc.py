@@ -64,7 +64,7 @@ def write_archives(records: DataFrame, path: str, compression: str = "gzip") ->
 
 
 def parse_records(archive: bytes) -> Iterator[Record]:
-    """The records of an archive, one at a time. After damage, reading resumes at the next record."""
+    """The records of an archive, one at a time. After damage, reading resumes at the next."""
     stream = BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
@@ -107,7 +107,7 @@ def digest_of(data: bytes) -> str:
 
 
 def digest_matches(labelled: str | None, data: bytes) -> bool | None:
-    """Whether a labelled digest in base 16, 32 or 64 is that of ``data``; None if there is no telling."""
+    """Whether a labelled digest in base 16, 32 or 64 is that of ``data``; None if unknown."""
     algorithm, _, value = (labelled or "").partition(":")
     algorithm, value = algorithm.lower().replace("-", ""), value.rstrip("=").encode()
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):

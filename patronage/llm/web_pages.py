@@ -155,7 +155,7 @@ def _inflate(payload: bytes, encoding: str) -> bytes:
 
 
 def _decode(content: bytes, content_type: str) -> str:
-    """Decode by byte order mark, HTTP header or ``meta`` element, in that order, or else as UTF-8."""
+    """Decode by byte order mark, else HTTP header, else ``meta`` element, else as UTF-8."""
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
     declared = _CHARSET.findall(f"{content_type} {content[:1024].decode('latin-1')}")
     for charset in (*marked, *declared):

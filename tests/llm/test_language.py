@@ -48,7 +48,8 @@ def test_held_out_accuracy(spark, sample_dir):
     assert sorted(row.doc_id for row in rows) == sorted(docs)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]) > 0.97
+    right = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
+    assert np.mean(right) > 0.97
 
 
 def test_equals_naive_bayes_without_hashing(spark, model):

@@ -6,6 +6,7 @@ import corpus_pipeline
 from patronage.llm.queries import read_documents
 from patronage.sources.scratch import materialize
 from tests.llm import brute_force
+from tests.llm.brute_force import kept_parts
 from tests.llm.corpora import documents, prose, sample_texts, with_decoys
 from tests.llm.test_packing import assert_spells_the_documents
 
@@ -23,7 +24,7 @@ def test_every_stage_takes_effect_on_sample_documents(spark, sample_dir, tokeniz
     groups = brute_force.components({key: brute_force.simhash(text) for key, text in known.items()})
     assert distinct == {key: known[key] for key in groups.values()} != known
     remains = {
-        key: "".join(part.decode(errors="ignore") for part in brute_force.kept_parts(distinct[key], runs))
+        key: "".join(part.decode(errors="ignore") for part in kept_parts(distinct[key], runs))
         for key, runs in brute_force.repeated_runs(distinct, 100).items()
     }
     assert cleaned == {key: text for key, text in remains.items() if text} != distinct

@@ -47,7 +47,9 @@ def test_every_window_has_the_anchor_of_its_equals(length, monkeypatch):
         for place in range(start, start + windows):
             covered.append((row, place))
             assert anchor_of.setdefault(texts[row][place : place + length], anchor) == anchor
-    assert covered == [(i, p) for i, text in enumerate(texts) for p in range(len(text) - length + 1)]
+    assert covered == [
+        (row, place) for row, text in enumerate(texts) for place in range(len(text) - length + 1)
+    ]
 
 
 def test_sample_documents(spark, sample_dir):

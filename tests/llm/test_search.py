@@ -23,7 +23,9 @@ def brute_force(rows: dict[int, list], k: int) -> list[tuple]:
 
 def test_sample_embeddings(spark, sample_dir):
     result = queries.nearest_vectors(spark, sample_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert result.schema.toDDL().replace(" NOT NULL", "") == (
+        "query_id BIGINT,rank INT,vec_id BIGINT,score BIGINT"
+    )
     assert_same_rows(result, run_sql(queries.NEAREST_VECTORS_SQL, sample_dir))
 
 

@@ -65,7 +65,8 @@ def test_sample_documents(spark, sample_dir):
 
 @pytest.mark.parametrize("size", [1, 3])
 def test_fingerprints_of_odd_and_long_texts(spark, size):
-    texts = [*ODD_TEXTS, "A\x0bÉ\xa0b\x1cc", prose(0, 40_000), "a" + " " * 200_000 + "b", "x " * 999]
+    long = [prose(0, 40_000), "a" + " " * 200_000 + "b", "x " * 999]
+    texts = [*ODD_TEXTS, "A\x0bÉ\xa0b\x1cc", *long]
     found = documents(spark, texts).select(simhash.fingerprint(size)).collect()
     assert [value % 2**64 for value, in found] == [brute_force.simhash(t, size) for t in texts]
 

@@ -15,7 +15,7 @@ from patronage.llm.web_pages import Response, read_html
 from tests.llm.corpora import with_decoys
 
 PAGE = (
-    '<!DOCTYPE html><html lang="fr"><head><title>Caf&eacute;</title><meta name=robots content="all">'
+    '<!DOCTYPE html><html lang="fr"><title>Caf&eacute;</title><meta name=robots content="all">'
     '<script>let end = "</p>";</script></head><body><!-- <p>hidden</p> --><h1>Un <b>bon</b>\n café'
     '</h1><p>1 < 2<br><a title="a>b" href="/next?a=1&amp;b=2">suite</a>'
 )
@@ -103,7 +103,7 @@ def test_derivatives_keep_the_links_headers_and_digests(spark, tmp_path):
 
 
 def test_damaged_and_odd_archives(spark):
-    good = record(http(b"<p>hello"))
+    good, blank = record(http(b"<p>hello")), http(b"", "Content-Type: text/html")
     both = [("metadata", None), ("conversion", None)]
     cases = [
         (None, []),
@@ -115,8 +115,11 @@ def test_damaged_and_odd_archives(spark):
         (good + good[:-9], [*both, (None, "cut off")]),
         (gzip.compress(good) + gzip.compress(good)[:30], [*both, (None, "broken compression")]),
         (record(http(b"\x89PNG", "Content-Type: image/png"), None), both[:1]),
-        (record(http(b"?", "Content-Encoding: x")), [("metadata", "unsupported content encoding x")]),
-        (record(http(b"", "Content-Type: text/html"), "a", "response", "WARC-Block-Digest: md5:0"), both),
+        (
+            record(http(b"?", "Content-Encoding: x")),
+            [("metadata", "unsupported content encoding x")],
+        ),
+        (record(blank, "a", "response", "WARC-Block-Digest: md5:0"), both),
         (record(http(b"<p>word " * 200_000)), both),
     ]
     table = with_decoys(archives(spark, *(content for content, _ in cases)), "record problem")
