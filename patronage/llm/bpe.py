@@ -36,6 +36,9 @@ BATCH_BYTES = 2 * 2**20
 # Longer fragments are merged one at a time with a heap, which keeps the work near linear.
 LONGEST_IN_MATRIX = 48
 
+# A text can be cut here without changing the words on either side.
+_CERTAIN_WORD_END = re.compile(rb"[!-~](?=[ \n])")
+
 
 def encode(
     docs: DataFrame, vocabulary: "Vocabulary", output: str = "ids", as_bytes: bool = False
@@ -130,14 +133,17 @@ class Vocabulary:
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts, as a ragged array."""
+        """The ids of UTF-8 texts, as a ragged array. Even one long text is taken in stretches."""
         data, offsets = ragged_bytes(texts)
-        cuts = self.cuts(data, offsets)
-        fragments = binary_array(data, cuts).dictionary_encode()
-        ids, starts, sizes = self._encode_fragments(fragments.dictionary)
-        which = fragments.indices.to_numpy()
-        sizes = sizes[which]
-        return ids[ranges(starts[which], sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        parts, id_offsets, start = [np.empty(0, np.int32)], np.zeros_like(offsets), 0
+        while start < len(data):
+            word_end = _CERTAIN_WORD_END.search(data, start + BATCH_BYTES)
+            stop = word_end.end() if word_end else len(data)
+            ids, bounds = self._encode(data[start:stop], offsets.clip(start, stop) - start)
+            parts.append(ids)
+            id_offsets += bounds
+            start = stop
+        return np.concatenate(parts), id_offsets
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of a ragged array of ids."""
@@ -156,6 +162,14 @@ class Vocabulary:
             is_cut[start + 1 : end] = False
         return np.flatnonzero(is_cut)
 
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cuts = self.cuts(data, offsets)
+        fragments = binary_array(data, cuts).dictionary_encode()
+        ids, starts, sizes = self._encode_fragments(fragments.dictionary)
+        which = fragments.indices.to_numpy()
+        sizes = sizes[which]
+        return ids[ranges(starts[which], sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+
     def _find_special(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
         text = data.tobytes()
         present = sorted((token for token in self._special if token in text), key=len, reverse=True)
@@ -261,5 +275,6 @@ def _require_plain_byte_level(settings: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in options)
         or any(token.get(option) for token in settings["added_tokens"] for option in matching)
+        or any(_CERTAIN_WORD_END.search(t["content"].encode()) for t in settings["added_tokens"])
     ):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")

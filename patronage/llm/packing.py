@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import binary_array, in_portions, offsets_of, row_at
-from patronage.llm.bpe import BATCH_BYTES, ID_TYPE, Vocabulary
+from patronage.llm.arrays import binary_array, offsets_of, row_at
+from patronage.llm.bpe import ID_TYPE, Vocabulary
 from patronage.llm.columns import doc_id, utf8
 from patronage.llm.ordering import RANGE_BYTES, ROW_BYTES, IdRanges
 
@@ -182,9 +182,8 @@ def _token_stream(
     texts: pa.Array, vocabulary: Vocabulary, end_id: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end_id``, as a ragged array."""
-    encoded = [vocabulary.encode(part) for part in in_portions([texts], BATCH_BYTES)]
-    stream = np.concatenate([np.insert(ids, offsets[1:], end_id) for ids, offsets in encoded])
-    return stream, offsets_of(np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded]))
+    ids, offsets = vocabulary.encode(texts)
+    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def _pieces(

@@ -33,7 +33,8 @@ def assert_encodes_like_the_library(texts, vocabulary, tokenizer):
     assert vocabulary.decode(ids, offsets).to_pylist() == texts
 
 
-def test_awkward_texts(vocabulary, tokenizer):
+def test_awkward_texts(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH_BYTES", 2_000)
     rng = random.Random(0)
     texts = ["".join(rng.choices(AWKWARD, k=rng.randint(0, 9))) for _ in range(5_000)]
     assert_encodes_like_the_library(texts, vocabulary, tokenizer)
