@@ -33,7 +33,7 @@ class Runs(NamedTuple):
     anchor: np.ndarray
     recurs: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Runs":
+    def where(self, chosen: np.ndarray | slice) -> "Runs":
         return Runs(*(field[chosen] for field in self))
 
 

@@ -69,7 +69,9 @@ def substrings(
 ) -> pa.Array:
     """``texts[row][start:start + size]`` for each of the rows."""
     data, offsets = ragged_bytes(texts)
-    joined, first = data.tobytes(), offsets[rows] + starts
+    first = offsets[rows] + starts
+    skipped = first.min(initial=len(data))
+    joined, first = data[skipped : (first + sizes).max(initial=0)].tobytes(), first - skipped
     bounds = zip(first.tolist(), (first + sizes).tolist())
     return pa.array([joined[start:end] for start, end in bounds], pa.binary())
 

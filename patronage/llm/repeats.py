@@ -165,13 +165,15 @@ def _crowded_anchors(texts: DataFrame, length: int) -> np.ndarray:
 def _with_runs(
     batches: Iterable[pa.RecordBatch], length: int
 ) -> Iterator[tuple[pa.RecordBatch, Runs]]:
-    """The documents that have an id, a few at a time, with their runs."""
+    """The documents that have an id, a few at a time, with their runs; a long one's in parts."""
     for batch in batches:
         if batch["doc_id"].null_count:
             batch = batch.filter(batch["doc_id"].is_valid())
         for rows in portions(ragged_bytes(batch["text"])[1], BLOCK_BYTES):
             docs = batch[rows]
-            yield docs, runs_of(*ragged_bytes(docs["text"]), length)
+            runs = runs_of(*ragged_bytes(docs["text"]), length)
+            for part in portions(offsets_of(runs.windows), BLOCK_BYTES):
+                yield docs, runs.where(part)
 
 
 def _is_among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:

@@ -87,7 +87,8 @@ def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
     line, passage = prose(-1, 12, "bb"), prose(-2, 60, "bb")
     texts = [prose(i, 30) + (line, passage)[i % 2] + prose(i % 70, 30, "cc") for i in range(150)]
-    assert_marks_like_brute_force(spark, [*texts, *[passage] * 50, "z" * 9_000], 100)
+    long = prose(-3, 5_000) + prose(-4, 2_000) + prose(-3, 5_000)
+    assert_marks_like_brute_force(spark, [*texts, *[passage] * 50, "z" * 9_000, long], 100)
 
 
 def test_odd_rows_keep_their_columns(spark):
