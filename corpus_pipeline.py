@@ -2,17 +2,20 @@
 
 Each stage is a function ``(spark, docs, sf_dir)`` that works on all that the stage before it kept.
 All but the last return documents again, with the columns that they were given. ``run`` stores each
-result as Parquet in the shared scratch folder, so losing an executor never repeats a finished stage.
+result as Parquet in the shared scratch folder, so a lost executor never repeats a finished stage.
 
 An empty table passes through every stage. The operators' docstrings say what becomes of null and
 repeated ids; columns that a stage does not name are carried along unchanged, nulls and all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import language, packing, repeats, simhash
 from patronage.llm.queries import piece_manifest, read_documents, read_vocabulary
+from patronage.session import get_session
 from patronage.sources.scratch import materialize
 
 
@@ -42,7 +45,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row into sequences of 1,024 tokens: one row per piece, with its ids."""
+    """Tokenise and pack all rows into sequences of 1,024 tokens: a row per piece, with its ids."""
     return piece_manifest(packing.pack(docs, read_vocabulary()), "ids")
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.input).write.parquet(args.output)
