@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.skew import spread_join
-from patronage.sources.scratch import materialize, materialize_measuring
+from patronage.sources.scratch import materialize, materialize_measuring, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``a``, ``b``: each linked ``node`` with a ``component``, one of its members."""
+    with scratch_scope() as keep:
+        return keep(_contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     moves = []
     edges, remaining = _simplify(edges)
     if not remaining:

@@ -5,9 +5,9 @@ executor, later steps read only the columns they use, and Spark plans joins with
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from uuid import uuid4
 
@@ -65,12 +65,16 @@ def materialize_measuring(df: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what the block materialises when it ends, so that long-running jobs don't pile up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block materialises when it ends, so that long-running jobs don't pile up.
+
+    It gives a ``materialize`` for the results that must outlast the block, and can also decorate a
+    function whose results are stored elsewhere.
+    """
     made: list[TemporaryFolder] = []
-    token = _made_in_scope.set(made)
+    enclosing, token = copy_context(), _made_in_scope.set(made)
     try:
-        yield
+        yield partial(enclosing.run, materialize)
     finally:
         _made_in_scope.reset(token)
         for folder in made:
