@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.sources.sizes import fits_broadcast, input_bytes
@@ -19,23 +20,35 @@ SMALL_INPUT_BYTES = 8 * 2**20
 _PIECE = "_piece"
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The hashes of the most frequent keys in a sample, each with the pieces that it needs."""
-    sampled_per_piece = ROWS_PER_PIECE * SAMPLE_FRACTION
-    hottest = (
-        rows.select(*key)
-        .sample(fraction=SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*key))
-        .count()
-        .where(F.col("count") > sampled_per_piece)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        key_hash: min(math.ceil(count / sampled_per_piece), most_pieces)
-        for key_hash, count in hottest
-    }
+class KeySample:
+    """The hot values of one or more keys of a table, from one sample taken when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self.rows = rows
+        self._keys = [_names(key) for key in keys]
+
+    def hot(self, key: Sequence[str]) -> dict[int, int]:
+        """The hashes of a key's most frequent values, each with the pieces that it needs."""
+        most_pieces = 4 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return {
+            key_hash: min(math.ceil(count / (ROWS_PER_PIECE * SAMPLE_FRACTION)), most_pieces)
+            for number, key_hash, count in self._hottest
+            if self._keys[number] == key
+        }
+
+    @cached_property
+    def _hottest(self) -> list[Row]:
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys))
+        return (
+            self.rows.select(*dict.fromkeys(name for key in self._keys for name in key))
+            .sample(fraction=SAMPLE_FRACTION, seed=0)
+            .select(F.posexplode(hashes))
+            .groupBy("pos", "col")
+            .count()
+            .where(F.col("count") > ROWS_PER_PIECE * SAMPLE_FRACTION)
+            .orderBy(F.desc("count"))
+            .take(MAX_HOT_KEYS * len(self._keys))
+        )
 
 
 def spread_join(
@@ -45,7 +58,7 @@ def spread_join(
     how: str = "inner",
     *,
     spread_by: str | Sequence[str],
-    like: DataFrame | None = None,
+    like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``rows`` in which a few keys may dominate.
 
@@ -53,14 +66,15 @@ def spread_join(
     for that key are repeated once per piece. Other keys cost nothing extra. The result never
     depends on which keys were found hot, and a retried task divides its rows the same way.
 
-    ``like`` is a cheaper DataFrame with similar keys, to sample in place of ``rows``.
+    ``like`` is a cheaper DataFrame with similar keys, to sample in place of ``rows``, or a sample
+    that several joins share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would show the repeated rows of the table")
     key = _names(on)
-    searched = rows if like is None else like
-    harmless = input_bytes(searched) < SMALL_INPUT_BYTES or fits_broadcast(table)
-    hot = {} if harmless else hot_keys(searched, key)
+    sample = like if isinstance(like, KeySample) else KeySample(rows if like is None else like, key)
+    harmless = input_bytes(sample.rows) < SMALL_INPUT_BYTES or fits_broadcast(table)
+    hot = {} if harmless else sample.hot(key)
     if not hot:
         return rows.join(table, key, how)
 

@@ -54,7 +54,7 @@ def order_attrition(customers: DataFrame, orders: DataFrame, payments: DataFrame
         "complete": F.lit(True),
     }
     figures = (
-        fact.join_customers(paid, known, like=rows)
+        fact.join_customers(paid, known, like=fact.sample_keys(rows))
         .groupBy(first_label(outcomes).alias("outcome"))
         .agg(F.count("*").alias("order_rows"), total("payment_value").alias("payment_value"))
     )

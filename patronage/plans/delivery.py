@@ -10,7 +10,7 @@ from patronage.functions.money import ratio, total
 from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.skew import spread_join
 from patronage.plans import cleaning
-from patronage.plans.fact import assemble, dated, identified, join_customers
+from patronage.plans.fact import assemble, dated, identified, join_customers, sample_keys
 from patronage.sources.scratch import materialize, materialize_measuring
 
 REPEAT_WINDOW_DAYS = 180
@@ -29,8 +29,9 @@ def performance(customers: DataFrame, orders: DataFrame) -> DataFrame:
     group = [STATE, "order_month"]
     fulfilled = cleaning.fulfilment_orders(orders)
     arrived = F.col(ARRIVED) >= F.col(PURCHASED)
+    records = cleaning.clean_customers(customers)
     durations = materialize(
-        join_customers(dated(fulfilled), cleaning.clean_customers(customers), like=fulfilled)
+        join_customers(dated(fulfilled), records, like=sample_keys(fulfilled))
         .groupBy(
             state_label().alias(STATE),
             month_of(PURCHASED).alias("order_month"),

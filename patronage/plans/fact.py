@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, SEQUENCE
 from patronage.operators.frames import where_computed
-from patronage.operators.skew import spread_join
+from patronage.operators.skew import KeySample, spread_join
 from patronage.plans import cleaning
 
 ITEM_TOTALS = ["total_price", "total_freight"]
@@ -24,17 +24,24 @@ def record_key() -> Column:
     return F.coalesce("customer_id", F.lit("")).alias(RECORD)
 
 
-def join_totals(orders: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+def sample_keys(orders: DataFrame) -> KeySample:
+    """One sample of order rows, in which both joins look for their hot keys."""
+    return KeySample(orders.select("order_id", record_key()), "order_id", RECORD)
+
+
+def join_totals(
+    orders: DataFrame, totals: DataFrame, how: str = "inner", like: KeySample | None = None
+) -> DataFrame:
     """Add per-order ``totals`` to order rows."""
-    return spread_join(orders, totals, "order_id", how, spread_by=SEQUENCE)
+    return spread_join(orders, totals, "order_id", how, spread_by=SEQUENCE, like=like)
 
 
 def join_customers(
-    orders: DataFrame, customers: DataFrame, like: DataFrame | None = None
+    orders: DataFrame, customers: DataFrame, like: KeySample | None = None
 ) -> DataFrame:
     """Add the columns of the cleaned ``customers``, null for an order with an unknown record.
 
-    ``like`` is an earlier stage of ``orders`` in which hot records are cheaper to look for.
+    ``like`` samples an earlier stage of ``orders``, in which hot records are cheaper to look for.
     """
     return spread_join(
         orders.select("*", record_key()),
@@ -42,7 +49,7 @@ def join_customers(
         RECORD,
         "left",
         spread_by=SEQUENCE,
-        like=(orders if like is None else like).select(record_key()),
+        like=like or orders.select(record_key()),
     ).drop(RECORD)
 
 
@@ -56,7 +63,8 @@ def assemble(
     totals = payment_totals
     if item_totals is not None:
         totals = totals.join(item_totals, "order_id", "left").fillna(0, ITEM_TOTALS)
-    return join_customers(join_totals(delivered, totals), customers, like=delivered)
+    sample = sample_keys(delivered)
+    return join_customers(join_totals(delivered, totals, like=sample), customers, like=sample)
 
 
 def order_fact(
