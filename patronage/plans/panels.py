@@ -9,10 +9,9 @@ from patronage.functions.labels import state_label
 from patronage.functions.money import ratio
 from patronage.functions.scoring import ALL_SCORES
 from patronage.operators.frames import constant_table, fill_grid, union_all
-from patronage.operators.ranking import running_totals, top_per_group
+from patronage.operators.ranking import top_per_group
 from patronage.plans import rfm, slices
 from patronage.sources.filters import SavedFilters
-from patronage.sources.scratch import materialize
 
 HISTOGRAM_BINS = 30
 
@@ -139,10 +138,8 @@ def filter_options(fact: DataFrame, scored: DataFrame) -> DataFrame:
         date_bounds(fact).selectExpr("string(first_date)", "string(last_date)"),
     ]
     options = union_all(each.unpivot([], None, "option_kind", "option_value") for each in choices)
-    numbered = running_totals(
-        materialize(options), ["option_kind"], ["option_value"], {"sort_position": F.lit(1)}
-    )
-    return numbered.select("option_kind", "sort_position", "option_value")
+    place = F.row_number().over(Window.partitionBy("option_kind").orderBy("option_value"))
+    return options.select("option_kind", place.cast("long").alias("sort_position"), "option_value")
 
 
 def code_grid(scored: DataFrame) -> DataFrame:

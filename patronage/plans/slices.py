@@ -20,6 +20,8 @@ from patronage.sources.filters import ReportFilter, SavedFilters
 
 _ACTIVITY = "activity"
 
+Pages = Sequence[Sequence[ReportFilter]]
+
 
 def order_test(choice: ReportFilter, day: Column, state: Column) -> Column:
     """Whether an order of that day and state passes. An undated order never does."""
@@ -66,34 +68,35 @@ def segment_slices(scored: DataFrame, saved: SavedFilters) -> DataFrame:
 
 def customer_slices(fact: DataFrame, scored: DataFrame, saved: SavedFilters) -> DataFrame:
     """Scored people once for each filter that admits their segment and one of their orders."""
-    return union_all(
-        _audiences(scored.join(fact.groupBy(PERSON).agg(_activity(page)), PERSON), page)
-        for page in saved.pages()
-    )
+    pages = list(saved.pages())
+    return _audiences(scored.join(fact.groupBy(PERSON).agg(_activity(pages)), PERSON), pages)
 
 
 def score_and_slice(fact: DataFrame, saved: SavedFilters) -> DataFrame:
     """``customer_slices`` for a fact that is not scored yet. Both share one shuffle by person."""
-    return union_all(
-        _audiences(rfm.score(rfm.rfm_values(fact, extra=[_activity(page)])), page)
-        for page in saved.pages()
-    )
+    pages = list(saved.pages())
+    return _audiences(rfm.score(rfm.rfm_values(fact, extra=[_activity(pages)])), pages)
 
 
-def _activity(page: Sequence[ReportFilter]) -> Column:
-    """An aggregate with one bit per filter, set if any order of the group passes that filter."""
+def _activity(pages: Pages) -> Column:
+    """An aggregate with a mask per page and a bit per filter, set if any order passes it."""
     day, state = day_of(PURCHASED), state_label()
-    bits = [
-        F.when(order_test(choice, day, state), 1 << place).otherwise(0)
-        for place, choice in enumerate(page)
-    ]
-    return F.bit_or(sum(bits, F.lit(0).cast("bigint"))).alias(_ACTIVITY)
+
+    def mask(page: Sequence[ReportFilter]) -> Column:
+        bits = [
+            F.when(order_test(choice, day, state), 1 << place).otherwise(0)
+            for place, choice in enumerate(page)
+        ]
+        return F.bit_or(sum(bits, F.lit(0).cast("bigint")))
+
+    return F.array(*map(mask, pages)).alias(_ACTIVITY)
 
 
-def _audiences(people: DataFrame, page: Sequence[ReportFilter]) -> DataFrame:
-    activity = F.col(_ACTIVITY)
+def _audiences(people: DataFrame, pages: Pages) -> DataFrame:
+    masks = F.col(_ACTIVITY)
     tests = {
-        choice.filter_id: (activity.bitwiseAND(1 << place) != 0) & segment_test(choice)
+        choice.filter_id: (masks[number].bitwiseAND(1 << place) != 0) & segment_test(choice)
+        for number, page in enumerate(pages)
         for place, choice in enumerate(page)
     }
     return _once_per_filter(people, tests).select("filter_id", *RFM_COLUMNS)

@@ -1,14 +1,16 @@
 """Compare query results with their SQL statements, or with each other."""
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from patronage.queries import sql
 
@@ -97,3 +99,16 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain()
     return printed.getvalue()
+
+
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``inspect`` every DataFrame that is written in the block, scratch tables included."""
+    create = DataFrameWriter.__init__
+
+    def inspect_and_create(writer: DataFrameWriter, df: DataFrame) -> None:
+        inspect(df)
+        create(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", inspect_and_create):
+        yield

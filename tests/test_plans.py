@@ -4,12 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from patronage.columns import PERSON
+from patronage.operators.frames import constant_table
 from patronage.plans import panels, slices
 from patronage.queries.inputs import load_fact, load_filters
-from patronage.sources.filters import ReportFilter
+from patronage.sources.filters import SCHEMA, ReportFilter, SavedFilters
 from patronage.sources.scratch import materialize
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_of, watching_writes
 
 
 @pytest.fixture
@@ -39,6 +42,16 @@ def test_all_filters_share_one_pass_over_the_fact(session, shop_dir):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_many_pages_of_filters_share_one_build_of_the_fact(spark, shop_dir):
+    choices = [(number, None, ["SP" if number % 2 else "MG"]) for number in range(240)]
+    saved, written = SavedFilters(constant_table(spark, choices, SCHEMA)), []
+    with watching_writes(written.append):
+        people = slices.score_and_slice(load_fact(spark, str(shop_dir)), saved)
+    assert len(written) == 1
+    found = rows_of(people.groupBy(F.expr("filter_id % 2"), PERSON).count())
+    assert found == [(0, "u3", 120), (1, "u1", 120), (1, "u2", 120)]
+
+
 def test_a_single_filter_reaches_the_stored_fact(session, shop_dir):
     fact = materialize(load_fact(session, str(shop_dir)))
     chosen = slices.order_slice(fact, ReportFilter(states=["SP"], start_date=date(2024, 3, 31)))
