@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from patronage.operators.frames import constant_table, union_all
 from patronage.plans import rfm
 from patronage.plans.purchases import find_purchases, order_products
 from patronage.session import run_together
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import scratch_scope
 from patronage.sources.tables import store, store_all
 
 
@@ -34,40 +33,36 @@ def train_clusters(scored: DataFrame, output_dir: str) -> DataFrame:
 
 def train_churn(fact: DataFrame, output_dir: str) -> DataFrame:
     """Store the churn ``model``, its ``test_figures`` and ``current`` risks; return the test."""
-    tested = _train(fact, outlook.fit_churn, outlook.churn_figures, "churn_probability", output_dir)
+    tested = _train_outlook(fact, outlook.churn_figures, "churn_probability", output_dir)
     return tested.select(PERSON, "past_orders", "past_recency", "churned", "churn_probability")
 
 
 def train_spend(fact: DataFrame, output_dir: str) -> DataFrame:
     """Store the spend ``model``, its ``test_figures`` and ``current`` outlook; return the test."""
-    tested = _train(fact, outlook.fit_spend, outlook.spend_figures, "predicted_spend", output_dir)
+    tested = _train_outlook(fact, outlook.spend_figures, "predicted_spend", output_dir)
     return tested.select(PERSON, "past_orders", "past_spend", "actual_spend", "predicted_spend")
 
 
-def _train(
-    fact: DataFrame,
-    fit: Callable[[DataFrame], PipelineModel],
-    figures: Callable[[DataFrame], DataFrame],
-    prediction: str,
-    output_dir: str,
+@scratch_scope()
+def _train_outlook(
+    fact: DataFrame, figures: Callable[[DataFrame], DataFrame], prediction: str, output_dir: str
 ) -> DataFrame:
-    people = outlook.histories(fact)
-    model = fit(people["train"])
-    tested = model.transform(people["test"])
-
-    def store_and_score() -> None:
-        model.write().overwrite().save(f"{output_dir}/model")
-        current = PipelineModel.load(f"{output_dir}/model").transform(people["current"])
-        store(current.select(PERSON, prediction), f"{output_dir}/current")
-
-    writes = {
-        "current": store_and_score,
-        "test_figures": lambda: store(figures(tested), f"{output_dir}/test_figures"),
-    }
-    run_together(fact.sparkSession, writes)
+    spark, people = fact.sparkSession, outlook.histories(fact)
+    past = people["test"]
+    fitted = (*lifetime.fit_population(past), lifetime.usual_purchase_value(past))
+    model = constant_table(spark, [fitted], f"{lifetime.POPULATION_SCHEMA}, usual_value double")
+    *population, usual_value = store(model, f"{output_dir}/model").first()
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        return outlook.with_predictions(rows, lifetime.Population(*population), usual_value)
+
+    current = predicted(people["current"]).select(PERSON, prediction)
+    tested = store_all({"test": predicted(past), "current": current}, output_dir)["test"]
+    store(figures(tested), f"{output_dir}/test_figures")
     return tested
 
 
+@scratch_scope()
 def train_lifetime_value(fact: DataFrame, output_dir: str) -> DataFrame:
     """Store the fitted ``population``, and store and return everyone's ``lifetime_values``."""
     patterns = lifetime.purchase_patterns(fact)
@@ -79,15 +74,18 @@ def train_lifetime_value(fact: DataFrame, output_dir: str) -> DataFrame:
     return store_all(tables, output_dir)["lifetime_values"]
 
 
-def forecast_revenue(fact: DataFrame, output_dir: str) -> DataFrame:
+def forecast_revenue(
+    fact: DataFrame, output_dir: str, half_life_days: float = forecast.HALF_LIFE_DAYS
+) -> DataFrame:
     """Store the next four weeks' ``forecast`` and a past one's ``test_errors``; return that one."""
-    series = forecast.RevenueSeries(fact)
+    series = forecast.RevenueSeries(fact, half_life_days)
     tested = series.backtest()
     tables = {"test_errors": forecast.errors_by_state(tested), "forecast": series.outlook()}
     store_all(tables, output_dir)
     return tested.drop("repeated_revenue")
 
 
+@scratch_scope()
 def train_offers(fact: DataFrame, items: DataFrame, output_dir: str) -> DataFrame:
     """Learn from all but the last 180 days; store ``model``, ``offers`` and ``test_figures``."""
     rows, snapshot = rfm.with_snapshot(fact.select(PERSON, "order_id", PURCHASED), PURCHASED)
@@ -99,16 +97,12 @@ def train_offers(fact: DataFrame, items: DataFrame, output_dir: str) -> DataFram
     }
     past, later = run_together(fact.sparkSession, periods).values()
 
-    parts = {
-        "bestsellers": lambda: store(offers.bestsellers(past), f"{output_dir}/model/bestsellers"),
-        "neighbours": lambda: store(offers.neighbours(past.own), f"{output_dir}/model/neighbours"),
-    }
-    model = offers.OfferModel(**run_together(fact.sparkSession, parts))
-    baseline = offers.OfferModel(model.bestsellers)
-    offered = store(model.recommend(past), f"{output_dir}/offers")
+    fitted = offers.OfferModel.fit(past)
+    model = offers.OfferModel(**store_all(vars(fitted), f"{output_dir}/model"))
+    offered = store(later.mark(model.recommend(past), "bought_later"), f"{output_dir}/offers")
     lists = {
-        "related products": later.mark(offered, "bought_later"),
-        "bestsellers": later.mark(baseline.recommend(past), "bought_later"),
+        "tastes": offered,
+        "bestsellers": later.mark(model.without_tastes().recommend(past), "bought_later"),
     }
     figures = union_all(
         tested.agg(
@@ -119,14 +113,13 @@ def train_offers(fact: DataFrame, items: DataFrame, output_dir: str) -> DataFram
         for method, tested in lists.items()
     )
     store(figures, f"{output_dir}/test_figures")
-    return lists["related products"]
+    return offered
 
 
 def current_offers(fact: DataFrame, items: DataFrame, model_dir: str) -> DataFrame:
     """Today's offers from a stored model, leaving out everything that people have bought by now."""
     read = fact.sparkSession.read
     model = offers.OfferModel(
-        read.parquet(f"{model_dir}/bestsellers"), read.parquet(f"{model_dir}/neighbours")
+        read.parquet(f"{model_dir}/evidence"), read.parquet(f"{model_dir}/rankings")
     )
-    rows = materialize(fact.select(PERSON, "order_id", PURCHASED))
-    return model.recommend(find_purchases(rows, order_products(items)))
+    return model.recommend(find_purchases(fact, order_products(items)))

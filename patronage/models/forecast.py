@@ -2,25 +2,25 @@
 
 Most states sell too little on a day to show a trend or a weekly rhythm of their own. So the whole
 shop is forecast, from a line through its weekly totals and each weekday's usual share, and that is
-divided among the states by their recent shares. Neither fit is swayed by sale peaks.
+divided among the states by their shares. Both fits use all history, with a weight that halves at a
+fixed interval of age, and neither is swayed by sale peaks.
 """
 
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import PURCHASED, STATE
 from patronage.functions.dates import day_of
 from patronage.functions.labels import state_label
-from patronage.functions.money import ratio, total
+from patronage.functions.money import ratio
 from patronage.plans.fact import dated
 from patronage.sources.scratch import materialize_measuring
 
 HORIZON_DAYS = 28
-TREND_WEEKS = 26
-SHARE_DAYS = 91
+HALF_LIFE_DAYS = 60
 
 # Recent orders are often not delivered yet, so the last days of the fact look too low. A forecast
 # ignores SETTLING_DAYS of them, and the test goes back far enough for its outcome to be complete.
@@ -31,7 +31,8 @@ TEST_DAYS_BACK = 90
 class RevenueSeries:
     """The fact's revenue per state and day, and forecasts from it."""
 
-    def __init__(self, fact: DataFrame):
+    def __init__(self, fact: DataFrame, half_life_days: float = HALF_LIFE_DAYS):
+        self._half_life = half_life_days
         self._daily, span = materialize_measuring(
             dated(fact)
             .groupBy(state_label().alias(STATE), day_of(PURCHASED).alias("order_date"))
@@ -63,15 +64,14 @@ class RevenueSeries:
 
     def forecast(self, origin: date, skip_days: int = 0) -> DataFrame:
         """Four weeks that begin ``skip_days`` after ``origin``, from the purchases up to it."""
-        age = F.datediff(F.lit(origin), "order_date")
-        known = self._daily.where(age >= 0)
-        shop = np.zeros(np.clip((origin - self.first_day).days + 1, 1, 7 * TREND_WEEKS))
-        for days_ago, revenue in known.where(age < len(shop)).groupBy(age).sum("revenue").collect():
+        known = self._daily.withColumn("age", F.datediff(F.lit(origin), "order_date"))
+        known = known.where("age >= 0")
+        shop = np.zeros(max(1, (origin - self.first_day).days + 1))
+        for days_ago, revenue in known.groupBy("age").sum("revenue").collect():
             shop[-1 - days_ago] = revenue
-        ahead = extrapolate(shop, skip_days + HORIZON_DAYS)[skip_days:]
+        ahead = extrapolate(shop, skip_days + HORIZON_DAYS, self._half_life)[skip_days:]
         return (
-            known.groupBy(STATE)
-            .agg(_state_share(age, shop[::-1][:SHARE_DAYS]).alias("share"))
+            _state_shares(known, len(shop), self._half_life)
             .select("*", F.posexplode(F.lit(ahead.tolist())).alias("day", "shop_revenue"))
             .select(
                 STATE,
@@ -81,35 +81,58 @@ class RevenueSeries:
         )
 
 
-def _state_share(age: Column, shop_by_age: np.ndarray) -> Column:
-    """An aggregate for a state's part of recent revenue: halfway from its mean to its median day.
+def _state_shares(daily: DataFrame, days: int, half_life: float) -> DataFrame:
+    """Each state's ``share`` of the revenue: halfway from its mean to its median of all ``days``.
 
     The two agree for a busy state. For a quiet one the mean rests on a few large orders and
     overshoots most days, while the median alone would promise no revenue at all.
     """
-    revenue = F.when(age < len(shop_by_age), F.col("revenue"))
-    mean = ratio(total(revenue), F.lit(float(shop_by_age.sum())))
-    daily = F.collect_list(ratio(revenue, F.get(F.lit(shop_by_age.tolist()), age)))
-    median = F.get(F.sort_array(daily, asc=False), len(shop_by_age) // 2)
-    return (F.greatest(mean, F.lit(0.0)) + F.greatest(median, F.lit(0.0))) / 2
-
-
-def extrapolate(daily: np.ndarray, days: int) -> np.ndarray:
-    """The next ``days`` of a daily series: a Theil-Sen line through its weeks, split by weekday."""
-    weeks = daily[len(daily) % 7 :].clip(0).reshape(-1, 7)
-    totals = weeks.sum(axis=1)
-    if np.count_nonzero(totals) < 4:
-        return np.full(days, max(daily.mean(), 0.0))
-    earlier, later = np.triu_indices(len(totals), 1)
-    slope = np.median((totals[later] - totals[earlier]) / (later - earlier))
-    carried_forward = totals + slope * np.arange(len(totals), 0, -1)
-    next_week = np.median(carried_forward)
+    weight = F.pow(0.5, F.col("age") / half_life)
+    half_of_all = float((0.5 ** (np.arange(days) / half_life)).sum() / 2)
+    best_first = Window.partitionBy(STATE).orderBy(F.desc("share"), "age")
+    states = (
+        daily.withColumn("shop", F.sum("revenue").over(Window.partitionBy("age")))
+        .withColumn("share", ratio("revenue", "shop"))
+        .withColumn("is_below_median", F.sum(weight).over(best_first) > half_of_all)
+        .groupBy(STATE)
+        .agg(
+            F.sum(weight * F.col("revenue")).alias("weighted"),
+            F.max(F.when(F.col("is_below_median"), F.col("share"))).alias("median"),
+        )
+    )
+    states, found = materialize_measuring(states, shop=F.sum("weighted"))
+    mean = ratio("weighted", F.lit(found["shop"]))
+    share = (F.greatest(mean, F.lit(0.0)) + F.greatest("median", F.lit(0.0))) / 2
+    return states.select(STATE, share.alias("share"))
+
+
+def extrapolate(daily: np.ndarray, days: int, half_life: float = HALF_LIFE_DAYS) -> np.ndarray:
+    """The next ``days`` of a daily series: a weighted median line through its weeks, by weekday."""
+    weeks = np.append([np.nan] * (-len(daily) % 7), daily.clip(0)).reshape(-1, 7)
+    totals = 7 * np.nanmean(weeks, axis=1)
+    weeks_ago = np.arange(len(weeks), 0, -1)
+    covered = np.isfinite(weeks).mean(axis=1)
+    weights = covered * 0.5 ** (7 * weeks_ago / half_life)
+
+    # Weeks are paired at distances of 1, 2, 4 and so on. One more vote, for no trend, decides
+    # while there are only a few of them.
+    lags = 2 ** np.arange((len(weeks) - 1).bit_length())
+    slopes = [[0.0], *((totals[lag:] - totals[:-lag]) / lag for lag in lags)]
+    votes = [[4.0], *(lag * weights[lag:] * weights[:-lag] for lag in lags)]
+    slope = _weighted_quantile(np.concatenate(slopes), np.concatenate(votes), 0.5)
+    carried_forward = totals + slope * weeks_ago
+    next_week = _weighted_quantile(carried_forward, weights, 0.5)
 
     # A sale would distort its weekday's share, so the weeks furthest above the line are left out.
-    ordinary = weeks[np.argsort(carried_forward)[: len(totals) * 3 // 4]]
-    rhythm = ordinary.sum(axis=0) / ordinary.sum() if ordinary.any() else np.full(7, 1 / 7)
+    highest_ordinary = _weighted_quantile(carried_forward, weights, 0.75)
+    ordinary = (covered == 1) & (carried_forward <= highest_ordinary)
+    rhythm = weights[ordinary] @ weeks[ordinary] + np.finfo(float).tiny
     week, weekday = np.divmod(np.arange(days), 7)
-    return (next_week + slope * week).clip(0) * rhythm[weekday]
+    return (next_week + slope * week).clip(0) * (rhythm / rhythm.sum())[weekday]
+
+
+def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
+    return np.quantile(values, share, weights=weights, method="inverted_cdf")
 
 
 def errors_by_state(backtest: DataFrame) -> DataFrame:

@@ -93,28 +93,54 @@ def lifetime_values(
     ``discounted_purchases`` counts their future purchase days at today's worth, and
     ``purchase_value`` is what they are expected to spend on each.
     """
-    if_alive = _discounted_purchases(daily_discount=log(1 + yearly_discount) / 365)
-    purchase_days = F.col("repeats") + 1
-    usual_value = patterns.agg(F.avg(F.col("spend") / purchase_days)).first()[0] or 0.0
-    blended_spend = F.col("spend") + PURCHASE_VALUE_PRIOR * usual_value
-    value = blended_spend / (purchase_days + PURCHASE_VALUE_PRIOR)
-    alive = F.exp(-_log1p_exp(_log_odds_gone()))
+    discount = log(1 + yearly_discount) / 365
+    if_alive = _expectation(lambda rate, chance: rate / (rate * chance + discount))
     return (
-        patterns.withColumns(dict(zip(Population._fields, map(F.lit, population))))
-        # Having stayed after every purchase, a customer's chance of leaving follows Beta(a, stays).
-        .withColumn("stays", F.col("b") + purchase_days)
+        with_population(patterns, population)
         .select(
             PERSON,
-            purchase_days.alias("purchase_days"),
+            (F.col("repeats") + 1).alias("purchase_days"),
             (F.col("age") - F.col("last")).alias("silent_days"),
-            alive.alias("alive_probability"),
-            (alive * if_alive).alias("discounted_purchases"),
-            F.greatest(value, F.lit(0.0)).alias("purchase_value"),
+            F.col("alive").alias("alive_probability"),
+            (F.col("alive") * if_alive).alias("discounted_purchases"),
+            purchase_value(usual_purchase_value(patterns)).alias("purchase_value"),
         )
         .withColumn("lifetime_value", F.col("discounted_purchases") * F.col("purchase_value"))
     )
 
 
+def with_population(patterns: DataFrame, population: Population) -> DataFrame:
+    """Add the parameters, and each person's chance of being ``alive``, for the forecasts below."""
+    return (
+        patterns.withColumns(dict(zip(Population._fields, map(F.lit, population))))
+        # Having stayed after every purchase, a customer's chance of leaving follows Beta(a, stays).
+        .withColumn("stays", F.expr("b + repeats + 1"))
+        .withColumn("alive", F.exp(-_log1p_exp(_log_odds_gone())))
+    )
+
+
+def chance_to_buy_within(days: int) -> Column:
+    """The chance of at least one purchase in the coming ``days``."""
+    return -F.col("alive") * F.expr(f"expm1(-(r + repeats) * log1p({days} / (alpha + age)))")
+
+
+def purchases_within(days: int) -> Column:
+    """The expected number of purchase days among the coming ``days``."""
+    if_alive = _expectation(lambda rate, chance: -F.expm1(-rate * chance * days) / chance)
+    return F.col("alive") * if_alive
+
+
+def usual_purchase_value(patterns: DataFrame) -> float:
+    """What the average person spends on a purchase day."""
+    return patterns.agg(F.avg(F.expr("spend / (repeats + 1)"))).first()[0] or 0.0
+
+
+def purchase_value(usual_value: float) -> Column:
+    """What a person is expected to spend on a purchase day."""
+    blended_spend = F.col("spend") + PURCHASE_VALUE_PRIOR * usual_value
+    return F.greatest(blended_spend / (F.col("repeats") + 1 + PURCHASE_VALUE_PRIOR), F.lit(0.0))
+
+
 def _log_odds_gone() -> Column:
     """The log odds that someone left after their last purchase, against merely being quiet."""
     return F.expr("ln(a / (b + repeats)) + (r + repeats) * ln((alpha + age) / (alpha + last))")
@@ -134,12 +160,12 @@ def _count_terms(population: Population, people_by_repeats: Mapping[int, int]) -
     )
 
 
-def _discounted_purchases(daily_discount: float) -> Column:
+def _expectation(purchases_at: Callable[[Column, Column], Column]) -> Column:
     """What someone who is still a customer will buy, averaged over what their history leaves open.
 
-    At rate x and chance p that is x / (x * p + discount). It changes gently with x, for which two
-    points with the right first three moments suffice. But it soars as p nears 0, so the chance is
-    integrated on a grid of its log odds.
+    ``purchases_at`` gives that for a rate and a chance of leaving. It changes gently with the rate,
+    for which two points with the right first three moments suffice. But it soars as the chance
+    nears 0, so that is integrated on a grid of its log odds.
     """
     shape = F.col("r") + F.col("repeats")
     root = F.sqrt(shape + 1)
@@ -157,7 +183,7 @@ def _discounted_purchases(daily_discount: float) -> Column:
             F.col("a") * shift
             - F.expr("a + stays") * F.log1p(F.expr("a / (a + stays)") * F.expm1(shift))
         )
-        purchases = sum(share * rate / (rate * chance + daily_discount) for rate, share in rates)
+        purchases = sum(share * purchases_at(rate, chance) for rate, share in rates)
         return F.array(sums[0] + weight * purchases, sums[1] + weight)
 
     steps = F.sequence(F.lit(-_GRID_STEPS), F.lit(_GRID_STEPS))

@@ -1,114 +1,131 @@
-"""Products to offer each person: those that others bought close to what they own, then bestsellers.
+"""Products to offer each person: the bestsellers among people of the same taste.
 
-Two products are related when people first bought them within a few products of each other. Such a
-sliding window yields a fixed number of pairs per purchase, where pairing a whole history would be
-quadratic for a shared account.
+Tastes are the classes of a mixture model, learned by alternating two steps: count each product's
+buyers of each taste, then give everyone the taste under which all their products are likeliest.
+Every purchase counts and none is paired with another, so the work is linear even for a shared
+account. Evidence is summed in whole numbers, which makes the result independent of partitioning.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
-from patronage.operators.frames import union_all
+from patronage.functions.money import total
 from patronage.operators.ranking import running_totals, top_per_group
 from patronage.operators.skew import spread_join
 from patronage.plans.purchases import NO_CROWD, Purchases
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize, materialize_measuring
 
 OFFERS = 10
-WINDOW = 4
-NEIGHBOURS = 20
-# Pairs added to each product's total, which weakens the evidence of rarely bought products.
-SHRINKAGE = 80
-# Longer histories are dealt at random into parts of about this many products.
-PART_SIZE = 1_000
-# Scores are whole billionths, whose sums do not depend on the order of the rows.
-_UNIT = 10**9
-
-
-def bestsellers(purchases: Purchases) -> DataFrame:
-    """Every product with its ``place`` by distinct buyers, and its share of them as a ``score``."""
-    sums = {"place": F.lit(1), "sold": F.col("buyers")}
-    order = [F.desc("buyers"), "product_id"]
-    ranked = running_totals(materialize(purchases.buyers()), [], order, sums)
-    score = f"bigint(buyers / sold_total * {_UNIT}) AS score"
-    return ranked.selectExpr("product_id", "place", score)
-
-
-def neighbours(owned: DataFrame) -> DataFrame:
-    """Each product's most related ones, with the ``score`` that owning it gives them."""
-    parts = owned.groupBy(PERSON).agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
-    history = Window.partitionBy(PERSON, F.pmod(F.xxhash64("product_id"), "parts")).orderBy(
-        "first_bought", F.xxhash64(PERSON, "product_id")
-    )
-    following = F.array(*(F.lead("product_id", step + 1).over(history) for step in range(WINDOW)))
-    pairs = materialize(
-        spread_join(owned, parts, PERSON, spread_by="product_id")
-        .withColumn("following", following)
-        .select("product_id", F.explode("following").alias("other"))
-        .dropna()
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, neighbour)")
-        .groupBy("product_id", "neighbour")
-        .count()
-    )
-    all_pairs = pairs.groupBy("product_id").agg((F.sum("count") + SHRINKAGE).alias("all_pairs"))
-    return (
-        top_per_group(pairs, ["product_id"], [F.desc("count"), "neighbour"], NEIGHBOURS, "place")
-        .join(all_pairs, "product_id")
-        .selectExpr("product_id", "neighbour", f"bigint(count / all_pairs * {_UNIT}) AS score")
-    )
+# Everyone together. It is the taste of those whose products fit no other one better.
+GENERAL_TASTE = 0
+
+# Log-likelihoods are counted in millionths.
+_UNIT = 10**6
+# Long lists of places are made in steps, so that no array holds more than this many.
+_STEP = 1_000
 
 
 @dataclass(frozen=True)
 class OfferModel:
-    """The tables of ``bestsellers`` and ``neighbours``. Without the latter, popularity decides."""
+    """Each product's ``evidence`` for every taste but the general one, and each taste's ranking.
 
-    bestsellers: DataFrame
-    neighbours: DataFrame | None = None
+    ``rankings`` has ``taste``, ``place`` and ``product_id``, and lists all products for each taste.
+    """
 
-    def recommend(self, purchases: Purchases, offers: int = OFFERS) -> DataFrame:
-        """For everyone with a purchase, the best products that they lack, ranked from 1."""
-        own = purchases.own
-        candidates = [self._first_bestsellers(purchases, offers), own.withColumn("owned", F.lit(1))]
-        if self.neighbours is not None:
-            related = spread_join(own, self.neighbours, "product_id", spread_by=PERSON)
-            suggested = related.selectExpr(PERSON, "neighbour AS product_id", "score")
-            candidates.append(purchases.mark_shared(suggested).where("NOT is_shared"))
-        lacking = (
-            union_all(candidates)
-            .groupBy(PERSON, "product_id")
-            .agg(*(F.sum(name).alias(name) for name in ("score", "place", "owned")))
-            .where("owned IS NULL")
+    evidence: DataFrame
+    rankings: DataFrame
+
+    @classmethod
+    def fit(
+        cls, purchases: Purchases, tastes: int = 32, passes: int = 3, prior: float = 100.0
+    ) -> "OfferModel":
+        """Learn tastes, starting from the buyers of each of the bestsellers.
+
+        Every taste is blended with ``prior`` purchases of the general one, which keeps a small
+        class from ruling out products that it has merely not bought yet.
+        """
+        numbers = range(1, tastes + 1)
+        overall = materialize(purchases.buyers().withColumn("taste", F.lit(GENERAL_TASTE)))
+        seeds = overall.orderBy(F.desc("buyers"), "product_id").select("product_id").take(tastes)
+        # A buyer of several starts with the rarest of them.
+        seed = F.array_position(F.lit([each for (each,) in seeds] or [""]), F.col("product_id"))
+        evidence = overall.where(seed > 0).select(
+            "product_id", *(F.when(seed == n, n).alias(f"evidence_{n}") for n in numbers)
         )
-        best_first = [F.desc("score"), F.asc_nulls_last("place"), "product_id"]
-        ranked = top_per_group(lacking, [PERSON], best_first, offers, "offer_rank")
-        return ranked.select(PERSON, "offer_rank", "product_id")
+        for _ in range(passes):
+            people = _with_taste(purchases, evidence).select(PERSON, "taste")
+            shares = _shares(overall.unionByName(purchases.buyers(people)), tastes, prior)
+            evidence = shares.selectExpr(
+                "product_id",
+                *(f"bigint(ln(share[{n}] / share[0]) * {_UNIT}) AS evidence_{n}" for n in numbers),
+            )
+        by_taste = shares.select("product_id", F.posexplode("share").alias("taste", "share"))
+        best_first = [F.desc("share"), "product_id"]
+        ranked = running_totals(by_taste, ["taste"], best_first, {"place": F.lit(1)})
+        return cls(evidence, ranked.select("taste", "place", "product_id"))
+
+    def without_tastes(self) -> "OfferModel":
+        """The model that offers everyone the overall bestsellers."""
+        return OfferModel(self.evidence.select("product_id"), self.rankings)
 
-    def _first_bestsellers(self, purchases: Purchases, offers: int) -> DataFrame:
-        """Enough bestsellers to fill everyone's list, unless the whole range is exhausted.
+    def recommend(self, purchases: Purchases, offers: int = OFFERS) -> DataFrame:
+        """For everyone with a purchase, the best products that they lack, ranked from 1.
 
         Someone with n products of their own lacks at least ``offers`` of the first n + ``offers``
-        that their crowd has not bought.
+        that their crowd has not bought, so no ranking is read further than that.
         """
-        stocked = F.broadcast(purchases.shared.select("crowd").distinct())
-        places = (
-            union_all([purchases.own, purchases.members.join(stocked, "crowd")])
-            .groupBy(PERSON)
-            .agg(F.max("crowd").alias("crowd"), (F.count("product_id") + offers).alias("depth"))
-            .fillna(NO_CROWD, ["crowd"])
-            .selectExpr("*", f"explode(sequence(1, depth, {PART_SIZE})) AS start")
-            .withColumn("end", F.least("depth", F.col("start") + PART_SIZE - 1))
-            .select(PERSON, "crowd", F.explode(F.sequence("start", "end")).alias("place"))
+        people = materialize(_with_taste(purchases, self.evidence))
+        rankings = self.rankings.withColumn("crowd", F.lit(NO_CROWD))
+        if purchases.shared is not None:
+            rankings = rankings.unionByName(self._unbought(people, purchases.shared, offers))
+        places = _with_places(people, F.col("own") + offers)
+        listed = spread_join(places, rankings, ["crowd", "taste", "place"], spread_by=PERSON)
+        lacking = listed.join(purchases.own, [PERSON, "product_id"], "left_anti")
+        ranked = top_per_group(lacking, [PERSON], ["place"], offers, "offer_rank")
+        return ranked.select(PERSON, "offer_rank", "product_id")
+
+    def _unbought(self, people: DataFrame, shared: DataFrame, offers: int) -> DataFrame:
+        """For each crowd and its members' tastes, the top of the ranking without its products."""
+        needs = people.groupBy("crowd", "taste").agg(F.max("own").alias("own"))
+        sized = needs.join(shared.groupBy("crowd").count(), "crowd")
+        places = _with_places(sized, F.col("count") + F.col("own") + offers)
+        closed_up = F.row_number().over(Window.partitionBy("crowd", "taste").orderBy("place"))
+        return (
+            spread_join(places, self.rankings, ["taste", "place"], spread_by="crowd")
+            .join(shared, ["crowd", "product_id"], "left_anti")
+            .select("crowd", "taste", closed_up.alias("place"), "product_id")
         )
-        ranking = self.bestsellers.withColumn("crowd", F.lit(NO_CROWD))
-        if purchases.crowds:
-            unbought = (
-                self.bestsellers.withColumnRenamed("place", "overall")
-                .withColumn("crowd", F.explode(F.lit(list(purchases.crowds))))
-                .join(purchases.shared, ["crowd", "product_id"], "left_anti")
-            )
-            closed_up = running_totals(unbought, ["crowd"], ["overall"], {"place": F.lit(1)})
-            ranking = ranking.unionByName(closed_up.select(ranking.columns))
-        return spread_join(places, ranking, ["crowd", "place"], spread_by=PERSON)
+
+
+def _with_taste(purchases: Purchases, evidence: DataFrame) -> DataFrame:
+    """Everyone's ``crowd``, number of ``own`` products and best supported ``taste``."""
+    figures = evidence.drop("product_id").columns
+    support = F.array(F.lit(0).cast("bigint"), *figures)
+    taste = (F.array_position(support, F.array_max(support)) - 1).cast("int")
+    people = purchases.sum_per_person(evidence, figures)
+    return people.select(PERSON, "crowd", "own", taste.alias("taste"))
+
+
+def _shares(buyers: DataFrame, tastes: int, prior: float) -> DataFrame:
+    """Each product's smoothed ``share`` of the purchases of every taste, as an array."""
+    names = [f"buyers_{number}" for number in range(tastes + 1)]
+    per_taste = [
+        total(F.when(F.col("taste") == number, F.col("buyers"))).alias(name)
+        for number, name in enumerate(names)
+    ]
+    counts, totals = materialize_measuring(
+        buyers.groupBy("product_id").agg(*per_taste), **{name: total(name) for name in names}
+    )
+    general = f"double({names[GENERAL_TASTE]}) / {max(1, totals[names[GENERAL_TASTE]])}"
+    shares = [f"({name} + {prior} * {general}) / {totals[name] + prior}" for name in names]
+    return counts.selectExpr("product_id", f"array({', '.join(shares)}) AS share")
+
+
+def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
+    """Repeat each row for every ``place`` from 1 to its ``depth``."""
+    stepped = rows.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STEP))))
+    places = F.sequence("start", F.least(depth, F.col("start") + _STEP - 1))
+    return stepped.select(*rows.columns, F.explode(places).alias("place"))

@@ -1,20 +1,19 @@
 """What each person will do in the next 180 days: whether they stop buying, and what they spend.
 
-A person is described as they stood at three cutoffs, 360, 180 and 0 days before the snapshot.
-Models learn from the first and what followed it, are tested on the second, and score the third.
-Nothing purchased at or after the test cutoff reaches a model or its test predictions.
+Both follow from the model of ``lifetime``, which is fitted to the timing of purchases and needs no
+labelled outcomes. So it works the same for a shop with three months of orders as with ten years.
+It is fitted and tested as of 180 days before the snapshot: nothing purchased from then on reaches
+the model or its test predictions.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
-from patronage.functions.dates import days, elapsed_days
+from patronage.functions.dates import day_of, days, elapsed_days
 from patronage.functions.money import total
+from patronage.models import lifetime
 from patronage.plans import rfm
 from patronage.plans.fact import identified
 from patronage.sources.scratch import materialize
@@ -22,25 +21,14 @@ from patronage.sources.scratch import materialize
 HORIZON_DAYS = 180
 
 # How many horizons before the snapshot each view of the people is taken.
-CUTOFFS = {"train": 2, "test": 1, "current": 0}
-
-# With fewer people than this to learn from, or only one outcome, everyone gets the average.
-MIN_TRAINING_PEOPLE = 20
-# A person's order value is blended with that of this many average orders.
-ORDER_VALUE_PRIOR = 3
-
-# Orders per horizon while the person was buying. The added days keep one order from looking fast.
-_PACE = f"past_orders * {HORIZON_DAYS} / (tenure - past_recency + 90)"
-_FEATURES = {
-    "log_recency": "log1p(past_recency)",
-    "log_orders": "log1p(past_orders)",
-    "log_recent_orders": "log1p(recent_orders)",
-    "log_missed_orders": f"log1p({_PACE} * past_recency / {HORIZON_DAYS})",
-}
+CUTOFFS = {"test": 1, "current": 0}
 
 
 def histories(fact: DataFrame) -> dict[str, DataFrame]:
-    """For each of ``CUTOFFS``, the people who bought before it, their past and what followed."""
+    """For each of ``CUTOFFS``, the people who bought before it, their past and what followed.
+
+    The past includes the columns of ``lifetime.purchase_patterns``.
+    """
     rows, snapshot = rfm.with_snapshot(fact.select(PERSON, PURCHASED, "payment_value"), PURCHASED)
     views = [
         _view(snapshot - days(back * HORIZON_DAYS)).alias(name) for name, back in CUTOFFS.items()
@@ -52,57 +40,30 @@ def histories(fact: DataFrame) -> dict[str, DataFrame]:
 def _view(cutoff: Column) -> Column:
     time, amount = F.col(PURCHASED), F.col("payment_value")
     past = time < cutoff
-    ahead = ~past & (time < cutoff + days(HORIZON_DAYS))
+    first_day, latest = F.min(day_of(PURCHASED)), F.max(F.when(past, time))
     return F.struct(
         F.count_if(past).alias("past_orders"),
         total(F.when(past, amount)).alias("past_spend"),
-        elapsed_days(F.max(F.when(past, time)), cutoff).alias("past_recency"),
-        elapsed_days(F.min(time), cutoff).alias("tenure"),
-        F.count_if(past & (time >= cutoff - days(HORIZON_DAYS))).alias("recent_orders"),
-        F.count_if(ahead).alias("actual_orders"),
-        total(F.when(ahead, amount)).alias("actual_spend"),
-        (F.count_if(ahead) == 0).alias("churned"),
+        elapsed_days(latest, cutoff).alias("past_recency"),
+        (F.count_distinct(F.when(past, day_of(PURCHASED))) - 1).alias("repeats"),
+        F.datediff(latest.cast("date"), first_day).alias("last"),
+        F.datediff(cutoff.cast("date"), first_day).alias("age"),
+        total(F.when(past, amount)).cast("double").alias("spend"),
+        total(F.when(~past, amount)).alias("actual_spend"),
+        (F.count_if(~past) == 0).alias("churned"),
     )
 
 
-def fit_churn(train: DataFrame) -> PipelineModel:
-    """A logistic model that adds ``churn_probability``, the chance of no order in the horizon."""
-    labelled = train.withColumn("label", F.col("churned").cast("double"))
-    stages = _regression(labelled, "binomial", "churn_probability", without_data=0.5)
-    return Pipeline(stages=stages).fit(labelled)
-
-
-def fit_spend(train: DataFrame) -> PipelineModel:
-    """A model that adds ``predicted_spend``: expected orders times expected order value.
-
-    The Poisson regression predicts orders relative to each person's own past pace, so a reseller
-    with a million orders weighs no more in the fit than anyone else.
-    """
-    labelled = train.withColumn("label", F.expr(f"actual_orders / ({_PACE})"))
-    usual_value = train.agg(F.avg(F.expr("double(past_spend) / past_orders"))).first()[0]
-    weight = 0 if usual_value is None else ORDER_VALUE_PRIOR
-    order_value = f"(double(past_spend) + {weight * (usual_value or 0)}) / (past_orders + {weight})"
-    spend = _adding(predicted_spend=f"kept_pace * {_PACE} * greatest({order_value}, 0)")
-    stages = _regression(labelled, "poisson", "kept_pace", without_data=1.0)
-    return Pipeline(stages=[*stages, spend]).fit(labelled)
-
-
-def _regression(labelled: DataFrame, family: str, output: str, without_data: float) -> list:
-    """The stages that predict the column ``label`` as ``output``."""
-    people, mean, spread = labelled.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if people < MIN_TRAINING_PEOPLE or not spread:
-        return [_adding(**{output: f"double({without_data if mean is None else mean})"})]
-    return [
-        _adding(**_FEATURES),
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        GeneralizedLinearRegression(family=family, predictionCol=output, regParam=0.01, tol=1e-3),
-    ]
-
-
-def _adding(**columns: str) -> SQLTransformer:
-    """A stage that adds SQL expressions, so that a stored model carries its own features."""
-    added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+def with_predictions(
+    people: DataFrame, population: lifetime.Population, usual_value: float
+) -> DataFrame:
+    """Add ``churn_probability``, the chance of no order in the horizon, and ``predicted_spend``."""
+    spend = lifetime.purchases_within(HORIZON_DAYS) * lifetime.purchase_value(usual_value)
+    return lifetime.with_population(people, population).select(
+        *people.columns,
+        (1 - lifetime.chance_to_buy_within(HORIZON_DAYS)).alias("churn_probability"),
+        spend.alias("predicted_spend"),
+    )
 
 
 def churn_figures(tested: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cheap answers with a known error, from mergeable sketches of bounded size."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from patronage.columns import PERSON, PURCHASED, STATE
 from patronage.functions.dates import month_of
 from patronage.functions.labels import state_label
 from patronage.functions.money import total
-from patronage.operators.frames import constant_table, union_all
+from patronage.operators.frames import union_all
 from patronage.operators.quantiles import approximate_quantiles
+from patronage.operators.ranking import top_per_group
 from patronage.plans.cleaning import customer_rows
 from patronage.plans.fact import dated, identified
 from patronage.sources.feeds import ITEMS, ORDERS
@@ -23,13 +24,6 @@ SKETCH_BITS = 14
 ORDER_VALUE_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
 
 DOMINANT_KEYS = 10
-# With this many counters a frequent-items sketch is off by at most 0.03% of the rows.
-TRACKED_KEYS = 10_000
-# The sketches of all tasks are merged in this many groups first, rather than all in one task.
-MERGE_GROUPS = 256
-_FREQUENT_SCHEMA = (
-    "source_column string, key_rank int, key_value string, approx_rows bigint, total_rows bigint"
-)
 
 
 def order_value_percentiles(fact: DataFrame) -> DataFrame:
@@ -98,40 +92,21 @@ def dominant_keys(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
 
 
 def most_frequent(sources: Mapping[str, DataFrame], limit: int = DOMINANT_KEYS) -> DataFrame:
-    """The most frequent non-null values of each one-column source, without shuffling the values.
+    """The most frequent non-null values of each one-column source, ties to the lesser value.
 
-    A sketch names only values that stand out from its error. If a source has too few of those,
-    all its other values are about equally rare, and the first ones found complete its list.
+    A frequent-items sketch cannot rank values that are rarer than its error, which most of a top
+    ten usually are. So these are plain counts: each task adds up its own rows before the shuffle,
+    and passes on only its best ``limit`` after it.
     """
-    keys = {name: source.toDF("key_value").dropna() for name, source in sources.items()}
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {limit})"
-    summaries = (
-        union_all(rows.withColumn("source", F.lit(name)) for name, rows in keys.items())
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("source", "merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS})").alias("sketch"),
-        )
-        .groupBy("source")
-        .agg(F.sum("rows"), F.expr(merged))
+    keys = union_all(
+        source.toDF("key_value").dropna().withColumn("source_column", F.lit(name))
+        for name, source in sources.items()
+    )
+    counts = keys.groupBy("source_column", "key_value").agg(F.count("*").alias("approx_rows"))
+    totals = counts.groupBy("source_column").agg(F.sum("approx_rows").alias("total_rows"))
+    most_first = [F.desc("approx_rows"), "key_value"]
+    return (
+        top_per_group(counts, ["source_column"], most_first, limit, "key_rank")
+        .join(totals, "source_column")
+        .select("source_column", "key_rank", "key_value", "approx_rows", "total_rows")
     )
-    lists = []
-    for source, total_rows, named in summaries.collect():
-        counts = dict(named)
-        if sum(counts.values()) < total_rows:
-            counts |= dict.fromkeys(_other_values(keys[source], counts, limit - len(counts)), 1)
-        ranked = sorted(counts, key=lambda value: (-counts[value], value))
-        lists += [(source, n, key, counts[key], total_rows) for n, key in enumerate(ranked, 1)]
-    return constant_table(summaries.sparkSession, lists, _FREQUENT_SCHEMA)
-
-
-def _other_values(keys: DataFrame, known: Collection[str], wanted: int) -> list[str]:
-    """Up to ``wanted`` different values that are not ``known``, reading as few rows as it takes."""
-    found: list[str] = []
-    while len(found) < wanted:
-        rows = keys.where(~F.col("key_value").isin(*known, *found)).take(wanted - len(found))
-        if not rows:
-            break
-        found += sorted({value for (value,) in rows})
-    return found

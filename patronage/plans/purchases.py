@@ -3,76 +3,85 @@
 Nearly every order has one buyer, so joining orders to their lines is linear. But a placeholder id
 can collect the order rows of a million people and a million lines, and each of those people then
 counts as a buyer of each of those products. Such crowded orders are not multiplied out. People who
-are in the same crowded orders form a *crowd*, and its products are listed once for all of them.
+are in exactly the same ones form a *crowd*, and its products are listed once for all of them.
+Which orders are treated so changes the amount of work, and never a result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, PURCHASED
+from patronage.columns import PERSON
+from patronage.operators.frames import union_all
+from patronage.operators.sets import set_signature
 from patronage.operators.skew import spread_join
 from patronage.plans.fact import identified
 from patronage.sources.feeds import ITEMS
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize, materialize_measuring
 
-# An order is crowded from about this many rows on, judged from a sample. Only the largest few are
-# treated so, as k of them can form 2^k crowds; the others are joined like any order.
-CROWDED_ROWS = 500
-SAMPLE_FRACTION = 0.01
-MAX_CROWDED_ORDERS = 6
+# An order is crowded if it has more than this many people and more than this many products.
+CROWDED_FROM = 16
 
-NO_CROWD = 0
+NO_CROWD = ""
 
 
 @dataclass(frozen=True)
 class Purchases:
     """A person bought the products of their crowd, and their ``own`` ones besides.
 
-    ``own`` has person, ``product_id`` and ``first_bought``. ``members`` has person and ``crowd``,
-    ``shared`` has ``crowd`` and ``product_id``, and ``crowds`` lists those that occur.
+    ``own`` has person and ``product_id``. If there are crowds, ``members`` has person and
+    ``crowd``, and ``shared`` has ``crowd`` and ``product_id``.
     """
 
     own: DataFrame
-    members: DataFrame
-    shared: DataFrame
-    crowds: tuple[int, ...] = ()
+    members: DataFrame | None = None
+    shared: DataFrame | None = None
 
     def buyers(self, groups: DataFrame | None = None) -> DataFrame:
         """Each product's distinct ``buyers``, split by the other columns of a table of people."""
-        own, members, by = self.own, self.members, []
+        own, by = self.own, []
         if groups is not None:
             by = groups.drop(PERSON).columns
             own = spread_join(own, groups, PERSON, spread_by="product_id")
-            members = members.join(groups, PERSON)
-        sizes = members.groupBy(*by, "crowd").count()
-        in_crowds = spread_join(self.shared, sizes, "crowd", spread_by="product_id").drop("crowd")
+        counts = [own.withColumn("count", F.lit(1))]
+        if self.members is not None:
+            members = self.members if groups is None else self.members.join(groups, PERSON)
+            sizes = members.groupBy(*by, "crowd").count()
+            counts.append(spread_join(self.shared, sizes, "crowd", spread_by="product_id"))
+        return union_all(counts).groupBy(*by, "product_id").agg(F.sum("count").alias("buyers"))
+
+    def sum_per_person(self, products: DataFrame, figures: Sequence[str]) -> DataFrame:
+        """Everyone's ``crowd``, number of ``own`` products, and sums over all that they bought."""
+        sums = [F.sum(name).alias(name) for name in figures]
+        own = spread_join(self.own, products, "product_id", "left", spread_by=PERSON)
+        parts = [own.withColumn("crowd", F.lit(NO_CROWD))]
+        if self.members is not None:
+            shared = spread_join(self.shared, products, "product_id", "left", spread_by="crowd")
+            per_crowd = shared.groupBy("crowd").agg(F.count("*"), *sums)
+            parts.append(spread_join(self.members, per_crowd, "crowd", spread_by=PERSON))
+        about = [F.max("crowd").alias("crowd"), F.count("product_id").alias("own")]
+        return union_all(parts).groupBy(PERSON).agg(*about, *sums)
+
+    def mark(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name`` to rows of person and product: whether they bought it."""
+        own = self.own.withColumn("is_own", F.lit(True))
         return (
-            own.select(*by, "product_id", F.lit(1).alias("count"))
-            .unionByName(in_crowds)
-            .groupBy(*by, "product_id")
-            .agg(F.sum("count").alias("buyers"))
+            self._mark_shared(pairs)
+            .join(own, [PERSON, "product_id"], "left")
+            .select(*pairs.columns, F.expr("is_shared OR is_own IS NOT NULL").alias(name))
         )
 
-    def mark_shared(self, pairs: DataFrame) -> DataFrame:
+    def _mark_shared(self, pairs: DataFrame) -> DataFrame:
         """Add ``is_shared`` to rows of person and product: whether their crowd bought it."""
-        if not self.crowds:
+        if self.members is None:
             return pairs.withColumn("is_shared", F.lit(False))
         placed = spread_join(pairs, self.members, PERSON, "left", spread_by="product_id")
         shared = self.shared.withColumn("found", F.lit(True))
         marked = spread_join(placed, shared, ["crowd", "product_id"], "left", spread_by=PERSON)
         return marked.select(*pairs.columns, F.col("found").isNotNull().alias("is_shared"))
 
-    def mark(self, pairs: DataFrame, name: str) -> DataFrame:
-        """Add the column ``name`` to rows of person and product: whether they bought it."""
-        own = self.own.select(PERSON, "product_id", F.lit(True).alias("is_own"))
-        return (
-            self.mark_shared(pairs)
-            .join(own, [PERSON, "product_id"], "left")
-            .select(*pairs.columns, F.expr("is_shared OR is_own IS NOT NULL").alias(name))
-        )
-
 
 def order_products(items: DataFrame) -> DataFrame:
     """The distinct products of each order, materialised."""
@@ -80,49 +89,28 @@ def order_products(items: DataFrame) -> DataFrame:
 
 
 def find_purchases(fact: DataFrame, products: DataFrame) -> Purchases:
-    """The purchases in stored ``fact`` rows, given the ``order_products``."""
-    rows = identified(fact)
-    crowded = _crowded_orders(rows)
-    orders = (
-        rows.where(~F.col("order_id").isin(*crowded))
-        .groupBy(PERSON, "order_id")
-        .agg(F.min(PURCHASED).alias("first_bought"))
-    )
-    own = materialize(
-        spread_join(products, orders, "order_id", spread_by="product_id")
-        .groupBy(PERSON, "product_id")
-        .agg(F.min("first_bought").alias("first_bought"))
+    """The purchases in ``fact`` rows, given the ``order_products``."""
+    orders = materialize(identified(fact).select(PERSON, "order_id").distinct())
+    large = [
+        rows.groupBy("order_id").count().where(F.col("count") > CROWDED_FROM).drop("count")
+        for rows in (orders, products)
+    ]
+    crowded, found = materialize_measuring(large[0].join(large[1], "order_id"), any=F.count("*"))
+    if not found["any"]:
+        return Purchases(_products_of(orders, PERSON, products))
+
+    ordinary, in_crowds = (
+        spread_join(orders, crowded, "order_id", how, spread_by=PERSON)
+        for how in ("left_anti", "left_semi")
     )
+    members = materialize(in_crowds.groupBy(PERSON).agg(set_signature("order_id").alias("crowd")))
+    one_of_each = members.groupBy("crowd").agg(F.min(PERSON).alias(PERSON))
+    shared = _products_of(in_crowds.join(one_of_each, PERSON), "crowd", products)
+    overlapping = Purchases(_products_of(ordinary, PERSON, products), members, shared)
+    besides = overlapping._mark_shared(overlapping.own).where("NOT is_shared").drop("is_shared")
+    return replace(overlapping, own=materialize(besides))
 
-    def masks(table: DataFrame, key: str) -> DataFrame:
-        """For each key in a crowded order, a ``mask`` with one bit for each such order it is in."""
-        bits = [F.when(F.col("order_id") == order, 1 << i) for i, order in enumerate(crowded)]
-        involved = table.where(F.col("order_id").isin(*crowded))
-        return involved.groupBy(key).agg(F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask"))
-
-    members, crowds = masks(rows, PERSON).withColumnRenamed("mask", "crowd"), []
-    if crowded:
-        members = materialize(members)
-        crowds = [crowd for (crowd,) in members.select("crowd").distinct().collect()]
-    shared = (
-        masks(products, "product_id")
-        .withColumn("crowd", F.explode(F.lit(crowds).cast("array<int>")))
-        .where("crowd & mask != 0")
-        .select("crowd", "product_id")
-    )
-    if not crowds:
-        return Purchases(own, members, shared)
-    found = Purchases(own, members, materialize(shared), tuple(crowds))
-    besides = found.mark_shared(own).where("NOT is_shared").drop("is_shared")
-    return replace(found, own=materialize(besides))
-
-
-def _crowded_orders(rows: DataFrame) -> list[str]:
-    largest = (
-        rows.sample(fraction=SAMPLE_FRACTION, seed=0)
-        .groupBy("order_id")
-        .count()
-        .where(F.col("count") >= CROWDED_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"), "order_id")
-    )
-    return [order_id for order_id, _ in largest.take(MAX_CROWDED_ORDERS)]
+
+def _products_of(orders: DataFrame, buyer: str, products: DataFrame) -> DataFrame:
+    bought = spread_join(products, orders, "order_id", spread_by="product_id")
+    return materialize(bought.select(buyer, "product_id").distinct())

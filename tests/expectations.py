@@ -202,9 +202,13 @@ def churn_risk(result, data_dir):
     _assert_same(result, past.assign(churned=~past[PERSON].isin(after[PERSON])))
     assert result.churn_probability.between(0, 1).all()
     if len(result) >= 900:
-        by_recency = area_under_roc(result.past_recency, result.churned)
-        assert area_under_roc(result.churn_probability, result.churned) >= by_recency - 0.03
-        assert result.churn_probability.mean() == pytest.approx(result.churned.mean(), abs=0.1)
+        assert_churn_is_foreseen(result)
+
+
+def assert_churn_is_foreseen(result: pd.DataFrame) -> None:
+    by_recency = area_under_roc(result.past_recency, result.churned)
+    assert area_under_roc(result.churn_probability, result.churned) >= by_recency - 0.03
+    assert result.churn_probability.mean() == pytest.approx(result.churned.mean(), abs=0.1)
 
 
 def future_spend(result, data_dir):
@@ -215,12 +219,15 @@ def future_spend(result, data_dir):
     _assert_same(result, past.reset_index())
     assert result.predicted_spend.between(0, np.inf, inclusive="left").all()
     if len(result) >= 900:
-        ranks = result[["past_spend", "predicted_spend"]].rank()
-        agreement = ranks.corrwith(result.actual_spend.rank())
-        assert agreement.predicted_spend >= agreement.past_spend
-        ordinary = result[result.past_orders <= 100]
-        actual_total = ordinary.actual_spend.sum()
-        assert ordinary.predicted_spend.sum() == pytest.approx(actual_total, rel=0.35)
+        assert_spend_is_foreseen(result)
+
+
+def assert_spend_is_foreseen(result: pd.DataFrame) -> None:
+    ranks = result[["past_spend", "predicted_spend"]].rank()
+    agreement = ranks.corrwith(result.actual_spend.rank())
+    assert agreement.predicted_spend >= agreement.past_spend
+    ordinary = result[result.past_orders <= 100]
+    assert ordinary.predicted_spend.sum() == pytest.approx(ordinary.actual_spend.sum(), rel=0.35)
 
 
 def customer_lifetime_value(result, data_dir):

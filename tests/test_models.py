@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from patronage.columns import PERSON, PURCHASED
 from patronage.functions.dates import days, time_literal
 from patronage.jobs import training
-from patronage.models import clusters, forecast, lifetime
+from patronage.models import clusters, forecast, lifetime, offers
 from patronage.operators.frames import constant_table
+from patronage.plans.purchases import Purchases
 from patronage.queries.inputs import load_fact
 from patronage.sources.feeds import ITEMS, read_feed
 from patronage.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.expectations import area_under_roc
+from tests.expectations import area_under_roc, assert_churn_is_foreseen, assert_spend_is_foreseen
 
 TRUE_POPULATION = lifetime.Population(r=0.8, alpha=25.0, a=0.9, b=5.0)
 
@@ -58,7 +59,7 @@ def test_offers_ignore_the_test_period(spark, rough_dir, fact, busier_lately, tm
     busier = training.train_offers(busier_lately, items, str(tmp_path / "busier"))
     assert_same_rows(plain.drop("bought_later"), busier.drop("bought_later"))
     figures = pd.read_parquet(tmp_path / "plain" / "test_figures").set_index("method")
-    assert figures.bought_later["related products"] == plain.where("bought_later").count()
+    assert figures.bought_later["tastes"] == plain.where("bought_later").count()
 
 
 def test_current_offers_leave_out_what_was_bought_since_training(spark, rough_dir, fact, tmp_path):
@@ -71,6 +72,37 @@ def test_current_offers_leave_out_what_was_bought_since_training(spark, rough_di
     assert offered.merge(bought).empty
 
 
+def test_offers_follow_tastes_whatever_the_partitioning(spark):
+    """People buy within one of three ranges of products, and a reseller has bought 5,000 others."""
+    rng = np.random.default_rng(0)
+    rows = [(f"p{n}", f"{n % 3}-{item}") for n in range(300) for item in rng.choice(20, 5, False)]
+    rows += [("reseller", f"other-{item}") for item in range(5_000)]
+    own = materialize(constant_table(spark, rows, f"{PERSON} string, product_id string"))
+    one, seven = (
+        offers.OfferModel.fit(bought, tastes=9, passes=2).recommend(bought, 3).collect()
+        for bought in (Purchases(own.coalesce(1)), Purchases(own.repartition(7)))
+    )
+    assert_same_rows(one, seven)
+    ordinary = [row for row in one if row[PERSON] != "reseller"]
+    assert len(one) == 3 * 301
+    assert all(row.product_id.startswith(f"{int(row[PERSON][1:]) % 3}-") for row in ordinary)
+
+
+@pytest.fixture(scope="module")
+def larger_fact(spark, data_root):
+    return materialize(load_fact(spark, str(data_root / "sf0.1")))
+
+
+@pytest.mark.parametrize("history_days", [356, 270])
+def test_a_short_history_is_enough_to_predict(larger_fact, tmp_path, history_days):
+    latest = time_literal(larger_fact.agg(F.max(PURCHASED)).first()[0])
+    recent = larger_fact.where(F.col(PURCHASED) > latest - days(history_days))
+    training.train_churn(recent, str(tmp_path))
+    tested = pd.read_parquet(tmp_path / "test")
+    assert_churn_is_foreseen(tested)
+    assert_spend_is_foreseen(tested.astype({"past_spend": float, "actual_spend": float}))
+
+
 def test_everyone_current_is_scored_with_the_stored_model(fact, tmp_path):
     training.train_churn(fact, str(tmp_path))
     current = pd.read_parquet(tmp_path / "current")
@@ -165,6 +197,12 @@ def test_extrapolation_follows_trend_and_weekdays_but_not_a_sale():
     assert forecast.extrapolate(seen, 28) == pytest.approx(series[-28:])
 
 
+def test_the_half_life_decides_how_much_old_weeks_count():
+    series = np.array([10.0] * 7 * 90 + [30.0] * 7 * 10)
+    assert forecast.extrapolate(series, 7, half_life=14) == pytest.approx([30] * 7)
+    assert forecast.extrapolate(series, 7, half_life=1_000) == pytest.approx([10] * 7)
+
+
 @pytest.mark.parametrize("seen", [[0.0], [-5.0, 1.0], [7.0] * 3, list(range(70, 0, -1))])
 def test_extrapolation_is_never_negative(seen):
     assert (forecast.extrapolate(np.array(seen, float), 28) >= 0).all()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
-from patronage.operators import components, cooccurrence, lookup, quantiles, skew
+from patronage.operators import components, cooccurrence, quantiles, skew
 from patronage.operators.frames import constant_table
 from patronage.operators.ranking import running_totals, top_per_group
+from patronage.operators.sets import similar_sets
 from patronage.plans import estimates
 from patronage.plans.purchases import find_purchases
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -58,17 +60,14 @@ def test_spread_join_refuses_joins_that_keep_unmatched_table_rows(spark):
         skew.spread_join(spark.range(1), spark.range(1), "id", "full", spread_by="id")
 
 
-def test_a_lookup_shuffles_little_more_than_the_rows_it_finds(shuffling, monkeypatch):
-    monkeypatch.setattr(lookup, "FILTER_WORDS", 250)
-    rows = shuffling.range(100_000).selectExpr("id", "string(id) AS key")
-    keys = shuffling.range(0, 100_000, 100).selectExpr("string(id) AS key")
-    assert_same_rows(lookup.rows_with_keys(rows, keys), rows.where("id % 100 = 0"))
-    assert lookup._bloom_filtered(rows, keys).count() < 4_000
+def test_two_joins_share_one_sample(shuffling, eager_to_split):
+    rows = shuffling.range(400).selectExpr("least(id, 200) AS a", "greatest(id, 300) AS b")
+    sample = skew.KeySample(rows, "a", "b")
+    (pieces_of_a,), (pieces_of_b,) = (sample.hot([key]).values() for key in "ab")
+    assert 1 < pieces_of_a < pieces_of_b
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, 2**30], ids=["by bands", "at once"])
-def test_exact_quantiles_match_numpy(shuffling, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", small_input_bytes)
+def test_exact_quantiles_match_numpy(shuffling):
     rng = random.Random(0)
     groups = {
         "example": [1, 2, 3, 10],
@@ -157,12 +156,39 @@ def test_two_giant_baskets_are_never_expanded(spark):
     assert rows_of(pairs.groupBy(F.expr("b - a"), "baskets").count()) == [(1, 3, 50_000)]
 
 
-def test_most_frequent_fills_its_list_when_only_one_value_stands_out(spark):
-    keys = spark.range(600_000).selectExpr("IF(id % 3 = 0, 'guest', string(id))")
-    listed = estimates.most_frequent({"account": keys}).orderBy("key_rank").collect()
-    assert len({row.key_value for row in listed}) == 10
-    assert listed[0].key_value == "guest"
-    assert [row.approx_rows for row in listed] == pytest.approx([200_000] + [1] * 9, abs=600)
+def test_most_frequent_counts_values_that_hardly_stand_out(spark):
+    rare = "IF(id % 10000 < 9, 'rare' || id % 10000, IF(id % 4 = 0, 'guest', string(id)))"
+    listed = estimates.most_frequent({"account": spark.range(3_000_000).selectExpr(rare)})
+    expected = [("guest", 749_100), *((f"rare{number}", 300) for number in range(9))]
+    assert rows_of(listed) == [("account", n, *row, 3_000_000) for n, row in enumerate(expected, 1)]
+
+
+@pytest.mark.parametrize("threshold, min_shared", [(Fraction(1, 2), 2), (Fraction(2, 7), 1)])
+def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold, min_shared):
+    rng = random.Random(0)
+    sets = [{int(rng.expovariate(0.2)) for _ in range(rng.randint(1, 14))} for _ in range(120)]
+    rows = [(n, len(each), n < 70, element) for n, each in enumerate(sets) for element in each]
+    elements = constant_table(spark, rows, "set int, size int, is_left boolean, element int")
+    pairs = [
+        (a, b, sets[a] & sets[b], sets[a] | sets[b]) for a in range(70) for b in range(70, 120)
+    ]
+    assert_same_rows(
+        similar_sets(elements, threshold, min_shared),
+        [
+            (a, b, len(both), len(either))
+            for a, b, both, either in pairs
+            if len(both) >= max(min_shared, threshold * len(either))
+        ],
+    )
+
+
+def test_no_number_of_crowded_orders_is_multiplied_out(spark):
+    """Twenty orders have 1,000 people and 1,000 products each, and overlap by half in products."""
+    rows = spark.range(20_000).selectExpr("string(id div 1000) AS order_id", "id")
+    products = rows.selectExpr("order_id", "string(id - id div 1000 * 500) AS product_id")
+    found = find_purchases(rows.selectExpr("order_id", f"string(id) AS {PERSON}"), products)
+    assert (found.own.count(), found.shared.count()) == (0, 20_000)
+    assert rows_of(found.buyers().groupBy("buyers").count()) == [(1_000, 1_000), (2_000, 9_500)]
 
 
 def test_a_crowded_order_is_not_multiplied_out(spark):
