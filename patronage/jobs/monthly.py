@@ -1,6 +1,6 @@
 """Tables that are kept month by month: the order fact, past scores and the segment history."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from patronage.columns import PERSON, PURCHASED, RFM_COLUMNS
 from patronage.functions.dates import day_of
 from patronage.jobs.store import KeyedTable, Store
-from patronage.plans.history import AS_OF, MonthlyScores, advance_runs, as_of, segment_runs
+from patronage.plans.history import (
+    AS_OF,
+    MonthlyScores,
+    advance_runs,
+    as_of,
+    rewind_runs,
+    segment_runs,
+)
 from patronage.sources import folders
 from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import ORDER_FACT, RFM, read_table, write_table
@@ -19,6 +26,9 @@ UNDATED = "unknown"
 
 SEGMENT_HISTORY = KeyedTable("segment_history", (PERSON, "valid_from"))
 
+# The note that lists the merged month ends with what each rested on, and an empty month's basis.
+_BASES, _NOBODY = "bases", "nobody"
+
 
 def _month_label() -> Column:
     return F.coalesce(day_of(PURCHASED).cast("string").substr(1, 7), F.lit(UNDATED))
@@ -68,18 +78,31 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+@scratch_scope()
 def backfill_scores(fact: DataFrame, path: str, redo: Collection[date] = ()) -> list[date]:
-    """Store the scores of every month end that ``path`` lacks, and replace those in ``redo``.
+    """Store the scores of every month end that is missing, outdated by late rows or in ``redo``.
 
-    A month's folder is moved into place only when it is complete, so a stopped run is finished by
-    running it again. Returns the month ends written.
+    A month's folder is moved into place only when it is complete, and then gets a note of what its
+    scores rest on. So a stopped run is finished by running it again, and a run on an unchanged fact
+    writes nothing. A month in which nobody is left is emptied. Returns the months written.
     """
-    monthly = MonthlyScores(fact)
-    stored = stored_partitions(fact.sparkSession, path, AS_OF)
-    due = [end for end in monthly.month_ends if end in redo or end.isoformat() not in stored]
+    spark, monthly = fact.sparkSession, MonthlyScores(fact)
+    stored = list(map(date.fromisoformat, stored_partitions(spark, path, AS_OF)))
+    bases = dict.fromkeys(stored, _NOBODY) | monthly.bases
+    notes = {end: f"{path}/{AS_OF}={end}/_basis" for end in bases}
+
+    def is_current(end: date) -> bool:
+        note = notes[end]
+        return folders.is_file(spark, note) and folders.read_note(spark, note) == bases[end]
+
+    due = sorted(end for end in bases if end in redo or not is_current(end))
     if due or not stored:
-        rows = RFM.stored_form(monthly.at(due), AS_OF)
+        rows = RFM.stored_form(monthly.at(monthly.bases.keys() & due), AS_OF)
         write_table(rows, path, partition_by=[AS_OF], keep_other_partitions=True)
+        for end in due:
+            if bases[end] == _NOBODY:
+                write_table(rows.drop(AS_OF).limit(0), f"{path}/{AS_OF}={end}")
+            folders.write_note(spark, notes[end], bases[end])
     return due
 
 
@@ -89,37 +112,49 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(AS_OF, *RFM_COLUMNS)
 
 
-def start_history(store: Store, scores: DataFrame, month_ends: Collection[date]) -> None:
-    """Replace the segment history by the runs in the monthly ``scores`` of ``month_ends``."""
+def start_history(store: Store, scores: DataFrame, bases: Mapping[date, str]) -> None:
+    """Replace the segment history by the runs in the ``scores`` of the month ends in ``bases``."""
     with store.batch() as batch:
-        batch.replace(SEGMENT_HISTORY, segment_runs(scores.where(as_of(month_ends))))
-        batch.notes[AS_OF] = max(map(date.isoformat, month_ends), default="")
+        batch.replace(SEGMENT_HISTORY, segment_runs(scores.where(as_of(bases))))
+        batch.notes[_BASES] = {end.isoformat(): basis for end, basis in bases.items()}
 
 
-def merge_month(store: Store, scores: DataFrame, month_end: date) -> bool:
+def merge_month(store: Store, scores: DataFrame, month_end: date, basis: str = "") -> bool:
     """Extend, close and open runs for the next month end; False if the history has it already."""
-    if month_end.isoformat() <= store.notes[AS_OF]:
+    if month_end.isoformat() <= max(store.notes[_BASES], default=""):
         return False
     with store.batch() as batch:
         current = batch.read(SEGMENT_HISTORY).where("is_current")
         snapshot = scores.where(as_of([month_end]))
         batch.upsert(SEGMENT_HISTORY, advance_runs(current, snapshot))
-        batch.notes[AS_OF] = month_end.isoformat()
+        batch.notes[_BASES] = store.notes[_BASES] | {month_end.isoformat(): basis}
     return True
 
 
+def rewind_history(store: Store, month_ends: Sequence[date]) -> None:
+    """Make the segment history what it was after its first months, ``month_ends``."""
+    with store.batch() as batch:
+        runs = rewind_runs(batch.read(SEGMENT_HISTORY), month_ends)
+        batch.upsert(SEGMENT_HISTORY, runs, removed=F.isnull("snapshots"))
+        batch.notes[_BASES] = dict(sorted(store.notes[_BASES].items())[: len(month_ends)])
+
+
+@scratch_scope()
 def update_history(store: Store, fact: DataFrame) -> DataFrame:
     """Bring the segment history up to the fact's last month and return it.
 
-    A new history gets all earlier months in one pass; from then on months are merged one by one.
+    It is first taken back to before the earliest month that late rows have changed, and the months
+    from there on are merged one by one. If none can be kept, all but the last are built at once.
     """
-    monthly = MonthlyScores(fact)
-    due = [end for end in monthly.month_ends if end.isoformat() > store.notes.get(AS_OF, "")]
-    is_new = not store.has(SEGMENT_HISTORY)
-    if due or is_new:
-        scores = monthly.at(due)
-        if is_new:
-            start_history(store, scores, due[:-1])
+    monthly, merged = MonthlyScores(fact), store.notes.get(_BASES, {})
+    kept = [end for end, basis in monthly.bases.items() if merged.get(end.isoformat()) == basis]
+    due = [end for end in monthly.bases if end not in kept]
+    if 0 < len(kept) < len(merged):
+        rewind_history(store, kept)
+    if due or (not kept and (merged or not store.has(SEGMENT_HISTORY))):
+        scores = materialize(monthly.at(due).select(AS_OF, PERSON, "segment"))
+        if not kept:
+            start_history(store, scores, {end: monthly.bases[end] for end in due[:-1]})
         for month_end in due:
-            merge_month(store, scores, month_end)
+            merge_month(store, scores, month_end, monthly.bases[month_end])
     return store.read(SEGMENT_HISTORY)

@@ -1,6 +1,7 @@
 """Scores and segments as they stood at each month's end, and how people move between them."""
 
-from collections.abc import Collection
+import hashlib
+from collections.abc import Collection, Sequence
 from datetime import date
 
 import numpy as np
@@ -31,14 +32,25 @@ class MonthlyScores:
     The fact is reduced to one row per person and active month. Running sums over those rows give
     each person's standing, which holds until their next active month. However many orders someone
     has, every window here sees at most one row of theirs per month.
+
+    ``bases`` has a digest, for each month end at which anyone is scored, of what its scores rest
+    on. It changes when a late row reaches that month or an earlier one.
     """
 
     def __init__(self, fact: DataFrame):
         month_end = F.last_day(day_of(PURCHASED)).alias(AS_OF)
         self._totals = materialize(rfm.person_totals(dated(fact), month_end))
-        per_month = self._totals.groupBy(AS_OF).agg(F.max("last_purchase"))
-        self._latest_purchase = dict(per_month.collect())
-        self.month_ends: list[date] = sorted(self._latest_purchase)
+        content = F.xxhash64(PERSON, "last_purchase", "frequency", F.col("spend").cast("string"))
+        per_month = self._totals.groupBy(AS_OF).agg(
+            F.max("last_purchase"), F.count(PERSON), F.bit_xor(content)
+        )
+        self._latest_purchase, self.bases, so_far = {}, {}, hashlib.sha256()
+        for end, latest, people, digest in sorted(per_month.collect()):
+            self._latest_purchase[end] = latest
+            so_far.update(f"{people} {digest};".encode())
+            if people or self.bases:
+                self.bases[end] = so_far.hexdigest()
+        self.month_ends: list[date] = list(self._latest_purchase)
 
     def at(self, month_ends: Collection[date] | None = None) -> DataFrame:
         """One scored row per person and month end from their first purchase on; by default all."""
@@ -48,25 +60,30 @@ class MonthlyScores:
             [(place, end, self._latest_purchase[end]) for place, end in enumerate(self.month_ends)],
             f"place int, {AS_OF} date, latest_purchase string",
         )
-        wanted = months if month_ends is None else months.where(as_of(month_ends))
+        wanted = self.month_ends if month_ends is None else month_ends
+        first = min(map(self.month_ends.index, wanted), default=0)
 
         own_months = Window.partitionBy(PERSON).orderBy("place")
-        standings = (
+        standings = materialize(
             identified(self._totals)
             .join(F.broadcast(months), AS_OF)
             .select(
                 PERSON,
-                "place",
+                F.greatest("place", F.lit(first)).alias("from_place"),
                 F.lead("place", default=len(self.month_ends)).over(own_months).alias("next_place"),
                 F.max("last_purchase").over(own_months).alias("last_purchase"),
                 F.sum("frequency").over(own_months).alias("frequency"),
                 to_cents(F.sum("spend").over(own_months)).alias("monetary"),
             )
-            .withColumn("place", F.explode(F.sequence("place", F.col("next_place") - 1)))
-            .join(F.broadcast(wanted), "place")
+            .where("from_place < next_place")
         )
         snapshot = rfm.snapshot_after(F.col("latest_purchase").cast("timestamp_ntz"))
-        return rfm.score_within(standings.withColumn("recency", rfm.recency_at(snapshot)), AS_OF)
+        values = (
+            standings.withColumn("place", F.expr("explode(sequence(from_place, next_place - 1))"))
+            .join(F.broadcast(months.where(as_of(wanted))), "place")
+            .withColumn("recency", rfm.recency_at(snapshot))
+        )
+        return rfm.score_within(values, AS_OF)
 
 
 def _with_previous_segment(scores: DataFrame) -> DataFrame:
@@ -120,6 +137,19 @@ def advance_runs(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     return both.select(PERSON, F.inline(F.array(continued, opened))).dropna(subset=["valid_from"])
 
 
+def rewind_runs(runs: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    """The runs that outlast ``month_ends``, cut back to them; later runs get null ``snapshots``."""
+    place = F.array_position(F.array(*map(date_literal, month_ends)), F.col("valid_from"))
+    outlasts = F.col("is_current") | (F.col("valid_to") > date_literal(month_ends[-1]))
+    return runs.where(outlasts).withColumns(
+        {
+            "valid_to": date_literal(None),
+            "snapshots": F.when(place > 0, len(month_ends) - place + 1),
+            "is_current": F.lit(True),
+        }
+    )
+
+
 def segment_migration(monthly: MonthlyScores) -> DataFrame:
     """People and their share per month end, previous segment and segment, staying included."""
     origin = Window.partitionBy(AS_OF, "from_segment")

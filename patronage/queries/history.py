@@ -1,7 +1,5 @@
 """Segments over time."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.money import as_doubles
@@ -17,12 +15,10 @@ from patronage.sources.tables import store
 def rfm_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store everyone's scores as they stood at the end of each month.
 
-    Stored months are kept, except the latest, which may have been scored before it was over.
+    Stored months are kept, unless rows that came since have changed them.
     """
     path = f"{output_folder(spark, output_dir)}/rfm_by_month"
-    stored = monthly.stored_partitions(spark, path, history.AS_OF)
-    latest = [date.fromisoformat(month_end) for month_end in stored[-1:]]
-    monthly.backfill_scores(load_fact(spark, data_dir), path, redo=latest)
+    monthly.backfill_scores(load_fact(spark, data_dir), path)
     return as_doubles(monthly.read_backfill(spark, path))
 
 
