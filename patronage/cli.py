@@ -12,7 +12,7 @@ from patronage.jobs.refresh import refresh, score_stored_fact
 from patronage.plans.slices import customer_slices
 from patronage.queries import catalog
 from patronage.session import get_session
-from patronage.sources.feeds import FEEDS, MissingColumnError, Source
+from patronage.sources.feeds import FEEDS, MissingColumnError, Source, locate
 from patronage.sources.filters import ReportFilter, SavedFilters
 from patronage.sources.tables import FORMATS, MissingTableError, store
 from patronage.streaming.jobs import JOBS
@@ -70,7 +70,7 @@ def _export(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
-    stream = JOBS[args.job].open(get_session(), args.landing, args.input or {})
+    stream = JOBS[args.job].open(get_session(), args.landing, args.input or {}, args.without)
     stream.start(args.output, args.every).awaitTermination()
 
 
@@ -97,8 +97,11 @@ def _summary(documented: object) -> str:
 
 
 def _source(args: argparse.Namespace) -> Source:
-    paths = {feed.name: vars(args)[feed.name] for feed in FEEDS}
-    return args.input or {name: path for name, path in paths.items() if path}
+    """Each feed's own path if it is given, and otherwise its place in the input folder."""
+    return {
+        feed.name: vars(args)[feed.name] or locate(get_session(), args.input or {}, feed)[0]
+        for feed in FEEDS
+    }
 
 
 def _filters(args: argparse.Namespace) -> SavedFilters:
@@ -121,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--input", help="folder with the four raw feeds")
     for feed in FEEDS:
         flag = f"--{feed.name.replace('_', '-')}"
-        rebuild.add_argument(flag, metavar="PATH", help="this feed's path, in place of --input")
+        rebuild.add_argument(flag, metavar="PATH", help="this feed's path; overrides --input")
     rebuild.add_argument("--output", required=True, help="folder for the five tables")
     rebuild.add_argument("--save-fact", action=argparse.BooleanOptionalAction, default=True)
     rebuild.add_argument("--score", action=argparse.BooleanOptionalAction, default=True)
@@ -149,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="has a folder per feed, like raw_orders")
     stream.add_argument("--input", help="folder with the feeds that the job takes as complete")
     stream.add_argument("--output", required=True, help="folder for its tables and checkpoint")
+    stream.add_argument(
+        "--without", nargs="*", default=[], metavar="COLUMN", help="columns that the streams lack"
+    )
     stream.add_argument("--every", help="like '5 minutes'; default: handle what is there and end")
 
     query = command("query", _query)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import (
@@ -20,42 +20,56 @@ from patronage.columns import (
     SEQUENCE,
     STATE,
 )
-from patronage.functions.money import total
 from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
-from patronage.operators.lookup import rows_with_keys
 from patronage.plans import cleaning, fact, rfm
 from patronage.session import run_together
-from patronage.sources.arrivals import delivery_ends, loaded_between
+from patronage.sources.arrivals import delivery_ends, loaded_between, stragglers, tally_day
 from patronage.sources.feeds import ORDERS
 from patronage.sources.scratch import materialize
 
 CUSTOMER_RECORDS = KeyedTable("customers", ("customer_id",), null_keys=True)
 LATEST_ORDERS = KeyedTable("orders", ("order_id",))
 ORDERS_WITHOUT_ID = KeyedTable("quarantined_orders")
-# Every delivered order row, whether it is in the fact or still waits for a payment.
-DELIVERED_ORDERS = KeyedTable("delivered_orders")
-PAYMENT_TOTALS = KeyedTable("payment_totals", ("order_id",))
-ITEM_TOTALS = KeyedTable("item_totals", ("order_id",))
+# Payments, price and freight. The payment total is null until a payment row has arrived.
+ORDER_TOTALS = KeyedTable("order_totals", ("order_id",))
+# Every delivered order row is in one of these two, with the totals and the person known so far.
 FACT = KeyedTable("order_fact", (SEQUENCE,))
+AWAITING_PAYMENT = KeyedTable("awaiting_payment", (SEQUENCE,))
 RECORD_TOTALS = KeyedTable("record_totals", (PERSON, "customer_id"), null_keys=True)
 PERSON_TOTALS = KeyedTable("person_totals", (PERSON,), null_keys=True)
 SCORED = KeyedTable("rfm")
 
 
 def apply_delivery(
-    store: Store, merge: Callable[..., object], feeds: Sequence[DataFrame], through: date
+    store: Store,
+    merge: Callable[..., object],
+    feeds: Sequence[DataFrame],
+    through: date,
+    complete: bool = False,
 ) -> bool:
     """Pass ``merge`` the rows of ``feeds`` loaded since the last delivery and up to ``through``.
 
-    The store remembers the last date applied, so a repeated delivery does nothing and gives False.
+    Unless that date is known to be ``complete``, the store keeps a tally of its rows, and the next
+    delivery adds those that came after all. One with nothing new does nothing and gives False.
     """
     applied = date.fromisoformat(store.notes["through"]) if "through" in store.notes else None
-    if applied and through <= applied:
+    if applied and through < applied:
         return False
+    tallies = {KeyedTable(f"tally_{number}"): feed for number, feed in enumerate(feeds)}
+    new = [loaded_between(feed, applied, through) for feed in feeds]
+    if store.notes.get("tallied"):
+        late = [stragglers(feed, applied, store.read(table)) for table, feed in tallies.items()]
+        new = [rows.unionByName(more) for rows, more in zip(new, late)]
+    if through == applied and all(rows.isEmpty() for rows in new):
+        return False
+
     with store.batch() as batch:
-        merge(batch, *(loaded_between(feed, applied, through) for feed in feeds))
-        batch.notes["through"] = through.isoformat()
+        steps = {"merge": partial(merge, batch, *new)}
+        for table, feed in () if complete else tallies.items():
+            steps[table.name] = partial(batch.replace, table, tally_day(feed, through))
+        run_together(store.spark, steps)
+        batch.notes |= {"through": through.isoformat(), "tallied": not complete}
     return True
 
 
@@ -63,12 +77,13 @@ def catch_up(
     store: Store, merge: Callable[..., object], feeds: Sequence[DataFrame], deliveries: int = 3
 ) -> Store:
     """Apply all that ``feeds`` hold and ``store`` lacks, in up to ``deliveries`` batches."""
-    for through in delivery_ends(feeds, deliveries):
-        apply_delivery(store, merge, feeds, through)
+    ends = delivery_ends(feeds, deliveries)
+    for through in ends:
+        apply_delivery(store, merge, feeds, through, complete=through < ends[-1])
     return store
 
 
-def merge_customers(batch: Batch, customers: DataFrame) -> DataFrame:
+def merge_customers(batch: Batch, customers: DataFrame, also: DataFrame | None = None) -> DataFrame:
     """Keep each record's first row in file order, even if it arrives last; return those touched."""
     rows = cleaning.customer_rows(customers, SEQUENCE, LOAD_DATE)
     return batch.merge(
@@ -79,6 +94,7 @@ def merge_customers(batch: Batch, customers: DataFrame) -> DataFrame:
             F.sum("rows_seen").alias("rows_seen"),
             F.max("last_load_date").alias("last_load_date"),
         ],
+        also,
     )
 
 
@@ -100,10 +116,12 @@ def merge_orders(batch: Batch, orders: DataFrame) -> None:
     )
 
 
-def add_totals(batch: Batch, table: KeyedTable, totals: DataFrame) -> DataFrame:
+def add_totals(
+    batch: Batch, table: KeyedTable, totals: DataFrame, also: DataFrame | None = None
+) -> DataFrame:
     """Add a delivery's sums to the stored ones and return the new sums of the keys touched."""
     figures = [name for name in totals.columns if name not in table.key]
-    return batch.merge(table, totals, [total(name).alias(name) for name in figures])
+    return batch.merge(table, totals, [F.sum(name).alias(name) for name in figures], also)
 
 
 def merge_fact(
@@ -112,84 +130,102 @@ def merge_fact(
     orders: DataFrame,
     payments: DataFrame,
     items: DataFrame | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Insert or update the fact rows that a delivery affects, and return them."""
-    delivered = cleaning.delivered_orders(orders)
-    sums = {PAYMENT_TOTALS: cleaning.payment_totals(payments)}
+    """Insert or update the fact rows that a delivery affects; returns those of ``revise_fact``.
+
+    Each stored table is scanned once. The ``extra`` columns of ``orders`` go into the fact too.
+    """
+    new = materialize(cleaning.delivered_orders(orders, *extra))
+    sums = cleaning.payment_totals(payments)
     if items is not None:
-        sums[ITEM_TOTALS] = cleaning.item_totals(items)
-    touched = run_together(
-        batch.spark,
-        {
-            DELIVERED_ORDERS: partial(batch.upsert, DELIVERED_ORDERS, delivered),
-            CUSTOMER_RECORDS: partial(merge_customers, batch, customers),
-            **{table: partial(add_totals, batch, table, rows) for table, rows in sums.items()},
-        },
-    )
-    # A record that is merely sent again, as a guest account may be daily, changes no order.
-    rewritten = touched[CUSTOMER_RECORDS].join(customers.select(SEQUENCE), SEQUENCE, "left_semi")
-    affected = affected_orders(
-        batch, touched[DELIVERED_ORDERS], union_all(touched[table] for table in sums), rewritten
-    )
-    order_ids, record_ids = affected.select("order_id"), affected.select("customer_id")
-    rows = fact.assemble(
-        affected,
-        batch.read(PAYMENT_TOTALS, order_ids),
-        batch.read(CUSTOMER_RECORDS, record_ids).select("customer_id", PERSON, STATE),
-        None if items is None else batch.read(ITEM_TOTALS, order_ids),
-    )
-    columns = [name for name in FACT_COLUMNS if name in rows.columns]
-    return batch.upsert(FACT, rows.select(SEQUENCE, *columns))
+        sums = union_all([sums, cleaning.item_totals(items)])
+    current = {
+        "totals": partial(add_totals, batch, ORDER_TOTALS, sums, new.select("order_id")),
+        "records": partial(merge_customers, batch, customers, new.select("customer_id")),
+    }
+    totals, records = run_together(batch.spark, current).values()
+    if items is not None:
+        totals = totals.fillna(0, fact.ITEM_TOTALS)
+    return revise_fact(batch, new, totals, records.select("customer_id", PERSON, STATE))
 
 
-def affected_orders(
-    batch: Batch, new_orders: DataFrame, new_totals: DataFrame, new_records: DataFrame | None = None
+def revise_fact(
+    batch: Batch, new_orders: DataFrame, totals: DataFrame, records: DataFrame | None = None
 ) -> DataFrame:
-    """The new delivered order rows, and earlier ones whose totals or customer record changed."""
-    if not batch.before.has(DELIVERED_ORDERS):
-        return new_orders
-    earlier = batch.before.read(DELIVERED_ORDERS)
-    found = [rows_with_keys(earlier, new_totals.select("order_id"), spread_by=[SEQUENCE])]
-    if new_records is not None:
-        keyed, keys = earlier.select("*", fact.record_key()), new_records.select(fact.record_key())
-        found.append(rows_with_keys(keyed, keys, spread_by=[SEQUENCE]))
-    return materialize(union_all(found).drop(fact.RECORD).distinct().unionByName(new_orders))
+    """Bring new and stored order rows up to date with the ``totals`` and ``records`` of a batch.
+
+    Only rows that are new or come out different are written. Returns those that are in the fact,
+    with the struct ``was`` holding the earlier values of any that had been in it before.
+    """
+    sources = {"order_id": totals} | ({} if records is None else {"customer_id": records})
+    rows = union_all([new_orders, *(source.limit(0) for source in sources.values())])
+    columns = [SEQUENCE, *(name for name in FACT_COLUMNS if name in rows.columns)]
+    columns += [name for name in rows.columns if name not in columns]
+    stored = rows.limit(0)
+    if batch.has(FACT):
+        stored = batch.read(FACT).unionByName(batch.read(AWAITING_PAYMENT))
+    rows = union_all([rows, stored.withColumn("was", F.struct(*columns))])
+
+    sample = fact.sample_keys(rows)
+    for key, source in sources.items():
+        values = source.drop(key).columns
+        found = source.select(key, F.struct(*values).alias("found"))
+        if source is totals:
+            rows = fact.join_totals(rows, found, "left", like=sample)
+        else:
+            rows = fact.join_customers(rows, found, like=sample)
+        revised = {name: F.expr(f"IF(found IS NULL, {name}, found.{name})") for name in values}
+        rows = rows.withColumns(revised).drop("found")
+
+    changed = materialize(rows.where(~F.struct(*columns).eqNullSafe(F.col("was"))))
+    is_paid, was_paid = F.isnotnull("payment_value"), F.isnotnull("was.payment_value")
+    waited = changed.where(~is_paid | (F.isnotnull("was") & ~was_paid)).select(columns)
+    writes = {
+        FACT: partial(batch.upsert, FACT, changed.where(is_paid).select(columns)),
+        AWAITING_PAYMENT: partial(batch.upsert, AWAITING_PAYMENT, waited, removed=is_paid),
+    }
+    run_together(batch.spark, writes)
+    return changed.where(is_paid).select(*columns, F.when(was_paid, F.col("was")).alias("was"))
 
 
 def merge_rfm(batch: Batch, customers: DataFrame, orders: DataFrame, payments: DataFrame) -> None:
-    """Fold a delivery into the stored per-person totals and score everyone again from those.
+    """Fold a delivery into the stored per-person totals and score everyone again from those."""
+    rescore(batch, merge_fact(batch, customers, orders, payments))
+
 
-    A changed fact row takes back what it added before and adds its new values. That is booked per
+def rescore(batch: Batch, changed: DataFrame, sums: Sequence[str] = ()) -> None:
+    """Book changed fact rows, and their columns ``sums``, to the totals; then publish the scores.
+
+    A changed row takes back what it added before and adds its new values. That is booked per
     customer record first, because a late customer row moves a whole record to another person, whose
     latest purchase must then come from the records that they keep.
     """
-    changed = merge_fact(batch, customers, orders, payments)
-    effect = _booked(changed, +1)
-    if batch.before.has(FACT):
-        effect = effect.unionByName(_booked(batch.before.read(FACT, changed.select(SEQUENCE)), -1))
-    touched = batch.merge(RECORD_TOTALS, effect, rfm.combined_totals())
+    before = changed.where("was IS NOT NULL").select("was.*")
+    effect = _booked(changed, +1, sums).unionByName(_booked(before, -1, sums))
+    combined = [*rfm.combined_totals(), *(F.sum(name).alias(name) for name in sums)]
+    records = batch.merge(RECORD_TOTALS, effect, combined, also=effect.select(PERSON))
 
     has_orders = F.col("frequency") > 0
-    totals = (
-        batch.read(RECORD_TOTALS, touched.select(PERSON))
-        .withColumn("last_purchase", F.when(has_orders, F.col("last_purchase")))
-        .groupBy(PERSON)
-        .agg(*rfm.combined_totals())
-    )
-    batch.upsert(PERSON_TOTALS, totals, removed=~has_orders)
-    publish_scores(batch)
+    records = records.withColumn("last_purchase", F.when(has_orders, F.col("last_purchase")))
+    batch.upsert(PERSON_TOTALS, records.groupBy(PERSON).agg(*combined), removed=~has_orders)
+    publish_scores(batch, sums)
+
 
+def _booked(rows: DataFrame, sign: int, sums: Sequence[str]) -> DataFrame:
+    def signed(value: Column) -> Column:
+        return value if sign > 0 else -value
 
-def _booked(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select(
         *RECORD_TOTALS.key,
         F.col(PURCHASED).alias("last_purchase"),
         F.lit(sign).alias("frequency"),
-        (F.col("payment_value") * sign).alias("spend"),
+        signed(F.col("payment_value")).alias("spend"),
+        *(signed(F.col(name)).alias(name) for name in sums),
     )
 
 
-def publish_scores(batch: Batch) -> None:
+def publish_scores(batch: Batch, extra: Sequence[str] = ()) -> None:
     """Replace the scored table from the per-person totals; the quartiles may have moved anyone."""
     values = rfm.values_at(*rfm.with_snapshot(batch.read(PERSON_TOTALS)))
-    batch.replace(SCORED, rfm.score(values).select(*RFM_COLUMNS, "last_purchase"))
+    batch.replace(SCORED, rfm.score(values).select(*RFM_COLUMNS, "last_purchase", *extra))

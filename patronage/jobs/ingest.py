@@ -1,6 +1,6 @@
 """Load deliveries into typed tables and set aside what cannot be used."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from patronage.sources.tables import ORDER_FACT, store, store_all
 
 REJECTED_FILES = "quarantined_files"
 BAD_LINES = "quarantined_lines"
+ASSUMED = "assumed_orders"
 
 
 def sort_lines(split: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
@@ -40,22 +41,27 @@ def ingest_feed(files: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
         return store_all(sort_lines(split, [feed]), f"{output_dir}/{feed.name}")[feed.name]
 
 
-def fact_from_files(files: DataFrame, output_dir: str) -> DataFrame:
-    """Load all four feeds, then replace and return the order fact that they make up.
+def as_feeds(loaded: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
+    """The typed rows of ``sort_lines`` as the four feeds that the order fact is built from.
 
-    Optional columns are judged per file: one without statuses lists delivered orders, and one
-    without prices adds nothing to an order's totals.
+    Optional columns are judged per file: one without statuses lists delivered orders, each marked
+    with a 1 in ``assumed_orders``, and one without prices adds nothing to an order's totals.
     """
-    with scratch_scope():
-        loaded = store_all(sort_lines(csv_files.split_files(files)), f"{output_dir}/loaded")
     customers, orders, payments, items = (
         loaded[feed.name].withColumn(SEQUENCE, F.struct("file_id", "line_no")) for feed in FEEDS
     )
     lacks = partial(F.array_contains, "absent_columns")
     status = F.when(lacks("order_status"), cleaning.DELIVERED).otherwise(F.col("order_status"))
-    order_fact = fact.order_fact(
-        customers, orders.withColumn("order_status", status), payments, items.where(~lacks("price"))
-    )
+    assumed = lacks("order_status").cast("int")
+    orders = orders.withColumns({"order_status": status, ASSUMED: assumed})
+    return customers, orders, payments, items.where(~lacks("price"))
+
+
+@scratch_scope()
+def fact_from_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """Load all four feeds, then replace and return the order fact that they make up."""
+    loaded = store_all(sort_lines(csv_files.split_files(files)), f"{output_dir}/loaded")
+    order_fact = fact.order_fact(*as_feeds(loaded))
     return store(ORDER_FACT.stored_form(order_fact), ORDER_FACT.path_in(output_dir))
 
 

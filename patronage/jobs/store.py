@@ -1,9 +1,9 @@
 """Keyed Parquet tables that are changed batch by batch, all or nothing.
 
 Plain Parquet has no ``MERGE``, and with random keys every batch would touch every partition. So a
-batch writes only the rows that it changes, into a new folder per table, and readers take each key's
-newest row. A small commit file, written last, lists the folders that count. A batch that is stopped
-halfway is therefore invisible, and running it again overwrites its own leftovers.
+table is a *base* folder and *deltas*: a batch writes only the rows that it changes, and readers
+prefer those to the base's. A small commit file, written last, lists the folders that count. A batch
+that is stopped halfway is therefore invisible, and running it again overwrites its own leftovers.
 """
 
 import json
@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.lookup import rows_with_keys
+from patronage.operators.ranking import top_per_group
 from patronage.sources import folders
 from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import MissingTableError, write_table
 
 log = logging.getLogger(__name__)
 
-# This many folders of one level are folded into one of the next. Both a table's folders and the
-# times that a row is rewritten thus grow only with the logarithm of the number of batches.
-FOLD_EVERY = 8
+# A keyed table with this many deltas is written out as a new base.
+MAX_DELTAS = 32
 
-_BATCH, _REMOVED = "_batch", "_removed"
+_BATCH, _REMOVED, _KEY = "_batch", "_removed", "_key"
 
 
 @dataclass(frozen=True)
@@ -63,30 +63,33 @@ class _Version:
     def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those whose key columns agree with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns. It is applied before the newest rows are
-        picked, so a lookup scans the table but shuffles and sorts little more than what it finds.
+        ``matching`` has some or all of the key columns. Only the deltas are sorted, to find each
+        key's newest row. The base is scanned once and loses the keys that the deltas hold.
         """
         if not self.has(table):
             raise MissingTableError(f"No batch has written {table.name} in {self.path}")
-        return _visible(self._newest(table, self.tables[table.name]["folders"], matching))
-
-    def _newest(
+        base, *deltas = self.tables[table.name]["folders"]
+        if not table.key or not deltas:
+            return _visible(self._scan(table, [base, *deltas], matching))
+        changes = self._scan(table, deltas, matching)
+        if len(deltas) > 1:
+            changes = top_per_group(changes, table.key, [F.desc(_BATCH)], 1, "_age").drop("_age")
+        changed = self._scan(table, deltas).select(_key(table, table.key))
+        unchanged = self._scan(table, [base], matching).withColumn(_KEY, _key(table, table.key))
+        unchanged = unchanged.join(changed, _KEY, "left_anti").drop(_KEY)
+        return _visible(unchanged.unionByName(changes))
+
+    def _scan(
         self, table: KeyedTable, names: Sequence[str], matching: DataFrame | None = None
     ) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self.tables[table.name]["schema"]))
         rows = reader.parquet(*(f"{self.path}/{table.name}/{name}" for name in names))
-        if matching is not None:
-            # A key has one row per folder at most, but a part of a key may have any number.
-            spread_by = [name for name in table.key if name not in matching.columns]
-            if table.null_keys:
-                # Inside a struct, null equals null.
-                packed = F.struct(*matching.columns).alias("_key")
-                rows, matching = rows.select("*", packed), matching.select(packed)
-            rows = rows_with_keys(rows, matching, spread_by).drop("_key")
-        if table.key and len(names) > 1:
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_BATCH)))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows
+        if matching is None:
+            return rows
+        # A key has one row per folder at most, but a part of a key may have any number.
+        spread_by = [name for name in table.key if name not in matching.columns]
+        key = _key(table, matching.columns)
+        return rows_with_keys(rows.select("*", key), matching.select(key), spread_by).drop(_KEY)
 
 
 class Batch(_Version):
@@ -104,25 +107,30 @@ class Batch(_Version):
 
         Where the condition ``removed`` holds, the row's key is taken out of the table instead.
         """
-        own, level = f"level0-{self.number}", 0
-        names = [*(self.tables[table.name]["folders"] if self.has(table) else []), own]
-        self._write(table, rows, names, removed)
-        while sum(name.startswith(f"level{level}-") for name in names) == FOLD_EVERY:
-            level += 1
-            folded = self._newest(table, names[-FOLD_EVERY:])
-            names = [*names[:-FOLD_EVERY], f"level{level}-{self.number}"]
-            self._write(table, folded, names, F.col(_REMOVED))
-        return _visible(self._newest(table, [own]))
-
-    def merge(self, table: KeyedTable, rows: DataFrame, combine: Sequence[Column]) -> DataFrame:
+        own = f"changes-{self.number}"
+        earlier = self.tables[table.name]["folders"] if self.has(table) else []
+        self._write(table, rows, [*earlier, own], removed)
+        if table.key and len(earlier) >= MAX_DELTAS:
+            self.replace(table, self.read(table))
+        return _visible(self._scan(table, [own]))
+
+    def merge(
+        self,
+        table: KeyedTable,
+        rows: DataFrame,
+        combine: Sequence[Column],
+        also: DataFrame | None = None,
+    ) -> DataFrame:
         """Fold ``rows`` into the stored rows with their keys, and return the results as stored.
 
-        ``combine`` aggregates the rows of a key into one with the same columns.
+        ``combine`` aggregates the rows of a key into one with the same columns. The stored rows
+        that agree with ``also`` in its key columns come along, which saves a second scan for them.
         """
         if self.has(table):
             # Once stored, the new rows have a known size, by which Spark can broadcast their keys.
             new = materialize(rows.groupBy(*table.key).agg(*combine))
-            rows = new.unionByName(self.read(table, new.select(*table.key)))
+            keys = new.select(*table.key) if also is None else also.union(new.select(also.columns))
+            rows = new.unionByName(self.read(table, keys))
         return self.upsert(table, rows.groupBy(*table.key).agg(*combine))
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> None:
@@ -176,5 +184,11 @@ class Store(_Version):
         ]
 
 
+def _key(table: KeyedTable, columns: Sequence[str]) -> Column:
+    """Key columns as one to join on. Inside a struct, null equals null."""
+    is_plain = len(columns) == 1 and not table.null_keys
+    return (F.col(columns[0]) if is_plain else F.struct(*columns)).alias(_KEY)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)

@@ -1,38 +1,21 @@
-"""Pick a batch's keys out of a much larger table without shuffling that table."""
+"""Pick a batch's keys out of a much larger table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronage.operators.skew import spread_join
-from patronage.sources.sizes import fits_broadcast
-
-# The Bloom filter has at most this many 64-bit words, however many keys there are. It lets about
-# 2% of the other rows through at 16 million keys, and 30% at 100 million.
-FILTER_WORDS = 2**22
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
-    """The ``rows`` that equal a row of ``keys``, which should be cheap to read, in its columns.
+    """The ``rows`` that equal a row of ``keys`` in its columns.
 
-    Few keys are broadcast. More are first condensed into a Bloom filter, so that only the rows
-    which pass it are shuffled for the exact comparison. Give ``spread_by`` if a key can be hot.
+    ``keys`` should be stored, so that Spark knows their size: while they fit its broadcast limit,
+    ``rows`` are scanned but not shuffled. Give ``spread_by`` if a key can be hot.
     """
     on, wanted = keys.columns, keys.distinct()
-    likely = rows if fits_broadcast(wanted) else _bloom_filtered(rows, keys)
     if spread_by:
-        found = spread_join(likely, wanted, on, "left_semi", spread_by=spread_by, like=rows)
+        found = spread_join(rows, wanted, on, "left_semi", spread_by=spread_by)
     else:
-        found = likely.join(wanted, on, "left_semi")
+        found = rows.join(wanted, on, "left_semi")
     return found.select(rows.columns)
-
-
-def _bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A key's hash picks one word and two bits in it, so that testing a row takes one lookup."""
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    slot = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
-    bits = F.expr(f"(1L << int({hashed} >>> 58)) | (1L << int(({hashed} >>> 52) & 63))")
-    words = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word"))
-    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_word")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -4,6 +4,8 @@ The rows land in three arrivals by load date, and the job restarts from its chec
 Given the same ``output_dir`` again, a query continues with the rows loaded since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.columns import RFM_COLUMNS
@@ -23,6 +25,14 @@ def stream_csv_ingest(
     return files.ingest_summary(_replay("csv_ingest", spark, data_dir, output_dir))
 
 
+def stream_csv_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the order fact and everyone's segment current from outlet files of all four feeds."""
+    store = _replay("csv_refresh", spark, data_dir, output_dir)
+    return as_doubles(store.read(SCORED).drop("last_purchase"))
+
+
 def stream_payment_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,5 +88,5 @@ def stream_activity_spells(
 
 def _replay(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     job, folder = JOBS[name], f"{output_folder(spark, output_dir)}/streams/{name}"
-    stream = job.open(spark, f"{folder}/landing", data_dir)
+    stream = partial(job.open, spark, f"{folder}/landing", data_dir)
     return replay(stream, job.history(spark, data_dir), f"{folder}/landing", f"{folder}/tables")

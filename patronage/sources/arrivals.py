@@ -4,10 +4,10 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.columns import LOAD_DATE
+from patronage.columns import LOAD_DATE, SEQUENCE
 
 
 def delivery_ends(feeds: Iterable[DataFrame], count: int) -> list[date]:
@@ -26,3 +26,28 @@ def loaded_between(feed: DataFrame, after: date | None, through: date) -> DataFr
     """The rows that arrived later than ``after``, if given, and no later than ``through``."""
     rows = feed.where(F.col(LOAD_DATE) <= through)
     return rows.where(F.col(LOAD_DATE) > after) if after else rows
+
+
+def tally_day(feed: DataFrame, day: date) -> DataFrame:
+    """How many ``copies`` of each ``content`` have arrived on a load date so far."""
+    rows = feed.where(F.col(LOAD_DATE) == day)
+    return rows.groupBy(_content(feed)).agg(F.count("*").alias("copies"))
+
+
+def stragglers(feed: DataFrame, day: date, tally: DataFrame) -> DataFrame:
+    """The rows of a load date that have arrived since its ``tally_day`` was taken."""
+    arrival = f"row.{SEQUENCE if SEQUENCE in feed.columns else LOAD_DATE}"
+    return (
+        feed.where(F.col(LOAD_DATE) == day)
+        .select(F.struct("*").alias("row"), _content(feed))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy(arrival)))
+        .join(tally, "content", "left")
+        .where("copy > coalesce(copies, 0)")
+        .select("row.*")
+    )
+
+
+def _content(feed: DataFrame) -> Column:
+    """A digest of a row, without its place in file order, which new files can shift."""
+    values = (f"`{name}`" for name in sorted(feed.columns) if name != SEQUENCE)
+    return F.md5(F.to_json(F.struct(*values))).alias("content")

@@ -66,6 +66,10 @@ class Feed:
             [self.value(rows, name).alias(name) if name in self.columns else name for name in names]
         )
 
+    def whole(self, rows: DataFrame) -> DataFrame:
+        """All known columns, typed, between a row's place in file order and its load date."""
+        return self.typed(rows, *([SEQUENCE] if self.ordered else []), *self.columns, LOAD_DATE)
+
     def widened(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a null text column for each optional column that it lacks."""
         absent = [name for name in self.columns if name not in rows.columns]
@@ -129,7 +133,7 @@ def read_feed(
 
     ``multi_line`` allows line breaks in quoted CSV fields, at the price of one task per file.
     """
-    path, file_format = _locate(spark, source, feed)
+    path, file_format = locate(spark, source, feed)
     if file_format == "csv":
         rows = spark.read.csv(
             path, header=True, escape='"', enforceSchema=False, multiLine=multi_line
@@ -159,7 +163,8 @@ def read_feeds(
     return list(run_together(spark, reads).values())
 
 
-def _locate(spark: SparkSession, source: Source, feed: Feed) -> tuple[str, str]:
+def locate(spark: SparkSession, source: Source, feed: Feed) -> tuple[str, str]:
+    """The path and the file format of a feed."""
     if isinstance(source, Mapping):
         candidates = [source[feed.name]] if feed.name in source else []
     else:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import LOAD_DATE
-from patronage.jobs import ingest
+from patronage.jobs import incremental, ingest
 from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
+from patronage.plans.fact import ITEM_TOTALS
 from patronage.session import run_together
 from patronage.sources import csv_files
 from patronage.sources.feeds import FEEDS
@@ -32,6 +33,30 @@ def continuous_ingest(files: DataFrame) -> Stream:
     return Stream(files, apply)
 
 
+def continuous_refresh(files: DataFrame) -> Stream:
+    """Keep the order fact and the scored people current from files of any feed, in any order.
+
+    Each person also gets their total price and freight, and their ``assumed_orders``: those that
+    count as delivered only because their file had no status column.
+    """
+
+    def apply(batch: Batch, arrived: DataFrame) -> None:
+        tables = ingest.sort_lines(csv_files.split_files(arrived))
+
+        def refresh() -> None:
+            feeds = ingest.as_feeds(tables)
+            changed = incremental.merge_fact(batch, *feeds, extra=[ingest.ASSUMED])
+            incremental.rescore(batch, changed, sums=[*ITEM_TOTALS, ingest.ASSUMED])
+
+        quarantine = {
+            name: partial(batch.upsert, KeyedTable(name), tables[name])
+            for name in (ingest.REJECTED_FILES, ingest.BAD_LINES)
+        }
+        run_together(batch.spark, {"refresh": refresh, **quarantine})
+
+    return Stream(files, apply)
+
+
 def ingest_summary(store: Store) -> DataFrame:
     """Per feed and load date, the files received and what the stored tables hold from them."""
     holdings = [

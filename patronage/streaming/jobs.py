@@ -1,6 +1,6 @@
 """The streaming jobs by name, each with the inputs that it needs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.sources import csv_files
 from patronage.sources.feeds import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Feed, Source, read_feeds
 from patronage.streaming import files, orders, payments
-from patronage.streaming.runtime import Stream, feed_stream, landing_stream
+from patronage.streaming.runtime import Stream, feed_stream, landed_columns, landing_stream
 
 
 @dataclass(frozen=True)
@@ -23,10 +23,18 @@ class FeedJob:
     def streamed(self) -> list[Feed]:
         return [feed for feed in self.feeds if feed not in self.complete]
 
-    def open(self, spark: SparkSession, landing_dir: str, source: Source) -> Stream:
-        """The job over what lands in ``landing_dir``, with the complete feeds from ``source``."""
+    def open(
+        self, spark: SparkSession, landing_dir: str, source: Source, absent: Collection[str] = ()
+    ) -> Stream:
+        """The job over what lands in ``landing_dir``, with the complete feeds from ``source``.
+
+        A stream goes without the columns in ``absent``, and any that its first landed file lacks.
+        """
         inputs = dict(zip(self.complete, read_feeds(spark, source, *self.complete)))
-        inputs |= {feed: feed_stream(spark, landing_dir, feed) for feed in self.streamed}
+        for feed in self.streamed:
+            landed = landed_columns(spark, f"{landing_dir}/{feed.table}") or feed.columns
+            lacking = {*absent, *(name for name in feed.columns if name not in landed)}
+            inputs[feed] = feed_stream(spark, landing_dir, feed, lacking)
         return self.define(*(inputs[feed] for feed in self.feeds))
 
     def history(self, spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
@@ -35,12 +43,17 @@ class FeedJob:
         return {feed.table: rows for feed, rows in zip(self.streamed, tables)}
 
 
+@dataclass(frozen=True)
 class FileJob:
-    """The job over the outlet stores' CSV files, with the same methods as ``FeedJob``."""
+    """A job over the outlet stores' CSV files, with the same methods as ``FeedJob``."""
+
+    define: Callable[[DataFrame], Stream]
 
-    def open(self, spark: SparkSession, landing_dir: str, source: Source) -> Stream:
+    def open(
+        self, spark: SparkSession, landing_dir: str, source: Source, absent: Collection[str] = ()
+    ) -> Stream:
         arriving = landing_stream(spark, f"{landing_dir}/{csv_files.TABLE}", csv_files.SCHEMA)
-        return files.continuous_ingest(arriving)
+        return self.define(arriving)
 
     def history(self, spark: SparkSession, source: str) -> Mapping[str, DataFrame]:
         return {csv_files.TABLE: csv_files.read_files(spark, source)}
@@ -51,7 +64,8 @@ def _following_orders(define: Callable[..., Stream]) -> FeedJob:
 
 
 JOBS = {
-    "csv_ingest": FileJob(),
+    "csv_ingest": FileJob(files.continuous_ingest),
+    "csv_refresh": FileJob(files.continuous_refresh),
     "payment_totals": FeedJob(payments.running_totals, (PAYMENTS,)),
     "duplicate_payments": FeedJob(payments.duplicate_alerts, (PAYMENTS,)),
     "unpaid_orders": FeedJob(payments.unpaid_alerts, (ORDERS, PAYMENTS)),

@@ -5,22 +5,20 @@ job is defined, not again for every micro-batch.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import FACT_COLUMNS, PERSON, PURCHASED, SEQUENCE, STATE
+from patronage.columns import PERSON, PURCHASED, STATE
 from patronage.functions.dates import day_of
 from patronage.functions.labels import state_label
 from patronage.jobs import incremental
-from patronage.jobs.incremental import DELIVERED_ORDERS, FACT, PAYMENT_TOTALS, PERSON_TOTALS
+from patronage.jobs.incremental import ORDER_TOTALS, PERSON_TOTALS
 from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
 from patronage.operators.lookup import rows_with_keys
 from patronage.plans import cleaning, fact, retention, rfm
-from patronage.session import run_together
-from patronage.sources.scratch import materialize_all, materialize_measuring
+from patronage.sources.scratch import materialize, materialize_all, materialize_measuring
 from patronage.streaming.runtime import Stream
 
 DAILY_TREND = KeyedTable("daily_trend", ("order_date", STATE))
@@ -40,24 +38,12 @@ def live_fact(
     )
 
     def apply(batch: Batch, rows: DataFrame) -> None:
-        delivered = cleaning.delivered_orders(rows.where("is_order"))
+        new = materialize(cleaning.delivered_orders(rows.where("is_order")))
         paid = cleaning.payment_totals(rows.where("NOT is_order"))
-        touched = run_together(
-            batch.spark,
-            {
-                "new_orders": partial(batch.upsert, DELIVERED_ORDERS, delivered),
-                "new_totals": partial(incremental.add_totals, batch, PAYMENT_TOTALS, paid),
-            },
-        )
-        affected = incremental.affected_orders(batch, **touched)
-        order_ids = affected.select("order_id")
-        changed = fact.assemble(
-            affected,
-            batch.read(PAYMENT_TOTALS, order_ids),
-            _records_of(affected, records),
-            rows_with_keys(item_totals, order_ids),
-        )
-        batch.upsert(FACT, changed.select(SEQUENCE, *FACT_COLUMNS))
+        totals = incremental.add_totals(batch, ORDER_TOTALS, paid, also=new.select("order_id"))
+        billed = fact.join_totals(new, rows_with_keys(item_totals, new.select("order_id")), "left")
+        placed = fact.join_customers(billed, _records_of(new, records), like=fact.sample_keys(new))
+        incremental.revise_fact(batch, materialize(placed.fillna(0, fact.ITEM_TOTALS)), totals)
 
     both = [
         orders.withColumn("is_order", F.lit(True)),

@@ -1,15 +1,15 @@
 """Feed loaded history through a streaming job, which is how its tables are first filled."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.store import Store
 from patronage.session import run_together
 from patronage.sources import folders
-from patronage.sources.arrivals import delivery_ends, loaded_between
+from patronage.sources.arrivals import delivery_ends, loaded_between, stragglers, tally_day
 from patronage.sources.sizes import input_bytes
 from patronage.sources.tables import format_at, write_table
 from patronage.streaming.runtime import Stream
@@ -20,30 +20,54 @@ MAX_PARTITIONS = 20_000
 
 
 def land(rows: DataFrame, path: str, through: date) -> None:
-    """Copy the ``rows`` loaded up to ``through`` that the landing folder does not have yet."""
-    spark = rows.sparkSession
-    newest_first = reversed(folders.names_in(spark, path))
-    landed = next((name for name in newest_first if format_at(spark, f"{path}/{name}")), None)
-    after = landed and date.fromisoformat(landed)
+    """Copy the ``rows`` of the load dates up to ``through`` that the landing folder lacks."""
+    landed = _landed(rows.sparkSession, path)
+    after = max(landed.values(), default=None)
     if not after or after < through:
         write_table(loaded_between(rows, after, through), f"{path}/{through}")
 
 
+def land_stragglers(rows: DataFrame, path: str) -> None:
+    """Copy what has arrived for the last landed date since that was landed."""
+    landed = _landed(rows.sparkSession, path)
+    if not landed:
+        return
+    day = max(landed.values())
+    parts = [f"{path}/{name}" for name, through in landed.items() if through == day]
+    late = stragglers(rows, day, tally_day(rows.sparkSession.read.parquet(*parts), day))
+    if not late.isEmpty():
+        write_table(late, f"{path}/{day}_{len(parts)}")
+
+
+def _landed(spark: SparkSession, path: str) -> dict[str, date]:
+    """The complete folders, each with the last load date that it covers."""
+    names = [name for name in folders.names_in(spark, path) if format_at(spark, f"{path}/{name}")]
+    return {name: date.fromisoformat(name.partition("_")[0]) for name in names}
+
+
 def replay(
-    stream: Stream, tables: Mapping[str, DataFrame], landing_dir: str, path: str, arrivals: int = 3
+    open_stream: Callable[[], Stream],
+    tables: Mapping[str, DataFrame],
+    landing_dir: str,
+    path: str,
+    arrivals: int = 3,
 ) -> Store:
-    """Land ``tables`` unchanged, in order of load date, and run ``stream`` after each arrival.
+    """Land ``tables`` unchanged, in order of load date, and run a stream after each arrival.
 
-    The query ends and restarts from its checkpoint each time, as a scheduled one would.
+    The stream is opened once the first files have landed, so that it can see their columns. Its
+    query ends and restarts from its checkpoint each time, as a scheduled one would.
     """
-    spark = stream.rows.sparkSession
+    spark, stream = next(iter(tables.values())).sparkSession, None
     size = sum(map(input_bytes, tables.values()))
     partitions = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
+    for name, rows in tables.items():
+        land_stragglers(rows, f"{landing_dir}/{name}")
     for through in delivery_ends(tables.values(), arrivals):
         landings = {
             name: partial(land, rows, f"{landing_dir}/{name}", through)
             for name, rows in tables.items()
         }
         run_together(spark, landings)
+        stream = stream or open_stream()
         stream.start(path, partitions=min(partitions, MAX_PARTITIONS)).awaitTermination()
     return Store(spark, path)

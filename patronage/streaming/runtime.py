@@ -1,6 +1,6 @@
 """Read landing folders as streams, and apply each micro-batch to a ``Store`` exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.columns import LOAD_DATE, SEQUENCE
 from patronage.jobs.store import Batch, Store
+from patronage.sources import folders
 from patronage.sources.feeds import INTEGER, TEXT, Feed
 
 # Without a watermark, state outgrows any heap.
@@ -26,10 +27,26 @@ def landing_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{path}/*")
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
-    """The raw rows of a feed as they land in ``<landing_dir>/raw_<feed>``."""
+def landed_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the first file that ``landing_stream`` would read, if one has landed."""
+    if any(folders.contains(spark, path, pattern) for pattern in ("*.parquet", "*/*.parquet")):
+        return spark.read.parquet(f"{path}/*").columns
+    return []
+
+
+def feed_stream(
+    spark: SparkSession, landing_dir: str, feed: Feed, absent: Collection[str] = ()
+) -> DataFrame:
+    """The raw rows of a feed as they land in ``<landing_dir>/raw_<feed>``.
+
+    A stream's schema is fixed before any file is seen, so name the optional columns that the feed
+    does not have as ``absent``: orders without a status column all count as delivered, but orders
+    with a null status do not.
+    """
+    present = {name: kind for name, kind in feed.columns.items() if name not in absent}
+    feed.check(present)
     columns = {SEQUENCE: "bigint"} if feed.ordered else {}
-    columns |= {name: kind if kind == INTEGER else TEXT for name, kind in feed.columns.items()}
+    columns |= {name: kind if kind == INTEGER else TEXT for name, kind in present.items()}
     schema = ", ".join(f"{name} {kind}" for name, kind in (columns | {LOAD_DATE: "date"}).items())
     return landing_stream(spark, f"{landing_dir}/{feed.table}", schema)
 

@@ -1,5 +1,7 @@
 """Deliveries and streams: late rows, repeated batches, and restarts after a stop."""
 
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -13,14 +15,14 @@ from patronage.jobs import incremental
 from patronage.jobs.store import Store
 from patronage.plans import rfm
 from patronage.plans.fact import order_fact
-from patronage.queries import streams
+from patronage.queries import deliveries, etl, streams
 from patronage.sources.arrivals import loaded_between
 from patronage.sources.feeds import FEEDS, ORDERS, PAYMENTS, read_feed, read_feeds
 from patronage.streaming import orders as order_jobs
 from patronage.streaming import payments as payment_jobs
 from patronage.streaming.runtime import Stream, feed_stream
 from tests import samples
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, watching_writes
 
 ORDER_COLUMNS = "order_id customer_id order_status order_purchase_timestamp load_date"
 
@@ -87,6 +89,42 @@ def test_a_delivery_writes_only_the_fact_rows_it_affects(spark, late_feeds, tmp_
     assert written == [["newest", "oldest"], ["newest", "waiting"]]
 
 
+def test_a_delivery_scans_each_stored_table_once(spark, late_feeds, tmp_path):
+    store, scans = Store(spark, str(tmp_path / "store")), Counter()
+    incremental.apply_delivery(store, incremental.merge_rfm, late_feeds[:3], day(1), complete=True)
+
+    def count_scans(df) -> None:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                folders = leaf.relation().location().rootPaths().toString()
+                scans.update(re.findall(r"(\w+)/changes-0", folders))
+
+    with watching_writes(count_scans):
+        incremental.apply_delivery(store, incremental.merge_rfm, late_feeds[:3], day(2))
+    tables = "customers order_totals order_fact awaiting_payment record_totals person_totals"
+    assert scans == dict.fromkeys(tables.split(), 1)
+
+
+@pytest.mark.parametrize("query", [deliveries.orders_upsert, streams.stream_payment_totals])
+def test_rows_of_a_date_that_was_still_arriving_are_caught_up(spark, tmp_path, query):
+    rows = [("a", "1", day(1)), ("b", "2", day(2)), ("b", "2", day(2)), ("c", "4", day(2))]
+    for name, loaded in {"noon": rows[:2], "night": rows, "again": rows}.items():
+        both = samples.records("order_id payment_value load_date", *loaded)
+        data_dir = samples.write(tmp_path / name, raw_orders=both, raw_payments=both)
+        result = query(spark, str(data_dir), str(tmp_path / "out"))
+        assert_matches_sql(result, query.__name__, data_dir)
+
+
+def test_a_stream_without_a_status_column_counts_all_orders(spark, tmp_path):
+    data_dir = samples.write(tmp_path / "data", **samples.small_shop())
+    orders = data_dir / "raw_orders.parquet"
+    pq.write_table(pq.read_table(orders).drop_columns("order_status"), orders)
+    streamed = streams.stream_order_fact(spark, str(data_dir), str(tmp_path / "out"))
+    assert streamed.count() == 11
+    assert_same_rows(streamed.drop("ingest_seq"), etl.order_fact(spark, str(data_dir)))
+
+
 def test_a_stopped_delivery_leaves_no_trace_even_if_cut_differently(spark, rough_dir, tmp_path):
     def stop_after_writing(batch, orders):
         incremental.merge_orders(batch, orders)

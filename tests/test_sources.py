@@ -171,7 +171,7 @@ def put(store: Store, *rows: tuple) -> None:
 
 
 def test_a_store_keeps_the_newest_row_of_each_key_through_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("patronage.jobs.store.FOLD_EVERY", 2)
+    monkeypatch.setattr("patronage.jobs.store.MAX_DELTAS", 3)
     expected = {}
     batches = [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None}, {None: 4}, {"b": 5, "a": None}]
     for changes in batches:
@@ -179,10 +179,10 @@ def test_a_store_keeps_the_newest_row_of_each_key_through_folding(spark, tmp_pat
         expected = {key: value for key, value in (expected | changes).items() if value}
         stored = Store(spark, str(tmp_path)).read(PAIRS)
         assert rows_of(stored) == rows_of(expected.items())
-        assert len({Path(file).parent for file in stored.inputFiles()}) <= 2
+        assert len({Path(file).parent for file in stored.inputFiles()}) <= 3
     superseded = {Path(path).name for path in Store(spark, str(tmp_path)).superseded_folders()}
     in_use = {folder.name for folder in (tmp_path / PAIRS.name).iterdir()} - superseded
-    assert in_use == {"level2-3", "level0-4"}
+    assert in_use == {"whole-3", "changes-4"}
 
 
 def test_a_small_lookup_does_not_shuffle_the_stored_table(spark, tmp_path):
@@ -194,6 +194,15 @@ def test_a_small_lookup_does_not_shuffle_the_stored_table(spark, tmp_path):
     assert rows_of(found) == [(None, 2), ("a", 1)]
 
 
+def test_a_small_delta_is_read_without_sorting_or_shuffling_the_base(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    put(store, ("a", 1), ("b", 1), (None, 1))
+    put(store, (None, 2), ("b", None))
+    plan = plan_of(store.read(PAIRS))
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    assert rows_of(store.read(PAIRS)) == [(None, 2), ("a", 1)]
+
+
 def test_a_stale_writer_leaves_committed_rows_alone(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     put(first, ("a", 1))
