@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import time_literal
 from patronage.functions.money import total
-from patronage.plans import cleaning, fact, rfm
+from patronage.plans import cleaning, fact, lines, rfm
 from patronage.session import run_together
 from patronage.sources.feeds import FEEDS, Source, read_feeds
-from patronage.sources.scratch import materialize_measuring
+from patronage.sources.scratch import materialize, materialize_measuring, scratch_scope
 from patronage.sources.tables import (
     CUSTOMERS_CLEAN,
     ITEMS_AGG,
@@ -82,6 +82,7 @@ def score_stored_fact(
     return _score(ORDER_FACT.read(spark, fact_path), rfm_path, file_format)
 
 
+@scratch_scope()
 def score_approximately(order_fact: DataFrame, output_dir: str) -> DataFrame:
     """Score against estimated quartiles, store those beside the scored table, and return it.
 
@@ -93,6 +94,17 @@ def score_approximately(order_fact: DataFrame, output_dir: str) -> DataFrame:
     return RFM.read(order_fact.sparkSession, RFM.path_in(output_dir))
 
 
+@scratch_scope()
+def store_line_fact(order_fact: DataFrame, items: DataFrame, path: str) -> DataFrame:
+    """Replace the line fact at ``path``, check that every order adds up, and return it."""
+    orders = materialize(lines.first_rows(order_fact))
+    stored = store(lines.line_fact(orders, items), path)
+    if unbalanced := lines.unbalanced_orders(stored, orders).take(3):
+        raise ArithmeticError(f"Lines in {path} do not add up to their payment: {unbalanced}")
+    return stored
+
+
+@scratch_scope()
 def _score(order_fact: DataFrame, path: str, file_format: str) -> ScoringReport:
     totals, found = materialize_measuring(
         rfm.person_totals(order_fact), latest=F.max("last_purchase"), rows=total("frequency")

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from patronage.columns import PERSON, PURCHASED, SEQUENCE, STATE
+from patronage.columns import LOAD_DATE, PERSON, PURCHASED, SEQUENCE, STATE
 from patronage.functions.money import ratio, total
 from patronage.functions.parsing import read_text
 from patronage.operators.frames import constant_table, fill_grid, union_all
@@ -15,6 +16,7 @@ from patronage.sources.feeds import AMOUNT, ORDERS, PAYMENTS, Feed
 from patronage.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
+_CELL_TYPES = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
 
 
 def table_profile(df: DataFrame, stage: str) -> DataFrame:
@@ -168,6 +170,39 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     )
 
 
+def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of any table, numbered from 1 in ``row_no``, however they are stored.
+
+    Rows sort by file order and load date where the table has those, then by all columns, nulls
+    last. Each task passes on only its own first rows.
+    """
+    leading = [name for name in (SEQUENCE, LOAD_DATE) if name in table.columns]
+    order = [F.asc_nulls_last(f"`{name}`") for name in dict.fromkeys([*leading, *table.columns])]
+    number = F.row_number().over(Window.orderBy(*order))
+    return table.orderBy(*order).limit(rows).select(number.alias("row_no"), "*")
+
+
+def preview_cells(tables: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``preview`` of several tables as one, with each cell's text, number or time in a row."""
+
+    def cell(field: StructField) -> Column:
+        own = "double" if isinstance(field.dataType, NumericType) else "string"
+        if field.dataType.typeName().startswith(("date", "timestamp")):
+            own = "timestamp_ntz"
+        values = (
+            (F.col(f"`{field.name}`") if kind == own else F.lit(None)).cast(kind).alias(name)
+            for name, kind in _CELL_TYPES.items()
+        )
+        return F.struct(F.lit(field.name).alias("column_name"), *values)
+
+    return union_all(
+        preview(table, rows).select(
+            F.lit(name).alias("table_name"), "row_no", F.inline(F.array(*map(cell, table.schema)))
+        )
+        for name, table in tables.items()
+    )
+
+
 def delivered_preview(
     orders: DataFrame, payments: DataFrame, rows: int = PREVIEW_ROWS
 ) -> DataFrame:

@@ -84,21 +84,26 @@ def score_subset(fact: DataFrame, kept: Column, full_segment: str) -> DataFrame:
     return rfm.score(subset_values(compared), cuts["subset"]).select(*RFM_COLUMNS, full_segment)
 
 
+def as_loaded_earlier(
+    customers: DataFrame, orders: DataFrame, payments: DataFrame, days_back: int = CHANGE_FEED_DAYS
+) -> DataFrame:
+    """The scored table that a refresh ``days_back`` before the last order load would have made."""
+    last_load = orders.agg(F.max(LOAD_DATE)).first()[0]
+    loaded_then = F.col(LOAD_DATE) <= F.lit(last_load and last_load - timedelta(days_back))
+    feeds = (feed.where(loaded_then) for feed in (customers, orders, payments))
+    return rfm.rfm_table(order_fact(*feeds))
+
+
 def segment_changes(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, days_back: int = CHANGE_FEED_DAYS
 ) -> DataFrame:
     """``change_feed`` from a refresh ``days_back`` before the last order load to one of today."""
     feeds = (customers, orders, payments)
-    last_load = orders.agg(F.max(LOAD_DATE)).first()[0]
-    loaded_then = F.col(LOAD_DATE) <= F.lit(last_load and last_load - timedelta(days_back))
-    tables = run_together(
-        orders.sparkSession,
-        {
-            "old": lambda: rfm.rfm_table(order_fact(*(feed.where(loaded_then) for feed in feeds))),
-            "new": lambda: rfm.rfm_table(order_fact(*feeds)),
-        },
-    )
-    return change_feed(**tables)
+    tables = {
+        "old": lambda: as_loaded_earlier(*feeds, days_back),
+        "new": lambda: rfm.rfm_table(order_fact(*feeds)),
+    }
+    return change_feed(**run_together(orders.sparkSession, tables))
 
 
 def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:

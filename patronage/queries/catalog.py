@@ -10,6 +10,7 @@ from patronage.queries import (
     deliveries,
     estimates,
     etl,
+    governance,
     history,
     insights,
     outlets,
@@ -32,6 +33,7 @@ MODULES = (
     streams,
     estimates,
     predictions,
+    governance,
 )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import FACT_COLUMNS, LOAD_DATE, PERSON, PURCHASED, SEQUENCE, STATE
+from patronage.columns import FACT_COLUMNS, PERSON, PURCHASED, SEQUENCE, STATE
 from patronage.functions.money import as_doubles, total
 from patronage.jobs import monthly
-from patronage.jobs.refresh import refresh
+from patronage.jobs.refresh import refresh, store_line_fact
 from patronage.operators.frames import union_all
 from patronage.plans import cleaning, fact
 from patronage.queries.inputs import load_fact
@@ -57,6 +57,13 @@ def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(load_fact(spark, data_dir, with_items=True).select(*FACT_COLUMNS))
 
 
+def order_line_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each order's payment split over its products and sellers, adding up exactly."""
+    *scoring_feeds, items = read_feeds(spark, data_dir, CUSTOMERS, ORDERS, PAYMENTS, ITEMS)
+    path = f"{output_folder(spark, output_dir)}/order_lines"
+    return as_doubles(store_line_fact(fact.order_fact(*scoring_feeds), items, path))
+
+
 def order_fact_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -148,9 +155,7 @@ def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    place = [SEQUENCE] if feed.ordered else []
-    rows = read_feed(spark, data_dir, feed)
-    return as_doubles(feed.typed(rows, *place, *feed.columns, LOAD_DATE))
+    return as_doubles(feed.whole(read_feed(spark, data_dir, feed)))
 
 
 def _stage(table: Table, rows: DataFrame, output_dir: str | None) -> DataFrame:

@@ -15,6 +15,7 @@ from patronage.plans import (
     segments,
 )
 from patronage.plans.fact import order_fact, paid_orders
+from patronage.plans.lookalikes import lookalikes
 from patronage.queries.inputs import SCORING_FEEDS, load_fact
 from patronage.sources.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, read_feed, read_feeds
 from patronage.sources.scratch import output_folder
@@ -127,6 +128,12 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_by_segment(order_fact(*scoring_feeds), items)
 
 
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people outside the VIP segment who buy what a VIP buys, for upgrade offers."""
+    *scoring_feeds, items = read_feeds(spark, data_dir, *FEEDS)
+    return lookalikes(order_fact(*scoring_feeds), items)
+
+
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are bought together, for cross-sell offers."""
     return products.bought_together(*read_feeds(spark, data_dir, ORDERS, PAYMENTS, ITEMS))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from patronage.columns import SEQUENCE
 from patronage.functions.money import as_doubles
 from patronage.jobs.ingest import quarantine_orders
+from patronage.jobs.refresh import refresh
 from patronage.plans import audits, profiling
 from patronage.queries.inputs import SCORING_FEEDS
 from patronage.sources.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, read_feed, read_feeds
 from patronage.sources.scratch import output_folder
+from patronage.sources.tables import PUBLISHED
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,17 @@ def delivered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(profiling.delivered_preview(*read_feeds(spark, data_dir, ORDERS, PAYMENTS)))
 
 
+def table_previews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the five tables, then show the first five rows of each and of every raw feed."""
+    folder = output_folder(spark, output_dir)
+    refresh(spark, data_dir, folder)
+    feeds = zip(FEEDS, read_feeds(spark, data_dir, *FEEDS))
+    return profiling.preview_cells(
+        {feed.table: feed.whole(rows) for feed, rows in feeds}
+        | {table.name: table.read(spark, table.path_in(folder)) for table in PUBLISHED}
+    )
+
+
 def order_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where order rows drop out on the way to a scored customer, and the money involved."""
     return as_doubles(audits.order_attrition(*read_feeds(spark, data_dir, *SCORING_FEEDS)))

@@ -173,3 +173,4 @@ RFM = Table(
         "Segment": "string",
     },
 )
+PUBLISHED = (CUSTOMERS_CLEAN, PAYMENTS_AGG, ITEMS_AGG, ORDER_FACT, RFM)

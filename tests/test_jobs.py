@@ -8,7 +8,7 @@ import pytest
 
 from patronage.cli import main
 from patronage.columns import PERSON, PURCHASED, SEQUENCE
-from patronage.jobs import dashboard, ingest, marketing, monthly
+from patronage.jobs import dashboard, erasure, ingest, marketing, monthly, publishing
 from patronage.jobs.refresh import ScoringReport, refresh, score_stored_fact
 from patronage.jobs.store import Store
 from patronage.plans import history, rfm
@@ -17,7 +17,7 @@ from patronage.queries.inputs import load_fact, load_filters
 from patronage.sources.feeds import FEEDS, ORDERS, read_feed
 from patronage.sources.filters import ReportFilter, SavedFilters
 from patronage.sources.scratch import materialize
-from patronage.sources.tables import RFM, MissingTableError
+from patronage.sources.tables import RFM, MissingTableError, store_all
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
@@ -162,6 +162,76 @@ def test_the_segment_history_grows_month_by_month(spark, shop_dir, fact, tmp_pat
     assert_matches_sql(monthly.update_history(store, fact), "segment_history", shop_dir)
 
 
+def test_late_rows_correct_the_months_that_they_change(spark, rough_dir, tmp_path):
+    whole = materialize(load_fact(spark, str(rough_dir)).where(f"{PURCHASED} >= '2024-04-01'"))
+    late = f"{PURCHASED} >= '2024-08-15' OR ({PURCHASED} >= '2024-07-01' AND {SEQUENCE} % 2 = 0)"
+    path, store = str(tmp_path / "scores"), Store(spark, str(tmp_path / "history"))
+    monthly.backfill_scores(whole.where(f"NOT ({late})"), path)
+    monthly.update_history(store, whole.where(f"NOT ({late})"))
+
+    fresh = materialize(history.MonthlyScores(whole).at())
+    assert monthly.backfill_scores(whole, path) == [date(2024, 7, 31), date(2024, 8, 31)]
+    assert_same_rows(monthly.read_backfill(spark, path), fresh)
+    assert_same_rows(monthly.update_history(store, whole), history.segment_runs(fresh))
+    commits = store.number
+    monthly.update_history(store, whole)
+    assert monthly.backfill_scores(whole, path) == [] and store.number == commits
+
+
+def test_a_month_in_which_nobody_is_left_is_emptied(spark, fact, tmp_path):
+    monthly.backfill_scores(fact, str(tmp_path))
+    later = fact.where(f"month({PURCHASED}) > 1")
+    monthly.backfill_scores(later, str(tmp_path))
+    assert_same_rows(monthly.read_backfill(spark, str(tmp_path)), history.MonthlyScores(later).at())
+
+
+def test_a_refused_candidate_is_kept_but_not_published(spark, fact, tmp_path):
+    store = Store(spark, str(tmp_path))
+    scored = materialize(rfm.rfm_table(fact).where("recency IS NOT NULL"))
+    publishing.publish_unchecked(store, scored)
+    assert not publishing.publish_if_alike(store, scored.where(f"{PERSON} != 'u3'"))
+    assert rows_of(store.read(publishing.AUDIT).where("NOT passed").select("check_name")) == [
+        ("revenue",)
+    ]
+    assert (store.read(publishing.LIVE).count(), store.read(publishing.CANDIDATE).count()) == (5, 4)
+    # Losing one small customer of five is a shift of exactly the limit.
+    assert publishing.publish_if_alike(store, scored.where(f"{PERSON} != 'u5'"))
+    assert Store(spark, str(tmp_path)).read(publishing.LIVE).count() == 4
+
+
+def test_a_stopped_erasure_is_completed_and_keeps_all_orders(spark, shop_dir, tmp_path):
+    stored = erasure.PersonalData(spark, str(tmp_path))
+    stored.copy_from(str(shop_dir))
+    orders = rows_of(stored.read("orders_rfm").drop(PERSON))
+    values = rows_of(stored.read("rfm").select(PERSON, "recency", "frequency", "monetary"))
+
+    def stop_halfway(tables, folder):
+        if folder != str(tmp_path):
+            return store_all(tables, folder)
+        store_all({"orders_rfm": tables["orders_rfm"].limit(1)}, folder)
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(erasure, "store_all", stop_halfway)
+        stored.erase_inactive(max_recency=60)
+    stored.copy_from(str(shop_dir))
+    stored.erase_inactive(max_recency=60)
+
+    assert rows_of(stored.read("orders_rfm").drop(PERSON)) == orders
+    assert [row[:4] for row in rows_of(stored.read("rfm"))] == [v for v in values if v[0] != "u3"]
+    files = set(tmp_path.rglob("*.parquet"))
+    assert not any("u3" in pd.read_parquet(file)[PERSON].values for file in files)
+    stored.erase_inactive(max_recency=60)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_feed_path_overrides_the_input_folder(spark, shop_dir, empty_dir, tmp_path, capsys):
+    override = f"--orders {empty_dir}/raw_orders.parquet"
+    assert not main(f"refresh --input {shop_dir} {override} --output {tmp_path} --no-score".split())
+    printed = capsys.readouterr().out
+    assert "orders_rfm: 0 rows" in printed and "customers_clean: 8 rows" in printed
+
+
 def test_command_line_from_raw_files_to_exports(spark, csv_dir, tmp_path, capsys):
     def run(command: str) -> str:
         assert main(command.split()) == 0
