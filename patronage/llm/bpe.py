@@ -47,7 +47,8 @@ def encode(
 
     They are an array or, with ``as_bytes``, little-endian unsigned 32-bit integers in one binary
     value. No special token is added, but one that is spelt out in a text gets its id. A null text
-    is empty and has no ids. Each row is encoded on its own, so every row stays.
+    is empty and has no ids, and no text is truncated. Each row is encoded on its own: repeated rows
+    and null ids stay, an empty table stays empty, and a column named ``output`` is replaced.
     """
 
     @F.arrow_udf("binary" if as_bytes else "array<int>")

@@ -62,6 +62,7 @@ def derive(archives: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
     record, and a body that cannot be unpacked gives metadata with a problem. Null or empty content
     gives no rows, and repeated input gives repeated rows. A response without an id is named by its
     digest. Of the input's columns only ``keys`` are passed on, unless a result has the same name.
+    An empty table gives an empty table.
     """
     keys = [key for key in keys if key.lower() not in _DERIVED.names]
     contents = archives.select(*keys, F.col("content").cast("binary"))

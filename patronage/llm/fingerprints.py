@@ -27,7 +27,8 @@ def with_signature(
     """Add the ``size`` least 31-bit hashes of the phrases of each whole text, in rising order.
 
     A text with fewer phrases has them all. A null text is empty and has an empty signature. Equal
-    texts have equal signatures, and every row stays.
+    texts have equal signatures. Repeated rows and null ids stay, an empty table stays empty, and a
+    column named ``output`` is replaced.
     """
 
     @F.arrow_udf("array<int>")

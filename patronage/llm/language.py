@@ -113,7 +113,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has no
     languages. Ties go to the first language in sort order. Each row is judged by its text alone,
-    so every row stays, and there is no shuffle.
+    with no shuffle: repeated rows and null ids stay, an empty table stays empty, and columns named
+    like the results are replaced.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model))
 

@@ -113,7 +113,8 @@ def scan(
     - ``score``: the confidence of the surest finding, or 0.
 
     ``names`` and ``notices`` map phrases to families. A null text is empty: no words, no findings.
-    Each row is judged by its text alone, so every row stays.
+    Each row is judged by its text alone: repeated rows and null ids stay, an empty table stays
+    empty, and columns named like the results are replaced.
     """
     phrases = {
         **{_words(phrase.encode()): ("name", label) for phrase, label in names.items()},

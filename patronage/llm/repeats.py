@@ -78,6 +78,8 @@ def mark_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Every row stays. A null text is empty, though its ``kept_text`` is null. A row without an id has
     no place in the order, so it neither loses nor causes anything. Rows with the same id and text
     are one document and get one result; different texts under one id are ordered by checksum.
+    Texts may be of any length, an empty table stays empty, and columns named like the results are
+    replaced.
     """
     if length < BUCKET_PREFIX:
         raise ValueError(f"Repeats must be at least {BUCKET_PREFIX} bytes long")

@@ -137,7 +137,8 @@ def assign(
     shifted by the records before it, so no shard is ever sorted in one task.
 
     Every row stays. Rows with equal or null keys share a slot and get consecutive positions, so
-    choose a key that tells records apart. An empty table gives an empty table.
+    choose a key that tells records apart. An empty table stays empty, and columns named like the
+    results are replaced.
     """
     filled = [0] * shard_map.shards
     homes = []

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits, and the component's id is the
     smallest ``doc_id`` that links reach. Null texts and texts without words have the fingerprint 0,
     which links like any other. Rows with null or repeated ids are grouped by their texts like all
-    others; a group in which no row has an id has a null one. Other columns are ignored.
+    others; a group in which no row has an id has a null one. Other columns are ignored, and an
+    empty table has no groups.
     """
     prints, groups, leaders = _groups(docs, shingle_words, max_distance)
     named = spread_join(groups, leaders, "group", spread_by="fingerprint")
@@ -62,7 +63,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns unchanged.
 
     It is the row with the smallest id; a null id comes last. Among rows that share that id the
-    choice follows from their content, so it is the same in every run.
+    choice follows from their content, so it is the same in every run. Columns may have any names.
     """
     _, _, leaders = _groups(docs, shingle_words, max_distance)
     rows, columns = by_position(docs, leader=_identity())
