@@ -4,7 +4,7 @@ The layers, each depending only on those above it:
 
 - ``functions``: column expressions for dirty values, money, the calendar and scores.
 - ``sources``: raw feeds, CSV files, stored tables and scratch space.
-- ``operators``: joins, quantiles, ranks and graph steps that tolerate hot keys.
+- ``operators``: joins, quantiles, ranks, sets and graph steps that tolerate hot keys.
 - ``plans``: the analytics, as functions from DataFrames to DataFrames.
 - ``models``: clusters, predictions, forecasts and offers.
 - ``jobs`` and ``streaming``: runs that read from and write to storage.
