@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import binary_array, offsets_of, row_at
+from patronage.llm.arrays import binary_array, row_at
 from patronage.llm.bpe import ID_TYPE, Vocabulary
 from patronage.llm.columns import doc_id, utf8
 from patronage.llm.ordering import RANGE_BYTES, ROW_BYTES, IdRanges
