@@ -1,4 +1,4 @@
-"""Cheap answers with a known error, from mergeable sketches of bounded size."""
+"""Cheap answers with a known error, mostly from mergeable sketches of bounded size."""
 
 from collections.abc import Mapping
 
