@@ -188,8 +188,9 @@ def _groups(
 
 def _identity() -> Column:
     """Tells rows apart even if their ids are null or repeated, and orders them by id."""
-    text_hash = F.xxhash64(utf8()).alias("text_hash")
-    return F.struct(F.isnull("doc_id").alias("unnumbered"), doc_id(), text_hash)
+    # With nullable fields, as when it is read back, a join on it needs no cast and no new shuffle.
+    fields = "struct<unnumbered boolean, doc_id long, text_hash long>"
+    return F.struct(F.isnull("doc_id"), doc_id(), F.xxhash64(utf8())).cast(fields)
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

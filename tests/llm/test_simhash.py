@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from patronage.llm import queries, simhash
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_decoys
 
@@ -86,5 +86,13 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = queries.read_documents(session, sample_dir)
+    # The other two find each group's leader and bring it to the documents.
+    assert plan_of(simhash.drop_near_duplicates(docs)).count("Exchange hashpartitioning") == 3
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
