@@ -34,9 +34,9 @@ def stage_profile(
     delivered = cleaning.delivered_orders(orders)
     payment_totals = cleaning.payment_totals(payments)
     totals = payment_totals.join(cleaning.item_totals(items), "order_id", "left")
-    wide = fact.join_customers(
-        fact.join_totals(delivered, totals, "left"), cleaning.clean_customers(customers), delivered
-    )
+    sample = fact.sample_keys(delivered)
+    with_totals = fact.join_totals(delivered, totals, "left", like=sample)
+    wide = fact.join_customers(with_totals, cleaning.clean_customers(customers), like=sample)
     every, paid = F.lit(True), F.col("payment_value").isNotNull()
     own = ["order_id", "customer_id", PURCHASED]
     stages = {
