@@ -12,6 +12,7 @@ from patronage.jobs.refresh import refresh, score_stored_fact
 from patronage.plans.slices import customer_slices
 from patronage.queries import catalog
 from patronage.session import get_session
+from patronage.sources.arrivals import ClosedDateError
 from patronage.sources.feeds import FEEDS, MissingColumnError, Source, locate
 from patronage.sources.filters import ReportFilter, SavedFilters
 from patronage.sources.tables import FORMATS, MissingTableError, store
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("patronage").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (MissingTableError, MissingColumnError, FileExistsError) as error:
+    except (MissingTableError, MissingColumnError, ClosedDateError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,8 +4,8 @@ Each ``merge_`` function applies one delivery within a batch of a ``Store``. No
 late, and where the deliveries are cut does not change the result.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,14 @@ from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
 from patronage.plans import cleaning, fact, rfm
 from patronage.session import run_together
-from patronage.sources.arrivals import delivery_ends, loaded_between, stragglers, tally_day
+from patronage.sources.arrivals import (
+    ClosedDateError,
+    delivery_ends,
+    loaded_between,
+    rows_per_day,
+    stragglers,
+    tally_days,
+)
 from patronage.sources.feeds import ORDERS
 from patronage.sources.scratch import materialize
 
@@ -59,7 +66,7 @@ def apply_delivery(
     tallies = {KeyedTable(f"tally_{number}"): feed for number, feed in enumerate(feeds)}
     new = [loaded_between(feed, applied, through) for feed in feeds]
     if store.notes.get("tallied"):
-        late = [stragglers(feed, applied, store.read(table)) for table, feed in tallies.items()]
+        late = [stragglers(feed, [applied], store.read(table)) for table, feed in tallies.items()]
         new = [rows.unionByName(more) for rows, more in zip(new, late)]
     if through == applied and all(rows.isEmpty() for rows in new):
         return False
@@ -67,7 +74,7 @@ def apply_delivery(
     with store.batch() as batch:
         steps = {"merge": partial(merge, batch, *new)}
         for table, feed in () if complete else tallies.items():
-            steps[table.name] = partial(batch.replace, table, tally_day(feed, through))
+            steps[table.name] = partial(batch.replace, table, tally_days(feed, [through]))
         run_together(store.spark, steps)
         batch.notes |= {"through": through.isoformat(), "tallied": not complete}
     return True
@@ -76,13 +83,40 @@ def apply_delivery(
 def catch_up(
     store: Store, merge: Callable[..., object], feeds: Sequence[DataFrame], deliveries: int = 3
 ) -> Store:
-    """Apply all that ``feeds`` hold and ``store`` lacks, in up to ``deliveries`` batches."""
-    ends = delivery_ends(feeds, deliveries)
+    """Apply all that ``feeds`` hold and ``store`` lacks, in up to ``deliveries`` batches.
+
+    Each batch commits the row counts of the load dates that it closes. If one of those has grown
+    by the next run, nothing is changed and ``ClosedDateError`` is raised. Old dates may expire.
+    """
+    counts = rows_per_day(feeds)
+    _check_closed_dates(store, counts)
+    ends = delivery_ends(counts, deliveries)
+
+    def merge_and_close(through: date, batch: Batch, *rows: DataFrame) -> None:
+        merge(batch, *rows)
+        last = min(through, ends[-1] - timedelta(1))
+        closed = {str(day): count for day, count in sorted(counts.items()) if day <= last}
+        batch.notes["closed_through"] = str(last)
+        batch.notes["closed_rows"] = closed | batch.notes.get("closed_rows", {})
+
     for through in ends:
-        apply_delivery(store, merge, feeds, through, complete=through < ends[-1])
+        closing = partial(merge_and_close, through)
+        apply_delivery(store, closing, feeds, through, complete=through < ends[-1])
     return store
 
 
+def _check_closed_dates(store: Store, counts: Mapping[date, int]) -> None:
+    if "closed_through" not in store.notes:
+        return
+    last, applied = date.fromisoformat(store.notes["closed_through"]), store.notes["closed_rows"]
+    grown = [day for day, rows in counts.items() if day <= last and rows > applied.get(str(day), 0)]
+    if grown:
+        raise ClosedDateError(
+            f"New rows have the load dates {', '.join(map(str, sorted(grown)))}, which are closed "
+            f"in {store.path}. Deliver them under a new load date, or build into a new folder."
+        )
+
+
 def merge_customers(batch: Batch, customers: DataFrame, also: DataFrame | None = None) -> DataFrame:
     """Keep each record's first row in file order, even if it arrives last; return those touched."""
     rows = cleaning.customer_rows(customers, SEQUENCE, LOAD_DATE)

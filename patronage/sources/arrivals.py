@@ -1,6 +1,6 @@
 """Divide feeds into deliveries: runs of whole load dates, in the order in which they arrived."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from functools import reduce
 
@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from patronage.columns import LOAD_DATE, SEQUENCE
 
 
-def delivery_ends(feeds: Iterable[DataFrame], count: int) -> list[date]:
+class ClosedDateError(ValueError):
+    """Rows have turned up for a load date that was applied as complete."""
+
+
+def rows_per_day(feeds: Iterable[DataFrame]) -> dict[date, int]:
+    """How many rows the feeds hold together for each load date."""
+    every_date = reduce(lambda a, b: a.union(b), (feed.select(LOAD_DATE) for feed in feeds))
+    return dict(every_date.groupBy(LOAD_DATE).count().collect())
+
+
+def delivery_ends(load_dates: Iterable[date], count: int) -> list[date]:
     """The ascending last load dates of ``count`` deliveries with equally many load dates.
 
-    If the feeds have fewer load dates than that, the first deliveries are empty.
+    If there are fewer load dates than that, the first deliveries are empty.
     """
-    every_date = reduce(lambda a, b: a.union(b), (feed.select(LOAD_DATE) for feed in feeds))
-    dates = sorted(day for (day,) in every_date.distinct().collect()) or [date(1970, 1, 1)]
+    dates = sorted(load_dates) or [date(1970, 1, 1)]
     while len(dates) < count:
         dates.insert(0, dates[0] - timedelta(1))
     return [dates[len(dates) * (number + 1) // count - 1] for number in range(count)]
@@ -28,17 +37,17 @@ def loaded_between(feed: DataFrame, after: date | None, through: date) -> DataFr
     return rows.where(F.col(LOAD_DATE) > after) if after else rows
 
 
-def tally_day(feed: DataFrame, day: date) -> DataFrame:
-    """How many ``copies`` of each ``content`` have arrived on a load date so far."""
-    rows = feed.where(F.col(LOAD_DATE) == day)
+def tally_days(feed: DataFrame, days: Collection[date]) -> DataFrame:
+    """How many ``copies`` of each ``content`` have arrived on some load dates so far."""
+    rows = feed.where(F.col(LOAD_DATE).isin(*days))
     return rows.groupBy(_content(feed)).agg(F.count("*").alias("copies"))
 
 
-def stragglers(feed: DataFrame, day: date, tally: DataFrame) -> DataFrame:
-    """The rows of a load date that have arrived since its ``tally_day`` was taken."""
+def stragglers(feed: DataFrame, days: Collection[date], tally: DataFrame) -> DataFrame:
+    """The rows of some load dates that have arrived since their ``tally_days`` was taken."""
     arrival = f"row.{SEQUENCE if SEQUENCE in feed.columns else LOAD_DATE}"
     return (
-        feed.where(F.col(LOAD_DATE) == day)
+        feed.where(F.col(LOAD_DATE).isin(*days))
         .select(F.struct("*").alias("row"), _content(feed))
         .withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy(arrival)))
         .join(tally, "content", "left")

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.jobs.store import Store
 from patronage.session import run_together
 from patronage.sources import folders
-from patronage.sources.arrivals import delivery_ends, loaded_between, stragglers, tally_day
+from patronage.sources.arrivals import (
+    delivery_ends,
+    loaded_between,
+    rows_per_day,
+    stragglers,
+    tally_days,
+)
 from patronage.sources.sizes import input_bytes
 from patronage.sources.tables import format_at, write_table
 from patronage.streaming.runtime import Stream
@@ -28,15 +34,19 @@ def land(rows: DataFrame, path: str, through: date) -> None:
 
 
 def land_stragglers(rows: DataFrame, path: str) -> None:
-    """Copy what has arrived for the last landed date since that was landed."""
+    """Copy what has arrived for load dates since they were landed.
+
+    Only the dates that now have more rows are compared row by row.
+    """
     landed = _landed(rows.sparkSession, path)
     if not landed:
         return
-    day = max(landed.values())
-    parts = [f"{path}/{name}" for name, through in landed.items() if through == day]
-    late = stragglers(rows, day, tally_day(rows.sparkSession.read.parquet(*parts), day))
-    if not late.isEmpty():
-        write_table(late, f"{path}/{day}_{len(parts)}")
+    copied = rows.sparkSession.read.parquet(*(f"{path}/{name}" for name in landed))
+    last = max(landed.values())
+    then, now = rows_per_day([copied]), rows_per_day([loaded_between(rows, None, last)])
+    if grown := [day for day, count in now.items() if count > then.get(day, 0)]:
+        late = stragglers(rows, grown, tally_days(copied, grown))
+        write_table(late, f"{path}/{last}_{len(landed)}")
 
 
 def _landed(spark: SparkSession, path: str) -> dict[str, date]:
@@ -62,7 +72,7 @@ def replay(
     partitions = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
     for name, rows in tables.items():
         land_stragglers(rows, f"{landing_dir}/{name}")
-    for through in delivery_ends(tables.values(), arrivals):
+    for through in delivery_ends(rows_per_day(tables.values()), arrivals):
         landings = {
             name: partial(land, rows, f"{landing_dir}/{name}", through)
             for name, rows in tables.items()

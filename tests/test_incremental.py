@@ -16,7 +16,7 @@ from patronage.jobs.store import Store
 from patronage.plans import rfm
 from patronage.plans.fact import order_fact
 from patronage.queries import deliveries, etl, streams
-from patronage.sources.arrivals import loaded_between
+from patronage.sources.arrivals import ClosedDateError, loaded_between
 from patronage.sources.feeds import FEEDS, ORDERS, PAYMENTS, read_feed, read_feeds
 from patronage.streaming import orders as order_jobs
 from patronage.streaming import payments as payment_jobs
@@ -116,6 +116,39 @@ def test_rows_of_a_date_that_was_still_arriving_are_caught_up(spark, tmp_path, q
         assert_matches_sql(result, query.__name__, data_dir)
 
 
+@pytest.fixture
+def run_on(spark, tmp_path, tmp_path_factory):
+    """Run a query on rows that serve as orders and as payments, always into the same folder."""
+
+    def run_query(query, *rows: tuple):
+        both = samples.records("order_id payment_value load_date", *rows)
+        data_dir = tmp_path_factory.mktemp("feeds")
+        samples.write(data_dir, raw_orders=both, raw_payments=both)
+        return query(spark, str(data_dir), str(tmp_path))
+
+    return run_query
+
+
+def test_a_delivery_refuses_new_rows_of_a_closed_date_but_not_expired_dates(run_on):
+    rows = [(name, "1", day(number)) for name, number in zip("abcd", (1, 3, 5, 6))]
+    run_on(deliveries.orders_upsert, *rows[:3])
+    for closed in (day(1), day(2)):
+        with pytest.raises(ClosedDateError, match=str(closed)):
+            run_on(deliveries.orders_upsert, *rows, ("late", "1", closed))
+    stored = run_on(deliveries.orders_upsert, *rows[2:])
+    assert rows_of(stored.select("order_id", "versions")) == [(name, 1) for name in "abcd"]
+    assert run_on(deliveries.orders_upsert, *rows).count() == 4
+
+
+def test_a_replay_lands_new_rows_of_any_earlier_date_once(run_on):
+    rows = [("a", "1", day(1)), ("b", "2", day(3)), ("c", "4", day(5))]
+    run_on(streams.stream_payment_totals, *rows)
+    rows += [rows[0], ("b", "10", day(2)), ("d", "8", day(5)), ("c", "20", day(6))]
+    for _ in range(2):
+        totals = [row[:3] for row in rows_of(run_on(streams.stream_payment_totals, *rows))]
+        assert totals == [("a", 2, 2), ("b", 12, 2), ("c", 24, 2), ("d", 8, 1)]
+
+
 def test_a_stream_without_a_status_column_counts_all_orders(spark, tmp_path):
     data_dir = samples.write(tmp_path / "data", **samples.small_shop())
     orders = data_dir / "raw_orders.parquet"
