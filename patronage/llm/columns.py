@@ -16,6 +16,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def checksum() -> Column:
+    """The CRC-32 of the document's text, which tells apart and orders texts under one id."""
+    return F.crc32(utf8())
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid4().hex}"

@@ -2,6 +2,9 @@
 
 Spark's own range partitioning balances rows by a random sample. These ranges balance bytes and
 follow from the data alone, so work that depends on the order of documents is reproducible.
+
+That order is by id, null first, and then by the checksum of the text. A range may end within an id,
+so a placeholder id that a large share of the corpus carries is spread like any other rows.
 """
 
 from dataclasses import dataclass
@@ -11,58 +14,68 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.columns import doc_id, utf8
+from patronage.llm.columns import checksum, doc_id, utf8
 from patronage.operators.ranking import running_totals
 from patronage.sources.scratch import scratch_scope
 
 RANGE_BYTES = 4 * 2**20
-# Ranges widen rather than exceed this number, which bounds their list to 8 MB.
+# Ranges widen rather than exceed this number, which bounds their list to 24 MB.
 MAX_RANGES = 2**20
 # What a row weighs besides its text, so that empty documents fill ranges too.
 ROW_BYTES = 16
 
+_KEY_TYPE = "S24"
+
+
+def document_order() -> list[Column | str]:
+    """What to sort by within a range."""
+    return ["doc_id", checksum(), "text"]
+
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Ranges numbered from 0 in order of id, each given by the greatest id in it."""
+    """Ranges numbered from 0 in order of id, each given by the greatest key in it."""
 
-    last_ids: np.ndarray
+    last_keys: np.ndarray
 
     @classmethod
     def of(cls, docs: DataFrame, range_bytes: int = RANGE_BYTES) -> "IdRanges":
-        """Measure ``docs``; only ids and sizes are shuffled."""
-        sizes = (
-            docs.where(F.col("doc_id").isNotNull())
-            .groupBy(doc_id())
-            .agg(F.sum(F.octet_length(utf8()) + ROW_BYTES).alias("size"))
-        )
+        """Measure ``docs``; only ids, checksums and sizes are shuffled."""
+        sizes = docs.groupBy(_key()).agg(F.sum(F.octet_length(utf8()) + ROW_BYTES).alias("size"))
         with scratch_scope():
-            filled = running_totals(sizes, [], ["doc_id"], {"filled": F.col("size")})
+            filled = running_totals(sizes, [], ["key"], {"filled": F.col("size")})
             width = f"greatest({range_bytes}, filled_total DIV {MAX_RANGES} + 1)"
             ends = filled.groupBy(F.expr(f"(filled - size) DIV {width}")).agg(
-                F.max("doc_id").alias("last")
+                F.max("key").alias("last")
             )
-            return cls(np.sort(ends.select("last").toArrow()["last"].to_numpy()))
+            return cls(np.sort(ends.select("last").toArrow()["last"].to_numpy().astype(_KEY_TYPE)))
 
     @property
     def count(self) -> int:
-        return max(1, len(self.last_ids))
+        return max(1, len(self.last_keys))
 
-    def locate(self, ids: Column) -> Column:
-        """A struct of each id's ``range`` and whether it ``is_last`` there. Null comes first."""
-        last_ids = self.last_ids
+    def locate(self) -> Column:
+        """A struct of each document's ``range`` and whether it ``is_last`` there."""
+        last_keys = self.last_keys
 
         @F.arrow_udf("range int, is_last boolean")
         def locate(batch: pa.Array) -> pa.Array:
-            values = batch.fill_null(np.iinfo(np.int64).min).to_numpy()
-            numbers = np.searchsorted(last_ids, values)
-            is_last = np.searchsorted(last_ids, values, "right") > numbers
+            keys = batch.to_numpy(zero_copy_only=False).astype(_KEY_TYPE)
+            numbers = np.searchsorted(last_keys, keys)
+            is_last = np.searchsorted(last_keys, keys, "right") > numbers
             fields = [numbers.astype(np.int32), is_last]
             return pa.StructArray.from_arrays(fields, ["range", "is_last"])
 
-        return locate(ids)
+        return locate(_key())
 
     def deal(self, rows: DataFrame, column: str) -> DataFrame:
         """Deal the ranges named in ``column`` to partitions in turn, more evenly than a hash."""
         wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return rows.repartitionById(min(self.count, wanted), column)
+
+
+def _key() -> Column:
+    """Id and checksum as hex digits that sort in the order of documents."""
+    unsigned_id = F.lpad(F.hex(doc_id().bitwiseXOR(-(2**63))), 16, "0")
+    digits = F.coalesce(unsigned_id, F.lit("-")), F.lpad(F.hex(checksum()), 8, "0")
+    return F.concat(*digits).alias("key")

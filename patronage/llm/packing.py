@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from patronage.llm.arrays import binary_array, row_at
 from patronage.llm.bpe import ID_TYPE, Vocabulary
 from patronage.llm.columns import doc_id, utf8
-from patronage.llm.ordering import RANGE_BYTES, ROW_BYTES, IdRanges
+from patronage.llm.ordering import RANGE_BYTES, ROW_BYTES, IdRanges, document_order
 
 # Sequence ids are the number of the range times this, plus the number of the sequence in it.
 SEQUENCES_PER_RANGE = 2**32
@@ -60,14 +60,15 @@ def pack(
     on how the input is partitioned.
 
     A null text is empty and becomes the end id alone. Every row is packed: null ids come first, and
-    rows with equal ids follow each other in order of text. Other columns are ignored, and an empty
-    table has no pieces.
+    rows with equal ids follow each other in order of their texts' CRC-32. Other columns are
+    ignored, and an empty table has no pieces.
     """
     if layout.window < 1:
         raise ValueError("A sequence must hold at least one token")
     id_ranges = IdRanges.of(docs, range_bytes)
-    located = docs.select(id_ranges.locate(doc_id())["range"], doc_id(), utf8())
-    in_order = id_ranges.deal(located.toDF("range", "doc_id", "text"), "range")
+    located = docs.select(id_ranges.locate()["range"], doc_id(), utf8())
+    dealt = id_ranges.deal(located.toDF("range", "doc_id", "text"), "range")
+    in_order = dealt.sortWithinPartitions("range", *document_order())
 
     def pack_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sentences = _SentenceMarks(vocabulary)
@@ -81,7 +82,7 @@ def pack(
                 yield _pieces(doc_ids, ids, offsets, np.array(cuts), next_id)
                 next_id += len(cuts) - 1
 
-    return in_order.sortWithinPartitions(*in_order.columns).mapInArrow(pack_ranges, _PIECES)
+    return in_order.mapInArrow(pack_ranges, _PIECES)
 
 
 def sequences(pieces: DataFrame, layout: Layout = Layout()) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import struct
 import zlib
+from collections import Counter
 from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
@@ -33,6 +34,14 @@ def assert_spells_the_documents(pieces, docs: list[tuple], tokenizer, window: in
     return 1 - sum(piece.length for piece in pieces) / (window * len(sequences))
 
 
+def in_document_order(docs) -> list[tuple]:
+    def place(doc: tuple) -> tuple:
+        key, text = doc
+        return key is not None, key or 0, zlib.crc32((text or "").encode())
+
+    return sorted(docs, key=place)
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_cuts_are_the_cheapest_of_all(seed):
     rng, window = random.Random(seed), 10
@@ -74,7 +83,6 @@ def test_cuts_fall_between_sentences_and_sequences_are_padded(spark, vocabulary)
 def test_odd_rows_in_many_ranges_whatever_the_partitioning(spark, vocabulary, tokenizer):
     rows = [(None, "no id"), *zip([-3, -2, -1, 0, 0, 2, 2, 3], ODD_TEXTS), (4, "a " * 50_000)]
     rows += [(key, prose(key, 60)) for key in range(5, 60)]
-    rows[4:6] = rows[5], rows[4]
     ids, texts = zip(*random.Random(0).sample(rows, len(rows)))
     docs = with_decoys(documents(spark, texts, ids), "range start length offset ids size filled")
     results = [
@@ -82,10 +90,21 @@ def test_odd_rows_in_many_ranges_whatever_the_partitioning(spark, vocabulary, to
         for part in (docs.coalesce(1), docs.repartition(7))
     ]
     assert len({piece.sequence_id // packing.SEQUENCES_PER_RANGE for piece in results[0]}) > 5
-    assert_spells_the_documents(results[0], rows, tokenizer, 128)
+    assert_spells_the_documents(results[0], in_document_order(rows), tokenizer, 128)
     assert_same_rows(*results)
 
 
+def test_an_id_with_a_third_of_the_rows_is_spread_over_ranges(spark, vocabulary, tokenizer):
+    ids = [None] * 60 + [7] * 60 + [-(2**63), *range(-29, 29), 2**63 - 1]
+    texts = [prose(seed, 40) for seed in range(len(ids))]
+    packed = packing.pack(documents(spark, texts, ids), vocabulary, Layout(128), range_bytes=2_000)
+    pieces = queries.piece_manifest(packed).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    per_range = Counter(piece.sequence_id // packing.SEQUENCES_PER_RANGE for piece in firsts)
+    assert max(per_range.values()) <= 10
+    assert_spells_the_documents(pieces, in_document_order(zip(ids, texts)), tokenizer, 128)
+
+
 def test_ranges_widen_rather_than_multiply(spark, vocabulary, tokenizer, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_RANGES", 2)
     texts = [prose(seed, 40) for seed in range(40)]
