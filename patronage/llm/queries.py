@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import bpe, language, licenses, packing, repeats, search, sharding, simhash
-from patronage.llm.columns import utf8
+from patronage.llm.columns import checksum
 from patronage.sources.scratch import output_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -36,14 +36,15 @@ def balanced_shards(
     """Every document's shard, and its ``slot``: its place in that shard, counted from 0.
 
     Shards are balanced by bytes. The map is kept in ``output_dir``, where a later run edits it.
+    Documents are hashed by id and checksum, so those with a missing or shared id are spread too.
     """
     records = read_documents(spark, data_dir).select(
-        "doc_id", sharding.record_size().alias("size"), F.crc32(utf8()).alias("text_crc32")
+        "doc_id", sharding.record_size().alias("size"), checksum().alias("text_crc32")
     )
-    loads = sharding.measure(records, F.col("size"))
+    loads = sharding.measure(records, F.col("size"), key=["doc_id", "text_crc32"])
     folder = f"{output_folder(spark, output_dir)}/shard_map"
     shard_map = sharding.update_map(spark, folder, loads, shards)
-    return sharding.assign(records, shard_map, loads, ties=["size", "text_crc32"]).select(
+    return sharding.assign(records, shard_map, loads, ties=["size"]).select(
         *records.columns,
         F.lit("bytes").alias("law"),
         "shard",

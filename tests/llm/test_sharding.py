@@ -49,6 +49,16 @@ def test_sample_documents_fill_equal_shards_without_python(spark, sample_dir, tm
     assert all(stored.shard_of[row.virtual_slot] == row.shard for row in rows)
 
 
+def test_missing_and_shared_ids_leave_the_shards_balanced(spark, tmp_path):
+    ids = [None] * 500 + [7] * 500 + list(range(500))
+    texts = [f"document {number}" for number in range(len(ids))]
+    documents(spark, texts, ids).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.balanced_shards(spark, str(tmp_path), str(tmp_path), shards=10).collect()
+    totals = [sum(row.size for row in rows if row.shard == shard) for shard in range(10)]
+    assert len(rows) == len(ids) and max(totals) < 1.02 * min(totals)
+    assert_gapless((row.shard, row.slot) for row in rows)
+
+
 def test_one_more_shard_takes_only_its_share(sizes):
     before = ShardMap.balanced(loads_of(sizes), 10)
     after = before.rebalanced(loads_of(sizes), 11)
