@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -41,8 +41,9 @@ from patronage.llm.arrays import (
     substrings,
     whole_groups,
 )
-from patronage.llm.columns import by_position, doc_id, unused_name, utf8, with_fields
+from patronage.llm.columns import by_position, checksum, doc_id, unused_name, utf8, with_fields
 from patronage.llm.suffix_sort import BUCKET_PREFIX, SuffixSorter
+from patronage.operators.skew import KeySample
 
 BLOCK_BYTES = 2 * 2**20
 SAMPLE_FRACTION = 0.01
@@ -52,6 +53,7 @@ MAX_CROWDED = 2**18
 
 # Where a piece or a span lies. ``version`` tells apart texts that were given the same id.
 _PLACE = ("doc_id", "version", "start")
+_ANCHORS = "anchor long, home long"
 _PIECES = "anchor long, doc_id long, version long, start long, size long, text binary"
 _SPANS = "doc_id long, version long, start long, size long"
 _OUTCOME = pa.struct(
@@ -83,39 +85,42 @@ def mark_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if length < BUCKET_PREFIX:
         raise ValueError(f"Repeats must be at least {BUCKET_PREFIX} bytes long")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(doc_id(), utf8().alias("text"))
+    home = _home(docs)
+    versioned = docs.select(doc_id(), checksum().alias("version"), utf8().alias("text"))
+    texts = versioned.where(F.col("doc_id").isNotNull()).select("doc_id", home, "text")
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, length))
     shared = (
-        texts.mapInArrow(partial(_list_anchors, length, crowded), "anchor long, doc_id long")
+        texts.mapInArrow(partial(_list_anchors, length, crowded), _ANCHORS)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_keep_shared, "anchor long, doc_id long")
-        .groupBy("doc_id")
+        .mapInArrow(_keep_shared, _ANCHORS)
+        .groupBy("home")
         .agg(F.collect_list("anchor").alias("shared"))
     )
 
     # Both joins read all columns of this one shuffle, so Spark writes the texts only once.
-    rows, columns = by_position(docs, doc_id=doc_id(), version=F.crc32(utf8()))
+    rows, columns = by_position(docs, doc_id=doc_id(), version=checksum())
     text = columns[[name.lower() for name in docs.columns].index("text")]
-    rows = rows.repartition("doc_id")
+    rows = rows.withColumn("home", home).repartition("home")
 
     spans = (
-        rows.join(shared, "doc_id", "left")
-        .sortWithinPartitions("doc_id")
+        rows.join(shared, "home", "left")
+        # In a fixed order, a repeated task thins out the crowded pieces just as it did before.
+        .sortWithinPartitions("home", "doc_id", "version")
         .withColumn(text, utf8(text))
         .withColumnRenamed(text, "text")
         .mapInArrow(partial(_cut_pieces, length, crowded), _PIECES)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_find_spans, length), _SPANS)
-        .groupBy("doc_id")
+        .groupBy(home)
         .agg(F.collect_list(F.struct("version", "start", "size")).alias("spans"))
     )
     outcome = unused_name()
     fields = [*rows.select(columns).schema, StructField(outcome, from_arrow_type(_OUTCOME))]
     marked = (
-        rows.join(spans, "doc_id", "left")
-        .withColumn("text", utf8(text))
+        rows.join(spans, "home", "left")
+        .withColumns({"text": utf8(text), "spans": F.when(F.isnotnull("doc_id"), F.col("spans"))})
         .mapInArrow(partial(_apply_spans, columns, text, outcome), StructType(fields))
         .toDF(*docs.columns, outcome)
     )
@@ -151,10 +156,21 @@ def repeated_windows(texts: pa.Array, length: int) -> np.ndarray:
     return repeated
 
 
+def _home(docs: DataFrame) -> Column:
+    """The key by which anchors and spans return to a document, from ``doc_id`` and ``version``.
+
+    It is the id, but the texts under a hot id, such as a placeholder or null, each get their own.
+    Documents that happen to share a key differ in version, or one of them has no id.
+    """
+    hot = KeySample(docs.select(doc_id()), "doc_id").hot(["doc_id"])
+    salt = F.when(F.xxhash64("doc_id").isin(list(hot)), F.col("version")).otherwise(0)
+    return F.coalesce("doc_id", F.lit(0)).bitwiseXOR(salt).alias("home")
+
+
 def _crowded_anchors(texts: DataFrame, length: int) -> np.ndarray:
     sample = texts.sample(fraction=SAMPLE_FRACTION, seed=0)
     commonest = (
-        sample.mapInArrow(partial(_list_anchors, length, None), "anchor long, doc_id long")
+        sample.mapInArrow(partial(_list_anchors, length, None), _ANCHORS)
         .groupBy("anchor")
         .count()
         .where(F.col("count") > CROWDED_RUNS * SAMPLE_FRACTION)
@@ -190,7 +206,7 @@ def _list_anchors(
         if crowded is not None:
             runs = runs.where(~_is_among(runs.anchor, crowded.value))
         runs = runs.where(np.repeat(np.arange(len(runs.row)), 1 + runs.recurs))
-        yield pa.record_batch({"anchor": runs.anchor, "doc_id": docs["doc_id"].take(runs.row)})
+        yield pa.record_batch({"anchor": runs.anchor, "home": docs["home"].take(runs.row)})
 
 
 def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,9 @@ from hypothesis import strategies as st
 
 from patronage.llm import anchors, queries, repeats
 from patronage.llm.arrays import ragged_bytes
+from patronage.llm.columns import checksum
 from patronage.llm.suffix_sort import COVER, PERIOD, SuffixSorter
+from patronage.operators import skew
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.brute_force import kept_parts, repeated_runs
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_decoys
@@ -111,5 +114,23 @@ def test_odd_rows_keep_their_columns(spark):
     assert_same_rows(result, [(*row, *["decoy"] * 8) for row in zip(ids, cleaned)])
 
 
+@pytest.mark.parametrize("rows_per_piece, largest_group", [(10, 1), (1_000, 31)])
+def test_hot_ids_are_split_with_the_same_result(spark, monkeypatch, rows_per_piece, largest_group):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", rows_per_piece)
+    ids = [*range(30), *[40] * 30, *[None] * 30]
+    texts = [prose(seed % 60, 30) + prose(seed % 45, 30, "bb") for seed in range(len(ids))]
+    texts[-1] = texts[0] = texts[0] * 2
+    docs = documents(spark, texts, ids)
+    homes = docs.withColumn("version", checksum()).groupBy(repeats._home(docs)).count()
+    assert max(row["count"] for row in homes.collect()) == largest_group
+
+    places = [(key, zlib.crc32(text.encode())) for key, text in zip(ids, texts)]
+    expected = dict.fromkeys(places, []) | repeated_runs(dict(zip(places[:60], texts)), 100)
+    rows = repeats.mark_repeats(docs).collect()
+    assert {(row.doc_id, zlib.crc32(row.text.encode())): row.removed for row in rows} == expected
+    assert len(rows) == len(ids)
+
+
 def test_empty_table(spark):
     assert repeats.mark_repeats(with_decoys(documents(spark, []), "removed")).collect() == []
