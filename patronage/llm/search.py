@@ -4,6 +4,8 @@ Queries are hashed into blocks and candidates into shards. Each *tile*, one bloc
 is a matrix product from which every query keeps its k best by partial selection. The lists of a
 query are then merged in a tree. Nothing is broadcast, a task holds one tile, and a merge sees at
 most ``fan_in`` lists, however many queries and candidates there are.
+
+A vector is shuffled once for every tile that it is in, so tiles are as large as memory allows.
 """
 
 import math
@@ -15,10 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from patronage.llm.arrays import changes, offsets_of
+from patronage.llm.arrays import changes, offsets_of, ranges, row_at
 
 # A tile is multiplied in strips of this many scores.
 SCORES_AT_ONCE = 2**20
+# The matrix of a block or shard holds about this many 64-bit numbers at most, which is 32 MB.
+VALUES_PER_SIDE = 2**22
+# Shards shrink to give every core a tile, but not below this many vectors.
+SMALL_SHARD = 8192
 
 
 def is_complete(vector: Column) -> Column:
@@ -38,8 +44,8 @@ def top_k(
     candidates: DataFrame,
     k: int = 5,
     *,
-    block_size: int = 8192,
-    shard_size: int = 8192,
+    block_size: int | None = None,
+    shard_size: int | None = None,
     fan_in: int = 32,
     exclude_own_id: bool = True,
 ) -> DataFrame:
@@ -48,6 +54,7 @@ def top_k(
     Both inputs have an integer ``vec_id`` and an array ``embedding``; other columns are ignored.
     Ranks start at 1, ties go to the smaller id, and a query with fewer candidates gets them all.
     If both sides hold integers, scores are exact longs that saturate at the type's limits.
+    ``block_size`` and ``shard_size`` override the ``tile_shape`` and never change the result.
 
     Rows with a null id, or whose vector is null or has a null or non-finite component, take no
     part. Of rows that share an id the least vector counts. A shorter vector is read as if padded
@@ -56,8 +63,13 @@ def top_k(
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")
     kind = "long" if _is_integral(queries) and _is_integral(candidates) else "double"
-    blocks = max(1, math.ceil(queries.count() / block_size))
-    shards = max(1, math.ceil(candidates.count() / shard_size))
+    longest = F.coalesce(F.max(F.array_size("embedding")), F.lit(0))
+    n_queries, width = queries.agg(F.count("*"), longest).first()
+    n_candidates = candidates.count()
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    per_block, per_shard = tile_shape(n_queries, n_candidates, width + 2 * k, cores)
+    blocks = max(1, math.ceil(n_queries / (block_size or per_block)))
+    shards = max(1, math.ceil(n_candidates / (shard_size or per_shard)))
 
     def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         return (
@@ -86,6 +98,13 @@ def top_k(
     )
 
 
+def tile_shape(queries: int, candidates: int, values_each: int, cores: int) -> tuple[int, int]:
+    """How many queries a block takes, and how many candidates a shard."""
+    most = max(1, VALUES_PER_SIDE // values_each)
+    per_core = math.ceil(candidates * math.ceil(queries / most) / cores)
+    return most, min(most, max(SMALL_SHARD, per_core))
+
+
 def _is_integral(rows: DataFrame) -> bool:
     return isinstance(rows.select("embedding").schema[0].dataType.elementType, IntegralType)
 
@@ -93,9 +112,8 @@ def _is_integral(rows: DataFrame) -> bool:
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
     """Per query its ``best`` candidates in order of ``loss``, which is minus the score."""
     query_ids, queries = _matrix(block)
-    ids, candidates = _matrix(shard)
-    width = min(queries.shape[1], candidates.shape[1])
-    multiply = _multiplier(queries[:, :width], candidates[:, :width])
+    ids, candidates = _matrix(shard, width=queries.shape[1])
+    multiply = _multiplier(queries[:, : candidates.shape[1]], candidates)
 
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0, queries.dtype))]
     strip = max(1, SCORES_AT_ONCE // max(1, len(ids)))
@@ -121,18 +139,22 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool)
     )
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids that have a complete vector, in order, and their zero-padded vectors."""
+def _matrix(rows: pa.Table, width: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids that have a complete vector, in order, and their zero-padded vectors.
+
+    Components beyond ``width`` would only meet padding, so they are checked but take no columns.
+    """
     vectors = rows["embedding"].combine_chunks()
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     components = vectors.flatten()
     values = components.fill_null(0).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    offsets, used = offsets_of(lengths), np.minimum(lengths, width).astype(np.int64)
+    matrix = np.zeros((len(rows), used.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < used[:, None]] = values[ranges(offsets[:-1], used)]
 
-    complete = vectors.is_valid().to_numpy(zero_copy_only=False) & np.isfinite(matrix).all(axis=1)
-    owner = np.repeat(np.arange(len(rows)), lengths)
-    complete[owner[components.is_null().to_numpy(zero_copy_only=False)]] = False
+    complete = vectors.is_valid().to_numpy(zero_copy_only=False)
+    faulty = components.is_null().to_numpy(zero_copy_only=False) | ~np.isfinite(values)
+    complete[row_at(offsets, np.flatnonzero(faulty))] = False
     ids, matrix = rows["vec_id"].to_numpy()[complete], matrix[complete]
 
     order = np.argsort(ids)

@@ -37,6 +37,30 @@ def test_ties_survive_many_tiles_and_merge_levels(spark):
     assert_same_rows(found, brute_force(rows, 4))
 
 
+def test_tiles_follow_the_length_of_the_vectors_and_the_cores():
+    assert search.tile_shape(10**8, 10**10, 64, cores=8_000) == (65_536, 65_536)
+    assert search.tile_shape(10**8, 10**10, 4_096, cores=8_000) == (1_024, 1_024)
+    assert search.tile_shape(1_000, 160_000, 64, cores=8)[1] == 20_000
+    assert search.tile_shape(1_000, 160_000, 64, cores=8_000)[1] == search.SMALL_SHARD
+
+
+def test_tiles_cut_by_memory_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(search, "VALUES_PER_SIDE", 300)
+    rng = random.Random(1)
+    rows = {key: rng.choices(range(-3, 4), k=rng.randint(0, 9)) for key in range(60)}
+    table = vectors(spark, list(rows.items()))
+    assert_same_rows(search.top_k(table, table, 3), brute_force(rows, 3))
+
+
+def test_a_very_long_candidate_does_not_widen_its_shard(spark):
+    """Padded to their longest vector, these candidates would take 64 GB."""
+    tail = "concat(array_repeat(1L, 1000000), array(IF(id = 7999, NULL, 1L)))"
+    vector = f"concat(array(id, 1L), IF(id < 7998, array(), {tail})) AS embedding"
+    candidates = spark.range(8_000).selectExpr("id AS vec_id", vector)
+    found = search.top_k(vectors(spark, [(-1, [2, 1, 5])]), candidates, 2)
+    assert_same_rows(found, [(-1, 1, 7_998, 2 * 7_998 + 6), (-1, 2, 7_997, 2 * 7_997 + 1)])
+
+
 def test_odd_rows(spark):
     usable = {1: [1.0, 2.0], 2: [0.5], 3: [], 4: [-1.0, 0.25, 9.0]}
     unusable = [(None, [9.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf, 1.0])]
