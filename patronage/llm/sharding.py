@@ -22,7 +22,8 @@ SLOTS = 8192
 MAX_SLOTS = 2**20
 RECORD_OVERHEAD = 16
 
-_MAP_SCHEMA = "virtual_slot int, shard int, shards int"
+_ASSIGNMENT = "virtual_slot int, shard int"
+_MAP_SCHEMA = f"{_ASSIGNMENT}, shards int, key array<string>"
 
 
 def record_size() -> Column:
@@ -60,16 +61,18 @@ def measure(
 
 @dataclass(frozen=True)
 class ShardMap:
-    """One version of the assignment of slots to the shards 0 to ``shards - 1``."""
+    """One version of the assignment of the slots of ``key`` to the shards 0 to ``shards - 1``."""
 
     version: int
+    key: tuple[str, ...]
     shards: int
     shard_of: list[int]
 
     @classmethod
     def balanced(cls, loads: SlotLoads, shards: int) -> "ShardMap":
         """The first version of a map. Shards differ by no more than the largest slot."""
-        return cls(1, shards, _place_homeless([None] * len(loads.sizes), loads.sizes, shards))
+        placed = _place_homeless([None] * len(loads.sizes), loads.sizes, shards)
+        return cls(1, loads.key, shards, placed)
 
     def rebalanced(
         self, loads: SlotLoads, shards: int | None = None, tolerance: float = 0.02
@@ -79,12 +82,16 @@ class ShardMap:
         Slots move only out of shards that were removed or are the fullest, and only until all
         shards lie within ``tolerance`` times the mean size of each other or no move helps.
         """
-        if len(loads.sizes) != len(self.shard_of):
-            raise ValueError("The number of slots is fixed for the life of a map")
+        if (loads.key, len(loads.sizes)) != (self.key, len(self.shard_of)):
+            raise ValueError(
+                f"This map hashes {', '.join(self.key)} to {len(self.shard_of)} slots. "
+                "Another key or number of slots would move nearly all records; start a new map."
+            )
         shards = self.shards if shards is None else shards
         staying = [shard if shard < shards else None for shard in self.shard_of]
         placed = _place_homeless(staying, loads.sizes, shards)
-        return ShardMap(self.version + 1, shards, _level(placed, loads.sizes, shards, tolerance))
+        levelled = _level(placed, loads.sizes, shards, tolerance)
+        return ShardMap(self.version + 1, self.key, shards, levelled)
 
     def moved_slots(self, earlier: "ShardMap") -> list[int]:
         """The slots whose records must be copied to get from ``earlier`` to this version."""
@@ -93,8 +100,9 @@ class ShardMap:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store this version beside the earlier ones. A stored version is never replaced."""
-        rows = [(slot, shard, self.shards) for slot, shard in enumerate(self.shard_of)]
-        constant_table(spark, rows, _MAP_SCHEMA).write.parquet(f"{folder}/version={self.version}")
+        rows = constant_table(spark, enumerate(self.shard_of), _ASSIGNMENT)
+        rows = rows.withColumns({"shards": F.lit(self.shards), "key": F.lit(list(self.key))})
+        rows.write.parquet(f"{folder}/version={self.version}")
 
     @classmethod
     def load(
@@ -105,7 +113,7 @@ class ShardMap:
         if version is None:
             return None
         rows = spark.read.schema(_MAP_SCHEMA).parquet(f"{folder}/version={version}").collect()
-        return cls(version, rows[0].shards, [row.shard for row in sorted(rows)])
+        return cls(version, tuple(rows[0].key), rows[0].shards, [row.shard for row in sorted(rows)])
 
 
 def stored_versions(spark: SparkSession, folder: str) -> list[int]:

@@ -92,6 +92,14 @@ def test_versions_are_added_only_for_changes_and_never_replaced(spark, sizes, tm
         first.save(spark, folder)
 
 
+def test_a_stored_map_refuses_another_key_or_number_of_slots(spark, sizes, tmp_path):
+    sharding.update_map(spark, str(tmp_path), loads_of(sizes), 4)
+    for other in (SlotLoads(("url",), [1] * len(sizes), sizes), loads_of(sizes[1:])):
+        with pytest.raises(ValueError, match="doc_id to 2048 slots"):
+            sharding.update_map(spark, str(tmp_path), other, 4)
+    assert sharding.stored_versions(spark, str(tmp_path)) == [1]
+
+
 def test_odd_rows_all_get_a_place(spark):
     texts = [*ODD_TEXTS, "long " * 400_000]
     docs = documents(spark, texts, [None, None, 1, 2, 3, 4, 4, 5, 6])
