@@ -8,12 +8,12 @@ account. Evidence is summed in whole numbers, which makes the result independent
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
 from patronage.functions.money import total
-from patronage.operators.ranking import running_totals, top_per_group
+from patronage.operators.ranking import running_sums, running_totals, top_per_group
 from patronage.operators.skew import spread_join
 from patronage.plans.purchases import NO_CROWD, Purchases
 from patronage.sources.scratch import materialize, materialize_measuring
@@ -89,15 +89,20 @@ class OfferModel:
 
     def _unbought(self, people: DataFrame, shared: DataFrame, offers: int) -> DataFrame:
         """For each crowd and its members' tastes, the top of the ranking without its products."""
-        needs = people.groupBy("crowd", "taste").agg(F.max("own").alias("own"))
+        by = ["crowd", "taste"]
+        needs = people.groupBy(*by).agg(F.max("own").alias("own"))
         sized = needs.join(shared.groupBy("crowd").count(), "crowd")
-        places = _with_places(sized, F.col("count") + F.col("own") + offers)
-        closed_up = F.row_number().over(Window.partitionBy("crowd", "taste").orderBy("place"))
-        return (
-            spread_join(places, self.rankings, ["taste", "place"], spread_by="crowd")
-            .join(shared, ["crowd", "product_id"], "left_anti")
-            .select("crowd", "taste", closed_up.alias("place"), "product_id")
+        depths, found = materialize_measuring(
+            sized.select(*by, (F.col("count") + F.col("own") + offers).alias("depth")),
+            deepest=F.max("depth"),
         )
+        places = _with_places(depths, F.col("depth"))
+        listed = spread_join(places, self.rankings, ["taste", "place"], spread_by="crowd")
+        lacking = listed.join(shared, ["crowd", "product_id"], "left_anti")
+        closed_up = running_sums(
+            lacking, by, ["place"], {"rank": F.lit(1)}, size="depth", largest=found["deepest"]
+        )
+        return closed_up.select(*by, F.col("rank").alias("place"), "product_id")
 
 
 def _with_taste(purchases: Purchases, evidence: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.sources.scratch import materialize
 
+# A group with more rows than this is not sorted in one task.
+ROWS_PER_TASK = 500_000
+
 _RANGE = "_range"
 
 
@@ -21,6 +24,30 @@ def top_per_group(
     return ranked.where(F.col(rank) <= limit)
 
 
+def running_sums(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    *,
+    size: str,
+    largest: int | None,
+) -> DataFrame:
+    """Add running sums within any number of groups, of which a few may be huge.
+
+    The column ``size`` holds at least the number of rows of the row's group, and ``largest`` is its
+    greatest value. Ordinary groups take a window, and only the huge ones ``running_totals``.
+    """
+    is_huge = F.col(size) > ROWS_PER_TASK
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    ordinary = rows.where(~is_huge).withColumns(running)
+    if (largest or 0) <= ROWS_PER_TASK:
+        return ordinary
+    huge = running_totals(rows.where(is_huge), by, order, sums)
+    return ordinary.unionByName(huge.select(ordinary.columns))
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:

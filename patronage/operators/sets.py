@@ -2,9 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.ranking import running_sums
 from patronage.operators.skew import spread_join
 from patronage.sources.scratch import materialize
 
@@ -25,10 +26,12 @@ def similar_sets(elements: DataFrame, min_similarity: Fraction, min_shared: int
     """
     above, below = min_similarity.as_integer_ratio()
     support = elements.groupBy("element").agg(F.count("*").alias("support"))
-    rarest_first = Window.partitionBy("set").orderBy("support", "element")
+    counted = spread_join(elements, support, "element", spread_by="set")
+    rarest_first, place = ["support", "element"], {"place": F.lit(1)}
+    (largest,) = elements.agg(F.max("size")).first()
     prefixes = materialize(
-        spread_join(elements, support, "element", spread_by="set")
-        .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
+        running_sums(counted, ["set"], rarest_first, place, size="size", largest=largest)
+        .withColumn("remaining", F.col("size") - F.col("place") + 1)
         .where(f"remaining >= {min_shared} AND {below} * remaining >= {above} * size")
     )
 

@@ -1,11 +1,11 @@
 """The line fact: each order's payment divided among its products and sellers, to the last digit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, SEQUENCE
 from patronage.functions.money import MONEY, total
-from patronage.operators.ranking import running_totals
+from patronage.operators.ranking import running_sums
 from patronage.operators.skew import spread_join
 from patronage.sources.feeds import ITEMS
 from patronage.sources.scratch import materialize, materialize_measuring
@@ -13,9 +13,6 @@ from patronage.sources.scratch import materialize, materialize_measuring
 LINE_KEY = ("order_id", "product_id", "seller_id")
 LINE_COLUMNS = (*LINE_KEY, PURCHASED, PERSON, "units", "total_price", "total_freight", "paid_value")
 
-# The running sums of an order with more lines than this are spread over several tasks.
-LINES_PER_TASK = 500_000
-
 
 def first_rows(fact: DataFrame) -> DataFrame:
     """Each order once, with the purchase time and person of its first fact row in file order."""
@@ -55,13 +52,10 @@ def line_fact(orders: DataFrame, items: DataFrame) -> DataFrame:
         }
     )
 
-    is_bulk = F.col("lines") > LINES_PER_TASK
-    in_order = Window.partitionBy("order_id").orderBy(*LINE_KEY[1:])
-    running = weighted.where(~is_bulk).withColumn("so_far", F.sum("weight").over(in_order))
-    if (found["most"] or 0) > LINES_PER_TASK:
-        sums = {"so_far": F.col("weight")}
-        bulk = running_totals(weighted.where(is_bulk), ["order_id"], LINE_KEY[1:], sums)
-        running = running.unionByName(bulk.select(running.columns))
+    sums = {"so_far": F.col("weight")}
+    running = running_sums(
+        weighted, ["order_id"], LINE_KEY[1:], sums, size="lines", largest=found["most"]
+    )
 
     step = f"{_paid_up_to('so_far')} - {_paid_up_to('(so_far - weight)')}"
     paid = f"CAST(({step}) * 0.0001 AS {MONEY})"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED
-from patronage.operators import components, cooccurrence, quantiles, skew
+from patronage.operators import components, cooccurrence, quantiles, ranking, skew
 from patronage.operators.frames import constant_table
 from patronage.operators.ranking import running_totals, top_per_group
 from patronage.operators.sets import similar_sets
@@ -107,6 +107,22 @@ def test_running_totals_continue_across_ranges(shuffling):
     assert_same_rows(result, expected)
 
 
+def test_running_sums_spread_only_the_huge_group(shuffling, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 100)
+    rows = shuffling.range(9_000).selectExpr(
+        "id", "IF(id < 3000, -1, id div 10) AS name", "IF(id < 3000, 3000, 10) AS size"
+    )
+    ranked = ranking.running_sums(
+        rows, ["name"], ["id"], {"rank": F.lit(1)}, size="size", largest=3_000
+    )
+    found = ranked.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.rank) for row in found) == [
+        (n, n + 1 if n < 3_000 else n % 10 + 1) for n in range(9_000)
+    ]
+    tasks = Counter(name for name, _ in {(row.name, row.task) for row in found})
+    assert tasks.pop(-1) > 2 and set(tasks.values()) == {1}
+
+
 def test_top_per_group_trims_before_the_shuffle(shuffling):
     rows = shuffling.range(1000).selectExpr("id % 2 AS parity", "id")
     top = top_per_group(rows, ["parity"], [F.desc("id")], 2, "rank")
@@ -164,7 +180,11 @@ def test_most_frequent_counts_values_that_hardly_stand_out(spark):
 
 
 @pytest.mark.parametrize("threshold, min_shared", [(Fraction(1, 2), 2), (Fraction(2, 7), 1)])
-def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold, min_shared):
+@pytest.mark.parametrize("rows_per_task", [5, ranking.ROWS_PER_TASK])
+def test_similar_sets_equal_a_comparison_of_all_pairs(
+    spark, monkeypatch, rows_per_task, threshold, min_shared
+):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", rows_per_task)
     rng = random.Random(0)
     sets = [{int(rng.expovariate(0.2)) for _ in range(rng.randint(1, 14))} for _ in range(120)]
     rows = [(n, len(each), n < 70, element) for n, each in enumerate(sets) for element in each]
