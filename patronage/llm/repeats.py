@@ -95,7 +95,8 @@ def mark_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .sortWithinPartitions("anchor")
         .mapInArrow(_keep_shared, _ANCHORS)
         .groupBy("home")
-        .agg(F.collect_list("anchor").alias("shared"))
+        # As sets, a document's anchors and spans follow its length, however often its row recurs.
+        .agg(F.collect_set("anchor").alias("shared"))
     )
 
     # Both joins read all columns of this one shuffle, so Spark writes the texts only once.
@@ -114,7 +115,7 @@ def mark_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_find_spans, length), _SPANS)
         .groupBy(home)
-        .agg(F.collect_list(F.struct("version", "start", "size")).alias("spans"))
+        .agg(F.collect_set(F.struct("version", "start", "size")).alias("spans"))
     )
     outcome = unused_name()
     fields = [*rows.select(columns).schema, StructField(outcome, from_arrow_type(_OUTCOME))]

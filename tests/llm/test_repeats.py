@@ -114,6 +114,18 @@ def test_odd_rows_keep_their_columns(spark):
     assert_same_rows(result, [(*row, *["decoy"] * 8) for row in zip(ids, cleaned)])
 
 
+@pytest.mark.parametrize("crowded_runs", [3, 10**6])
+def test_a_row_repeated_many_times_is_one_document(spark, monkeypatch, crowded_runs):
+    """If every copy got the anchors of all copies, these rows would carry four gigabytes."""
+    monkeypatch.setattr(repeats, "CROWDED_RUNS", crowded_runs)
+    texts = {1: prose(1, 1_500), 2: prose(2, 1_500) + prose(1, 1_500)}
+    ids = [1, *[2] * 1_000]
+    marked = repeats.mark_repeats(documents(spark, [texts[key] for key in ids], ids))
+    expected = repeated_runs(texts, 100)
+    found = marked.select("doc_id", "removed").collect()
+    assert sorted(found) == [(key, expected[key]) for key in ids]
+
+
 @pytest.mark.parametrize("rows_per_piece, largest_group", [(10, 1), (1_000, 31)])
 def test_hot_ids_are_split_with_the_same_result(spark, monkeypatch, rows_per_piece, largest_group):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
