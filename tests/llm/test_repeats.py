@@ -117,6 +117,16 @@ def test_odd_rows_keep_their_columns(spark):
 @pytest.mark.parametrize("crowded_runs", [3, 10**6])
 def test_a_row_repeated_many_times_is_one_document(spark, monkeypatch, crowded_runs):
     """If every copy got the anchors of all copies, these rows would carry four gigabytes."""
+    cut_pieces = repeats._cut_pieces
+
+    def bounded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        assert batch["shared"].nbytes < batch["text"].nbytes
+        return batch
+
+    def cut_bounded_pieces(length, crowded, batches):
+        return cut_pieces(length, crowded, map(bounded, batches))
+
+    monkeypatch.setattr(repeats, "_cut_pieces", cut_bounded_pieces)
     monkeypatch.setattr(repeats, "CROWDED_RUNS", crowded_runs)
     texts = {1: prose(1, 1_500), 2: prose(2, 1_500) + prose(1, 1_500)}
     ids = [1, *[2] * 1_000]
