@@ -93,8 +93,8 @@ def larger_fact(spark, data_root):
     return materialize(load_fact(spark, str(data_root / "sf0.1")))
 
 
-@pytest.mark.parametrize("history_days", [356, 270])
-def test_a_short_history_is_enough_to_predict(larger_fact, tmp_path, history_days):
+@pytest.mark.parametrize("history_days", [10_000, 356, 270])
+def test_whole_and_short_histories_predict_well(larger_fact, tmp_path, history_days):
     latest = time_literal(larger_fact.agg(F.max(PURCHASED)).first()[0])
     recent = larger_fact.where(F.col(PURCHASED) > latest - days(history_days))
     training.train_churn(recent, str(tmp_path))
