@@ -9,10 +9,11 @@ from patronage.columns import METRICS, PERSON, PURCHASED
 from patronage.functions.dates import days
 from patronage.models import clusters, forecast, lifetime, offers, outlook
 from patronage.operators.frames import constant_table, union_all
+from patronage.operators.keys import ShortKeys
 from patronage.plans import rfm
-from patronage.plans.purchases import find_purchases, order_products
+from patronage.plans.purchases import find_purchases, order_products, purchases_by_period
 from patronage.session import run_together
-from patronage.sources.scratch import scratch_scope
+from patronage.sources.scratch import materialize, scratch_scope
 from patronage.sources.tables import store, store_all
 
 
@@ -89,19 +90,20 @@ def forecast_revenue(
 def train_offers(fact: DataFrame, items: DataFrame, output_dir: str) -> DataFrame:
     """Learn from all but the last 180 days; store ``model``, ``offers`` and ``test_figures``."""
     rows, snapshot = rfm.with_snapshot(fact.select(PERSON, "order_id", PURCHASED), PURCHASED)
-    products = order_products(items)
+    lines = order_products(items)
+    people, products = ShortKeys.of(rows, PERSON), ShortKeys.of(lines, "product_id")
     is_past = F.col(PURCHASED) < snapshot - days(outlook.HORIZON_DAYS)
-    periods = {
-        "past": lambda: find_purchases(rows.where(is_past), products),
-        "later": lambda: find_purchases(rows.where(~is_past), products),
-    }
-    past, later = run_together(fact.sparkSession, periods).values()
+    past, later = purchases_by_period(
+        people.shorten(rows), products.shorten(lines), [is_past, ~is_past]
+    )
 
-    fitted = offers.OfferModel.fit(past)
-    model = offers.OfferModel(**store_all(vars(fitted), f"{output_dir}/model"))
-    offered = store(later.mark(model.recommend(past), "bought_later"), f"{output_dir}/offers")
+    fitted = offers.OfferModel.fit(past, products=products)
+    model = offers.OfferModel(**store_all(vars(fitted), f"{output_dir}/model")).shortened(products)
+    marked = materialize(later.mark(model.recommend(past), "bought_later"))
+    named = people.restore(products.restore(marked, spread_by=PERSON))
+    offered = store(named, f"{output_dir}/offers")
     lists = {
-        "tastes": offered,
+        "tastes": marked,
         "bestsellers": later.mark(model.without_tastes().recommend(past), "bought_later"),
     }
     figures = union_all(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
 from patronage.functions.money import total
+from patronage.operators.keys import ShortKeys
 from patronage.operators.ranking import running_sums, running_totals, top_per_group
 from patronage.operators.skew import spread_join
 from patronage.plans.purchases import NO_CROWD, Purchases
@@ -26,6 +27,8 @@ GENERAL_TASTE = 0
 _UNIT = 10**6
 # Long lists of places are made in steps, so that no array holds more than this many.
 _STEP = 1_000
+# This many places of every taste's ranking are broadcast. Those who need more take a join.
+TOP_PLACES = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,18 +43,29 @@ class OfferModel:
 
     @classmethod
     def fit(
-        cls, purchases: Purchases, tastes: int = 32, passes: int = 3, prior: float = 100.0
+        cls,
+        purchases: Purchases,
+        tastes: int = 32,
+        passes: int = 3,
+        prior: float = 100.0,
+        products: ShortKeys | None = None,
     ) -> "OfferModel":
         """Learn tastes, starting from the buyers of each of the bestsellers.
 
         Every taste is blended with ``prior`` purchases of the general one, which keeps a small
-        class from ruling out products that it has merely not bought yet.
+        class from ruling out products that it has merely not bought yet. If ``purchases`` hold the
+        short keys of ``products``, the model still names them, and breaks ties, by their ids.
         """
+
+        def named(rows: DataFrame) -> DataFrame:
+            return products.restore(rows) if products else rows
+
         numbers = range(1, tastes + 1)
         overall = materialize(purchases.buyers().withColumn("taste", F.lit(GENERAL_TASTE)))
-        seeds = overall.orderBy(F.desc("buyers"), "product_id").select("product_id").take(tastes)
+        keyed = named(overall.withColumn("key", F.col("product_id")))
+        seeds = [row.key for row in keyed.orderBy(F.desc("buyers"), "product_id").take(tastes)]
         # A buyer of several starts with the rarest of them.
-        seed = F.array_position(F.lit([each for (each,) in seeds] or [""]), F.col("product_id"))
+        seed = F.array_position(F.lit(seeds), F.col("product_id")) if seeds else F.lit(0)
         evidence = overall.where(seed > 0).select(
             "product_id", *(F.when(seed == n, n).alias(f"evidence_{n}") for n in numbers)
         )
@@ -62,10 +76,11 @@ class OfferModel:
                 "product_id",
                 *(f"bigint(ln(share[{n}] / share[0]) * {_UNIT}) AS evidence_{n}" for n in numbers),
             )
-        by_taste = shares.select("product_id", F.posexplode("share").alias("taste", "share"))
-        best_first = [F.desc("share"), "product_id"]
-        ranked = running_totals(by_taste, ["taste"], best_first, {"place": F.lit(1)})
-        return cls(evidence, ranked.select("taste", "place", "product_id"))
+        return cls(named(evidence), _rankings(named(shares)))
+
+    def shortened(self, products: ShortKeys) -> "OfferModel":
+        """The model for purchases that hold the short keys of ``products``."""
+        return OfferModel(products.shorten(self.evidence), products.shorten(self.rankings))
 
     def without_tastes(self) -> "OfferModel":
         """The model that offers everyone the overall bestsellers."""
@@ -77,8 +92,36 @@ class OfferModel:
         Someone with n products of their own lacks at least ``offers`` of the first n + ``offers``
         that their crowd has not bought, so no ranking is read further than that.
         """
-        people = materialize(_with_taste(purchases, self.evidence))
-        rankings = self.rankings.withColumn("crowd", F.lit(NO_CROWD))
+        is_ordinary = (F.col("crowd") == NO_CROWD) & (F.col("own") + offers <= TOP_PLACES)
+        people, found = materialize_measuring(
+            _with_taste(purchases, self.evidence), most=F.max(F.when(~is_ordinary, F.col("own")))
+        )
+        offered = self._from_top(people.where(is_ordinary), purchases.own, offers)
+        if found["most"] is None:
+            return offered
+        others = self._by_place(people.where(~is_ordinary), purchases, offers, found["most"])
+        return offered.unionByName(others)
+
+    def _from_top(self, people: DataFrame, own: DataFrame, offers: int) -> DataFrame:
+        """Offers for people with few products, picked from one row each."""
+        in_order = F.sort_array(F.collect_list(F.struct("place", "product_id")))["product_id"]
+        tops = self.rankings.where(F.col("place") <= TOP_PLACES).groupBy("taste")
+        lacking = F.expr(f"array_except(slice(top, 1, size(owned) + {offers}), owned)")
+        return (
+            spread_join(own, people.select(PERSON, "taste"), PERSON, spread_by="product_id")
+            .groupBy(PERSON, "taste")
+            .agg(F.collect_list("product_id").alias("owned"))
+            .join(F.broadcast(tops.agg(in_order.alias("top"))), "taste")
+            .select(PERSON, F.posexplode(F.slice(lacking, 1, offers)))
+            .selectExpr(PERSON, "pos + 1 AS offer_rank", "col AS product_id")
+        )
+
+    def _by_place(
+        self, people: DataFrame, purchases: Purchases, offers: int, most_own: int
+    ) -> DataFrame:
+        """Offers for people with any number of products, picked from one row per place."""
+        within_reach = self.rankings.where(F.col("place") <= most_own + offers)
+        rankings = within_reach.withColumn("crowd", F.lit(NO_CROWD))
         if purchases.shared is not None:
             rankings = rankings.unionByName(self._unbought(people, purchases.shared, offers))
         places = _with_places(people, F.col("own") + offers)
@@ -129,6 +172,14 @@ def _shares(buyers: DataFrame, tastes: int, prior: float) -> DataFrame:
     return counts.selectExpr("product_id", f"array({', '.join(shares)}) AS share")
 
 
+def _rankings(shares: DataFrame) -> DataFrame:
+    """Every product's ``place`` for each taste. Ids are numbered once, and sorted as numbers."""
+    numbered = materialize(running_totals(shares, [], ["product_id"], {"number": F.lit(1)}))
+    by_taste = numbered.select("number", F.posexplode("share").alias("taste", "share"))
+    ranked = running_totals(by_taste, ["taste"], [F.desc("share"), "number"], {"place": F.lit(1)})
+    return ranked.join(numbered, "number").select("taste", "place", "product_id")
+
+
 def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
     """Repeat each row for every ``place`` from 1 to its ``depth``."""
     stepped = rows.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STEP))))

@@ -10,7 +10,7 @@ Which orders are treated so changes the amount of work, and never a result.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
@@ -19,13 +19,15 @@ from patronage.operators.sets import set_signature
 from patronage.operators.skew import spread_join
 from patronage.plans.fact import identified
 from patronage.sources.feeds import ITEMS
-from patronage.sources.scratch import materialize, materialize_measuring
+from patronage.sources.scratch import COMPACT, materialize, materialize_measuring
 
-# An order is crowded if it has more than this many people and more than this many products.
+# An order is crowded if it has more than this many fact rows and more than this many lines.
 CROWDED_FROM = 16
 
 NO_CROWD = ""
 
+_PERIOD, _ORDER_HASH = "_period", "_order_hash"
+
 
 @dataclass(frozen=True)
 class Purchases:
@@ -84,33 +86,60 @@ class Purchases:
 
 
 def order_products(items: DataFrame) -> DataFrame:
-    """The distinct products of each order, materialised."""
-    return materialize(ITEMS.typed(items, "order_id", "product_id").dropna().distinct())
+    """The order and product of every line that names both, repeats included."""
+    return ITEMS.typed(items, "order_id", "product_id").dropna()
 
 
 def find_purchases(fact: DataFrame, products: DataFrame) -> Purchases:
     """The purchases in ``fact`` rows, given the ``order_products``."""
-    orders = materialize(identified(fact).select(PERSON, "order_id").distinct())
+    orders = materialize(identified(fact).select(PERSON, "order_id"), options=COMPACT)
+    return purchases_by_period(orders, products, [F.lit(True)])[0]
+
+
+def purchases_by_period(
+    fact: DataFrame, products: DataFrame, periods: Sequence[Column]
+) -> list[Purchases]:
+    """The purchases in stored ``fact`` rows, for each of some conditions that exclude each other.
+
+    Orders meet their lines once for all periods, and repeats are removed only after that.
+    """
+    period = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(periods)))
+    order_hash = F.xxhash64("order_id").alias(_ORDER_HASH)
+    orders = fact.select(PERSON, "order_id", period.alias(_PERIOD), order_hash).dropna()
     large = [
-        rows.groupBy("order_id").count().where(F.col("count") > CROWDED_FROM).drop("count")
+        rows.groupBy(order_hash).count().where(F.col("count") > CROWDED_FROM).drop("count")
         for rows in (orders, products)
     ]
-    crowded, found = materialize_measuring(large[0].join(large[1], "order_id"), any=F.count("*"))
+    crowded, found = materialize_measuring(large[0].join(large[1], _ORDER_HASH), any=F.count("*"))
+
+    def divided(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(F.col(_PERIOD) == n).drop(_PERIOD) for n in range(len(periods))]
+
     if not found["any"]:
-        return Purchases(_products_of(orders, PERSON, products))
+        return [Purchases(own) for own in divided(_products_of(orders, products, _PERIOD, PERSON))]
 
     ordinary, in_crowds = (
-        spread_join(orders, crowded, "order_id", how, spread_by=PERSON)
+        spread_join(orders, crowded, _ORDER_HASH, how, spread_by=PERSON).drop(_ORDER_HASH)
         for how in ("left_anti", "left_semi")
     )
+    lines = products.select("*", order_hash)
+    lines = spread_join(lines, crowded, _ORDER_HASH, "left_semi", spread_by="product_id")
+    lines = materialize(lines.drop(_ORDER_HASH).distinct())
+    owns = divided(_products_of(ordinary, products, _PERIOD, PERSON))
+    crowds = divided(materialize(in_crowds.distinct()))
+    return [_with_crowds(own, rows, lines) for own, rows in zip(owns, crowds)]
+
+
+def _with_crowds(own: DataFrame, in_crowds: DataFrame, products: DataFrame) -> Purchases:
+    """Add the distinct people and ``products`` of crowded orders to purchases in ordinary ones."""
     members = materialize(in_crowds.groupBy(PERSON).agg(set_signature("order_id").alias("crowd")))
     one_of_each = members.groupBy("crowd").agg(F.min(PERSON).alias(PERSON))
-    shared = _products_of(in_crowds.join(one_of_each, PERSON), "crowd", products)
-    overlapping = Purchases(_products_of(ordinary, PERSON, products), members, shared)
+    shared = _products_of(in_crowds.join(one_of_each, PERSON), products, "crowd")
+    overlapping = Purchases(own, members, shared)
     besides = overlapping._mark_shared(overlapping.own).where("NOT is_shared").drop("is_shared")
     return replace(overlapping, own=materialize(besides))
 
 
-def _products_of(orders: DataFrame, buyer: str, products: DataFrame) -> DataFrame:
+def _products_of(orders: DataFrame, products: DataFrame, *buyer: str) -> DataFrame:
     bought = spread_join(products, orders, "order_id", spread_by="product_id")
-    return materialize(bought.select(buyer, "product_id").distinct())
+    return materialize(bought.select(*buyer, "product_id").distinct(), options=COMPACT)
