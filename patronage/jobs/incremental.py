@@ -22,6 +22,7 @@ from patronage.columns import (
 )
 from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
+from patronage.operators.lookup import rows_near_keys
 from patronage.plans import cleaning, fact, rfm
 from patronage.session import run_together
 from patronage.sources.arrivals import (
@@ -33,7 +34,8 @@ from patronage.sources.arrivals import (
     tally_days,
 )
 from patronage.sources.feeds import ORDERS
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import COMPACT, materialize
+from patronage.sources.sizes import few_keys
 
 CUSTOMER_RECORDS = KeyedTable("customers", ("customer_id",), null_keys=True)
 LATEST_ORDERS = KeyedTable("orders", ("order_id",))
@@ -185,39 +187,66 @@ def merge_fact(
 
 
 def revise_fact(
-    batch: Batch, new_orders: DataFrame, totals: DataFrame, records: DataFrame | None = None
+    batch: Batch,
+    new_orders: DataFrame,
+    totals: DataFrame,
+    records: DataFrame | None = None,
+    arrived: Mapping[str, DataFrame] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Bring new and stored order rows up to date with the ``totals`` and ``records`` of a batch.
 
     Only rows that are new or come out different are written. Returns those that are in the fact,
     with the struct ``was`` holding the earlier values of any that had been in it before.
+
+    ``arrived`` has, by key column, the keys whose totals or records can have changed, if that is
+    not all of them. ``like`` has the ids of ``new_orders``, and is cheaper to sample for hot ones.
     """
     sources = {"order_id": totals} | ({} if records is None else {"customer_id": records})
-    rows = union_all([new_orders, *(source.limit(0) for source in sources.values())])
-    columns = [SEQUENCE, *(name for name in FACT_COLUMNS if name in rows.columns)]
-    columns += [name for name in rows.columns if name not in columns]
-    stored = rows.limit(0)
+    new = union_all([new_orders, *(source.limit(0) for source in sources.values())])
+    columns = [SEQUENCE, *(name for name in FACT_COLUMNS if name in new.columns)]
+    columns += [name for name in new.columns if name not in columns]
+    stored, all_unseen = new.limit(0), True
+    ids = new if like is None else like
     if batch.has(FACT):
         stored = batch.read(FACT).unionByName(batch.read(AWAITING_PAYMENT))
-    rows = union_all([rows, stored.withColumn("was", F.struct(*columns))])
-
-    sample = fact.sample_keys(rows)
-    for key, source in sources.items():
-        values = source.drop(key).columns
-        found = source.select(key, F.struct(*values).alias("found"))
-        if source is totals:
-            rows = fact.join_totals(rows, found, "left", like=sample)
-        else:
-            rows = fact.join_customers(rows, found, like=sample)
-        revised = {name: F.expr(f"IF(found IS NULL, {name}, found.{name})") for name in values}
-        rows = rows.withColumns(revised).drop("found")
-
-    changed = materialize(rows.where(~F.struct(*columns).eqNullSafe(F.col("was"))))
+        # A row that is sent again replaces its earlier copy. Few rows are not worth the check.
+        resent = ids.select(SEQUENCE).join(stored, SEQUENCE, "left_semi")
+        all_unseen = not few_keys(ids) and resent.isEmpty()
+        stored = rows_near_keys(stored, arrived or sources)
+    sample = fact.sample_keys(union_all([ids, stored]))
+    found = {
+        key: source.select(key, F.struct(*source.drop(key).columns).alias(f"by_{key}"))
+        for key, source in sources.items()
+    }
+
+    # Joined apart, new rows that are already divided by order keep their places.
+    rows = union_all(
+        fact.join_totals(part, found["order_id"], "left", sample).withColumn("known", F.lit(known))
+        for part, known in ((new, False), (stored, True))
+    )
+    if records is not None:
+        rows = fact.join_customers(rows, found["customer_id"], like=sample)
+    revised = {
+        name: F.expr(f"IF(by_{key} IS NULL, {name}, by_{key}.{name})")
+        for key, source in sources.items()
+        for name in source.drop(key).columns
+    }
+    rows = rows.withColumn("was", F.when(F.col("known"), F.struct(*columns))).withColumns(revised)
+    differs = ~F.struct(*columns).eqNullSafe(F.col("was"))
+    changed = materialize(rows.where(differs).select(*columns, "was"), options=COMPACT)
+
+    latest = changed
+    if not all_unseen:
+        sent = changed.where("was IS NULL").select(F.col(SEQUENCE).alias("sent"))
+        latest = changed.join(sent, F.expr(f"{SEQUENCE} = sent AND was IS NOT NULL"), "left_anti")
     is_paid, was_paid = F.isnotnull("payment_value"), F.isnotnull("was.payment_value")
-    waited = changed.where(~is_paid | (F.isnotnull("was") & ~was_paid)).select(columns)
+    paid = latest.where(is_paid).select(*columns, (~was_paid & F.lit(all_unseen)).alias("added"))
+    waited = latest.where(~is_paid | (F.isnotnull("was") & ~was_paid))
+    waited = waited.select(*columns, (F.isnull("was") & F.lit(all_unseen)).alias("added"))
     writes = {
-        FACT: partial(batch.upsert, FACT, changed.where(is_paid).select(columns)),
-        AWAITING_PAYMENT: partial(batch.upsert, AWAITING_PAYMENT, waited, removed=is_paid),
+        FACT: partial(batch.upsert, FACT, paid, added="added"),
+        AWAITING_PAYMENT: partial(batch.upsert, AWAITING_PAYMENT, waited, is_paid, "added"),
     }
     run_together(batch.spark, writes)
     return changed.where(is_paid).select(*columns, F.when(was_paid, F.col("was")).alias("was"))

@@ -12,14 +12,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.operators.lookup import rows_with_keys
-from patronage.operators.ranking import top_per_group
+from patronage.operators import lookup
+from patronage.operators.frames import union_all
 from patronage.sources import folders
-from patronage.sources.scratch import materialize, scratch_scope
+from patronage.sources.scratch import COMPACT, materialize, scratch_scope
+from patronage.sources.sizes import few_keys
 from patronage.sources.tables import MissingTableError, write_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 MAX_DELTAS = 32
 
 _BATCH, _REMOVED, _KEY = "_batch", "_removed", "_key"
+# Whether a row's key is known to be in no earlier folder, and whether a merge returns the row.
+_ADDED, _WANTED = "_added", "_wanted"
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class KeyedTable:
 class _Version:
     """The tables under ``path`` after batch ``number``.
 
-    ``tables`` holds each one's schema and folders. ``notes`` are small values that are committed
-    along with the rows, such as the last load date applied.
+    ``tables`` holds each one's schema, folders and number of rows that may replace earlier ones.
+    ``notes`` are small values that are committed along with the rows, such as the last load date.
     """
 
     spark: SparkSession
@@ -63,33 +66,37 @@ class _Version:
     def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those whose key columns agree with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns. Only the deltas are sorted, to find each
-        key's newest row. The base is scanned once and loses the keys that the deltas hold.
+        ``matching`` has some or all of the key columns. Earlier folders lose the keys that later
+        ones replace. While those are few, nothing is shuffled, however many rows were added.
         """
         if not self.has(table):
             raise MissingTableError(f"No batch has written {table.name} in {self.path}")
-        base, *deltas = self.tables[table.name]["folders"]
-        if not table.key or not deltas:
-            return _visible(self._scan(table, [base, *deltas], matching))
-        changes = self._scan(table, deltas, matching)
-        if len(deltas) > 1:
-            changes = top_per_group(changes, table.key, [F.desc(_BATCH)], 1, "_age").drop("_age")
-        changed = self._scan(table, deltas).select(_key(table, table.key))
-        unchanged = self._scan(table, [base], matching).withColumn(_KEY, _key(table, table.key))
-        unchanged = unchanged.join(changed, _KEY, "left_anti").drop(_KEY)
-        return _visible(unchanged.unionByName(changes))
+        entry = self.tables[table.name]
+        names = entry["folders"]
+        if not table.key or len(names) == 1 or not _replacing(entry):
+            return _visible(self._scan(table, names, matching))
+        newer = self._scan(table, names[1:]).where(f"{_ADDED} IS NOT TRUE")
+        newer = newer.select(_key(table, table.key), _BATCH).toDF("_newer_key", "_newer_batch")
+        if _replacing(entry) <= lookup.MAX_BROADCAST_KEYS:
+            newer = F.broadcast(newer)
+        is_replaced = F.expr(f"{_KEY} = _newer_key AND {_BATCH} < _newer_batch")
+        earlier = self._scan(table, names[:-1], matching).withColumn(_KEY, _key(table, table.key))
+        unchanged = earlier.join(newer, is_replaced, "left_anti").drop(_KEY)
+        return _visible(unchanged.unionByName(self._scan(table, names[-1:], matching)))
 
     def _scan(
         self, table: KeyedTable, names: Sequence[str], matching: DataFrame | None = None
     ) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self.tables[table.name]["schema"]))
+        schema = StructType.fromJson(self.tables[table.name]["schema"])
+        reader = self.spark.read.schema(schema.add(_ADDED, "boolean"))
         rows = reader.parquet(*(f"{self.path}/{table.name}/{name}" for name in names))
         if matching is None:
             return rows
         # A key has one row per folder at most, but a part of a key may have any number.
         spread_by = [name for name in table.key if name not in matching.columns]
         key = _key(table, matching.columns)
-        return rows_with_keys(rows.select("*", key), matching.select(key), spread_by).drop(_KEY)
+        found = lookup.rows_with_keys(rows.select("*", key), matching.select(key), spread_by)
+        return found.drop(_KEY)
 
 
 class Batch(_Version):
@@ -101,15 +108,20 @@ class Batch(_Version):
         self.before = before
 
     def upsert(
-        self, table: KeyedTable, rows: DataFrame, removed: Column | bool = False
+        self,
+        table: KeyedTable,
+        rows: DataFrame,
+        removed: Column | bool = False,
+        added: str | None = None,
     ) -> DataFrame:
         """Insert ``rows`` or replace those with their keys, and return them as stored.
 
         Where the condition ``removed`` holds, the row's key is taken out of the table instead.
+        ``added`` names an extra column that is true only for keys that the table has never held.
         """
         own = f"changes-{self.number}"
         earlier = self.tables[table.name]["folders"] if self.has(table) else []
-        self._write(table, rows, [*earlier, own], removed)
+        self._write(table, rows, [*earlier, own], removed, added)
         if table.key and len(earlier) >= MAX_DELTAS:
             self.replace(table, self.read(table))
         return _visible(self._scan(table, [own]))
@@ -123,27 +135,61 @@ class Batch(_Version):
     ) -> DataFrame:
         """Fold ``rows`` into the stored rows with their keys, and return the results as stored.
 
-        ``combine`` aggregates the rows of a key into one with the same columns. The stored rows
-        that agree with ``also`` in its key columns come along, which saves a second scan for them.
+        ``combine`` aggregates the rows of a key into one with the same columns, and ignores a row
+        of nulls. The stored rows that agree with ``also`` in its key columns come along, which
+        saves a second scan for them. ``rows`` and ``also`` should be cheap to read again.
         """
+        on = list(table.key) if also is None else also.columns
+
+        def keys(new: DataFrame) -> DataFrame:
+            return new.select(on) if also is None else also.union(new.select(on))
+
+        stored, asked = [], []
         if self.has(table):
-            # Once stored, the new rows have a known size, by which Spark can broadcast their keys.
-            new = materialize(rows.groupBy(*table.key).agg(*combine))
-            keys = new.select(*table.key) if also is None else also.union(new.select(also.columns))
-            rows = new.unionByName(self.read(table, keys))
-        return self.upsert(table, rows.groupBy(*table.key).agg(*combine))
+            if is_small := few_keys(keys(rows)):
+                # Once stored, the rows have a known size, by which Spark can broadcast their keys.
+                rows = materialize(rows.groupBy(*table.key).agg(*combine))
+            if is_small or len(on) < len(table.key):
+                asked = [self.read(table, keys(rows)).withColumn(_ADDED, F.lit(False))]
+            else:
+                # Picking so many keys would shuffle the table too, so one grouping does both.
+                stored = [self.read(table).withColumn(_ADDED, F.lit(False))]
+                asked = [] if also is None else [also]
+        wanted = union_all([rows.withColumn(_ADDED, F.lit(True)), *asked])
+        merged = (
+            union_all([wanted.withColumn(_WANTED, F.lit(True)), *stored])
+            .groupBy(*table.key)
+            .agg(*combine, F.bool_and(_ADDED).alias(_ADDED), F.bool_or(_WANTED).alias(_WANTED))
+            .where(f"{_WANTED} AND {_ADDED} IS NOT NULL")
+        )
+        return self.upsert(table, merged.drop(_WANTED), added=_ADDED)
 
     def replace(self, table: KeyedTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole of the table."""
         self._write(table, rows, [f"whole-{self.number}"], removed=False)
 
     def _write(
-        self, table: KeyedTable, rows: DataFrame, names: list[str], removed: Column | bool
+        self,
+        table: KeyedTable,
+        rows: DataFrame,
+        names: list[str],
+        removed: Column | bool,
+        added: str | None = None,
     ) -> None:
         """Write ``rows`` to the last of the folders ``names``, which then make up the table."""
-        marked = rows.withColumns({_BATCH: F.lit(self.number), _REMOVED: F.lit(removed)})
-        write_table(marked, f"{self.path}/{table.name}/{names[-1]}")
-        self.tables[table.name] = {"schema": marked.schema.jsonValue(), "folders": names}
+        marks = {_BATCH: F.lit(self.number), _REMOVED: F.lit(removed)}
+        if added:
+            marked = rows.withColumns(marks).withColumnRenamed(added, _ADDED)
+        else:
+            marked = rows.withColumns(marks | {_ADDED: F.lit(False)})
+        observation = Observation()
+        observed = marked.observe(observation, F.count_if(_ADDED).alias("added"))
+        written = write_table(observed, f"{self.path}/{table.name}/{names[-1]}", options=COMPACT)
+        replacing = 0
+        if len(names) > 1:
+            replacing = _replacing(self.tables[table.name]) + written - observation.get["added"]
+        schema = marked.drop(_ADDED).schema.jsonValue()
+        self.tables[table.name] = {"schema": schema, "folders": names, "replacing": replacing}
 
 
 class Store(_Version):
@@ -190,5 +236,10 @@ def _key(table: KeyedTable, columns: Sequence[str]) -> Column:
     return (F.col(columns[0]) if is_plain else F.struct(*columns)).alias(_KEY)
 
 
+def _replacing(entry: dict) -> int:
+    """How many rows of a table's deltas may replace earlier ones; too many if that is unknown."""
+    return entry.get("replacing", lookup.MAX_BROADCAST_KEYS + 1)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+    return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED, _ADDED)

@@ -1,10 +1,19 @@
 """Pick a batch's keys out of a much larger table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from patronage.operators.frames import union_all
 from patronage.operators.skew import spread_join
+from patronage.sources.scratch import materialize_measuring
+from patronage.sources.sizes import few_keys
+
+# Up to this many keys are broadcast if that spares a whole stored table its shuffle.
+MAX_BROADCAST_KEYS = 2**19
+
+_HASH = "_hash"
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
@@ -19,3 +28,25 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str] =
     else:
         found = rows.join(wanted, on, "left_semi")
     return found.select(rows.columns)
+
+
+def rows_near_keys(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    """At least those stored ``rows`` that have the value of any named column in its table of keys.
+
+    Many keys are first reduced to those that occur in ``rows``, which shuffles only their hashes.
+    If too many remain to broadcast, all rows are returned.
+    """
+    wanted = union_all(table.select(F.xxhash64(name).alias(_HASH)) for name, table in keys.items())
+    if few_keys(wanted):
+        wanted = wanted.distinct()
+    else:
+        present = rows.select(F.explode(F.array(*map(F.xxhash64, keys))).alias(_HASH))
+        shared = present.distinct().join(wanted.distinct(), _HASH, "left_semi")
+        wanted, found = materialize_measuring(shared, keys=F.count("*"))
+        if found["keys"] > MAX_BROADCAST_KEYS:
+            return rows
+    marked, marks = rows, [f"{_HASH}_{name}" for name in keys]
+    for name, mark in zip(keys, marks):
+        hashes = F.broadcast(wanted.toDF(mark))
+        marked = marked.join(hashes, F.xxhash64(name) == F.col(mark), "left")
+    return marked.where(F.coalesce(*marks).isNotNull()).select(rows.columns)

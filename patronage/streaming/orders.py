@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, PURCHASED, STATE
+from patronage.columns import PERSON, PURCHASED, SEQUENCE, STATE
 from patronage.functions.dates import day_of
 from patronage.functions.labels import state_label
 from patronage.jobs import incremental
@@ -17,8 +17,16 @@ from patronage.jobs.incremental import ORDER_TOTALS, PERSON_TOTALS
 from patronage.jobs.store import Batch, KeyedTable, Store
 from patronage.operators.frames import union_all
 from patronage.operators.lookup import rows_with_keys
+from patronage.operators.skew import spread_join
 from patronage.plans import cleaning, fact, retention, rfm
-from patronage.sources.scratch import materialize, materialize_all, materialize_measuring
+from patronage.sources.scratch import (
+    COMPACT,
+    materialize,
+    materialize_all,
+    materialize_by_key,
+    materialize_measuring,
+)
+from patronage.sources.sizes import few_keys
 from patronage.streaming.runtime import Stream
 
 DAILY_TREND = KeyedTable("daily_trend", ("order_date", STATE))
@@ -31,19 +39,28 @@ def live_fact(
     """Match the ``orders`` and ``payments`` streams into ``FACT``, however far apart they arrive.
 
     A stream-stream join would pair every order row with every payment row and could not revise a
-    total. Here both sides wait in stored tables, payments as one total per order.
+    total. Here both sides wait in stored tables, payments as one total per order. Customers and
+    items are kept in buckets by their key, so no micro-batch shuffles them again.
     """
-    records, item_totals = materialize_all(
-        cleaning.clean_customers(customers), cleaning.item_totals(items)
-    )
+    records = cleaning.clean_customers(customers).select(fact.record_key(), PERSON, STATE)
+    complete = {
+        fact.RECORD: materialize_by_key(records, fact.RECORD),
+        "order_id": materialize_by_key(cleaning.item_totals(items), "order_id"),
+    }
 
     def apply(batch: Batch, rows: DataFrame) -> None:
-        new = materialize(cleaning.delivered_orders(rows.where("is_order")))
-        paid = cleaning.payment_totals(rows.where("NOT is_order"))
+        new = materialize(cleaning.delivered_orders(rows.where("is_order")), options=COMPACT)
+        paid = cleaning.payment_amounts(rows.where("NOT is_order"))
         totals = incremental.add_totals(batch, ORDER_TOTALS, paid, also=new.select("order_id"))
-        billed = fact.join_totals(new, rows_with_keys(item_totals, new.select("order_id")), "left")
-        placed = fact.join_customers(billed, _records_of(new, records), like=fact.sample_keys(new))
-        incremental.revise_fact(batch, materialize(placed.fillna(0, fact.ITEM_TOTALS)), totals)
+        placed = keyed = new.select("*", fact.record_key())
+        sample, is_small = fact.sample_keys(new), few_keys(new)
+        for key, table in complete.items():
+            needed = rows_with_keys(table, keyed.select(key)) if is_small else table
+            placed = spread_join(
+                placed, needed, key, "left", spread_by=SEQUENCE, like=sample, bucketed=True
+            )
+        placed = placed.drop(fact.RECORD).fillna(0, fact.ITEM_TOTALS)
+        incremental.revise_fact(batch, placed, totals, like=new)
 
     both = [
         orders.withColumn("is_order", F.lit(True)),
@@ -61,7 +78,7 @@ def daily_trend(customers: DataFrame, orders: DataFrame, payments: DataFrame) ->
             .groupBy(day_of(PURCHASED).alias("order_date"), state_label().alias(STATE))
             .agg(F.count("*").alias("orders"), F.sum("payment_value").alias("revenue"))
         )
-        incremental.add_totals(batch, DAILY_TREND, days)
+        incremental.add_totals(batch, DAILY_TREND, materialize(days))
 
     return _as_fact_rows(customers, orders, payments, apply)
 
@@ -70,7 +87,7 @@ def live_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame)
     """Add the ``orders`` stream to per-person totals and publish everyone's scores each time."""
 
     def apply(batch: Batch, new_rows: DataFrame) -> None:
-        batch.merge(PERSON_TOTALS, rfm.person_totals(new_rows), rfm.combined_totals())
+        batch.merge(PERSON_TOTALS, materialize(rfm.person_totals(new_rows)), rfm.combined_totals())
         incremental.publish_scores(batch)
 
     return _as_fact_rows(customers, orders, payments, apply)

@@ -16,6 +16,7 @@ from patronage.sources.arrivals import (
     stragglers,
     tally_days,
 )
+from patronage.sources.scratch import COMPACT
 from patronage.sources.sizes import input_bytes
 from patronage.sources.tables import format_at, write_table
 from patronage.streaming.runtime import Stream
@@ -30,7 +31,7 @@ def land(rows: DataFrame, path: str, through: date) -> None:
     landed = _landed(rows.sparkSession, path)
     after = max(landed.values(), default=None)
     if not after or after < through:
-        write_table(loaded_between(rows, after, through), f"{path}/{through}")
+        write_table(loaded_between(rows, after, through), f"{path}/{through}", options=COMPACT)
 
 
 def land_stragglers(rows: DataFrame, path: str) -> None:
@@ -46,7 +47,7 @@ def land_stragglers(rows: DataFrame, path: str) -> None:
     then, now = rows_per_day([copied]), rows_per_day([loaded_between(rows, None, last)])
     if grown := [day for day, count in now.items() if count > then.get(day, 0)]:
         late = stragglers(rows, grown, tally_days(copied, grown))
-        write_table(late, f"{path}/{last}_{len(landed)}")
+        write_table(late, f"{path}/{last}_{len(landed)}", options=COMPACT)
 
 
 def _landed(spark: SparkSession, path: str) -> dict[str, date]:

@@ -6,10 +6,12 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.jobs import incremental
+from patronage.jobs.store import KeyedTable, Store
 from patronage.models import offers
-from patronage.operators import keys
+from patronage.operators import keys, lookup
 from patronage.queries.catalog import QUERIES
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 ORDERS = 20_000
 
@@ -73,6 +75,7 @@ def shuffled_by(session, action: Callable[[], object]) -> int:
     "name, bytes_per_order",
     [
         ("product_recommendations", 1_000),
+        ("stream_order_fact", 700),
     ],
 )
 def test_shuffled_bytes_per_order(session, busy_dir, name, bytes_per_order):
@@ -97,3 +100,40 @@ def test_offers_are_the_same_however_much_of_a_ranking_is_broadcast(spark, rough
     usual = QUERIES["product_recommendations"](spark, str(rough_dir))
     monkeypatch.setattr(offers, "TOP_PLACES", 12)
     assert_same_rows(QUERIES["product_recommendations"](spark, str(rough_dir)), usual)
+
+
+@pytest.mark.parametrize("most_keys", [0, 3])
+def test_large_merges_are_read_without_a_shuffle_while_few_rows_are_replaced(
+    session, tmp_path, monkeypatch, most_keys
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", most_keys)
+    store, counts = Store(session, str(tmp_path)), KeyedTable("counts", ("id",))
+    for start in (0, 9):
+        with store.batch() as batch:
+            rows = session.range(start, start + 10).withColumn("n", F.lit(1))
+            merged = batch.merge(counts, rows, [F.sum("n").alias("n")], session.range(-1, 1))
+    expected = [(key, 1 + (key == 9)) for key in range(19)]
+    assert_same_rows(merged, [expected[0], *expected[9:]])
+    assert_same_rows(store.read(counts), expected)
+    assert ("hashpartitioning" in plan_of(store.read(counts))) == (most_keys == 0)
+
+
+@pytest.mark.parametrize("most_keys, expected", [(2, [0, 2]), (1, [0, 1, 2, 3])])
+def test_rows_near_keys_lose_no_match(session, monkeypatch, most_keys, expected):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", most_keys)
+    rows = session.range(4).selectExpr("id", "string(nullif(id, 0)) AS name")
+    wanted = {"id": session.range(2, 100, 5), "name": session.sql("SELECT string(NULL) AS name")}
+    assert rows_of(lookup.rows_near_keys(rows, wanted).select("id")) == list(zip(expected))
+
+
+def test_an_order_row_that_is_sent_again_replaces_its_copy(session, tmp_path):
+    store = Store(session, str(tmp_path))
+    for start in (0, 2):
+        rows = session.range(start, start + 3).selectExpr(
+            "id AS ingest_seq", "string(id) AS order_id", "'c' AS customer_id"
+        )
+        totals = rows.select("order_id", F.lit(start).alias("payment_value"))
+        with store.batch() as batch:
+            incremental.revise_fact(batch, rows, totals)
+    stored = store.read(incremental.FACT).select("ingest_seq", "payment_value")
+    assert rows_of(stored) == [(0, 0), (1, 0), (2, 2), (3, 2), (4, 2)]
