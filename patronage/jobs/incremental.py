@@ -170,10 +170,11 @@ def merge_fact(
 ) -> DataFrame:
     """Insert or update the fact rows that a delivery affects; returns those of ``revise_fact``.
 
-    Each stored table is scanned once. The ``extra`` columns of ``orders`` go into the fact too.
+    A small delivery scans each stored table once, and a large one the fact's ids once more. The
+    ``extra`` columns of ``orders`` go into the fact too.
     """
-    new = materialize(cleaning.delivered_orders(orders, *extra))
-    sums = cleaning.payment_totals(payments)
+    new = materialize(cleaning.delivered_orders(orders, *extra), options=COMPACT)
+    sums = cleaning.payment_amounts(payments)
     if items is not None:
         sums = union_all([sums, cleaning.item_totals(items)])
     current = {
@@ -183,7 +184,8 @@ def merge_fact(
     totals, records = run_together(batch.spark, current).values()
     if items is not None:
         totals = totals.fillna(0, fact.ITEM_TOTALS)
-    return revise_fact(batch, new, totals, records.select("customer_id", PERSON, STATE))
+    arrived = {"order_id": sums, "customer_id": cleaning.customer_rows(customers)}
+    return revise_fact(batch, new, totals, records.select("customer_id", PERSON, STATE), arrived)
 
 
 def revise_fact(
@@ -267,7 +269,8 @@ def rescore(batch: Batch, changed: DataFrame, sums: Sequence[str] = ()) -> None:
     before = changed.where("was IS NOT NULL").select("was.*")
     effect = _booked(changed, +1, sums).unionByName(_booked(before, -1, sums))
     combined = [*rfm.combined_totals(), *(F.sum(name).alias(name) for name in sums)]
-    records = batch.merge(RECORD_TOTALS, effect, combined, also=effect.select(PERSON))
+    # All records of the people in ``effect`` come along, and nobody else needs to be named.
+    records = batch.merge(RECORD_TOTALS, effect, combined, also=effect.select(PERSON).limit(0))
 
     has_orders = F.col("frequency") > 0
     records = records.withColumn("last_purchase", F.when(has_orders, F.col("last_purchase")))

@@ -76,6 +76,7 @@ def shuffled_by(session, action: Callable[[], object]) -> int:
     [
         ("product_recommendations", 1_000),
         ("stream_order_fact", 700),
+        ("rfm_incremental", 800),
     ],
 )
 def test_shuffled_bytes_per_order(session, busy_dir, name, bytes_per_order):
