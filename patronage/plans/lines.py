@@ -1,5 +1,7 @@
 """The line fact: each order's payment divided among its products and sellers, to the last digit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ LINE_KEY = ("order_id", "product_id", "seller_id")
 LINE_COLUMNS = (*LINE_KEY, PURCHASED, PERSON, "units", "total_price", "total_freight", "paid_value")
 
 
-def first_rows(fact: DataFrame) -> DataFrame:
-    """Each order once, with the purchase time and person of its first fact row in file order."""
-    first = F.min_by(F.struct(PURCHASED, PERSON, "payment_value"), SEQUENCE).alias("first")
+def first_rows(
+    fact: DataFrame, columns: Sequence[str] = (PURCHASED, PERSON, "payment_value")
+) -> DataFrame:
+    """Each order once, with the ``columns`` of its first fact row in file order."""
+    first = F.min_by(F.struct(*columns), SEQUENCE).alias("first")
     return fact.groupBy("order_id").agg(first).select("order_id", "first.*")
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, PURCHASED, SEQUENCE
 from patronage.functions.scoring import VIP
+from patronage.operators.keys import ShortKeys
 from patronage.operators.sets import set_signature, similar_sets
 from patronage.operators.skew import spread_join
 from patronage.plans import rfm
 from patronage.plans.lines import first_rows
 from patronage.plans.purchases import order_products
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import COMPACT, materialize
 
 
 def lookalikes(
@@ -25,31 +26,37 @@ def lookalikes(
 
     Similarity is the share of two people's products that both have bought. An order's products go
     to the person of its first row. People with the same products are compared once for all of them,
-    so the many who bought only a bestseller or two are never paired one by one.
+    so the many who bought only a bestseller or two are never paired one by one. People and products
+    are compared by their short keys.
     """
-    fact = materialize(fact.select(SEQUENCE, "order_id", PERSON, PURCHASED, "payment_value"))
-    orders = first_rows(fact)
-    bought = spread_join(order_products(items), orders, "order_id", spread_by="product_id")
+    needed = fact.select(SEQUENCE, "order_id", PERSON, PURCHASED, "payment_value")
+    fact, lines = materialize(needed, options=COMPACT), order_products(items)
+    persons, products = ShortKeys.of(fact, PERSON), ShortKeys.of(lines, "product_id")
+    orders = first_rows(persons.shorten(fact), [PERSON])
+    bought = spread_join(products.shorten(lines), orders, "order_id", spread_by="product_id")
     owned = materialize(bought.select(PERSON, "product_id").dropna().distinct())
+    segments = rfm.rfm_table(fact).select(persons.key(PERSON).alias("key"), PERSON, "segment")
     people = materialize(
-        owned.groupBy(PERSON)
+        owned.groupBy(F.col(PERSON).alias("key"))
         .agg(set_signature("product_id").alias("products"), F.count("*").alias("size"))
         .where(F.col("size") >= min_shared)
-        .join(rfm.rfm_table(fact).select(PERSON, "segment"), PERSON)
-        .withColumn("is_left", F.col("segment") != VIP)
+        .join(segments, "key")
+        .select(PERSON, "segment", "products", "size", (F.col("segment") != VIP).alias("is_left")),
+        options=COMPACT,
     )
     # Each class of people is named after its least member, who for VIPs also wins any tie.
     classes = materialize(
         people.groupBy("is_left", "products", "size").agg(
-            F.min(PERSON).alias("set"), F.count("*").alias("members")
-        )
-    )
+            F.min(PERSON).alias("name"), F.count("*").alias("members")
+        ),
+        options=COMPACT,
+    ).withColumn("set", persons.key("name"))
     named = classes.select("set", "size", "is_left")
     elements = spread_join(owned.toDF("set", "element"), named, "set", spread_by="element")
-    closeness = F.struct(F.expr("-shared / either AS distance"), "right", "shared")
+    closeness = F.struct(F.expr("-shared / either AS distance"), "name", "shared")
     matches = (
         similar_sets(materialize(elements), min_similarity, min_shared)
-        .join(classes.selectExpr("set AS right", "members"), "right")
+        .join(classes.where("NOT is_left").selectExpr("set AS right", "name", "members"), "right")
         .groupBy(F.col("left").alias("set"))
         .agg(F.sum("members").alias("matching_vips"), F.min(closeness).alias("closest"))
         .join(classes.select("set", "products"), "set")
@@ -58,7 +65,7 @@ def lookalikes(
         PERSON,
         "segment",
         "matching_vips",
-        "closest.right AS closest_vip",
+        "closest.name AS closest_vip",
         "closest.shared AS shared_products",
         "-closest.distance AS similarity",
     )

@@ -77,6 +77,7 @@ def shuffled_by(session, action: Callable[[], object]) -> int:
         ("product_recommendations", 1_000),
         ("stream_order_fact", 700),
         ("rfm_incremental", 800),
+        ("lookalike_audience", 850),
     ],
 )
 def test_shuffled_bytes_per_order(session, busy_dir, name, bytes_per_order):
