@@ -176,7 +176,7 @@ def merge_fact(
     new = materialize(cleaning.delivered_orders(orders, *extra), options=COMPACT)
     sums = cleaning.payment_amounts(payments)
     if items is not None:
-        sums = union_all([sums, cleaning.item_totals(items)])
+        sums = union_all([sums, cleaning.item_amounts(items)])
     current = {
         "totals": partial(add_totals, batch, ORDER_TOTALS, sums, new.select("order_id")),
         "records": partial(merge_customers, batch, customers, new.select("customer_id")),

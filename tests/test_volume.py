@@ -78,6 +78,7 @@ def shuffled_by(session, action: Callable[[], object]) -> int:
         ("stream_order_fact", 700),
         ("rfm_incremental", 800),
         ("lookalike_audience", 850),
+        ("order_fact_incremental", 750),
     ],
 )
 def test_shuffled_bytes_per_order(session, busy_dir, name, bytes_per_order):
